@@ -14,8 +14,10 @@ FROM {DELIVERED_BARS} GROUP BY ALL"""
 BARS_CSV_EXPORT_SQL = """
 SELECT nullif(isin, '') AS isin, nullif(mnemonic, '') AS mnemonic,
        nullif(trade_date, '') AS trade_date, nullif(trade_time, '') AS trade_time,
-       nullif(start_price, 'nan') AS start_price, nullif(end_price, 'nan') AS end_price,
-       nullif(min_price, 'nan') AS min_price, nullif(max_price, 'nan') AS max_price,
+       if(isnan(start_price), NULL, start_price) AS start_price,
+       if(isnan(end_price), NULL, end_price) AS end_price,
+       if(isnan(min_price), NULL, min_price) AS min_price,
+       if(isnan(max_price), NULL, max_price) AS max_price,
        traded_volume, nullif(remark, '') AS remark
 FROM minute_bars"""
 
