@@ -1,14 +1,13 @@
 """Which bars are likely to be corrected later, learnt from the corrections of earlier bars.
 
 Wrong bars stand out from their instrument's day in price or volume. Each signal is cut into steps
-and a logistic regression weighs the steps. Examples with equal steps are counted together first,
-so the fit iterates over a few hundred weighted rows however many bars there are.
+and a logistic regression weighs the steps. Spark counts the examples and corrections for each
+combination of steps in one pass; those few hundred counts are all that the fit needs.
 """
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +22,8 @@ _STEPS = {
     "price_score": (0.9, 1.3, 2.0, 3.0, 4.5),
     "volume_excess": (1.5, 2.0, 2.5, 3.0, 3.5, 4.0),
 }
-_PENALTY = 1e-5
+_PENALTY = 1.0
+_MAX_UPDATES = 200
 # Keeps a day whose prices hardly move from turning one tick into many standard deviations.
 _SPREAD_FLOOR = 0.002
 
@@ -69,20 +69,27 @@ def score_correction_risk(
 
 
 def _fit(examples: DataFrame) -> Column:
-    steps = [
-        (F.col(signal) > edge).cast("double").alias(f"{signal}_{number}")
-        for signal, edges in _STEPS.items()
-        for number, edge in enumerate(edges)
-    ]
-    counted = examples.groupBy(*steps, F.col("was_corrected").cast("double").alias("label")).count()
-    # At most two rows per combination of steps remain; a fixed order makes the fit repeatable.
-    cells = materialize(counted.repartition(1).sortWithinPartitions(*counted.columns))
-    least, greatest = cells.agg(F.min("label"), F.max("label")).first()
-    if least == greatest:
-        return F.lit(least or 0.0)
+    steps = [(F.col(name) > edge).cast("int") for name, edges in _STEPS.items() for edge in edges]
+    counted = examples.groupBy(*steps).agg(F.count_if("was_corrected"), F.count("*"))
+    cells = np.array(sorted(counted.collect()), float).reshape(-1, len(steps) + 2)
+    corrected, total = cells[:, -2], cells[:, -1]
+    if not corrected.any():
+        return F.lit(0.0)
+    features = np.column_stack([np.ones(len(cells)), cells[:, :-2]])
+    intercept, *weights = _logistic_weights(features, corrected, total).tolist()
+    log_odds = sum((step * weight for step, weight in zip(steps, weights)), F.lit(intercept))
+    return 1 / (1 + F.exp(-log_odds))
 
-    features = array_to_vector(F.array(*cells.columns[: len(steps)]))
-    regression = LogisticRegression(weightCol="count", regParam=_PENALTY, standardization=False)
-    model = regression.fit(cells.withColumn("features", features))
-    terms = (step * float(weight) for step, weight in zip(steps, model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+def _logistic_weights(features: np.ndarray, hits: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Newton's method with a ridge penalty, moving no weight by more than 1 at a time."""
+    weights = np.zeros(features.shape[1])
+    for _ in range(_MAX_UPDATES):
+        risk = 1 / (1 + np.exp(-features @ weights))
+        slope = features.T @ (total * risk - hits) + _PENALTY * weights
+        curvature = (features.T * (total * risk * (1 - risk))) @ features
+        update = np.linalg.solve(curvature + _PENALTY * np.eye(len(weights)), slope)
+        weights -= update / max(1.0, np.abs(update).max())
+        if np.abs(update).max() < 1e-10:
+            break
+    return weights

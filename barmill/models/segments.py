@@ -42,11 +42,15 @@ def hourly_profiles(bars: DataFrame, min_bars: int = 50) -> DataFrame:
 
 
 def segment_profiles(profiles: DataFrame, segments: int = 4, seed: int = 1) -> DataFrame:
-    """Cluster profiles with k-means. Segment 0 trades earliest in the day, the last one latest."""
+    """Cluster profiles with k-means into ``segments``, or as many as there are distinct profiles.
+
+    Segment 0 trades earliest in the day, and the last one latest.
+    """
     profiles = materialize(profiles).withColumn("features", array_to_vector("profile"))
     kept = ("isin", "bars", "peak_hour")
-    count = profiles.count()
-    if not count:
+    count, distinct = profiles.agg(F.count("*"), F.count_distinct(F.xxhash64("profile"))).first()
+    segments = min(segments, distinct)
+    if segments < 2:
         return profiles.select(*kept, F.lit(0).alias("segment"))
 
     # The seeding draws per partition, so the layout must follow from the data and not the cluster.

@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from barmill.operators.joins import lookup_join
+from barmill.operators.joins import fits_broadcast, lookup_join, salted_join
 from barmill.storage import materialize
 
+# Jumps through a broadcast table need no shuffle, so a pass takes several.
+_BROADCAST_JUMPS = 4
+
 
 def follow_chains(links: DataFrame) -> DataFrame:
     """Follow each ``node -> target`` link to the first node that has no link of its own.
@@ -13,21 +16,17 @@ def follow_chains(links: DataFrame) -> DataFrame:
     ``links`` has one row per node. Returns ``node``, ``root`` and ``hops``; the last two are null
     if the path runs into a loop.
 
-    Every pass makes each unfinished node point at its target's target, doubling the distance
+    Every pass makes each node point at its target's target, which at least doubles the distance
     covered. Any open chain has a node that the next pass finishes, so a pass that finishes none
     proves that all the remaining nodes loop.
     """
-    paths = materialize(
-        links.select("node", "target", F.lit(1).cast("bigint").alias("hops")).withColumn(
-            "ended", F.lit(False)
-        )
-    )
+    one_hop = {"hops": F.lit(1).cast("bigint"), "ended": F.lit(False)}
+    paths, still_open = _store_paths(links.select("node", "target").withColumns(one_hop))
+    is_small = fits_broadcast(paths)
     open_before = None
-    while True:
-        paths, still_open = _materialize_counting(_jump(paths), ~F.col("ended"))
-        if still_open in (0, open_before):
-            break
+    while still_open not in (0, open_before):
         open_before = still_open
+        paths, still_open = _store_paths(_extend(paths, is_small))
     return paths.select(
         "node",
         F.when(F.col("ended"), F.col("target")).alias("root"),
@@ -35,26 +34,25 @@ def follow_chains(links: DataFrame) -> DataFrame:
     )
 
 
-def _jump(paths: DataFrame) -> DataFrame:
-    onward = paths.select(
-        F.col("node").alias("target"),
-        F.col("target").alias("next_target"),
-        F.col("hops").alias("next_hops"),
-        F.col("ended").alias("next_ended"),
-    )
-    moved = lookup_join(paths.where(~F.col("ended")), onward, ["target"], "left").select(
+def _extend(paths: DataFrame, is_small: bool) -> DataFrame:
+    onward = paths.toDF("target", "next_target", "next_hops", "next_ended")
+    moved = (
         "node",
         F.coalesce("next_target", "target").alias("target"),
         (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),
         F.coalesce("next_ended", F.lit(True)).alias("ended"),
     )
-    return moved.unionByName(paths.where("ended"))
+    if not is_small:
+        return salted_join(paths, onward, ["target"], "left").select(*moved)
+    for _ in range(_BROADCAST_JUMPS):
+        paths = paths.join(F.broadcast(onward), "target", "left").select(*moved)
+    return paths
 
 
-def _materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+def _store_paths(paths: DataFrame) -> tuple[DataFrame, int]:
     seen = Observation()
-    stored = materialize(rows.observe(seen, F.count_if(condition).alias("rows")))
-    return stored, seen.get["rows"]
+    stored = materialize(paths.observe(seen, F.count_if(~F.col("ended")).alias("open")))
+    return stored, seen.get["open"]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from barmill.operators.candles import CANDLE_COLUMNS, CANDLE_SCHEMA, candles, me
 from barmill.report.daily import report_measures, with_previous
 from barmill.schema import DAY_KEY, MEASURES, REPORT_COLUMNS, REPORT_SCHEMA
 from barmill.sinks.keyed import KeyedTable
+from barmill.storage import cached
 
 
 class MaintainedReport:
@@ -21,43 +22,36 @@ class MaintainedReport:
         schema = f"{REPORT_SCHEMA}, {CANDLE_SCHEMA}, inserted_in bigint, updated_in bigint"
         self._table = KeyedTable(spark, path, DAY_KEY, schema)
 
-    def add_bars(self, bars: DataFrame, batch_id: int) -> None:
-        """Merge bars that the report has not seen into their days."""
-        self._merge(candles(complete_bars(bars)), batch_id, replace=False)
-
-    def replace_days(self, days: DataFrame, batch_id: int) -> None:
-        """Put in candles that each cover their whole day so far."""
-        self._merge(days, batch_id, replace=True)
-
     def read(self) -> DataFrame:
         """The report, with the batches that inserted each row and last changed its measures."""
         return self._table.read().select(*REPORT_COLUMNS, "inserted_in", "updated_in")
 
-    def _merge(self, days: DataFrame, batch_id: int, replace: bool) -> None:
+    def add_bars(self, bars: DataFrame, batch_id: int) -> None:
+        """Merge bars that the report has not seen into their days."""
         if self._table.has_batch(batch_id):
             return
+        with cached(candles(complete_bars(bars))) as days:
+            self._table.upsert(self._revised_rows(days, batch_id), batch_id)
+
+    def _revised_rows(self, days: DataFrame, batch_id: int) -> DataFrame:
         before = F.struct(F.struct(*MEASURES).alias("measures"), "inserted_in", "updated_in")
         history = (
             self._table.read()
             .join(days, "isin", "left_semi")
             .select(*DAY_KEY, *CANDLE_COLUMNS, before.alias("before"))
         )
-        parts = history.unionByName(days, allowMissingColumns=True).repartition("isin")
-        is_new = F.col("before").isNull()
-        marks = (F.max("before").alias("before"), F.max(is_new).alias("touched"))
-        if replace:
-            newest = [F.max_by(name, is_new).alias(name) for name in CANDLE_COLUMNS]
-            merged = parts.groupBy(*DAY_KEY).agg(*newest, *marks)
-        else:
-            merged = merge_candles(parts, DAY_KEY, *marks)
-
+        merged = merge_candles(
+            history.unionByName(days, allowMissingColumns=True).repartition("isin"),
+            DAY_KEY,
+            F.any_value("before", True).alias("before"),
+            F.max(F.col("before").isNull()).alias("touched"),
+        )
         batch = F.lit(batch_id).cast("bigint")
         differs = ~F.struct(*MEASURES).eqNullSafe(F.col("before.measures"))
-        revised = (
+        return (
             with_previous(merged)
             .select("*", *report_measures())
             .where(F.col("touched") | differs)
             .withColumn("inserted_in", F.coalesce("before.inserted_in", batch))
             .withColumn("updated_in", F.when(differs, batch).otherwise(F.col("before.updated_in")))
         )
-        self._table.upsert(revised, batch_id)

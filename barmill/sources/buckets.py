@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barmill.errors import SettingsError
 from barmill.functions.columns import any_of
 from barmill.functions.dates import leading_date, local_time
 from barmill.storage import empty_frame, escape_glob, exists, qualified
@@ -58,7 +59,7 @@ class FolderBucket:
     def objects(self, prefixes: Iterable[str]) -> DataFrame:
         """Each file whose key starts with one of ``prefixes``; no other folder is listed."""
         if not exists(self.spark, self.root):
-            raise FileNotFoundError(f"there is no bucket at {self.root}")
+            raise SettingsError(f"there is no bucket at {self.root}")
         patterns = [f"{escape_glob(prefix)}*" for prefix in _outermost(prefixes)]
         files = empty_frame(self.spark, _FILE_SCHEMA)
         if patterns:

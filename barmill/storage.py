@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barmill.errors import SettingsError, StorageError
+from barmill.session import session_settings
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -30,6 +31,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files below ``path``."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and authority, as Spark reports the files under it."""
     file_system, location = _resolve(spark, path)
@@ -95,7 +102,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the length of a block that runs several actions on them."""
-    rows.persist()
+    # Lets adaptive execution size the cached partitions, and so the files written from them.
+    resizable = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with session_settings(rows.sparkSession, resizable):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables up to date and drop nothing for being late.
 
-Aggregates whose state is no larger than their result use Spark's state store. Jobs that would have
-to remember every bar for ever keep them in Parquet by trading day instead, and a batch reads back
-only the days that it touches.
+Without a watermark, Spark's state store can never forget a key. Only the sector totals, whose
+number does not grow with the market, live there. The other jobs merge each batch into their stored
+tables, and those that must remember single bars read back only the days that the batch touches.
 """

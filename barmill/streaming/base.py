@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barmill.functions.dates import valid_date
+from barmill.sinks.files import write_files
 from barmill.sinks.partitioned import PartitionedStore
-from barmill.storage import as_struct, cached
+from barmill.storage import as_struct
 
 
 class StreamJob(ABC):
@@ -31,13 +32,9 @@ class StreamJob(ABC):
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming plan over the job's input."""
 
-    def reduce(self, batch: DataFrame) -> DataFrame:
-        """Shrink one batch of the plan's output before it is cached and stored."""
-        return batch
-
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the job's tables up to date with one reduced batch."""
+        """Bring the job's tables up to date with one batch."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -45,16 +42,11 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume: run a batch ``every`` so often, or without it catch up and stop."""
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            with cached(self.reduce(batch)) as reduced:
-                self.store(reduced, batch_id)
-
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(handle)
+            .foreachBatch(self.store)
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -76,10 +68,12 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch."""
-        rows = rows.select(*as_struct(self.schema).names).withColumn("batch", F.lit(batch_id))
+        rows = rows.select(*as_struct(self.schema).names)
         if self.by_day:
-            rows = rows.withColumn("day", valid_date("trade_date"))
-        self._store.replace_partitions(rows)
+            folders = {"day": valid_date("trade_date"), "batch": F.lit(batch_id)}
+            self._store.replace_partitions(rows.withColumns(folders))
+        else:
+            write_files(rows, f"{self.path}/batch={batch_id}", "parquet")
 
     def earlier(self, batch_id: int, days: Iterable[date | None]) -> DataFrame:
         """The rows of ``days`` that the batches before ``batch_id`` stored."""
@@ -99,3 +93,8 @@ class BatchLog:
 def days_in(batch: DataFrame) -> list[date | None]:
     """The day folders that a batch touches."""
     return [day for (day,) in batch.select(valid_date("trade_date")).distinct().collect()]
+
+
+def with_earlier(new: DataFrame, earlier: DataFrame, flag: str) -> DataFrame:
+    """A batch's rows together with stored ones; the column ``flag`` is true for the former."""
+    return new.withColumn(flag, F.lit(True)).unionByName(earlier.withColumn(flag, F.lit(False)))

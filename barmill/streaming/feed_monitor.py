@@ -10,7 +10,7 @@ from barmill.operators.bars import bar_time, is_sound
 from barmill.quality.deliveries import trading_hours
 from barmill.sinks.keyed import KeyedTable
 from barmill.storage import cached
-from barmill.streaming.base import BatchLog, StreamJob
+from barmill.streaming.base import BatchLog, StreamJob, with_earlier
 
 _KEY = ["feed_id", "delivery_hour"]
 _KEY_SCHEMA = "feed_id bigint, delivery_hour timestamp_ntz"
@@ -67,20 +67,19 @@ class FeedMonitor(StreamJob):
             F.when(sound & ~stale, F.col("traded_volume")).otherwise(0).alias("volume"),
         )
 
-    def reduce(self, batch: DataFrame) -> DataFrame:
-        """Sum the counts per feed and hour of arrival."""
-        return batch.groupBy(_KEY).agg(*_summed_counts())
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Judge the due hours that this batch completes, then move the history on."""
         if self.history.has_batch(batch_id):
             return
         hour, is_new = F.col("delivery_hour"), F.col("is_new")
-        stored = self.history.read().withColumn("is_new", F.lit(False))
         merged = (
-            stored.unionByName(batch.withColumn("is_new", F.lit(True)))
+            with_earlier(batch, self.history.read(), "is_new")
             .groupBy(_KEY)
-            .agg(*_summed_counts(), F.max(is_new).alias("touched"), F.min(is_new).alias("is_new"))
+            .agg(
+                *[F.sum(name).alias(name) for name in _COUNTS],
+                F.max(is_new).alias("touched"),
+                F.min(is_new).alias("is_new"),
+            )
         )
         with cached(merged) as hours:
             judged_before, now = hours.agg(F.max(F.when(~is_new, hour)), F.max(hour)).first()
@@ -154,7 +153,3 @@ class FeedMonitor(StreamJob):
             .where(F.col("deliveries") >= self.min_deliveries)
             .select(*_KEY, F.inline(F.array_compact(F.array(*findings))))
         )
-
-
-def _summed_counts() -> list[Column]:
-    return [F.sum(name).alias(name) for name in _COUNTS]

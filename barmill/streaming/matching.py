@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barmill.operators.joins import lookup_join
 from barmill.schema import BAR_KEY
 from barmill.storage import cached
-from barmill.streaming.base import BatchLog, StreamJob, days_in
+from barmill.streaming.base import BatchLog, StreamJob, days_in, with_earlier
 
 _KEY = "feed_id bigint, isin string, trade_date string, trade_time string"
 _BAR_COLUMNS = (*BAR_KEY, "arrived_at", "old_volume")
@@ -42,15 +42,20 @@ class CorrectionMatcher(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Match what is new on either side with everything on the other, then log it."""
+        with cached(batch):
+            self._match(batch, batch_id)
+
+    def result(self) -> DataFrame:
+        """All matches."""
+        return self.matches.read()
+
+    def _match(self, batch: DataFrame, batch_id: int) -> None:
         days = days_in(batch)
         is_bar = F.col("correction_id").isNull()
         new_bars = batch.where(is_bar).select(*_BAR_COLUMNS)
-        bars = _flag_new(self.bars.earlier(batch_id, days), new_bars, "new_bar")
-        messages = _flag_new(
-            self.corrections.earlier(batch_id, days),
-            batch.where(~is_bar).select(*_CORRECTION_COLUMNS),
-            "is_new",
-        )
+        new_messages = batch.where(~is_bar).select(*_CORRECTION_COLUMNS)
+        bars = with_earlier(new_bars, self.bars.earlier(batch_id, days), "new_bar")
+        messages = with_earlier(new_messages, self.corrections.earlier(batch_id, days), "is_new")
         once_each = messages.groupBy(*_CORRECTION_COLUMNS).agg(F.min("is_new").alias("is_new"))
         with cached(once_each) as corrections:
             is_near = F.abs(F.col("arrived_at") - F.col("issued_at")) <= F.lit(self.within)
@@ -58,11 +63,3 @@ class CorrectionMatcher(StreamJob):
             self.matches.append(pairs.where(F.col("new_bar") | F.col("is_new")), batch_id)
             self.corrections.append(corrections.where("is_new"), batch_id)
         self.bars.append(new_bars, batch_id)
-
-    def result(self) -> DataFrame:
-        """All matches."""
-        return self.matches.read()
-
-
-def _flag_new(earlier: DataFrame, new: DataFrame, flag: str) -> DataFrame:
-    return earlier.withColumn(flag, F.lit(False)).unionByName(new.withColumn(flag, F.lit(True)))

@@ -1,6 +1,6 @@
 """Streaming jobs whose earlier output a late bar can overturn: bursts and price alerts."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from barmill.operators.joins import lookup_join
 from barmill.schema import DAY_KEY
 from barmill.sinks.keyed import KeyedTable
 from barmill.storage import cached
-from barmill.streaming.base import BatchLog, StreamJob, days_in
+from barmill.streaming.base import BatchLog, StreamJob, days_in, with_earlier
 
 
 class TradingBursts(StreamJob):
@@ -38,30 +38,34 @@ class TradingBursts(StreamJob):
             *DAY_KEY, stretch.alias("stretch"), bar_time().alias("time"), "traded_volume"
         )
 
-    def reduce(self, batch: DataFrame) -> DataFrame:
-        """No pause fits inside a stretch, so its bars become one interval before any shuffle."""
-        intervals = batch.groupBy(*DAY_KEY, "stretch").agg(
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Reduce each stretch, in which no pause fits, to one interval and merge those in."""
+        stretches = batch.groupBy(*DAY_KEY, "stretch").agg(
             F.min("time").alias("burst_start"),
             F.max("time").alias("burst_end"),
             F.count("*").alias("bars"),
             F.sum("traded_volume").alias("volume"),
         )
-        return intervals.drop("trade_date", "stretch")
+        with cached(stretches.drop("trade_date", "stretch")) as intervals:
+            first, last = intervals.agg(F.min("burst_start"), F.max("burst_end")).first()
+            if first is not None:
+                self.bursts.upsert(self._changes(intervals, first, last), batch_id)
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Join the batch's intervals and the stored bursts near them where no pause parts them."""
+    def result(self) -> DataFrame:
+        """All bursts, the still open ones included."""
+        return self.bursts.read()
+
+    def _changes(self, intervals: DataFrame, first: datetime, last: datetime) -> DataFrame:
+        """Join new intervals and the stored bursts near them wherever no pause parts them."""
         start, end = F.col("burst_start"), F.col("burst_end")
         pause = timedelta(minutes=self.pause_minutes)
-        first, last = batch.agg(F.min(start), F.max(end)).first()
-        if first is None:
-            return
         near = (end >= local_time(first - pause)) & (start <= local_time(last + pause))
         stored = self.bursts.read().where(near).withColumn("stored_start", start)
 
         in_order = Window.partitionBy("isin").orderBy(start, end, "stored_start")
         reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         merged = (
-            stored.unionByName(batch, allowMissingColumns=True)
+            stored.unionByName(intervals, allowMissingColumns=True)
             .withColumn("after_pause", start > reach + F.lit(pause))
             .withColumn("burst", F.count_if("after_pause").over(in_order))
             .groupBy("isin", "burst")
@@ -75,16 +79,11 @@ class TradingBursts(StreamJob):
             )
         )
         starts = F.array_union(F.array("merged_start"), "stored_starts")
-        changes = (
+        return (
             merged.where("touched")
             .withColumn("burst_start", F.explode(starts))
             .withColumn("deleted", start != F.col("merged_start"))
         )
-        self.bursts.upsert(changes, batch_id)
-
-    def result(self) -> DataFrame:
-        """All bursts, the still open ones included."""
-        return self.bursts.read()
 
 
 class PriceAlerts(StreamJob):
@@ -113,32 +112,32 @@ class PriceAlerts(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Add, revise or withdraw the alerts of the instruments and days in the batch."""
-        earlier = self.ticks.earlier(batch_id, days_in(batch)).withColumn("is_new", F.lit(False))
-        ticks = earlier.unionByName(batch.withColumn("is_new", F.lit(True)))
-        touched = (
-            ticks.groupBy(*DAY_KEY)
-            .agg(F.min(tick())["price"].alias("opening_price"), F.max("is_new").alias("touched"))
-            .where("touched")
-        )
-        with cached(touched) as openings:
-            breaches = (
-                lookup_join(ticks, openings, DAY_KEY)
-                .where(~(F.col("start_price") / F.col("opening_price")).between(*self.usual_ratios))
-                .groupBy(*DAY_KEY)
-                .agg(F.min(tick()).alias("breach"))
-            )
-            rose = F.col("breach.price") > F.col("opening_price")
-            changes = openings.join(breaches, list(DAY_KEY), "left").withColumns(
-                {
-                    "alert_time": F.col("breach.time"),
-                    "alert_price": F.col("breach.price"),
-                    "direction": F.when(rose, "up").otherwise("down"),
-                    "deleted": F.col("breach").isNull(),
-                }
+        with cached(batch):
+            ticks = with_earlier(batch, self.ticks.earlier(batch_id, days_in(batch)), "is_new")
+            days = ticks.groupBy(*DAY_KEY).agg(
+                F.min(tick())["price"].alias("opening_price"), F.max("is_new").alias("touched")
             )
-            self.alerts.upsert(changes, batch_id)
-        self.ticks.append(batch, batch_id)
+            with cached(days.where("touched")) as openings:
+                self.alerts.upsert(self._judge(ticks, openings), batch_id)
+            self.ticks.append(batch, batch_id)
 
     def result(self) -> DataFrame:
         """The alerts that stand."""
         return self.alerts.read()
+
+    def _judge(self, ticks: DataFrame, openings: DataFrame) -> DataFrame:
+        breaches = (
+            lookup_join(ticks, openings, DAY_KEY)
+            .where(~(F.col("start_price") / F.col("opening_price")).between(*self.usual_ratios))
+            .groupBy(*DAY_KEY)
+            .agg(F.min(tick()).alias("breach"))
+        )
+        rose = F.col("breach.price") > F.col("opening_price")
+        return openings.join(breaches, list(DAY_KEY), "left").withColumns(
+            {
+                "alert_time": F.col("breach.time"),
+                "alert_price": F.col("breach.price"),
+                "direction": F.when(rose, "up").otherwise("down"),
+                "deleted": F.col("breach").isNull(),
+            }
+        )

@@ -1,35 +1,50 @@
 """Feeds stored tables to a streaming job in the order in which their rows arrived."""
 
-from collections.abc import Sequence
-from itertools import pairwise
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barmill.session import session_settings, shuffle_partitions
+from barmill.storage import exists, folder_bytes, move, work_folder
 from barmill.streaming.base import StreamJob
 
+_FILE_BYTES_PER_TASK = 16 * 2**20
+
 
 def replay(job: StreamJob, *sources: tuple[DataFrame, str], deliveries: int = 3) -> DataFrame:
     """Run a new ``job`` over history and return its result.
 
-    Each source is a table and its column of arrival times, which must not be null. History is cut
-    into ``deliveries`` periods with about equally many rows of the first source. Each period lands
-    as files, and the job is started from its checkpoint, catches up and stops.
+    Each source is a table and its column of arrival times. History is cut into ``deliveries``
+    periods with about equally many rows of the first source. Each period lands as files, and the
+    job is started from its checkpoint, catches up and stops.
     """
     spark = job.spark
-    landings = [f"{job.root}/landing/{number}" for number in range(len(sources))]
-    for since, until in pairwise([None, *_cuts(*sources[0], deliveries), None]):
-        streams = []
-        for (rows, arrival), landing in zip(sources, landings):
-            period = rows if since is None else rows.where(F.col(arrival) >= since)
-            period = period if until is None else period.where(F.col(arrival) < until)
-            period.write.mode("append").parquet(landing)
-            streams.append(spark.readStream.schema(rows.schema).parquet(landing))
-        job.start(*streams).awaitTermination()
+    cuts = _cuts(*sources[0], deliveries)
+    staging = work_folder(spark, "deliveries")
+    landings = [work_folder(spark, "landing") for _ in sources]
+    streams = []
+    for number, (rows, arrival) in enumerate(sources):
+        passed = [F.when(F.col(arrival) >= cut, 1).otherwise(0) for cut in cuts]
+        staged = rows.withColumn("_period", sum(passed, F.lit(0)))
+        staged.write.partitionBy("_period").parquet(f"{staging}/{number}")
+        reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+        streams.append(reader.parquet(landings[number]))
+
+    # Adaptive execution does not merge the partitions of a stream's state, so size them here.
+    needed = math.ceil(folder_bytes(spark, staging) / deliveries / _FILE_BYTES_PER_TASK)
+    tasks = min(shuffle_partitions(spark), max(needed, spark.sparkContext.defaultParallelism))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+        for period in range(len(cuts) + 1):
+            for number, landing in enumerate(landings):
+                delivery = f"{staging}/{number}/_period={period}"
+                if exists(spark, delivery):
+                    move(spark, delivery, f"{landing}/{period}")
+            job.start(*streams).awaitTermination()
     return job.result()
 
 
-def _cuts(rows: DataFrame, arrival: str, deliveries: int) -> Sequence[Column]:
+def _cuts(rows: DataFrame, arrival: str, deliveries: int) -> list[Column]:
     if deliveries < 2:
         return []
     fractions = [number / deliveries for number in range(1, deliveries)]

@@ -6,41 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.analytics.market import UNKNOWN
-from barmill.operators.bars import bar_time, complete_bars, sound_bars, turnover
-from barmill.operators.candles import candles
+from barmill.operators.bars import bar_time, sound_bars, turnover
 from barmill.operators.history import latest_rows
 from barmill.operators.joins import stream_lookup_join
 from barmill.report.daily import from_date
 from barmill.revisions.maintained import MaintainedReport
-from barmill.schema import DAY_KEY, REPORT_COLUMNS
+from barmill.schema import BAR_COLUMNS, DAY_KEY, REPORT_COLUMNS
 from barmill.sinks.keyed import KeyedTable
+from barmill.storage import cached
 from barmill.streaming.base import StreamJob
 
 
 class LiveReport(StreamJob):
     """Keeps the daily report equal to that of all bars so far; a late bar revises earlier rows."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, root: str, first_date: date | None = None) -> None:
         super().__init__(spark, root)
         self.report = MaintainedReport(spark, f"{root}/report")
         self.first_date = first_date
 
     def prepare(self, bars: DataFrame) -> DataFrame:
-        """A running candle per instrument and day."""
-        return candles(complete_bars(bars))
-
-    def reduce(self, batch: DataFrame) -> DataFrame:
-        """Group the changed days by instrument.
-
-        This also drops the aggregate's sort order, with which Spark 4.1 cannot cache a batch.
-        """
-        return batch.repartition("isin")
+        """The columns that the report needs."""
+        return bars.select(*BAR_COLUMNS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Upsert the days whose candle changed."""
-        self.report.replace_days(batch, batch_id)
+        """Merge the batch's bars into their days."""
+        self.report.add_bars(batch, batch_id)
 
     def result(self) -> DataFrame:
         """The report from the first date on."""
@@ -71,27 +62,28 @@ class QuoteBoard(StreamJob):
             F.lit(1).alias("bars_seen"),
         )
 
-    def reduce(self, batch: DataFrame) -> DataFrame:
-        """Merge the quotes of each instrument and day."""
-        days = batch.groupBy(*DAY_KEY).agg(
-            F.max(F.struct("trade_time", "last_price")).alias("last"),
-            F.sum("day_volume").alias("day_volume"),
-            F.sum("bars_seen").alias("bars_seen"),
-        )
-        return days.select(*DAY_KEY, "last.*", "day_volume", "bars_seen")
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Merge the batch with its instruments' stored quotes and keep each one's latest day."""
-        stored = self.board.read().join(batch, "isin", "left_semi")
-        days = self.reduce(stored.unionByName(batch).repartition("isin"))
-        latest = latest_rows(days, ["isin"], ["trade_date"], F.sum("bars_seen").alias("all_bars"))
-        self.board.upsert(latest.withColumn("bars_seen", F.col("all_bars")), batch_id)
+        with cached(_daily_quotes(batch)) as fresh:
+            stored = self.board.read().join(fresh, "isin", "left_semi")
+            days = _daily_quotes(stored.unionByName(fresh).repartition("isin"))
+            latest = latest_rows(days, ["isin"], ["trade_date"], F.sum("bars_seen").alias("total"))
+            self.board.upsert(latest.withColumn("bars_seen", F.col("total")), batch_id)
 
     def result(self) -> DataFrame:
         """The board."""
         return self.board.read()
 
 
+def _daily_quotes(quotes: DataFrame) -> DataFrame:
+    days = quotes.groupBy(*DAY_KEY).agg(
+        F.max(F.struct("trade_time", "last_price")).alias("last"),
+        F.sum("day_volume").alias("day_volume"),
+        F.sum("bars_seen").alias("bars_seen"),
+    )
+    return days.select(*DAY_KEY, "last.*", "day_volume", "bars_seen")
+
+
 class SectorActivity(StreamJob):
     """Keeps bars, volume and turnover per sector in sliding windows of trading time."""
 
@@ -132,7 +124,11 @@ class SectorActivity(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert the windows whose totals changed."""
-        self.windows.upsert(batch, batch_id)
+        if self.windows.has_batch(batch_id):
+            # Spark commits a batch's state only by running it, even if its output is stored.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.windows.upsert(batch, batch_id)
 
     def result(self) -> DataFrame:
         """All windows with a bar."""
