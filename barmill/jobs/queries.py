@@ -5,7 +5,8 @@ or a restart can be rehearsed on real data without touching the live ones.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
+from contextlib import suppress
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from barmill.defaults import BUCKET_JOB, BUCKET_RUN_AT, FEEDS_RUN_AT, FIRST_REPORT_DATE
 from barmill.jobs.fleet import JOB_REPORT_SCHEMA, export_job_reports, run_all_jobs
-from barmill.jobs.incremental import ReportJob
+from barmill.jobs.incremental import ReportJob, Target
 from barmill.plans.ledger import SHARED_LEDGER_COLUMNS, Ledger
 from barmill.schema import CHANGE, DAY_KEY, REPORT_COLUMNS, REPORT_SCHEMA, VOLUME
 from barmill.sinks.files import read_files
@@ -32,6 +33,21 @@ SCHEDULE = (
 )
 
 
+class _Stopped(Exception):
+    """Ends a run on purpose."""
+
+
+@dataclass(frozen=True)
+class _StopAfterPublishing:
+    """A target that aborts the run once the report is written, before any day is recorded."""
+
+    target: Target
+
+    def publish(self, report: DataFrame, run_at: datetime) -> str | None:
+        self.target.publish(report, run_at)
+        raise _Stopped
+
+
 def _copy_of_job_ledger(spark: SparkSession, data_dir: str, folder: str) -> Ledger:
     ledger = Ledger(spark, f"{folder}/ledger")
     ledger.append(read_table(spark, data_dir, "run_ledger").where(F.col("job_name") == BUCKET_JOB))
@@ -115,10 +131,12 @@ def report_job_restart(
 
     # A job holds settings only, so every attempt starts from what is in storage.
     job = ReportJob(read_bucket(spark, data_dir), ledger, store, first_date)
-    job.publish(now)
+    with suppress(_Stopped):
+        replace(job, target=_StopAfterPublishing(store)).run(now)
     job.run(now)
     job.run(now)
 
+    # At most one row for each day from the first date to now.
     added = (
         ledger.entries()
         .exceptAll(entries_before)
@@ -127,7 +145,7 @@ def report_job_restart(
     )
     return (
         store.read(REPORT_SCHEMA)
-        .join(added, "trade_date", "left")
+        .join(F.broadcast(added), "trade_date", "left")
         .fillna({"times_recorded": 0})
         .select(*REPORT_COLUMNS, "times_recorded")
     )

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
@@ -13,6 +14,7 @@ _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 _WORD_BYTES = 8
 # A hot key is cut into pieces of at most this fraction of an average shuffle partition.
 _PIECE_SHARE = 0.25
+_SAMPLE_SHARE = 0.02
 
 
 def lookup_join(
@@ -20,7 +22,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to ``lookup``.
 
-    The lookup is measured first. If it fits the session's broadcast limit, ``rows`` is not
+    The lookup is measured first. If it fits ``spark.barmill.maxBroadcastBytes``, ``rows`` is not
     shuffled at all; beyond that the join is salted. Measuring reads the lookup once more, so
     materialize one that is costly to compute.
     """
@@ -44,12 +46,9 @@ def stream_lookup_join(
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the uncompressed size of ``rows`` is within the session's broadcast limit."""
-    limit = broadcast_limit(rows.sparkSession)
-    if limit < 0:
-        return False
+    """Whether the uncompressed size of ``rows`` is within the broadcast limit."""
     row_bytes = sum(_bytes(named(field.name), field.dataType) for field in rows.schema)
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit(rows.sparkSession)
 
 
 def _bytes(value: Column, kind: DataType) -> Column:
@@ -67,29 +66,33 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that spreads each hot key of ``rows`` over as many tasks as it needs.
 
-    Only the lookup rows of hot keys are copied. The salt depends on a row's values and on its
-    partition, not on its position: a retried task salts alike, and exact copies still spread.
+    A sample shows which keys are hot; it decides only where rows are joined, never whether. Only
+    the lookup rows of hot keys are copied. The salt depends on a row's values and partition, not on
+    its position, so a retried task salts alike and exact copies still spread.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"a salted join is one of {_JOIN_TYPES}, not {how!r}")
     fingerprint = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-    hot_keys = F.broadcast(_hot_keys(rows, fingerprint))
+    found = _hot_keys(rows.select(fingerprint.alias("_key")))
+    if not found.num_rows:
+        return rows.join(lookup, list(keys), how)
+    hot_keys = F.broadcast(rows.sparkSession.createDataFrame(found))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.withColumn("_key", fingerprint).join(hot_keys, "_key", "left")
         return marked.withColumn("_salt", salt).drop("_key", "_pieces")
 
-    pieces = F.coalesce("_pieces", F.lit(1))
-    scatter = F.xxhash64(F.spark_partition_id(), *map(named, rows.columns))
-    spread = with_salt(rows, F.pmod(scatter, pieces))
-    copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    scatter = F.pmod(F.xxhash64(F.spark_partition_id(), *map(named, rows.columns)), "_pieces")
+    last_salt = F.coalesce(F.col("_pieces") - 1, F.lit(0))
+    spread = with_salt(rows, F.when(last_salt > 0, scatter).otherwise(0))
+    copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), last_salt)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, fingerprint: Column) -> DataFrame:
+def _hot_keys(keys: DataFrame) -> pa.Table:
     """The keys that exceed one of ``shares`` equal shares, of which there are under ``shares``."""
-    shares = shuffle_partitions(rows.sparkSession) / _PIECE_SHARE
-    counts = rows.groupBy(fingerprint.alias("_key")).count()
+    shares = shuffle_partitions(keys.sparkSession) / _PIECE_SHARE
+    counts = keys.sample(_SAMPLE_SHARE, seed=0).groupBy("_key").count()
     total = counts.agg(F.sum("count")).scalar()
     pieces = F.ceil(F.col("count") * shares / total).alias("_pieces")
-    return counts.select("_key", pieces).where(F.col("_pieces") > 1)
+    return counts.select("_key", pieces).where(F.col("_pieces") > 1).toArrow()

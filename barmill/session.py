@@ -1,11 +1,12 @@
 """Spark session defaults, and the session settings that operators size themselves by."""
 
-import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+BROADCAST_LIMIT = "spark.barmill.maxBroadcastBytes"
+
 
 def get_spark(app_name: str = "barmill", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session. Master, memory and credentials come from ``spark-submit``."""
@@ -18,10 +19,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that the session lets a join broadcast; negative if it allows none."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    """The most uncompressed bytes that the library's joins may broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT, str(64 * 2**20)))
 
 
 @contextmanager

@@ -8,7 +8,7 @@ from barmill.schema import BAR_COLUMNS, BAR_SCHEMA
 from barmill.sources.buckets import dated_objects
 from barmill.sources.csv_objects import parse_bars
 from barmill.storage import cached
-from barmill.streaming.base import BatchLog, StreamJob, days_in
+from barmill.streaming.base import BatchLog, StreamJob, days_in, with_earlier
 
 
 class FileIngest(StreamJob):
@@ -72,7 +72,8 @@ class BarDeduplication(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Append the batch's bars that no earlier batch had."""
         seen = self.bars.earlier(batch_id, days_in(batch))
-        self.bars.append(batch.distinct().join(seen, batch.columns, "left_anti"), batch_id)
+        copies = with_earlier(batch, seen, "is_new").groupBy(batch.columns)
+        self.bars.append(copies.agg(F.min("is_new").alias("is_new")).where("is_new"), batch_id)
 
     def result(self) -> DataFrame:
         """Every distinct bar."""

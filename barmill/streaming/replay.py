@@ -27,7 +27,9 @@ def replay(job: StreamJob, *sources: tuple[DataFrame, str], deliveries: int = 3)
     for number, (rows, arrival) in enumerate(sources):
         passed = [F.when(F.col(arrival) >= cut, 1).otherwise(0) for cut in cuts]
         staged = rows.withColumn("_period", sum(passed, F.lit(0)))
-        staged.write.partitionBy("_period").parquet(f"{staging}/{number}")
+        # With a writer open for each period, a task need not sort its rows.
+        with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "32"}):
+            staged.write.partitionBy("_period").parquet(f"{staging}/{number}")
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         streams.append(reader.parquet(landings[number]))
 

@@ -11,10 +11,14 @@ from barmill.operators.graph import connected_components, follow_chains
 from barmill.operators.history import carry_forward, latest_rows
 from barmill.operators.joins import lookup_join, salted_join, stream_lookup_join
 from barmill.operators.quantiles import percentile_rank, values_at_ranks
-from barmill.session import broadcast_limit, session_settings
+from barmill.session import BROADCAST_LIMIT, session_settings
 from tests.support import assert_rows, frame, physical_plan
 
-THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
+PLAIN_SHUFFLES = {
+    BROADCAST_LIMIT: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+}
 
 
 @pytest.fixture
@@ -27,12 +31,13 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     lookup = frame(spark, "key int, name string", [(0, "a"), (0, "b"), (5, "c"), (None, "d")])
-    assert_rows(salted_join(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how).collect())
+    expected = skewed.join(lookup, "key", how).collect()
+    assert_rows(salted_join(skewed, lookup, ["key"], how), expected)
 
 
 def test_a_salted_join_spreads_hot_keys_and_nulls(spark, skewed):
     lookup = spark.range(4000).withColumnRenamed("id", "key")
-    with session_settings(spark, {THRESHOLD: "-1", "spark.sql.adaptive.enabled": "false"}):
+    with session_settings(spark, PLAIN_SHUFFLES):
         joined = lookup_join(skewed, lookup, ["key"], "left")
         sizes = joined.groupBy(F.spark_partition_id()).count().collect()
     assert max(row["count"] for row in sizes) < 4000 * 0.3
@@ -41,18 +46,12 @@ def test_a_salted_join_spreads_hot_keys_and_nulls(spark, skewed):
 @pytest.mark.parametrize("join", [lookup_join, stream_lookup_join])
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, skewed, join):
     narrow, wide = (frame(spark, "key bigint, text string", [(0, "x" * n)]) for n in (10, 2000))
-    with session_settings(spark, {THRESHOLD: "1kb"}):
+    with session_settings(spark, {BROADCAST_LIMIT: "1024"}):
         assert "_salt" not in physical_plan(join(skewed, narrow, ["key"]))
         salted = join(skewed, wide, ["key"])
         assert "_salt" in physical_plan(salted) and salted.count() == 2000
 
 
-@pytest.mark.parametrize(("setting", "size"), [("-1", -1), ("512b", 512), ("10MB", 10 * 2**20)])
-def test_the_broadcast_limit_is_read_in_bytes(spark, setting, size):
-    with session_settings(spark, {THRESHOLD: setting}):
-        assert broadcast_limit(spark) == size
-
-
 def test_the_latest_row_is_taken_whole(spark):
     rows = frame(spark, "value int, key string, at int", [(9, "a", 1), (None, "a", 2), (1, "b", 1)])
     latest = latest_rows(rows, ["key"], ["at"], F.count("*").alias("copies"))
@@ -76,7 +75,8 @@ def test_ranks_are_exact_whatever_the_bands(spark, band_width):
     ranks = {f"p{percent}": percentile_rank(percent) for percent in (0, 50, 95, 100)}
     band = F.floor(F.col("value") / band_width)
 
-    picked = values_at_ranks(frame(spark, "key int, value int", rows), ["key"], "value", band, ranks)
+    table = frame(spark, "key int, value int", rows)
+    picked = values_at_ranks(table, ["key"], "value", band, ranks)
 
     def least_covering(values, percent):
         return next(v for n, v in enumerate(values, 1) if n * 100 >= percent * len(values))
