@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from barmill.errors import SettingsError
 from barmill.functions.dates import local_time
-from barmill.plans.extraction import RunPlan, plan_run
+from barmill.plans.extraction import RunPlan, plan_run, still_current
 from barmill.plans.ledger import Ledger
 from barmill.report.daily import build_report
 from barmill.report.settings import BarRoles, ChangeRule, ReportNames
@@ -56,7 +56,8 @@ class ReportJob:
 
     ``columns`` gives the header names and types to read; a record that lacks any of them is
     dropped. ``stamp_column`` adds the run's time to every published row. With ``record_dates``
-    off, the ledger is only read, and every run reports the same days again.
+    off, the ledger is only read, and every run reports the same days again. With
+    ``redo_late_days``, a recorded day is outstanding again once another of its objects has landed.
 
     The ledger is written last, so a run that stops early is simply repeated. A
     :class:`~barmill.sinks.partitioned.PartitionedStore` then holds each row exactly once;
@@ -75,6 +76,7 @@ class ReportJob:
     lookback_days: int = 1
     stamp_column: str | None = None
     record_dates: bool = True
+    redo_late_days: bool = False
 
     def __post_init__(self) -> None:
         if self.lookback_days < 0:
@@ -110,6 +112,9 @@ class ReportJob:
     def plan(self, today: date) -> RunPlan | None:
         """Check the ledger's columns and work out the outstanding days."""
         entries = self.ledger.entries(to_append=self.record_dates)
+        if self.redo_late_days:
+            objects = self.source.objects(day_prefixes(self.first_date, today))
+            entries = still_current(entries, objects)
         return plan_run(entries, self.first_date, today, self.lookback_days)
 
     def extract(self, plan: RunPlan) -> DataFrame:

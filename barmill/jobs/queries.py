@@ -191,6 +191,23 @@ def report_job_backfill(
     return store.read(f"{REPORT_SCHEMA}, run_at timestamp_ntz")
 
 
+def report_job_late_files(
+    spark: SparkSession,
+    data_dir: str,
+    first_date: date = FIRST_REPORT_DATE,
+    filled_at: datetime = datetime(2022, 2, 16, 22, 0),
+    now: datetime = BUCKET_RUN_AT,
+) -> DataFrame:
+    """Run the job twice, the second time from the earliest day whose files landed too late."""
+    folder = work_folder(spark, "job")
+    bucket, store = read_bucket(spark, data_dir), PartitionedStore(spark, f"{folder}/report")
+    ledger = Ledger(spark, f"{folder}/ledger")
+    job = ReportJob(bucket, ledger, store, first_date, stamp_column="run_at", redo_late_days=True)
+    for run_at in (filled_at, now):
+        replace(job, source=bucket.as_of(run_at)).run(run_at)
+    return store.read(f"{REPORT_SCHEMA}, run_at timestamp_ntz")
+
+
 def report_job_all_configs(
     spark: SparkSession, data_dir: str, now: datetime = FEEDS_RUN_AT
 ) -> DataFrame:

@@ -54,13 +54,24 @@ REPORT_JOB_SCHEDULED_RUNS_SQL = f"WITH {_DELIVERED} " + " UNION ALL ".join(
     )
 )
 
-REPORT_JOB_BACKFILL_SQL = f"""
-WITH {_DELIVERED}, backfill AS {_run(_OLDEST_GAP, landed_only=True)}
-SELECT *, TIMESTAMP '{_RUN_AT}' AS run_at FROM backfill
-UNION ALL
-SELECT *, TIMESTAMP '2022-02-10 12:30:00'
-FROM {_run(_FIRST_DATE, "2022-02-10 12:30:00", landed_only=True)}
-WHERE trade_date NOT IN (SELECT trade_date FROM backfill)"""
+
+def _refilled(filled_at: str, redone_from: str) -> str:
+    return f"""
+    WITH {_DELIVERED}, redone AS {_run(redone_from, landed_only=True)}
+    SELECT *, TIMESTAMP '{_RUN_AT}' AS run_at FROM redone
+    UNION ALL
+    SELECT *, TIMESTAMP '{filled_at}' FROM {_run(_FIRST_DATE, filled_at, landed_only=True)}
+    WHERE trade_date NOT IN (SELECT trade_date FROM redone)"""
+
+
+_OLDEST_LATE_DAY = f"""(
+    SELECT coalesce(min(TRY_CAST(object_key[1:10] AS DATE)), DATE '2022-02-17') FROM source_files
+    WHERE object_key[1:10] BETWEEN '2022-01-31' AND '2022-02-16'
+      AND modified_at > '2022-02-16 22:00:00' AND modified_at <= '{_RUN_AT}')"""
+
+REPORT_JOB_BACKFILL_SQL = _refilled("2022-02-10 12:30:00", _OLDEST_GAP)
+
+REPORT_JOB_LATE_FILES_SQL = _refilled("2022-02-16 22:00:00", _OLDEST_LATE_DAY)
 
 REPORT_JOB_ALL_CONFIGS_SQL = f"""
 WITH due AS (SELECT * FROM report_jobs JOIN {RESUME_POINTS} USING (job_name)),

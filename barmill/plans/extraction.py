@@ -7,10 +7,12 @@ recorded or not. It also reads a look-back day, which only supplies the previous
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barmill.functions.dates import day_range, leading_date, valid_date
+from barmill.functions.dates import day_range, leading_date, valid_date, valid_stamp
+from barmill.operators.bars import complete_bars
+from barmill.schema import DAY_KEY
 
 # The start date shown for a job that has nothing to do.
 NOTHING_TO_REPORT = date(2200, 1, 1)
@@ -42,6 +44,22 @@ def plan_run(
     return RunPlan(report_from - timedelta(lookback_days), report_from, today)
 
 
+def still_current(entries: DataFrame, objects: DataFrame) -> DataFrame:
+    """One job's recorded ``source_date`` values, less the days for which an object landed later.
+
+    A day without a readable stamp is kept.
+    """
+    processed = entries.groupBy(leading_date("source_date").alias("day")).agg(
+        F.max(valid_stamp("datetime_of_processing")).alias("processed_at")
+    )
+    landed = objects.groupBy(leading_date("object_key").alias("day")).agg(
+        F.max("modified_at").alias("landed_at")
+    )
+    is_overtaken = F.coalesce(F.col("landed_at") > F.col("processed_at"), F.lit(False))
+    current = processed.join(landed, "day", "left").where(~is_overtaken)
+    return current.select(F.col("day").cast("string").alias("source_date"))
+
+
 def job_progress(jobs: DataFrame, entries: DataFrame, today: date) -> DataFrame:
     """Where each configured job stands according to the shared ledger.
 
@@ -109,6 +127,29 @@ def backlog(progress: DataFrame, today: date, lookback_days: int = 1) -> DataFra
     )
 
 
+def lookback_needs(bars: DataFrame) -> DataFrame:
+    """How many report rows of each weekday need which look-back to find their previous opening.
+
+    ``covered_share`` is the share of the weekday's changes that a run starting on that weekday
+    gets with this ``lookback_days``. Monday is 1.
+    """
+    day = F.col("day")
+    gap = F.datediff(day, F.lag(day).over(Window.partitionBy("isin").orderBy(day)))
+    needs = (
+        complete_bars(bars)
+        .select(*DAY_KEY)
+        .distinct()
+        .withColumn("day", valid_date("trade_date"))
+        .select((F.weekday(day) + 1).alias("weekday"), gap.alias("lookback_days"))
+        .dropna()
+        .groupBy("weekday", "lookback_days")
+        .agg(F.count("*").alias("report_rows"))
+    )
+    weekday, rows = Window.partitionBy("weekday"), F.sum("report_rows")
+    covered = rows.over(weekday.orderBy("lookback_days")) / rows.over(weekday)
+    return needs.withColumn("covered_share", covered)
+
+
 def _recorded_days() -> Column:
     return F.collect_set(leading_date("source_date"))
 

@@ -5,7 +5,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from barmill.defaults import FEEDS_RUN_AT, FEEDS_THROUGH
-from barmill.plans.extraction import backlog, job_progress, missing_stretches, planned_days
+from barmill.plans.extraction import (
+    backlog,
+    job_progress,
+    lookback_needs,
+    missing_stretches,
+    planned_days,
+)
 from barmill.plans.ledger import (
     SHARED_LEDGER_COLUMNS,
     Ledger,
@@ -13,7 +19,7 @@ from barmill.plans.ledger import (
     processed_dates,
     stamp_entries,
 )
-from barmill.sources.tables import read_bucket, read_table
+from barmill.sources.tables import read_bars, read_bucket, read_table
 from barmill.storage import work_folder
 
 
@@ -60,3 +66,8 @@ def ledger_append(spark: SparkSession, data_dir: str, now: datetime = FEEDS_RUN_
 def ledger_schema_check(spark: SparkSession, data_dir: str, prefix: str = "meta/") -> DataFrame:
     """Say which stored ledger files can be used for planning and which may be appended to."""
     return ledger_fitness(read_bucket(spark, data_dir).objects([prefix]))
+
+
+def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many percent changes each length of look-back secures, to choose that setting."""
+    return lookback_needs(read_bars(spark, data_dir))

@@ -1,6 +1,6 @@
 """The planning queries, restated in DuckDB SQL."""
 
-from barmill.operators.sql import valid_date
+from barmill.operators.sql import IS_COMPLETE, valid_date
 from barmill.sources.sql import split_objects
 
 _DAYS_SINCE = "unnest(generate_series({}, DATE '2022-03-31', INTERVAL 1 DAY))::DATE"
@@ -68,3 +68,14 @@ SELECT object_key, len(header)::INT AS column_count, len(records) AS entries,
        list_contains(header, 'source_date') AS can_plan,
        list_sort(header) = ['datetime_of_processing', 'source_date'] AS can_append
 FROM {split_objects("starts_with(object_key, 'meta/')")}"""
+
+LOOKBACK_COVERAGE_SQL = f"""
+WITH days AS (
+    SELECT DISTINCT isin, TRY_CAST(trade_date AS DATE) AS d
+    FROM minute_bars WHERE {IS_COMPLETE} AND {valid_date("trade_date")}),
+gaps AS (
+    SELECT isodow(now.d)::INT AS weekday, (now.d - was.d)::INT AS lookback_days
+    FROM days now ASOF JOIN days was ON now.isin = was.isin AND now.d > was.d)
+SELECT DISTINCT *, count(*) OVER (PARTITION BY weekday, lookback_days) AS report_rows,
+       cume_dist() OVER (PARTITION BY weekday ORDER BY lookback_days) AS covered_share
+FROM gaps"""

@@ -1,14 +1,15 @@
-"""Whether sources agree with each other, and identifiers with themselves, over time."""
+"""Whether sources agree with each other, and an instrument's days with one another."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.operators.bars import complete_bars, sound_bars
 from barmill.operators.candles import candles
 from barmill.operators.history import with_valid_to
 from barmill.operators.series import by_day
+from barmill.report.corporate import with_split_factor
 from barmill.schema import DAY_KEY
 
 
@@ -56,3 +57,29 @@ def ticker_history(bars: DataFrame) -> DataFrame:
     return with_valid_to(runs, ["isin"], "valid_from").select(
         "isin", "valid_from", "valid_to", "mnemonic", "days_seen"
     )
+
+
+def check_splits(days: DataFrame, actions: DataFrame, factor: float = 1.2) -> DataFrame:
+    """The days after an announced split, and those on which the price level jumps without one.
+
+    A day jumps if, with splits allowed for, all its prices lie over ``factor`` above or below all
+    those of the instrument's preceding day, which one wrong bar among others cannot cause.
+    ``status`` is ``confirmed`` for a split without a jump, ``contradicted`` for a split with one
+    and ``unannounced`` for a jump alone.
+    """
+    split = F.col("split_factor")
+    low, high = F.try_divide("low", split), F.try_divide("high", split)
+
+    def before(value: Column) -> Column:
+        return F.lag(value).over(by_day())
+
+    rise, fall = F.try_divide(low, before(high)), F.try_divide(high, before(low))
+    compared = with_split_factor(days, actions).select(
+        *DAY_KEY,
+        before(F.col("trade_date")).alias("previous_date"),
+        F.try_divide(before(split), split).alias("announced_ratio"),
+        F.when(rise > factor, rise).when(fall * factor < 1, fall).alias("jump_ratio"),
+    )
+    announced, jumps = F.col("announced_ratio") != 1, F.col("jump_ratio").isNotNull()
+    status = F.when(~jumps, "confirmed").when(announced, "contradicted").otherwise("unannounced")
+    return compared.where(announced | jumps).withColumn("status", status)

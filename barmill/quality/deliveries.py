@@ -1,4 +1,4 @@
-"""Whether feeds and files arrived completely and in time."""
+"""Whether feeds and files arrived completely, in time and only once."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -19,6 +19,7 @@ from barmill.operators.joins import lookup_join
 from barmill.operators.quantiles import percentile_rank, values_at_ranks
 from barmill.sources.buckets import dated_objects
 from barmill.sources.csv_objects import parse_bars
+from barmill.storage import materialize
 
 _SECONDS_PER_BAND = 600
 
@@ -106,3 +107,28 @@ def late_objects(objects: DataFrame, processed: DataFrame) -> DataFrame:
         F.count_if(complete).alias("missed_bars"),
         F.sum(F.when(complete, F.col("traded_volume")).otherwise(0)).alias("missed_volume"),
     )
+
+
+def repeated_objects(objects: DataFrame) -> DataFrame:
+    """The objects that repeat the bytes of an earlier one, and the complete bars that they double.
+
+    Only digests are compared, and only the repeats are parsed. Objects without a complete bar do
+    no harm and are left out.
+    """
+    digests = materialize(
+        objects.select("object_key", "modified_at", F.sha2("body", 256).alias("digest"))
+    )
+    earliest = F.min(F.struct("modified_at", "object_key"))["object_key"].alias("original_key")
+    originals = digests.groupBy("digest").agg(earliest, F.count("*").alias("copies"))
+    repeats = (
+        lookup_join(digests, originals.where(F.col("copies") > 1), ["digest"])
+        .where(F.col("object_key") != F.col("original_key"))
+        .select("object_key", "original_key")
+    )
+    about = ("object_key", "original_key", "modified_at")
+    records = parse_bars(lookup_join(objects, materialize(repeats), ["object_key"]), keep=about)
+    return (
+        records.where(is_complete(records))
+        .groupBy(*about)
+        .agg(F.count("*").alias("doubled_bars"), F.sum("traded_volume").alias("doubled_volume"))
+    )

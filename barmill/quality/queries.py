@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.defaults import BUCKET_FROM, BUCKET_JOB, BUCKET_THROUGH, FEEDS_FROM, FEEDS_THROUGH
+from barmill.operators.series import trading_days
 from barmill.plans.ledger import processed_dates
-from barmill.quality.consistency import reconcile_closes, ticker_history
-from barmill.quality.deliveries import delivery_gaps, delivery_lags, late_objects
+from barmill.quality.consistency import check_splits, reconcile_closes, ticker_history
+from barmill.quality.deliveries import delivery_gaps, delivery_lags, late_objects, repeated_objects
 from barmill.quality.validation import price_spikes, split_off_quarantine, with_rejection_reason
 from barmill.schema import BAR_KEY
 from barmill.sinks.files import read_files
@@ -63,3 +64,14 @@ def source_reconciliation(
 def mnemonic_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the history of each instrument's ticker, with validity ranges."""
     return ticker_history(read_bars(spark, data_dir))
+
+
+def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find files delivered again under another key, whose volume the report counts twice."""
+    return repeated_objects(dated_objects(read_table(spark, data_dir, "source_files")))
+
+
+def split_price_check(spark: SparkSession, data_dir: str, factor: float = 1.2) -> DataFrame:
+    """Check announced splits against the prices, and find jumps that lack an announcement."""
+    days = trading_days(read_bars(spark, data_dir))
+    return check_splits(days, read_table(spark, data_dir, "corporate_actions"), factor)

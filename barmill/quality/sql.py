@@ -6,11 +6,13 @@ from barmill.operators.sql import (
     HAS_USABLE_PRICES,
     IS_COMPLETE,
     SOUND_BARS,
+    TRADING_DAYS,
     valid_date,
     valid_time,
 )
 from barmill.plans.sql import LEDGER_PROCESSED_DATES_SQL
-from barmill.sources.sql import DELIVERED_BARS
+from barmill.report.sql import SPLIT_ADJUSTED_REPORT_SQL
+from barmill.sources.sql import DELIVERED_BARS, IS_DATED
 
 BAR_VALIDATION_QUARANTINE_SQL = f"""
 SELECT {BAR_KEY}, arrived_at,
@@ -113,3 +115,26 @@ runs AS (
 SELECT isin, valid_from, lead(valid_from) OVER (PARTITION BY isin ORDER BY valid_from) AS valid_to,
        ticker AS mnemonic, days_seen
 FROM runs"""
+
+DUPLICATE_DELIVERIES_SQL = f"""
+WITH originals AS (
+    SELECT object_key, first_value(object_key) OVER (
+        PARTITION BY body ORDER BY modified_at, object_key) AS original_key
+    FROM source_files WHERE {IS_DATED})
+SELECT object_key, original_key, modified_at, count(*) AS doubled_bars,
+       sum(traded_volume)::BIGINT AS doubled_volume
+FROM {DELIVERED_BARS} JOIN originals USING (object_key)
+WHERE object_key <> original_key AND {IS_COMPLETE} GROUP BY ALL"""
+
+SPLIT_PRICE_CHECK_SQL = f"""
+WITH days AS (
+    SELECT isin, trade_date, split_factor, low / split_factor AS low, high / split_factor AS high
+    FROM {TRADING_DAYS} JOIN ({SPLIT_ADJUSTED_REPORT_SQL}) USING (isin, trade_date))
+SELECT now.isin, now.trade_date, was.trade_date AS previous_date,
+       was.split_factor / now.split_factor AS announced_ratio,
+       CASE WHEN now.low / was.high > 1.2 THEN now.low / was.high
+            WHEN now.high / was.low * 1.2 < 1 THEN now.high / was.low END AS jump_ratio,
+       CASE WHEN jump_ratio IS NULL THEN 'confirmed' WHEN announced_ratio = 1 THEN 'unannounced'
+            ELSE 'contradicted' END AS status
+FROM days now ASOF JOIN days was ON now.isin = was.isin AND now.trade_date > was.trade_date
+WHERE jump_ratio IS NOT NULL OR announced_ratio <> 1"""

@@ -26,8 +26,8 @@ def final_terms(actions: DataFrame, action_type: str, term: str) -> DataFrame:
     return usable.groupBy("isin", "ex_date").agg(F.max_by(term, "action_id").alias(term))
 
 
-def adjust_for_splits(days: DataFrame, actions: DataFrame) -> DataFrame:
-    """Restate each trading day's prices and volume in the units that hold after all later splits."""
+def with_split_factor(days: DataFrame, actions: DataFrame) -> DataFrame:
+    """Add ``split_factor``: the product of the instrument's split ratios after the day, or 1."""
     splits = (
         final_terms(actions, "split", "split_ratio")
         .groupBy("isin")
@@ -35,16 +35,18 @@ def adjust_for_splits(days: DataFrame, actions: DataFrame) -> DataFrame:
     )
     later = F.filter("splits", lambda split: split.ex_date > as_date("trade_date"))
     product = F.aggregate(later, F.lit(1.0), lambda factor, split: factor * split.split_ratio)
-    adjusted = (
-        days.join(splits, "isin", "left")
-        .withColumn("split_factor", F.coalesce(product, F.lit(1.0)))
-        .select(
-            *DAY_KEY,
-            "split_factor",
-            F.try_divide("open", "split_factor").alias("adjusted_open"),
-            F.try_divide("close", "split_factor").alias("adjusted_close"),
-            (F.col("volume") * F.col("split_factor")).alias("adjusted_volume"),
-        )
+    factor = F.coalesce(product, F.lit(1.0)).alias("split_factor")
+    return days.join(splits, "isin", "left").select(*days.columns, factor)
+
+
+def adjust_for_splits(days: DataFrame, actions: DataFrame) -> DataFrame:
+    """Restate each trading day's prices and volume in the units that hold after all splits."""
+    adjusted = with_split_factor(days, actions).select(
+        *DAY_KEY,
+        "split_factor",
+        F.try_divide("open", "split_factor").alias("adjusted_open"),
+        F.try_divide("close", "split_factor").alias("adjusted_close"),
+        (F.col("volume") * F.col("split_factor")).alias("adjusted_volume"),
     )
     return adjusted.withColumn(
         "open_ratio", F.try_divide("adjusted_open", F.lag("adjusted_open").over(by_day()))

@@ -22,6 +22,24 @@ def latest_loads(archive: DataFrame) -> DataFrame:
     return latest_rows(archive, DAY_KEY, ["loaded_at"], F.count("*").alias("copies"), conflicting)
 
 
+def load_summaries(archive: DataFrame) -> DataFrame:
+    """Per load: its days, its rows, and how many of them were repeats or later superseded."""
+    loaded = F.col("loaded_at")
+    return (
+        archive.groupBy(*DAY_KEY, loaded)
+        .count()
+        .withColumn("is_superseded", loaded < F.max(loaded).over(Window.partitionBy(*DAY_KEY)))
+        .groupBy(loaded)
+        .agg(
+            F.min("trade_date").alias("first_date"),
+            F.max("trade_date").alias("last_date"),
+            F.sum("count").alias("loaded_rows"),
+            F.sum(F.col("count") - 1).alias("repeated_rows"),
+            F.count_if("is_superseded").alias("superseded_rows"),
+        )
+    )
+
+
 def repaired_changes(archive: DataFrame) -> DataFrame:
     """The changes that a load left null because it had not read the previous trading day."""
     loads = archive.select(*DAY_KEY, OPENING, CHANGE, "loaded_at")

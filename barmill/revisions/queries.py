@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.functions.dates import as_date
-from barmill.revisions.archive import continue_report, latest_loads, repaired_changes
+from barmill.revisions.archive import (
+    continue_report,
+    latest_loads,
+    load_summaries,
+    repaired_changes,
+)
 from barmill.revisions.corrections import BarStore, latest_versions, restatement
 from barmill.revisions.maintained import MaintainedReport
 from barmill.schema import REPORT_COLUMNS
@@ -57,6 +62,11 @@ def warehouse_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_files(spark, f"{folder}/cleaned", "parquet", cleaned.schema)
 
 
+def warehouse_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which warehouse loads went in twice or were overtaken by a later one."""
+    return load_summaries(read_table(spark, data_dir, "report_archive"))
+
+
 def warehouse_change_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the changes that a one-day look-back left empty after days without trades."""
     return repaired_changes(read_table(spark, data_dir, "report_archive"))

@@ -60,6 +60,14 @@ SELECT *, count(*) OVER same_key AS copies,
 FROM report_archive WINDOW same_key AS (PARTITION BY isin, trade_date)
 QUALIFY row_number() OVER (same_key ORDER BY loaded_at DESC) = 1"""
 
+WAREHOUSE_LOAD_AUDIT_SQL = f"""
+SELECT loads.loaded_at, min(trade_date) AS first_date, max(trade_date) AS last_date,
+       count(*) AS loaded_rows, count(*) - count(DISTINCT (isin, trade_date)) AS repeated_rows,
+       count(DISTINCT (isin, trade_date)) FILTER (loads.loaded_at < kept.loaded_at)
+           AS superseded_rows
+FROM report_archive loads JOIN ({WAREHOUSE_DEDUP_SQL}) kept USING (isin, trade_date)
+GROUP BY loads.loaded_at"""
+
 WAREHOUSE_CHANGE_REPAIR_SQL = f"""
 WITH compared AS (
     SELECT *, lag(trade_date) OVER w AS previous_date,

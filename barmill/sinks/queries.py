@@ -55,7 +55,8 @@ def report_sorted_export(
     """Deliver the daily report as CSV files ordered by instrument and then date."""
     path = output or work_folder(spark, "export")
     write_sorted(build_report(read_bars(spark, data_dir), first_date), path, DAY_KEY)
-    return read_with_positions(spark, path, REPORT_SCHEMA)
+    # Keys are never null, so an empty field in one is empty text.
+    return read_with_positions(spark, path, REPORT_SCHEMA).fillna("")
 
 
 def report_snapshots_as_of(

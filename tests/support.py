@@ -13,6 +13,10 @@ from barmill.storage import as_struct
 
 FEED_BAR_SCHEMA = f"{BAR_SCHEMA}, currency string, feed_id bigint, arrived_at timestamp_ntz"
 OBJECT_SCHEMA = "object_key string, modified_at timestamp_ntz, body binary"
+ACTION_SCHEMA = (
+    "action_id bigint, isin string, action_type string, ex_date date, "
+    "split_ratio double, cash_amount double, new_isin string"
+)
 CSV_HEADER = "ISIN,Mnemonic,Date,Time,StartPrice,EndPrice,MinPrice,MaxPrice,TradedVolume"
 
 

@@ -1,8 +1,9 @@
 """The incremental job on real files, from Python and from the command line."""
 
 import json
+import os
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -67,6 +68,15 @@ def test_successive_runs_equal_one_run(job):
     assert_rows(job.target.read(REPORT_SCHEMA), worked_example.REPORT)
 
 
+def test_a_late_file_reopens_its_day_only_on_request(job, tmp_path):
+    for file in tmp_path.glob("bucket/*/*.csv"):
+        landed = NOW + timedelta(days=1 if file.name == "2021-12-18_h08.csv" else -1)
+        os.utime(file, (landed.timestamp(),) * 2)
+    job.run(NOW)
+    assert job.plan(NOW.date()) is None
+    assert replace(job, redo_late_days=True).plan(NOW.date()).report_from == date(2021, 12, 18)
+
+
 def test_days_without_data_are_recorded_but_publish_nothing(job, tmp_path):
     assert replace(job, first_date=NOW.date()).run(NOW).published_to is None
     assert not (tmp_path / "report").exists()

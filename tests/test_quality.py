@@ -5,10 +5,11 @@ from datetime import date, datetime
 
 import pytest
 
-from barmill.quality.consistency import ticker_history
+from barmill.operators.series import trading_days
+from barmill.quality.consistency import check_splits, ticker_history
 from barmill.quality.deliveries import delivery_gaps, delivery_lags
 from barmill.quality.validation import price_spikes, split_off_quarantine, with_rejection_reason
-from tests.support import assert_rows, bar, bars, frame
+from tests.support import ACTION_SCHEMA, assert_rows, bar, bars, frame
 
 
 @pytest.fixture
@@ -77,3 +78,19 @@ def test_a_returning_ticker_starts_a_new_range(spark):
             ("2022-02-08", None, "X", 1),
         ],
     )
+
+
+def test_a_jump_is_explained_only_by_a_matching_split(spark):
+    next_day = {"split": [5.0], "unannounced": [5.0], "called off": [10.0], "typo": [1.0, 10.0]}
+    rows = [bar(isin, price=10.0) for isin in next_day]
+    rows += [bar(isin, "2022-02-02", price=p) for isin, prices in next_day.items() for p in prices]
+    splits = [(1, isin, "split", date(2022, 2, 2), 2.0) for isin in ("split", "called off")]
+    checked = check_splits(trading_days(bars(spark, *rows)), frame(spark, ACTION_SCHEMA, splits))
+    assert_rows(
+        checked.select("isin", "announced_ratio", "jump_ratio", "status"),
+        [
+            ("split", 2.0, None, "confirmed"),
+            ("unannounced", 1.0, 0.5, "unannounced"),
+            ("called off", 2.0, 2.0, "contradicted"),
+        ],
+    )

@@ -16,12 +16,8 @@ from barmill.report.periods import resample
 from barmill.report.settings import BarRoles, ChangeRule, ReportNames
 from barmill.schema import BAR_SCHEMA, CHANGE, REPORT_SCHEMA
 from tests import worked_example
-from tests.support import assert_rows, bar, bars, frame
+from tests.support import ACTION_SCHEMA, assert_rows, bar, bars, frame
 
-ACTIONS = (
-    "action_id bigint, isin string, action_type string, ex_date date, "
-    "split_ratio double, cash_amount double, new_isin string"
-)
 FRIDAY, SATURDAY, MONDAY = "2022-01-07", "2022-01-08", "2022-01-10"
 
 
@@ -131,8 +127,8 @@ def test_bars_are_converted_at_the_latest_usable_rate(spark):
 
 
 def test_a_split_applies_to_the_days_before_it_on_its_newest_usable_terms(spark):
-    terms = [(1, 4.0), (2, 2.0), (3, 0.0)]
-    actions = frame(spark, ACTIONS, [(n, "A", "split", date(2022, 1, 10), r) for n, r in terms])
+    splits = [(n, "A", "split", date(2022, 1, 10), r) for n, r in enumerate([4.0, 2.0, 0.0])]
+    actions = frame(spark, ACTION_SCHEMA, splits)
     days = trading_days(bars(spark, bar(day=FRIDAY, price=10.0), bar(day=MONDAY, price=5.0)))
     assert_rows(
         adjust_for_splits(days, actions),
@@ -143,7 +139,7 @@ def test_a_split_applies_to_the_days_before_it_on_its_newest_usable_terms(spark)
 def test_a_dividend_relates_to_the_close_strictly_before_it(spark):
     paid = [(day, "A", "dividend", date(2022, 1, day), None, 1.0) for day in (7, 10, 30)]
     days = trading_days(bars(spark, bar(day=FRIDAY, price=10.0), bar(day=MONDAY, price=5.0)))
-    yields = yields_on_prior_close(days, frame(spark, ACTIONS, paid))
+    yields = yields_on_prior_close(days, frame(spark, ACTION_SCHEMA, paid))
     assert_rows(yields.select(F.day("ex_date"), "yield_percent"), [(7, None), (10, 10), (30, 20)])
 
 
@@ -154,6 +150,6 @@ def test_only_the_newest_identifier_change_counts(spark):
         for number, (old, day, new) in enumerate(changes)
     ]
     assert_rows(
-        resolve_identifiers(frame(spark, ACTIONS, rows)),
+        resolve_identifiers(frame(spark, ACTION_SCHEMA, rows)),
         [("A", "C", 2, False), ("B", "C", 1, False), ("L", None, None, True)],
     )
