@@ -37,7 +37,7 @@ def value_portfolios(
     """Each portfolio's held lots and their value on every trading day from ``first`` to ``last``.
 
     Equal lots are netted, and each position fetches its instrument's prices as one array. Days are
-    expanded only after that join and summed at once, so no lot-by-day row is ever shuffled.
+    expanded only after that join, and each task sums its own positions before the last shuffle.
     """
     period = calendar.where(F.col("is_trading_day") & F.col("calendar_date").between(first, last))
     priced_days = F.sort_array(F.collect_list(F.struct("calendar_date", "closing_price")), False)

@@ -51,7 +51,7 @@ def minute_of_day(time: ColumnOrName) -> Column:
 
 def at_minute(day: ColumnOrName, minute: ColumnOrName) -> Column:
     """The zoneless timestamp ``minute`` minutes after the start of a valid day."""
-    return as_column(day).try_cast("timestamp_ntz") + F.make_dt_interval(mins=as_column(minute))
+    return as_date(day).cast("timestamp_ntz") + F.make_dt_interval(mins=as_column(minute))
 
 
 def local_time(moment: datetime) -> Column:

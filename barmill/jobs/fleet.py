@@ -5,6 +5,7 @@ to the daily candles. No step loops over jobs.
 """
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -88,24 +89,25 @@ def export_job_reports(jobs: DataFrame, bars: DataFrame, root: str) -> DataFrame
         F.col("first_extract_date").alias("report_from"),
     )
     reports = materialize(job_reports(bars, usable))
-    is_supported = F.coalesce(F.col("dest_format").isin(*FILE_FORMATS), F.lit(False))
-    outcomes = reports.where(~is_supported).select("job_name", F.lit("wrong_format").alias("status"))
-    for file_format in FILE_FORMATS:
-        store = PartitionedStore(
-            jobs.sparkSession, f"{root}/{file_format}", ("job_name",), file_format
-        )
-        accepted = reports.where(F.col("dest_format") == file_format)
-        store.replace_partitions(accepted.drop("dest_format"))
-        # A folder name cannot tell an empty job name from a null one.
-        written = store.read(JOB_REPORT_SCHEMA).fillna({"job_name": ""})
-        outcomes = outcomes.unionByName(
-            written.withColumn("status", F.lit("written")), allowMissingColumns=True
-        )
-    totals = outcomes.groupBy("job_name", "status").agg(
-        F.count(VOLUME).alias("rows_written"), F.sum(VOLUME).alias("total_volume")
+    written = reduce(DataFrame.unionByName, (_export(reports, root, kind) for kind in FILE_FORMATS))
+    key = ["job_name", "dest_format"]
+    totals = written.groupBy(key).agg(
+        F.count("*").alias("rows_written"), F.sum(VOLUME).alias("total_volume")
     )
+    status = F.when(F.col("dest_format").isin(*FILE_FORMATS), "written").otherwise("wrong_format")
+    outcomes = reports.select(key).distinct().withColumn("status", status).join(totals, key, "left")
     return (
         jobs.select("job_name")
-        .join(totals, "job_name", "left")
+        .join(outcomes.drop("dest_format"), "job_name", "left")
         .fillna({"status": "empty", "rows_written": 0, "total_volume": 0})
     )
+
+
+def _export(reports: DataFrame, root: str, file_format: str) -> DataFrame:
+    """Write the reports that ask for one format, and read that format's folder back."""
+    path = f"{root}/{file_format}"
+    store = PartitionedStore(reports.sparkSession, path, ("job_name",), file_format)
+    store.replace_partitions(reports.where(F.col("dest_format") == file_format).drop("dest_format"))
+    # A folder name cannot tell an empty job name from a null one.
+    written = store.read(JOB_REPORT_SCHEMA).fillna({"job_name": ""})
+    return written.withColumn("dest_format", F.lit(file_format))

@@ -49,9 +49,10 @@ def nearest_neighbours(
     best_sum = _exact_similarity_sum(vectors, sample, neighbours)
     sampled = F.when(F.col("isin").isin(list(sample["isin"])), F.col("similarity"))
 
-    tables = range(_FIRST_TABLES)
+    cells = math.ceil(2 * count / shard_size)
+    tables = range(_FIRST_TABLES if cells > 1 else 1)
     while tables.stop <= _MAX_TABLES:
-        candidates = _search_tables(vectors, tables, count, neighbours, shard_size)
+        candidates = _search_tables(vectors, tables, cells, neighbours, shard_size)
         found = materialize(_best(found.drop("place").unionByName(candidates), neighbours))
         pairs, reached = found.agg(F.count("*"), F.sum(sampled)).first()
         all_served = pairs == count * min(neighbours, count - 1)
@@ -83,9 +84,9 @@ def _exact_similarity_sum(vectors: ReturnVectors, sample: pd.DataFrame, neighbou
 
 
 def _search_tables(
-    vectors: ReturnVectors, tables: range, count: int, neighbours: int, shard_size: int
+    vectors: ReturnVectors, tables: range, cells: int, neighbours: int, shard_size: int
 ) -> DataFrame:
-    axis, cells = vectors.axis, math.ceil(2 * count / shard_size)
+    axis = vectors.axis
 
     @F.pandas_udf("array<bigint>")
     def cells_of(days: pd.Series, returns: pd.Series) -> pd.Series:

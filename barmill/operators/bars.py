@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.errors import MissingColumnError
-from barmill.functions.columns import all_of, named
+from barmill.functions.columns import all_of, quoted
 from barmill.functions.dates import at_minute, is_valid_time, minute_of_day, valid_date
 from barmill.functions.numbers import is_finite_positive
 from barmill.schema import BAR_COLUMNS, PRICE_COLUMNS
@@ -28,9 +28,9 @@ def is_complete(rows: DataFrame, columns: Sequence[str] = BAR_COLUMNS) -> Column
     """True for the rows without a null or NaN in ``columns``."""
     require_columns(rows, columns)
     floats = {name for name, kind in rows.dtypes if kind in ("float", "double")}
-    present = [named(name).isNotNull() for name in columns]
-    numbers = [~F.isnan(named(name)) for name in columns if name in floats]
-    return all_of(present + numbers)
+    present = [f"{quoted(name)} IS NOT NULL" for name in columns]
+    numbers = [f"NOT isnan({quoted(name)})" for name in columns if name in floats]
+    return F.expr(" AND ".join(present + numbers))
 
 
 def complete_bars(bars: DataFrame, columns: Sequence[str] = BAR_COLUMNS) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from barmill.operators.joins import fits_broadcast, lookup_join, salted_join
+from barmill.operators.joins import Join, choose_join, salted_join
 from barmill.storage import materialize
 
 # Jumps through a broadcast table need no shuffle, so a pass takes several.
@@ -20,41 +20,21 @@ def follow_chains(links: DataFrame) -> DataFrame:
     covered. Any open chain has a node that the next pass finishes, so a pass that finishes none
     proves that all the remaining nodes loop.
     """
+    ended = F.col("ended")
     one_hop = {"hops": F.lit(1).cast("bigint"), "ended": F.lit(False)}
-    paths, still_open = _store_paths(links.select("node", "target").withColumns(one_hop))
-    is_small = fits_broadcast(paths)
+    paths, still_open = _store(links.select("node", "target").withColumns(one_hop), ~ended)
+    join = choose_join(paths)
     open_before = None
     while still_open not in (0, open_before):
         open_before = still_open
-        paths, still_open = _store_paths(_extend(paths, is_small))
+        paths, still_open = _store(_extend(paths, join), ~ended)
     return paths.select(
         "node",
-        F.when(F.col("ended"), F.col("target")).alias("root"),
-        F.when(F.col("ended"), F.col("hops")).alias("hops"),
+        F.when(ended, F.col("target")).alias("root"),
+        F.when(ended, F.col("hops")).alias("hops"),
     )
 
 
-def _extend(paths: DataFrame, is_small: bool) -> DataFrame:
-    onward = paths.toDF("target", "next_target", "next_hops", "next_ended")
-    moved = (
-        "node",
-        F.coalesce("next_target", "target").alias("target"),
-        (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),
-        F.coalesce("next_ended", F.lit(True)).alias("ended"),
-    )
-    if not is_small:
-        return salted_join(paths, onward, ["target"], "left").select(*moved)
-    for _ in range(_BROADCAST_JUMPS):
-        paths = paths.join(F.broadcast(onward), "target", "left").select(*moved)
-    return paths
-
-
-def _store_paths(paths: DataFrame) -> tuple[DataFrame, int]:
-    seen = Observation()
-    stored = materialize(paths.observe(seen, F.count_if(~F.col("ended")).alias("open")))
-    return stored, seen.get["open"]
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of the undirected ``left, right`` edges with the least node it can reach.
 
@@ -64,22 +44,44 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     nodes = edges.select(F.explode(F.array("left", "right")).alias("node")).distinct()
     labels = nodes.withColumn("component", F.col("node"))
-    edges = _between_different_nodes(edges)
-    while not edges.isEmpty():
+    edges, remaining = _between_different_nodes(edges), None
+    while remaining != 0:
         hooks = edges.groupBy(F.col("right").alias("node")).agg(F.min("left").alias("target"))
-        roots = follow_chains(hooks)
-        labels = materialize(_move_to_root(labels, "component", roots))
-        shrunk = _move_to_root(_move_to_root(edges, "left", roots), "right", roots)
-        edges = materialize(_between_different_nodes(shrunk).distinct())
+        roots = follow_chains(hooks).select("node", "root")
+        join = choose_join(roots)
+        labels = materialize(_move_to_root(labels, "component", roots, join))
+        for end in ("left", "right"):
+            edges = _move_to_root(edges, end, roots, join)
+        edges, remaining = _store(_between_different_nodes(edges).distinct(), F.lit(True))
     return labels.select("node", "component")
 
 
+def _store(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+    """Materialize ``rows`` and count, in the same job, those that meet ``condition``."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.count_if(condition).alias("rows")))
+    return stored, seen.get["rows"]
+
+
+def _extend(paths: DataFrame, join: Join) -> DataFrame:
+    onward = paths.toDF("target", "next_target", "next_hops", "next_ended")
+    moved = (
+        "node",
+        F.coalesce("next_target", "target").alias("target"),
+        (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),
+        F.coalesce("next_ended", F.lit(True)).alias("ended"),
+    )
+    for _ in range(1 if join is salted_join else _BROADCAST_JUMPS):
+        paths = join(paths, onward, ["target"], "left").select(*moved)
+    return paths
+
+
 def _between_different_nodes(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("left") != F.col("right")).select(
         F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
     )
 
 
-def _move_to_root(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    joined = lookup_join(rows, roots.select(F.col("node").alias(column), "root"), [column], "left")
+def _move_to_root(rows: DataFrame, column: str, roots: DataFrame, join: Join) -> DataFrame:
+    joined = join(rows, roots.toDF(column, "root"), [column], "left")
     return joined.withColumn(column, F.coalesce("root", column)).drop("root")

@@ -1,6 +1,6 @@
 """Equi-joins for tables in which one key may hold a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 from barmill.functions.columns import named
 from barmill.session import broadcast_limit, shuffle_partitions
 
+Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
+
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 _WORD_BYTES = 8
 # A hot key is cut into pieces of at most this fraction of an average shuffle partition.
@@ -26,9 +28,12 @@ def lookup_join(
     shuffled at all; beyond that the join is salted. Measuring reads the lookup once more, so
     materialize one that is costly to compute.
     """
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how)
+    return choose_join(lookup)(rows, lookup, keys, how)
+
+
+def choose_join(lookup: DataFrame) -> Join:
+    """Measure ``lookup`` once and return the join to use with it, or with tables of its size."""
+    return _broadcast_join if _fits_broadcast(lookup) else salted_join
 
 
 def stream_lookup_join(
@@ -38,15 +43,18 @@ def stream_lookup_join(
 
     Beyond the broadcast limit, every key is spread over ``pieces`` tasks.
     """
-    if fits_broadcast(lookup):
-        return stream.join(F.broadcast(lookup), list(keys), how)
+    if _fits_broadcast(lookup):
+        return _broadcast_join(stream, lookup, keys, how)
     spread = stream.withColumn("_salt", F.pmod(F.hash(*map(named, stream.columns)), pieces))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the uncompressed size of ``rows`` is within the broadcast limit."""
+def _broadcast_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    return rows.join(F.broadcast(lookup), list(keys), how)
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
     row_bytes = sum(_bytes(named(field.name), field.dataType) for field in rows.schema)
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit(rows.sparkSession)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barmill.functions.dates import minute_of_day
 from barmill.operators.bars import sound_bars
-from barmill.operators.candles import candles, tick
+from barmill.operators.candles import tick
 from barmill.operators.joins import lookup_join
 from barmill.schema import CLOSING, DAY_KEY, OPENING
 from barmill.storage import materialize
@@ -28,15 +28,25 @@ def running_report(bars: DataFrame, recent_minutes: int = 30) -> DataFrame:
 
     Sound bars are first reduced to minutes, so a window never holds more than 1,440 rows.
     """
-    minutes = candles(sound_bars(bars), [*DAY_KEY, "trade_time"])
+    minutes = (
+        sound_bars(bars)
+        .groupBy(*DAY_KEY, "trade_time")
+        .agg(
+            F.min("start_price").alias("first_price"),
+            F.max("start_price").alias("latest_price"),
+            F.min("min_price").alias("low"),
+            F.max("max_price").alias("high"),
+            F.sum("traded_volume").alias("volume"),
+        )
+    )
     day = Window.partitionBy(*DAY_KEY).orderBy("minute")
     so_far = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     recent = day.rangeBetween(1 - recent_minutes, Window.currentRow)
     return minutes.withColumn("minute", minute_of_day("trade_time")).select(
         *DAY_KEY,
         "trade_time",
-        F.first("opening.price").over(so_far).alias("opening_price"),
-        F.col("closing.price").alias("latest_price"),
+        F.first("first_price").over(so_far).alias("opening_price"),
+        "latest_price",
         F.min("low").over(so_far).alias("low_so_far"),
         F.max("high").over(so_far).alias("high_so_far"),
         F.sum("volume").over(so_far).alias("volume_so_far"),

@@ -1,6 +1,5 @@
 """The report's rules applied to weeks, months and slots of the day. Nothing here is rounded."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -31,7 +30,9 @@ def roll_up(bars: DataFrame, period_types: Sequence[str] = ("week", "month")) ->
     ``change_percent`` compares the opening with that of the preceding period of the same type.
     """
     keys = ("isin", "period_type", "period_start")
-    days = candles(sound_bars(bars)).select("*", periods_of(as_date("trade_date"), *period_types))
+    # One shuffle by instrument serves both the merge and the window.
+    days = candles(sound_bars(bars)).repartition("isin")
+    days = days.select("*", periods_of(as_date("trade_date"), *period_types))
     periods = merge_candles(days, keys, F.count("*").alias("days_traded"), across_days=True)
     return with_previous(periods, ("isin", "period_type"), "period_start").select(
         *keys,
@@ -42,16 +43,16 @@ def roll_up(bars: DataFrame, period_types: Sequence[str] = ("week", "month")) ->
 
 
 def resample(bars: DataFrame, widths: Sequence[int] = (15, 60)) -> DataFrame:
-    """One candle per instrument, width in minutes and slot with a sound bar, counted from midnight.
+    """One candle per instrument, width in minutes and slot with a sound bar, in a single shuffle.
 
-    Bars are reduced once, to slots of the widths' greatest common divisor, which are then merged.
+    Slots are counted from midnight.
     """
-    minute = minute_of_day("trade_time")
-    finest = (minute - minute % math.gcd(*widths)).alias("minute")
-    parts = candles(sound_bars(bars), [*DAY_KEY, finest])
-    slot = F.col("minute") - F.col("minute") % F.col("width_minutes")
-    slots = merge_candles(
-        parts.withColumn("width_minutes", F.explode(F.lit(sorted(set(widths))))),
-        ["isin", "width_minutes", at_minute("trade_date", slot).alias("slot_start")],
+    minute, width = F.col("minute"), F.col("width_minutes")
+    each_width = (
+        sound_bars(bars)
+        .withColumn("minute", minute_of_day("trade_time"))
+        .withColumn("width_minutes", F.explode(F.lit(sorted(set(widths)))))
     )
-    return slots.select("isin", "width_minutes", "slot_start", *candle_values(), "bars")
+    slots = candles(each_width, [*DAY_KEY, width, (minute - minute % width).alias("slot")])
+    slot_start = at_minute("trade_date", "slot").alias("slot_start")
+    return slots.select("isin", width, slot_start, *candle_values(), "bars")

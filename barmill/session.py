@@ -7,10 +7,14 @@ from pyspark.sql import SparkSession
 
 BROADCAST_LIMIT = "spark.barmill.maxBroadcastBytes"
 
+# Recording the Python call site of every column expression slows the building of plans.
+_DEFAULTS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def get_spark(app_name: str = "barmill", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session. Master, memory and credentials come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    chosen = _DEFAULTS | dict(settings or {})
+    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -12,7 +12,7 @@ def read_parquet(spark: SparkSession, *paths: str, merge_schemas: bool = False)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one table of a data folder; the README lists the tables and their columns."""
+    """Scan one table of a data folder; ``docs/tables.md`` lists the tables and their columns."""
     return read_parquet(spark, f"{data_dir}/{name}.parquet")
 
 
