@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from typing import Any
 
+from pyspark.errors import AnalysisException
+
 from barmill.catalog import PACKAGES, Query, all_queries, package_queries
 from barmill.errors import BarmillError, SettingsError
 from barmill.jobs.settings import job_from_settings, load_settings
@@ -30,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         arguments.command(arguments)
-    except BarmillError as error:
+    except (BarmillError, AnalysisException) as error:
         print(f"barmill: {error}", file=sys.stderr)
         return 1
     return 0

@@ -16,7 +16,7 @@ from barmill.report.daily import build_report
 from barmill.report.settings import BarRoles, ChangeRule, ReportNames
 from barmill.sources.buckets import Bucket, day_prefixes
 from barmill.sources.csv_batch import CsvDialect
-from barmill.sources.csv_objects import CSV_BAR_COLUMNS, parse_objects
+from barmill.sources.csv_objects import CSV_BAR_COLUMNS, parse_objects, require_in_some_header
 from barmill.storage import cached
 
 logger = logging.getLogger(__name__)
@@ -54,10 +54,11 @@ class RunOutcome:
 class ReportJob:
     """The settings of one report job.
 
-    ``columns`` gives the header names and types to read; a record that lacks any of them is
-    dropped. ``stamp_column`` adds the run's time to every published row. With ``record_dates``
-    off, the ledger is only read, and every run reports the same days again. With
-    ``redo_late_days``, a recorded day is outstanding again once another of its objects has landed.
+    ``columns`` gives the header names and types to read. A record that lacks one of them is
+    dropped, and a name that no object has is an error. ``stamp_column`` adds the run's time to
+    every published row. With ``record_dates`` off, the ledger is only read, and every run reports
+    the same days again. With ``redo_late_days``, a recorded day is outstanding again once another
+    of its objects has landed.
 
     The ledger is written last, so a run that stops early is simply repeated. A
     :class:`~barmill.sinks.partitioned.PartitionedStore` then holds each row exactly once;
@@ -106,7 +107,12 @@ class ReportJob:
             report = report.withColumn(self.stamp_column, local_time(now))
         with cached(report):
             published_to = self.target.publish(report, now)
-        logger.info("published to %s", published_to or "nowhere, as the report is empty")
+        if published_to:
+            logger.info("published to %s", published_to)
+        else:
+            # A misspelt or renamed column empties the report; those days must not be recorded.
+            require_in_some_header(self._objects(plan), self.columns, self.dialect)
+            logger.info("the report is empty, so nothing was published")
         return RunOutcome(now, plan, published_to)
 
     def plan(self, today: date) -> RunPlan | None:
@@ -119,10 +125,12 @@ class ReportJob:
 
     def extract(self, plan: RunPlan) -> DataFrame:
         """The records of the planned days' objects; no other object is read."""
-        objects = self.source.objects(day_prefixes(plan.read_from, plan.today))
-        return parse_objects(objects, self.columns, self.dialect, keep=())
+        return parse_objects(self._objects(plan), self.columns, self.dialect, keep=())
 
     def report(self, plan: RunPlan) -> DataFrame:
         """The report of the planned days."""
         roles = replace(self.roles, required=(*self.roles.required, *self.columns))
         return build_report(self.extract(plan), plan.report_from, roles, self.names, self.change)
+
+    def _objects(self, plan: RunPlan) -> DataFrame:
+        return self.source.objects(day_prefixes(plan.read_from, plan.today))

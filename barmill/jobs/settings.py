@@ -23,14 +23,14 @@ from barmill.sources.tables import read_parquet
 
 def load_settings(path: str) -> dict[str, Any]:
     """Read a local ``.json`` file, or any other as YAML."""
-    text = Path(path).read_text(encoding="utf-8")
-    if path.endswith(".json"):
-        return json.loads(text)
+    parse = json.loads if path.endswith(".json") else _parse_yaml
     try:
-        import yaml
-    except ImportError as error:
-        raise SettingsError("YAML settings need PyYAML; install it or use JSON") from error
-    return yaml.safe_load(text)
+        settings = parse(Path(path).read_text(encoding="utf-8"))
+    except (OSError, ValueError) as error:
+        raise SettingsError(f"cannot read {path}: {error}") from error
+    if not isinstance(settings, dict):
+        raise SettingsError(f"{path} does not hold a mapping of settings")
+    return settings
 
 
 def job_from_settings(spark: SparkSession, settings: Mapping[str, Any]) -> ReportJob:
@@ -55,6 +55,17 @@ def job_from_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Repor
         raise SettingsError(f"unusable settings: {error}") from error
 
 
+def _parse_yaml(text: str) -> Any:
+    try:
+        import yaml
+    except ImportError as error:
+        raise SettingsError("YAML settings need PyYAML; install it or use JSON") from error
+    try:
+        return yaml.safe_load(text)
+    except yaml.YAMLError as error:
+        raise ValueError(error) from error
+
+
 def _source(spark: SparkSession, kind: str, path: str) -> Bucket:
     if kind == "folder":
         return FolderBucket(spark, path)

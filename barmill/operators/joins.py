@@ -45,7 +45,7 @@ def stream_lookup_join(
     """
     if _fits_broadcast(lookup):
         return _broadcast_join(stream, lookup, keys, how)
-    spread = stream.withColumn("_salt", F.pmod(F.hash(*map(named, stream.columns)), pieces))
+    spread = stream.withColumn("_salt", F.pmod(_scatter(stream), pieces))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
@@ -90,13 +90,16 @@ def salted_join(
         marked = side.withColumn("_key", fingerprint).join(hot_keys, "_key", "left")
         return marked.withColumn("_salt", salt).drop("_key", "_pieces")
 
-    scatter = F.pmod(F.xxhash64(F.spark_partition_id(), *map(named, rows.columns)), "_pieces")
     last_salt = F.coalesce(F.col("_pieces") - 1, F.lit(0))
-    spread = with_salt(rows, F.when(last_salt > 0, scatter).otherwise(0))
+    spread = with_salt(rows, F.when(last_salt > 0, F.pmod(_scatter(rows), "_pieces")).otherwise(0))
     copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), last_salt)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _scatter(rows: DataFrame) -> Column:
+    return F.xxhash64(F.spark_partition_id(), *map(named, rows.columns))
+
+
 def _hot_keys(keys: DataFrame) -> pa.Table:
     """The keys that exceed one of ``shares`` equal shares, of which there are under ``shares``."""
     shares = shuffle_partitions(keys.sparkSession) / _PIECE_SHARE

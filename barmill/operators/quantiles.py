@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barmill.functions.columns import any_of
+from barmill.functions.columns import all_of, any_of
 
 Rank = Callable[[Column], Column]
 
@@ -21,7 +21,7 @@ def values_at_ranks(
     value: str,
     band: Column,
     ranks: Mapping[str, Rank],
-    totals: Sequence[str] = (),
+    flags: Sequence[str] = (),
 ) -> DataFrame:
     """Pick the exact values at given ranks of each group.
 
@@ -30,37 +30,44 @@ def values_at_ranks(
     band holds a rank, and only the distinct values of that band are sorted, so no task ever sees
     a whole group.
 
-    Returns the keys, ``group_size``, a column per rank and the group's sum of each of ``totals``.
+    Returns the keys, ``group_size``, the number of rows on which each boolean column in ``flags``
+    is true, and a column per rank. Rows with a null key or value are ignored.
     """
-    rows = rows.where(F.col(value).isNotNull()).withColumn("_band", band)
+    banded = [*keys, "_band"]
+    # With the nulls gone before the join, both uses of the histogram share one scan and shuffle.
+    histogram = (
+        rows.withColumn("_band", band)
+        .where(all_of(F.col(name).isNotNull() for name in (*banded, value)))
+        .groupBy(*banded, value, *flags)
+        .agg(F.count("*").alias("_rows"))
+    )
     wanted = {name: rank(F.col("group_size")) for name, rank in ranks.items()}
 
     group = Window.partitionBy(*keys)
     running = F.sum("_rows").over(group.orderBy("_band"))
+    flagged = [F.sum(F.col(name).cast("int") * F.col("_rows")).alias(name) for name in flags]
     bands = (
-        rows.groupBy(*keys, "_band")
-        .agg(F.count("*").alias("_rows"), *[F.sum(name).alias(name) for name in totals])
+        histogram.groupBy(*banded)
+        .agg(F.sum("_rows").alias("_rows"), *flagged)
         .select(
-            *keys,
-            "_band",
+            *banded,
             (running - F.col("_rows")).alias("_below"),
             running.alias("_through"),
             F.sum("_rows").over(group).alias("group_size"),
-            *[F.sum(name).over(group).alias(name) for name in totals],
+            *[F.sum(name).over(group).alias(name) for name in flags],
         )
         .where(any_of(r.between(F.col("_below") + 1, F.col("_through")) for r in wanted.values()))
     )
 
-    in_band = Window.partitionBy(*keys, "_band").orderBy(value)
+    in_band = Window.partitionBy(*banded).orderBy(value)
     picks = [
         F.min(F.when(F.col("_reached") >= rank, F.col(value))).alias(name)
         for name, rank in wanted.items()
     ]
     return (
-        rows.groupBy(*keys, "_band", value)
-        .agg(F.count("*").alias("_rows"))
-        .join(bands, [*keys, "_band"])
+        histogram.drop(*flags)
+        .join(bands, banded)
         .withColumn("_reached", F.col("_below") + F.sum("_rows").over(in_band))
-        .groupBy(*keys, "group_size", *totals)
+        .groupBy(*keys, "group_size", *flags)
         .agg(*picks)
     )

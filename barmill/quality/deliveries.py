@@ -81,12 +81,12 @@ def delivery_lags(bars: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> Da
     lags = bars.where(valid_date("trade_date").isNotNull() & is_valid_time("trade_time")).select(
         "feed_id",
         seconds_between(bar_time(), "arrived_at").alias("lag"),
-        (as_date("arrived_at") > as_date("trade_date")).cast("int").alias("next_day_bars"),
+        (as_date("arrived_at") > as_date("trade_date")).alias("next_day_bars"),
     )
     ranks = {f"p{percent}_seconds": percentile_rank(percent) for percent in percents}
     ranks["max_seconds"] = percentile_rank(100)
     band = F.floor(F.col("lag") / _SECONDS_PER_BAND)
-    picked = values_at_ranks(lags, ["feed_id"], "lag", band, ranks, totals=["next_day_bars"])
+    picked = values_at_ranks(lags, ["feed_id"], "lag", band, ranks, flags=["next_day_bars"])
     return picked.select("feed_id", F.col("group_size").alias("bars"), *ranks, "next_day_bars")
 
 

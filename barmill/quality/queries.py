@@ -12,7 +12,6 @@ from barmill.quality.consistency import check_splits, reconcile_closes, ticker_h
 from barmill.quality.deliveries import delivery_gaps, delivery_lags, late_objects, repeated_objects
 from barmill.quality.validation import price_spikes, split_off_quarantine, with_rejection_reason
 from barmill.schema import BAR_KEY
-from barmill.sinks.files import read_files
 from barmill.sources.buckets import dated_objects
 from barmill.sources.csv_objects import parse_bars
 from barmill.sources.tables import read_bars, read_table
@@ -23,9 +22,7 @@ def bar_validation_quarantine(spark: SparkSession, data_dir: str, output: str =
     """Split raw bars into an accepted table and a quarantine, and list the rejections."""
     calendar = read_table(spark, data_dir, "trading_calendar")
     judged = with_rejection_reason(read_bars(spark, data_dir), calendar)
-    folder = output or work_folder(spark, "validation")
-    split_off_quarantine(judged, f"{folder}/accepted", f"{folder}/quarantine")
-    quarantine = read_files(spark, f"{folder}/quarantine", "parquet", judged.schema)
+    _, quarantine = split_off_quarantine(judged, output or work_folder(spark, "validation"))
     return quarantine.select(*BAR_KEY, "arrived_at", "reason")
 
 

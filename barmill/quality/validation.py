@@ -8,7 +8,7 @@ from barmill.operators.bars import has_usable_prices, is_complete, sound_bars
 from barmill.operators.joins import lookup_join
 from barmill.operators.quantiles import values_at_ranks
 from barmill.schema import BAR_KEY, DAY_KEY
-from barmill.sinks.files import write_files
+from barmill.sinks.files import read_files, write_files
 from barmill.storage import materialize
 
 # Medians are located within bands that are a tenth of a percent wide.
@@ -41,11 +41,17 @@ def with_rejection_reason(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     return with_session.select(*bars.columns, reason.alias("reason"))
 
 
-def split_off_quarantine(judged: DataFrame, accepted_path: str, quarantine_path: str) -> None:
-    """Write each judged bar to exactly one of two Parquet tables; rejected ones keep a reason."""
-    is_accepted = F.col("reason").isNull()
-    write_files(judged.where(is_accepted).drop("reason"), accepted_path, "parquet")
-    write_files(judged.where(~is_accepted), quarantine_path, "parquet")
+def split_off_quarantine(judged: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write each judged bar to one of two Parquet tables, and read back accepted and rejected.
+
+    One pass and one commit fill both ``{path}/verdict=accepted`` and ``{path}/verdict=rejected``.
+    """
+    verdict = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
+    marked = judged.withColumn("verdict", verdict)
+    write_files(marked, path, "parquet", split_by="verdict")
+    stored = read_files(judged.sparkSession, path, "parquet", marked.schema)
+    accepted = stored.where(F.col("verdict") == "accepted").drop("verdict", "reason")
+    return accepted, stored.where(F.col("verdict") == "rejected").drop("verdict")
 
 
 def price_spikes(

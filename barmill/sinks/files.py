@@ -1,15 +1,20 @@
 """CSV and Parquet folders that read back as they were written."""
 
+import re
+
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from barmill.errors import FileFormatError
+from barmill.errors import FileFormatError, StorageError
 from barmill.functions.columns import named
 from barmill.functions.numbers import nan_to_null
-from barmill.storage import escape_glob
+from barmill.session import session_settings
+from barmill.storage import escape_glob, glob_below, is_file
 
 FILE_FORMATS = ("csv", "parquet")
 
+_EXPORTED_NAMES = r"part-.*\.(csv|parquet)|_SUCCESS|_temporary"
+
 # RFC 4180 quoting, with outer spaces and line breaks inside fields left as they are.
 _CSV_OPTIONS = {
     "header": True,
@@ -45,9 +50,20 @@ def file_reader(spark: SparkSession, file_format: str, schema: StructType | str)
     return reader
 
 
-def write_files(rows: DataFrame, path: str, file_format: str) -> None:
-    """Write ``rows`` as the folder ``path``, in place of an earlier export."""
-    file_writer(rows, file_format).mode("overwrite").save(path)
+def write_files(rows: DataFrame, path: str, file_format: str, split_by: str | None = None) -> None:
+    """Write ``rows`` as the folder ``path``, in place of an earlier export.
+
+    ``split_by`` names a column with a handful of values, each of which gets the subfolder
+    ``column=value`` without a shuffle or sort. If ``path`` holds anything but such an export,
+    :class:`StorageError` is raised instead.
+    """
+    spark = rows.sparkSession
+    exported = _EXPORTED_NAMES + (f"|{re.escape(split_by)}=.*" if split_by else "")
+    names = glob_below(spark, path, "*")
+    if is_file(spark, path) or not all(re.fullmatch(exported, name) for name in names):
+        raise StorageError(f"{path} is not an earlier export and will not be replaced")
+    with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "16"}):
+        file_writer(rows, file_format).save(path, mode="overwrite", partitionBy=split_by)
 
 
 def read_files(

@@ -10,14 +10,13 @@ from datetime import date, datetime, timedelta
 from itertools import groupby
 from typing import Protocol
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.errors import SettingsError
 from barmill.functions.columns import any_of
 from barmill.functions.dates import leading_date, local_time
-from barmill.storage import empty_frame, escape_glob, exists, qualified
+from barmill.storage import empty_frame, escape_glob, exists, glob_below, qualified
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -60,21 +59,18 @@ class FolderBucket:
         """Each file whose key starts with one of ``prefixes``; no other folder is listed."""
         if not exists(self.spark, self.root):
             raise SettingsError(f"there is no bucket at {self.root}")
-        patterns = [f"{escape_glob(prefix)}*" for prefix in _outermost(prefixes)]
-        files = empty_frame(self.spark, _FILE_SCHEMA)
-        if patterns:
-            reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-            try:
-                files = reader.load(f"{escape_glob(self.root)}/{{{','.join(patterns)}}}")
-            except AnalysisException as error:
-                if error.getCondition() != "PATH_NOT_FOUND":
-                    raise
-        return self._as_objects(files)
+        patterns = ",".join(f"{escape_glob(prefix)}*" for prefix in _outermost(prefixes))
+        matches = glob_below(self.spark, self.root, f"{{{patterns}}}") if patterns else []
+        if not matches:
+            return self._as_objects(empty_frame(self.spark, _FILE_SCHEMA))
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return self._as_objects(reader.load([escape_glob(f"{self.root}/{key}") for key in matches]))
 
     def stream(self) -> DataFrame:
         """All files as a stream, each once, as they land."""
         reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-        return self._as_objects(reader.option("recursiveFileLookup", True).load(self.root))
+        files = reader.option("recursiveFileLookup", True).load(self.root)
+        return self._as_objects(files)
 
     def _as_objects(self, files: DataFrame) -> DataFrame:
         key_start = len(qualified(self.spark, self.root)) + 2

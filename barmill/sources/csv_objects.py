@@ -3,7 +3,7 @@
 Objects are parsed in the tasks that scan them, so none of these steps shuffles their bytes.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from barmill.errors import SettingsError
+from barmill.errors import MissingColumnError, SettingsError
 from barmill.schema import BAR_COLUMNS
 from barmill.sources.csv_batch import READERS, CsvBatch, CsvDialect, is_decimal, is_integer
 
@@ -100,6 +100,18 @@ def object_headers(objects: DataFrame, dialect: CsvDialect = CsvDialect()) -> Da
     return objects.select("object_key", "body").mapInArrow(describe, schema)
 
 
+def require_in_some_header(
+    objects: DataFrame, names: Iterable[str], dialect: CsvDialect = CsvDialect()
+) -> None:
+    """Raise :class:`MissingColumnError` if there are records but a name is in no header."""
+    names = list(names)
+    found = [F.bool_or(F.array_contains("header", name)) for name in names]
+    records, *present = object_headers(objects, dialect).agg(F.sum("records"), *found).first()
+    if records and not all(present):
+        absent = [name for name, is_present in zip(names, present) if not is_present]
+        raise MissingColumnError(f"no delivered object has the columns {absent}")
+
+
 def infer_column_types(objects: DataFrame, dialect: CsvDialect = CsvDialect()) -> DataFrame:
     """Infer the type of every column of every object, judging each object alone.
 

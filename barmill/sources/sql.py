@@ -3,9 +3,8 @@
 from barmill.operators.sql import BAR_COLUMNS, valid_date
 
 UTF8_TEXT = "ltrim(decode(body), chr(65279))"
-LATIN1_TEXT = (
-    "array_to_string([chr(('0x' || pair)::INT) FOR pair IN regexp_extract_all(hex(body), '..')], '')"
-)
+LATIN1_TEXT = """array_to_string(
+    [chr(('0x' || pair)::INT) FOR pair IN regexp_extract_all(hex(body), '..')], '')"""
 IS_DATED = valid_date("object_key[1:10]")
 _MISSING = "('', 'NA', 'N/A', 'NULL', 'null', 'NaN')"
 _NUMBER = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.session import session_settings, shuffle_partitions
+from barmill.sinks.files import write_files
 from barmill.storage import exists, folder_bytes, move, work_folder
 from barmill.streaming.base import StreamJob
 
@@ -27,9 +28,7 @@ def replay(job: StreamJob, *sources: tuple[DataFrame, str], deliveries: int = 3)
     for number, (rows, arrival) in enumerate(sources):
         passed = [F.when(F.col(arrival) >= cut, 1).otherwise(0) for cut in cuts]
         staged = rows.withColumn("_period", sum(passed, F.lit(0)))
-        # With a writer open for each period, a task need not sort its rows.
-        with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "32"}):
-            staged.write.partitionBy("_period").parquet(f"{staging}/{number}")
+        write_files(staged, f"{staging}/{number}", "parquet", split_by="_period")
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         streams.append(reader.parquet(landings[number]))
 

@@ -20,7 +20,6 @@ def pytest_addoption(parser):
 def spark(request, tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from barmill.cli import main
-from barmill.errors import FileFormatError, LedgerError, SettingsError
+from barmill.errors import FileFormatError, LedgerError, MissingColumnError, SettingsError
 from barmill.jobs.fleet import JOB_REPORT_SCHEMA, export_job_reports, run_all_jobs
 from barmill.jobs.incremental import ReportJob
 from barmill.jobs.settings import job_from_settings, load_settings
@@ -83,6 +83,12 @@ def test_days_without_data_are_recorded_but_publish_nothing(job, tmp_path):
     assert job.ledger.entries().count() == 1
 
 
+def test_a_column_that_no_object_has_fails_the_run(job, tmp_path):
+    with pytest.raises(MissingColumnError, match="Ticker"):
+        replace(job, columns={**job.columns, "Ticker": "string"}).run(NOW)
+    assert not (tmp_path / "ledger").exists()
+
+
 def test_a_failed_publication_records_nothing(spark, job, tmp_path):
     with pytest.raises(FileFormatError):
         replace(job, target=SnapshotFolder(spark, str(tmp_path), file_format="json")).run(NOW)
@@ -151,6 +157,14 @@ def test_unusable_settings_are_refused(spark, change):
         job_from_settings(spark, settings | change)
 
 
+@pytest.mark.parametrize("content", [None, "", "a: [", "- a"])
+def test_an_unreadable_settings_file_is_reported(tmp_path, capsys, content):
+    if content is not None:
+        (tmp_path / "job.yaml").write_text(content)
+    assert main(["run", f"{tmp_path}/job.yaml"]) == 1
+    assert "job.yaml" in capsys.readouterr().err
+
+
 def test_the_command_line_runs_a_job(spark, tmp_path):
     settings = {
         "first_date": "2021-12-17",

@@ -39,10 +39,10 @@ def test_each_bar_lands_in_one_table_with_its_first_reason(spark, calendar, tmp_
         bar("off_session", time="11:00"),
     ]
     judged = with_rejection_reason(bars(spark, *accepted, *rejected), calendar)
-    split_off_quarantine(judged, f"{tmp_path}/accepted", f"{tmp_path}/quarantine")
+    passed, quarantine = split_off_quarantine(judged, str(tmp_path))
 
-    assert_rows(spark.read.parquet(f"{tmp_path}/accepted"), bars(spark, *accepted).collect())
-    reasons = spark.read.parquet(f"{tmp_path}/quarantine").select("isin", "reason")
+    assert_rows(passed, bars(spark, *accepted).collect())
+    reasons = quarantine.select("isin", "reason")
     assert_rows(reasons, [(row["isin"], row["isin"]) for row in rejected])
 
 

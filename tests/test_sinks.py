@@ -33,6 +33,14 @@ def test_a_second_export_replaces_the_first(spark, pairs, tmp_path, file_format)
     assert_rows(read_files(spark, path, file_format, PAIRS), [("a", 1), ("b", 2)])
 
 
+def test_an_export_replaces_nothing_but_an_export(pairs, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(StorageError):
+            export(pairs(("a", 1)), str(path), "csv")
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 @pytest.mark.parametrize("file_format", ["json", "CSV", " csv", None])
 def test_a_wrong_format_matters_only_if_there_are_rows(pairs, tmp_path, file_format):
     assert not export(pairs(), str(tmp_path / "out"), file_format)
