@@ -7,7 +7,7 @@ of the market is spread over the cluster.
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from barmill.operators.graph import connected_components
@@ -22,8 +22,8 @@ _CANCELLATION_LIMIT = 1e-6
 def correlate_within_industries(
     returns: DataFrame,
     instruments: DataFrame,
-    min_days: int = 20,
     at_least: float | None = None,
+    min_days: int = 20,
     block_size: int = 512,
 ) -> DataFrame:
     """Pearson correlations of instruments in one industry, over at least ``min_days`` common days.
@@ -31,28 +31,75 @@ def correlate_within_industries(
     The correlation is null where either side is constant. Without ``at_least`` the result itself
     grows with the square of an industry; with it, weaker pairs never leave their task.
     """
+
+    def correlate(tile: pd.DataFrame) -> pd.DataFrame:
+        isins, pairs = _correlate_tile(tile, min_days, at_least)
+        return pairs.assign(
+            industry_id=tile["industry_id"].iloc[0],
+            isin_a=isins[pairs["isin_a"]],
+            isin_b=isins[pairs["isin_b"]],
+        )
+
+    return _tiles(returns, instruments, min_days, block_size).applyInPandas(
+        correlate,
+        "industry_id bigint, isin_a string, isin_b string, common_days bigint, correlation double",
+    )
+
+
+def cluster_within_industries(
+    returns: DataFrame,
+    instruments: DataFrame,
+    at_least: float = 0.6,
+    min_days: int = 20,
+    block_size: int = 512,
+) -> DataFrame:
+    """Group the instruments that correlations of ``at_least`` link, over any number of steps.
+
+    ``cluster_isin`` is a cluster's least isin, and ``links`` an instrument's own number of links.
+    No pair leaves its task: a tile reports one row per linked instrument, with the least isin that
+    it reaches inside the tile.
+    """
+
+    def link(tile: pd.DataFrame) -> pd.DataFrame:
+        isins, pairs = _correlate_tile(tile, min_days, at_least)
+        ends = pairs[["isin_a", "isin_b"]].to_numpy()
+        links = np.bincount(ends.ravel(), minlength=len(isins))
+        least = isins[_least_reachable(ends, len(isins))]
+        return pd.DataFrame({"left": least, "right": isins, "links": links})[links > 0]
+
+    tiles = _tiles(returns, instruments, min_days, block_size)
+    edges = materialize(tiles.applyInPandas(link, "left string, right string, links bigint"))
+    clusters = connected_components(edges).toDF("isin", "cluster_isin")
+    sizes = clusters.groupBy("cluster_isin").agg(F.count("*").alias("cluster_size"))
+    links = edges.groupBy(F.col("right").alias("isin")).agg(F.sum("links").alias("links"))
+    return (
+        lookup_join(clusters, sizes, ["cluster_isin"])
+        .join(links, "isin")
+        .select("isin", "cluster_isin", "cluster_size", "links")
+    )
+
+
+def _tiles(
+    returns: DataFrame, instruments: DataFrame, min_days: int, block_size: int
+) -> GroupedData:
+    """One group for each block of an industry and for each two of its blocks."""
     series = return_series(returns, min_days, moving_only=False)
     members = materialize(series.join(instruments.select("isin", "industry_id").dropna(), "isin"))
     blocks = members.groupBy("industry_id").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    tiled = (
+    return (
         lookup_join(members, blocks, ["industry_id"])
         .withColumn("block", F.pmod(F.xxhash64("isin"), "blocks"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("tile_row", F.least("block", "partner"))
         .withColumn("tile_column", F.greatest("block", "partner"))
-    )
-
-    def correlate(tile: pd.DataFrame) -> pd.DataFrame:
-        pairs = _correlate_tile(tile, min_days)
-        return pairs if at_least is None else pairs[pairs["correlation"] >= at_least]
-
-    return tiled.groupBy("industry_id", "tile_row", "tile_column").applyInPandas(
-        correlate,
-        "industry_id bigint, isin_a string, isin_b string, common_days bigint, correlation double",
+        .groupBy("industry_id", "tile_row", "tile_column")
     )
 
 
-def _correlate_tile(tile: pd.DataFrame, min_days: int) -> pd.DataFrame:
+def _correlate_tile(
+    tile: pd.DataFrame, min_days: int, at_least: float | None
+) -> tuple[np.ndarray, pd.DataFrame]:
+    """A tile's sorted isins, and its pairs as positions among those."""
     tile = tile.sort_values("isin")
     matrix = aligned(tile["days"], tile["returns"], day_axis(tile["days"]), fill=np.nan)
     rows = np.flatnonzero(tile["block"] == tile["tile_row"])
@@ -60,19 +107,26 @@ def _correlate_tile(tile: pd.DataFrame, min_days: int) -> pd.DataFrame:
     common, correlation = pairwise_pearson(matrix[rows], matrix[columns], min_days)
 
     wanted = common >= min_days
+    if at_least is not None:
+        wanted &= correlation >= at_least
     if np.array_equal(rows, columns):
         wanted = np.triu(wanted, 1)
     at_row, at_column = np.nonzero(wanted)
-    isins = tile["isin"].to_numpy()
-    return pd.DataFrame(
-        {
-            "industry_id": tile["industry_id"].iloc[0],
-            "isin_a": isins[np.minimum(rows[at_row], columns[at_column])],
-            "isin_b": isins[np.maximum(rows[at_row], columns[at_column])],
-            "common_days": common[wanted].astype(np.int64),
-            "correlation": correlation[wanted],
-        }
-    )
+    pairs = {
+        "isin_a": np.minimum(rows[at_row], columns[at_column]),
+        "isin_b": np.maximum(rows[at_row], columns[at_column]),
+        "common_days": common[wanted].astype(np.int64),
+        "correlation": correlation[wanted],
+    }
+    return tile["isin"].to_numpy(), pd.DataFrame(pairs)
+
+
+def _least_reachable(ends: np.ndarray, nodes: int) -> np.ndarray:
+    least = np.arange(nodes)
+    while (least[ends[:, 0]] != least[ends[:, 1]]).any():
+        np.minimum.at(least, ends, least[ends[:, ::-1]])
+        least = least[least]
+    return least
 
 
 def pairwise_pearson(
@@ -100,20 +154,3 @@ def pairwise_pearson(
         both_vary = np.ptp(pair, axis=1).all()
         correlation[row, column] = np.corrcoef(pair)[0, 1] if both_vary else np.nan
     return common, np.clip(correlation, -1, 1)
-
-
-def cluster_by_links(pairs: DataFrame) -> DataFrame:
-    """Group the instruments that ``isin_a, isin_b`` pairs connect, over any number of steps.
-
-    ``cluster_isin`` is a cluster's least isin, and ``links`` an instrument's own number of pairs.
-    """
-    edges = materialize(pairs.select(F.col("isin_a").alias("left"), F.col("isin_b").alias("right")))
-    clusters = connected_components(edges).toDF("isin", "cluster_isin")
-    sizes = clusters.groupBy("cluster_isin").agg(F.count("*").alias("cluster_size"))
-    ends = edges.select(F.explode(F.array("left", "right")).alias("isin"))
-    links = ends.groupBy("isin").agg(F.count("*").alias("links"))
-    return (
-        lookup_join(clusters, sizes, ["cluster_isin"])
-        .join(links, "isin")
-        .select("isin", "cluster_isin", "cluster_size", "links")
-    )

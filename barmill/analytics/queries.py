@@ -107,12 +107,14 @@ def industry_correlations(
     """Correlate the daily returns of the instruments within each industry."""
     returns = daily_returns(_days(spark, data_dir))
     instruments = read_table(spark, data_dir, "instruments")
-    return correlation.correlate_within_industries(returns, instruments, at_least=at_least)
+    return correlation.correlate_within_industries(returns, instruments, at_least)
 
 
 def correlation_clusters(spark: SparkSession, data_dir: str, at_least: float = 0.6) -> DataFrame:
     """Group instruments that move together, directly or through one another."""
-    return correlation.cluster_by_links(industry_correlations(spark, data_dir, at_least))
+    returns = daily_returns(_days(spark, data_dir))
+    instruments = read_table(spark, data_dir, "instruments")
+    return correlation.cluster_within_industries(returns, instruments, at_least)
 
 
 def approx_active_instruments(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:

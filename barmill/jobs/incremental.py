@@ -133,4 +133,4 @@ class ReportJob:
         return build_report(self.extract(plan), plan.report_from, roles, self.names, self.change)
 
     def _objects(self, plan: RunPlan) -> DataFrame:
-        return self.source.objects(day_prefixes(plan.read_from, plan.today))
+        return self.source.csv_pieces(day_prefixes(plan.read_from, plan.today), self.dialect)

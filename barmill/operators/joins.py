@@ -72,38 +72,50 @@ def _bytes(value: Column, kind: DataType) -> Column:
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """A shuffle join that spreads each hot key of ``rows`` over as many tasks as it needs.
+    """A shuffle join that spreads each hot key over as many tasks as it needs.
 
-    A sample shows which keys are hot; it decides only where rows are joined, never whether. Only
-    the lookup rows of hot keys are copied. The salt depends on a row's values and partition, not on
-    its position, so a retried task salts alike and exact copies still spread.
+    A sample shows which keys are hot; it decides only where rows are joined, never whether. The
+    rows of a hot key are salted, and only their partners on the other side are copied. An inner
+    join does this for the hot keys of both sides, the others for those of ``rows``.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"a salted join is one of {_JOIN_TYPES}, not {how!r}")
-    fingerprint = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-    found = _hot_keys(rows.select(fingerprint.alias("_key")))
-    if not found.num_rows:
-        return rows.join(lookup, list(keys), how)
-    hot_keys = F.broadcast(rows.sparkSession.createDataFrame(found))
+    key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in keys])
+    hot_in_rows = _hot_keys(rows, key)
+    hot_in_lookup = _hot_keys(lookup, key) if how == "inner" else None
+    salts = []
+    if hot_in_rows:
+        salts.append("_salt")
+        rows, lookup = _salt(rows, lookup, key, hot_in_rows, salts[-1])
+    if hot_in_lookup:
+        salts.append("_lookup_salt")
+        lookup, rows = _salt(lookup, rows, key, hot_in_lookup, salts[-1])
+    return rows.join(lookup, [*keys, *salts], how).drop(*salts)
+
+
+def _salt(
+    spread: DataFrame, copied: DataFrame, key: Column, hot_keys: pa.Table, name: str
+) -> tuple[DataFrame, DataFrame]:
+    pieces = F.broadcast(spread.sparkSession.createDataFrame(hot_keys))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key", fingerprint).join(hot_keys, "_key", "left")
-        return marked.withColumn("_salt", salt).drop("_key", "_pieces")
+        marked = side.withColumn("_key", key).join(pieces, "_key", "left")
+        return marked.withColumn(name, salt).drop("_key", "_pieces")
 
-    last_salt = F.coalesce(F.col("_pieces") - 1, F.lit(0))
-    spread = with_salt(rows, F.when(last_salt > 0, F.pmod(_scatter(rows), "_pieces")).otherwise(0))
-    copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), last_salt)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    last = F.coalesce(F.col("_pieces") - 1, F.lit(0))
+    one = F.when(last > 0, F.pmod(_scatter(spread), "_pieces")).otherwise(0)
+    return with_salt(spread, one), with_salt(copied, F.explode(F.sequence(F.lit(0), last)))
 
 
 def _scatter(rows: DataFrame) -> Column:
+    """Hash a row's values and partition: a retried task salts alike, and exact copies spread."""
     return F.xxhash64(F.spark_partition_id(), *map(named, rows.columns))
 
 
-def _hot_keys(keys: DataFrame) -> pa.Table:
+def _hot_keys(rows: DataFrame, key: Column) -> pa.Table:
     """The keys that exceed one of ``shares`` equal shares, of which there are under ``shares``."""
-    shares = shuffle_partitions(keys.sparkSession) / _PIECE_SHARE
-    counts = keys.sample(_SAMPLE_SHARE, seed=0).groupBy("_key").count()
+    shares = shuffle_partitions(rows.sparkSession) / _PIECE_SHARE
+    counts = rows.select(key.alias("_key")).sample(_SAMPLE_SHARE, seed=0).groupBy("_key").count()
     total = counts.agg(F.sum("count")).scalar()
     pieces = F.ceil(F.col("count") * shares / total).alias("_pieces")
     return counts.select("_key", pieces).where(F.col("_pieces") > 1).toArrow()

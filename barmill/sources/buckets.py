@@ -4,19 +4,22 @@ Objects are chosen by key prefix. A prefix is plain text: case matters, it need
 and one that matches nothing is not an error.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from itertools import groupby
 from typing import Protocol
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.errors import SettingsError
-from barmill.functions.columns import any_of
+from barmill.functions.columns import any_of, source_path
 from barmill.functions.dates import leading_date, local_time
-from barmill.storage import empty_frame, escape_glob, exists, glob_below, qualified
+from barmill.operators.joins import lookup_join
+from barmill.sources.csv_batch import CsvDialect
+from barmill.storage import empty_frame, escape_glob, exists, glob_below, materialize, qualified
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -27,6 +30,9 @@ class Bucket(Protocol):
     def objects(self, prefixes: Iterable[str]) -> DataFrame:
         """Each object whose key starts with one of ``prefixes``, once."""
 
+    def csv_pieces(self, prefixes: Iterable[str], dialect: CsvDialect) -> DataFrame:
+        """Those objects as ``object_key, body`` rows that fit one task, each with a header."""
+
 
 @dataclass(frozen=True)
 class TableBucket:
@@ -40,6 +46,10 @@ class TableBucket:
         size = F.octet_length("body").cast("bigint").alias("size_bytes")
         return self.table.where(wanted).select("object_key", "modified_at", size, "body")
 
+    def csv_pieces(self, prefixes: Iterable[str], dialect: CsvDialect) -> DataFrame:
+        """The objects themselves, as a table's cell is bounded in size."""
+        return self.objects(prefixes).select("object_key", "body")
+
     def as_of(self, moment: datetime) -> "TableBucket":
         """The bucket as it was at ``moment``, without the objects that landed later."""
         return TableBucket(self.table.where(F.col("modified_at") <= local_time(moment)))
@@ -47,13 +57,14 @@ class TableBucket:
 
 @dataclass(frozen=True)
 class FolderBucket:
-    """Objects kept as files of up to 2 GB below ``root``, on any file system that Spark can reach.
+    """Objects kept as files below ``root``, on any file system that Spark can reach.
 
     Spark lists neither empty files nor names that start with ``_`` or ``.``.
     """
 
     spark: SparkSession
     root: str
+    max_whole_bytes: int = 64 * 2**20
 
     def objects(self, prefixes: Iterable[str]) -> DataFrame:
         """Each file whose key starts with one of ``prefixes``; no other folder is listed."""
@@ -64,18 +75,60 @@ class FolderBucket:
         if not matches:
             return self._as_objects(empty_frame(self.spark, _FILE_SCHEMA))
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return self._as_objects(reader.load([escape_glob(f"{self.root}/{key}") for key in matches]))
+        return self._as_objects(reader.load(self._paths(matches)))
+
+    def csv_pieces(self, prefixes: Iterable[str], dialect: CsvDialect) -> DataFrame:
+        """Small files whole, and those over ``max_whole_bytes`` in pieces read by many tasks.
+
+        Files in an encoding with wide line ends, such as UTF-16, cannot be cut.
+        """
+        objects = self.objects(prefixes)
+        can_be_cut = "\n\n".encode(dialect.encoding).endswith(b"\n\n")
+        is_large = F.lit(can_be_cut) & (F.col("size_bytes") > self.max_whole_bytes)
+        whole = objects.where(~is_large).select("object_key", "body")
+        large = [key for (key,) in objects.where(is_large).select("object_key").collect()]
+        return whole.unionByName(self._cut(large)) if large else whole
 
     def stream(self) -> DataFrame:
-        """All files as a stream, each once, as they land."""
+        """All files as a stream, each once and whole, as they land."""
         reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
         files = reader.option("recursiveFileLookup", True).load(self.root)
         return self._as_objects(files)
 
+    def _cut(self, keys: list[str]) -> DataFrame:
+        text = self.spark.read.text(self._paths(keys), lineSep="\n")
+        lines = text.where(~F.col("value").isin("", "\r")).select(
+            self._key(source_path()),
+            F.col("value").cast("binary").alias("line"),
+            F.col("_metadata.file_block_start").alias("offset"),
+        )
+        headers = (
+            lines.where(F.col("offset") == 0)
+            .withColumn("order", F.monotonically_increasing_id())
+            .groupBy("object_key")
+            .agg(F.min_by("line", "order").alias("header"))
+        )
+        records = lookup_join(lines.drop("offset"), materialize(headers), ["object_key"]).where(
+            F.col("line") != F.col("header")
+        )
+
+        def rejoin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for (key, header), piece in batch.groupby(["object_key", "header"])["line"]:
+                    body = b"\n".join([header, *piece])
+                    yield pd.DataFrame({"object_key": [key], "body": [body]})
+
+        return records.mapInPandas(rejoin, "object_key string, body binary")
+
+    def _paths(self, keys: list[str]) -> list[str]:
+        return [escape_glob(f"{self.root}/{key}") for key in keys]
+
+    def _key(self, path: Column) -> Column:
+        return F.substr(path, F.lit(len(qualified(self.spark, self.root)) + 2)).alias("object_key")
+
     def _as_objects(self, files: DataFrame) -> DataFrame:
-        key_start = len(qualified(self.spark, self.root)) + 2
         return files.select(
-            F.substr("path", F.lit(key_start)).alias("object_key"),
+            self._key(F.col("path")),
             F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
             F.col("length").alias("size_bytes"),
             F.col("content").alias("body"),

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barmill.analytics import queries, sketches
-from barmill.analytics.correlation import correlate_within_industries
+from barmill.analytics.correlation import cluster_within_industries, correlate_within_industries
 from barmill.analytics.market import index_weights
 from barmill.analytics.trends import worst_drawdowns
 from barmill.analytics.valuation import value_portfolios
@@ -53,6 +53,23 @@ def test_correlations_do_not_depend_on_the_blocks(spark, block_size):
     assert sorted(found) == expected
 
 
+@pytest.mark.parametrize("block_size", [3, 512])
+def test_a_chain_of_links_is_one_cluster_across_blocks(spark, block_size):
+    """Each series of the chain is a wave that correlates only with its two neighbours."""
+    phases = {isin: 0.7 * place for place, isin in enumerate("fcgaebd")} | {"other industry": 0.0}
+    rows = [
+        (isin, str(day(n + 1)), np.sin(n * np.pi / 12 + phase) / 100)
+        for isin, phase in phases.items()
+        for n in range(24)
+    ]
+    returns = frame(spark, "isin string, trade_date string, daily_return double", rows)
+    instruments = frame(spark, INDUSTRIES, [(isin, len(isin)) for isin in phases])
+    assert_rows(
+        cluster_within_industries(returns, instruments, block_size=block_size),
+        [(isin, "a", 7, 1 if isin in "fd" else 2) for isin in "abcdefg"],
+    )
+
+
 def test_capping_one_member_can_push_the_next_over_the_cap(spark):
     volumes = {"a": 10**15, "b": 1000, "c": 4, "d": 3, "e": 2, "f": 1, "idle": 0, "x": 9, "y": 1}
     instruments = frame(spark, INDUSTRIES, [(isin, int(isin in "xy")) for isin in volumes])

@@ -43,6 +43,16 @@ def test_a_salted_join_spreads_hot_keys_and_nulls(spark, skewed):
     assert max(row["count"] for row in sizes) < 4000 * 0.3
 
 
+def test_an_inner_join_also_spreads_the_hot_keys_of_the_lookup(spark, skewed):
+    rows = frame(spark, "key bigint, n int", [(0, n) for n in range(3)] + [(5, 3)])
+    with session_settings(spark, PLAIN_SHUFFLES):
+        joined = salted_join(rows, skewed, ["key"])
+        sizes = joined.groupBy(F.spark_partition_id()).count().collect()
+        assert_rows(joined, rows.join(skewed, "key").collect())
+        assert salted_join(skewed, skewed, ["key"]).count() == 2000 * 2000 + 1000
+    assert max(row["count"] for row in sizes) < 6000 * 0.5
+
+
 @pytest.mark.parametrize("join", [lookup_join, stream_lookup_join])
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, skewed, join):
     narrow, wide = (frame(spark, "key bigint, text string", [(0, "x" * n)]) for n in (10, 2000))

@@ -6,7 +6,9 @@ import pytest
 
 from barmill.errors import SettingsError
 from barmill.schema import BAR_COLUMNS
+from barmill.session import session_settings
 from barmill.sources.buckets import FolderBucket, TableBucket, day_prefixes, manifest
+from barmill.sources.csv_batch import CsvDialect
 from barmill.sources.csv_objects import infer_column_types, parse_bars, parse_objects, read_csv
 from barmill.sources.queries import csv_union_scan
 from barmill.sources.sql import DELIVERED_BARS
@@ -53,6 +55,25 @@ def test_only_the_wanted_days_are_read_from_a_folder(spark, tmp_path):
     assert_rows(parse_bars(wanted, keep=()), worked_example.BARS[1:])
 
 
+@pytest.mark.parametrize("encoding", ["utf-8-sig", "latin-1", "utf-16"])
+def test_large_files_are_read_in_pieces_by_their_own_headers(spark, tmp_path, encoding):
+    numbers = range(400)
+    files = {
+        "large 1.csv": ["", "n,x", *[f'{n},"é,{n}"' for n in numbers]],
+        "large 2.csv": ["x,n", *[f'"é,{n}",{n}' for n in numbers]],
+        "small.csv": ["n,x", '0,"é,0"'],
+    }
+    for name, lines in files.items():
+        (tmp_path / name).write_bytes("\r\n".join(lines).encode(encoding))
+    dialect = CsvDialect(encoding)
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        pieces = FolderBucket(spark, str(tmp_path), max_whole_bytes=100).csv_pieces([""], dialect)
+        records = parse_objects(pieces, {"n": "bigint", "x": "string"}, dialect, keep=())
+        assert_rows(records, [(n, f"é,{n}") for n in (*numbers, *numbers, 0)])
+        assert (pieces.count() > len(files)) == (encoding != "utf-16")
+
+
 def test_the_key_range_reaches_the_scan_of_a_table(spark, data_dir):
     wanted = read_bucket(spark, data_dir).objects(day_prefixes(date(2022, 2, 1), date(2022, 2, 3)))
     assert "GreaterThanOrEqual(object_key,2022-02-01)" in physical_plan(wanted)
