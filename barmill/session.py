@@ -8,13 +8,19 @@ from pyspark.sql import SparkSession
 BROADCAST_LIMIT = "spark.barmill.maxBroadcastBytes"
 
 # Recording the Python call site of every column expression slows the building of plans.
-_DEFAULTS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+_AT_START = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+# Parsing a batch of CSV objects takes several times its size, outside the heap.
+_UNLESS_SET = {"spark.sql.execution.arrow.maxBytesPerBatch": "8MB"}
 
 
 def get_spark(app_name: str = "barmill", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session. Master, memory and credentials come from ``spark-submit``."""
-    chosen = _DEFAULTS | dict(settings or {})
-    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map=_AT_START | dict(settings or {}))
+    spark = builder.getOrCreate()
+    for key, value in _UNLESS_SET.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

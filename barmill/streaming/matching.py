@@ -10,7 +10,10 @@ from barmill.schema import BAR_KEY
 from barmill.storage import cached
 from barmill.streaming.base import BatchLog, StreamJob, days_in, with_earlier
 
-_KEY = "feed_id bigint, isin string, trade_date string, trade_time string"
+_SCHEMA = (
+    "correction_id bigint, change_type string, feed_id bigint, isin string, trade_date string, "
+    "trade_time string, issued_at timestamp_ntz, arrived_at timestamp_ntz, old_volume bigint"
+)
 _BAR_COLUMNS = (*BAR_KEY, "arrived_at", "old_volume")
 _CORRECTION_COLUMNS = ("correction_id", "change_type", *BAR_KEY, "issued_at")
 
@@ -27,11 +30,8 @@ class CorrectionMatcher(StreamJob):
         self, spark: SparkSession, root: str, within: timedelta = timedelta(hours=72)
     ) -> None:
         super().__init__(spark, root)
-        bar = "arrived_at timestamp_ntz, old_volume bigint"
-        correction = f"correction_id bigint, change_type string, {_KEY}, issued_at timestamp_ntz"
-        self.bars = BatchLog(spark, f"{root}/bars", f"{_KEY}, {bar}", by_day=True)
-        self.corrections = BatchLog(spark, f"{root}/corrections", correction, by_day=True)
-        self.matches = BatchLog(spark, f"{root}/matches", f"{correction}, {bar}")
+        self.arrivals = BatchLog(spark, f"{root}/arrivals", _SCHEMA, by_day=True)
+        self.matches = BatchLog(spark, f"{root}/matches", _SCHEMA)
         self.within = within
 
     def prepare(self, bars: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -43,23 +43,19 @@ class CorrectionMatcher(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Match what is new on either side with everything on the other, then log it."""
         with cached(batch):
-            self._match(batch, batch_id)
+            known = with_earlier(batch, self.arrivals.earlier(batch_id, days_in(batch)), "is_new")
+            self._match(known, batch_id)
+            self.arrivals.append(batch, batch_id)
 
     def result(self) -> DataFrame:
         """All matches."""
         return self.matches.read()
 
-    def _match(self, batch: DataFrame, batch_id: int) -> None:
-        days = days_in(batch)
+    def _match(self, known: DataFrame, batch_id: int) -> None:
         is_bar = F.col("correction_id").isNull()
-        new_bars = batch.where(is_bar).select(*_BAR_COLUMNS)
-        new_messages = batch.where(~is_bar).select(*_CORRECTION_COLUMNS)
-        bars = with_earlier(new_bars, self.bars.earlier(batch_id, days), "new_bar")
-        messages = with_earlier(new_messages, self.corrections.earlier(batch_id, days), "is_new")
-        once_each = messages.groupBy(*_CORRECTION_COLUMNS).agg(F.min("is_new").alias("is_new"))
-        with cached(once_each) as corrections:
-            is_near = F.abs(F.col("arrived_at") - F.col("issued_at")) <= F.lit(self.within)
+        bars = known.where(is_bar).select(*_BAR_COLUMNS, "is_new")
+        messages = known.where(~is_bar).groupBy(*_CORRECTION_COLUMNS)
+        is_near = F.abs(F.col("arrived_at") - F.col("issued_at")) <= F.lit(self.within)
+        with cached(messages.agg(F.min("is_new").alias("first_seen"))) as corrections:
             pairs = lookup_join(bars, corrections, BAR_KEY).where(is_near)
-            self.matches.append(pairs.where(F.col("new_bar") | F.col("is_new")), batch_id)
-            self.corrections.append(corrections.where("is_new"), batch_id)
-        self.bars.append(new_bars, batch_id)
+            self.matches.append(pairs.where(F.col("is_new") | F.col("first_seen")), batch_id)
