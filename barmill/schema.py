@@ -10,6 +10,7 @@ BAR_SCHEMA = (
     "end_price double, min_price double, max_price double, traded_volume bigint"
 )
 
+# The default names of the report's six measures.
 OPENING = "opening_price_eur"
 CLOSING = "closing_price_eur"
 LOW = "minimum_price_eur"

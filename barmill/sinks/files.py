@@ -13,7 +13,8 @@ from barmill.storage import escape_glob, glob_below, is_file
 
 FILE_FORMATS = ("csv", "parquet")
 
-_EXPORTED_NAMES = r"part-.*\.(csv|parquet)|_SUCCESS|_temporary"
+# Data files, and the markers and staging folders of Spark's output committers.
+_EXPORTED_NAMES = r"part-.*\.(csv|parquet)|_SUCCESS|_temporary|__magic.*|\.spark-staging-.*"
 
 # RFC 4180 quoting, with outer spaces and line breaks inside fields left as they are.
 _CSV_OPTIONS = {
@@ -63,7 +64,8 @@ def write_files(rows: DataFrame, path: str, file_format: str, split_by: str | No
     if is_file(spark, path) or not all(re.fullmatch(exported, name) for name in names):
         raise StorageError(f"{path} is not an earlier export and will not be replaced")
     with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "16"}):
-        file_writer(rows, file_format).save(path, mode="overwrite", partitionBy=split_by)
+        writer = file_writer(rows, file_format).option("partitionOverwriteMode", "static")
+        writer.save(path, mode="overwrite", partitionBy=split_by)
 
 
 def read_files(

@@ -96,6 +96,20 @@ def test_a_late_bar_never_replaces_the_latest_quote(spark, tmp_path):
     )
 
 
+def test_a_running_job_picks_up_deliveries_as_they_land(spark, tmp_path):
+    one_bar, landing = bars(spark, bar()), f"{tmp_path}/landing"
+    one_bar.write.parquet(landing)
+    job = QuoteBoard(spark, f"{tmp_path}/job")
+    query = job.start(spark.readStream.schema(one_bar.schema).parquet(landing), every="1 second")
+    try:
+        query.processAllAvailable()
+        one_bar.write.mode("append").parquet(landing)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.result().select("bars_seen"), [(2,)])
+
+
 def test_sector_windows_take_late_bars(spark, tmp_path):
     job = SectorActivity(spark, str(tmp_path), frame(spark, "isin string, sector string", []))
     deliver(job, bars(spark, bar(time="09:10")))
