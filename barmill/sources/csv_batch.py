@@ -22,6 +22,7 @@ MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN")
 
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_QUOTED = r'^"(?P<inner>(?:[^"]|"")*)"?(?P<rest>.*)$'
 _ABSENT = np.iinfo(np.int32).max
 
 
@@ -67,8 +68,8 @@ class CsvBatch:
         self.owners = owners[~is_header]
         self._lines = lines.filter(~is_header)
 
-        fields = self._split(lines.filter(is_header))
-        names = pa.LargeListArray.from_arrays(fields.offsets, _unquote(fields.values))
+        fields = _split(lines.filter(is_header), dialect.separator)
+        names = pa.ListArray.from_arrays(fields.offsets, _unquote(fields.values))
         found = dict(zip(owners[is_header].tolist(), names.to_pylist()))
         self.headers: list[list[str]] = [found.get(owner, []) for owner in range(len(bodies))]
 
@@ -91,28 +92,39 @@ class CsvBatch:
         return np.bincount(owners, minlength=len(self.headers))
 
     @cached_property
-    def _fields(self) -> pa.LargeListArray:
-        return self._split(self._lines)
-
-    def _split(self, lines: pa.Array) -> pa.LargeListArray:
-        """Split lines into fields. Only the lines that hold a quote need the slower pattern."""
-        separator = self._dialect.separator
-        mark = re.escape(separator)
-        field = re.compile(rf'{mark}((?:"[^"]*(?:""[^"]*)*"?)?[^{mark}]*)')
-        has_quote = pc.match_substring(lines, '"').to_numpy(zero_copy_only=False)
-        plain = pc.split_pattern(lines.filter(~has_quote), separator)
-        quoted = [field.findall(separator + line) for line in lines.filter(has_quote).to_pylist()]
-        places = np.where(has_quote, len(plain) + has_quote.cumsum(), (~has_quote).cumsum()) - 1
-        kind = pa.large_list(lines.type)
-        return pa.concat_arrays([plain.cast(kind), pa.array(quoted, kind)]).take(places)
+    def _fields(self) -> pa.ListArray:
+        return _split(self._lines, self._dialect.separator)
+
+
+def _split(lines: pa.Array, separator: str) -> pa.ListArray:
+    """Split lines into fields, which keep their quotes.
+
+    A separator counts if an even number of quotes precedes it. It is turned into a line end, which
+    no line contains. The rare lines with a stray or unclosed quote are matched one by one instead.
+    """
+    parts = pc.split_pattern(lines, '"')
+    offsets = parts.offsets.to_numpy()
+    outside = (np.arange(offsets[-1]) - offsets[:-1].repeat(np.diff(offsets))) % 2 == 0
+    marked = pc.if_else(outside, pc.replace_substring(parts.values, separator, "\n"), parts.values)
+    quote = pa.scalar('"', lines.type)
+    marked = pc.binary_join(pa.ListArray.from_arrays(parts.offsets, marked), quote)
+
+    mark = re.escape(separator)
+    regular = rf'(("[^"]*")+|[^"{mark}]*)'
+    stray = pc.invert(pc.match_substring_regex(lines, f"^{regular}({mark}{regular})*$"))
+    field = re.compile(rf'{mark}((?:"[^"]*(?:""[^"]*)*"?)?[^{mark}]*)')
+    mended = ["\n".join(field.findall(separator + line)) for line in lines.filter(stray).tolist()]
+    return pc.split_pattern(pc.replace_with_mask(marked, stray, pa.array(mended, lines.type)), "\n")
 
 
 def _unquote(fields: pa.Array) -> pa.Array:
-    quoted = pc.starts_with(fields, '"')
+    quoted = pc.starts_with(fields, '"').fill_null(False)
     if not quoted.true_count:
         return fields
-    inner = pc.replace_substring_regex(pc.utf8_slice_codeunits(fields, 1), '"("?)', r"\1")
-    return pc.if_else(quoted, inner, fields)
+    inner, rest = pc.extract_regex(fields.filter(quoted), _QUOTED).flatten()
+    inner = pc.replace_substring(inner, '""', '"')
+    text = pc.binary_join_element_wise(inner, rest, pa.scalar("", fields.type))
+    return pc.replace_with_mask(fields, quoted, text)
 
 
 def is_integer(text: pa.Array) -> pa.Array:

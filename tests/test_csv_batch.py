@@ -44,6 +44,16 @@ def test_written_objects_read_back_by_their_own_headers(written, separator):
         assert batch.column(name).to_pylist() == expected
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.text(alphabet='a,"', min_size=1, max_size=10), max_size=5))
+def test_badly_quoted_lines_read_as_in_pythons_reader(lines):
+    batch = batch_of("\n".join(["header", *lines]).encode(), missing_tokens=())
+    records = [next(csv.reader([line])) for line in lines]
+    for position in range(4):
+        expected = [record[position] if position < len(record) else None for record in records]
+        assert batch.field(position).to_pylist() == expected
+
+
 def test_marks_blank_lines_and_cut_records():
     batch = batch_of(b"\xef\xbb\xbf\r\na,b\r\n\r\n1,2,3\r\n4", b"", b"b\n", b'b,a\n"open,5\n6,7')
     assert batch.headers == [["a", "b"], [], ["b"], ["b", "a"]]
