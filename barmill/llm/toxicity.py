@@ -33,7 +33,7 @@ _STEM_LENGTHS = range(4, 9)
 # A candidate term is this much more frequent in toxic texts, with this G statistic (p < 0.0001).
 _MIN_LIFT = 4.0
 _MIN_EVIDENCE = 15.1
-_PENALTY = 0.05
+_PENALTY = 0.005
 _STEPS = 400
 _LEARNING_RATE = 0.3
 
