@@ -31,6 +31,20 @@ def lookup_join(
     return choose_join(lookup)(rows, lookup, keys, how)
 
 
+def summary_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """Join ``rows`` to a stored aggregate of themselves, whose column ``size`` counts their rows.
+
+    Those counts show which keys are hot, so ``rows`` is not read once more to be sampled.
+    """
+    if _fits_broadcast(summary):
+        return _broadcast_join(rows, summary, keys, "inner")
+    key = F.xxhash64(*keys)
+    if hot := _pieces(summary.select(key.alias("_key"), F.col(size).alias("count"))):
+        rows, summary = _salt(rows, summary, key, hot, "_salt")
+        return rows.join(summary, [*keys, "_salt"]).drop("_salt")
+    return rows.join(summary, list(keys))
+
+
 def choose_join(lookup: DataFrame) -> Join:
     """Measure ``lookup`` once and return the join to use with it, or with tables of its size."""
     return _broadcast_join if _fits_broadcast(lookup) else salted_join
@@ -81,8 +95,8 @@ def salted_join(
     if how not in _JOIN_TYPES:
         raise ValueError(f"a salted join is one of {_JOIN_TYPES}, not {how!r}")
     key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in keys])
-    hot_in_rows = _hot_keys(rows, key)
-    hot_in_lookup = _hot_keys(lookup, key) if how == "inner" else None
+    hot_in_rows = hot_keys(rows, key)
+    hot_in_lookup = hot_keys(lookup, key) if how == "inner" else None
     salts = []
     if hot_in_rows:
         salts.append("_salt")
@@ -112,10 +126,15 @@ def _scatter(rows: DataFrame) -> Column:
     return F.xxhash64(F.spark_partition_id(), *map(named, rows.columns))
 
 
-def _hot_keys(rows: DataFrame, key: Column) -> pa.Table:
+def hot_keys(rows: DataFrame, key: Column) -> pa.Table:
+    """From a sample, each ``_key`` that would overload a task and the ``_pieces`` that it needs."""
+    sample = rows.select(key.alias("_key")).sample(_SAMPLE_SHARE, seed=0)
+    return _pieces(sample.groupBy("_key").count())
+
+
+def _pieces(counts: DataFrame) -> pa.Table:
     """The keys that exceed one of ``shares`` equal shares, of which there are under ``shares``."""
-    shares = shuffle_partitions(rows.sparkSession) / _PIECE_SHARE
-    counts = rows.select(key.alias("_key")).sample(_SAMPLE_SHARE, seed=0).groupBy("_key").count()
+    shares = shuffle_partitions(counts.sparkSession) / _PIECE_SHARE
     total = counts.agg(F.sum("count")).scalar()
     pieces = F.ceil(F.col("count") * shares / total).alias("_pieces")
     return counts.select("_key", pieces).where(F.col("_pieces") > 1).toArrow()
