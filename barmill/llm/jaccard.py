@@ -19,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.errors import SettingsError
@@ -29,13 +29,15 @@ from barmill.llm.kernels import of_text, offsets_of
 from barmill.llm.shingles import shingle_sets
 from barmill.llm.tiles import TILE, into_tiles
 from barmill.operators.graph import connected_components
-from barmill.operators.joins import lookup_join, salted_join
+from barmill.operators.joins import hot_keys, lookup_join
 from barmill.storage import materialize
 
 # Screening looks for one in so many of the shingles that a link needs.
 _WITNESS_STRIDE = 8
 # One in so many members also visits a second piece, which ties the pieces of a group together.
 _VISITOR_STRIDE = 16
+# Above any true number of holders.
+_UNCOUNTED = 2**48
 
 
 @dataclass(frozen=True)
@@ -127,22 +129,35 @@ def _loners(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _shared_by_rarity(sets: DataFrame) -> DataFrame:
+    """For each set, the shingles that other sets hold too, in one order from rare to frequent.
+
+    The few shingles that would overload a task are not gathered to be counted; they come last. Any
+    order is right, as long as all sets use the same.
+    """
+    held = sets.select("set_id", F.explode("shingles").alias("shingle"))
+    hot = sets.sparkSession.createDataFrame(hot_keys(held, F.col("shingle")))
+    together = Window.partitionBy("shingle", F.when(F.col("heat").isNotNull(), F.col("set_id")))
+    return (
+        held.join(F.broadcast(hot.toDF("shingle", "heat")), "shingle", "left")
+        .withColumn("holders", F.coalesce(F.col("heat") + _UNCOUNTED, F.count("*").over(together)))
+        .where(F.col("holders") > 1)
+        .repartition("set_id")
+        .groupBy("set_id")
+        .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("by_rarity"))
+    )
+
+
 def _buckets(sets: DataFrame, percent: int) -> DataFrame:
     """The ``bucket``, ``set_id`` and ``n_shingles`` of members. Linked sets share a bucket.
 
     With shingles ordered from rare to frequent, the first that two linked sets share is followed
     by all the others. So enough must remain from there on, and more so in the smaller set.
     """
-    held = sets.select("set_id", "n_shingles", F.explode("shingles").alias("shingle"))
-    holders = held.groupBy("shingle").agg(F.count("*").alias("holders"))
-    shared = materialize(holders.where(F.col("holders") > 1))
-
     size, remaining = F.col("n_shingles"), F.size("by_rarity") - F.col("place")
     rarest = materialize(
-        salted_join(held, shared, ["shingle"])
-        .repartition("set_id")
-        .groupBy("set_id", "n_shingles")
-        .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("by_rarity"))
+        _shared_by_rarity(sets)
+        .join(sets.select("set_id", "n_shingles"), "set_id")
         .select("*", F.posexplode("by_rarity.shingle").alias("place", "shingle"))
         .where(remaining >= _share_of(size, percent, 100))
         .withColumn("may_be_smaller", remaining >= _share_of(size, 2 * percent, 100 + percent))
