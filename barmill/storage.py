@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from barmill.errors import SettingsError, StorageError
 from barmill.session import session_settings
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -91,11 +93,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder and return a scan of it.
 
     This cuts the lineage in a way that survives lost executors, and later joins are planned from
-    the table's real size.
+    the table's real size. The shuffle files that led to the table are freed at once.
     """
     spark = rows.sparkSession
     path = work_folder(spark, "table")
-    rows.write.mode("append").parquet(path)
+    with session_settings(spark, {_FREE_SHUFFLE_FILES: "true"}):
+        rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 
