@@ -1,6 +1,7 @@
 """Token ids of whole texts, encoding each distinct word only once."""
 
 import os
+import string
 from pathlib import Path
 
 import numpy as np
@@ -15,8 +16,8 @@ _IDS = pa.large_list(pa.uint32())
 # The words that a task remembers are forgotten when they outgrow this.
 _MEMORY_BYTES = 64 * 2**20
 _WORDS_AT_ONCE = 8192
-# Every white space character outside ASCII starts with one of these bytes in UTF-8.
-_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+# The last bytes, in UTF-8, of all white space characters.
+_SPACE_ENDS = sorted({chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()})
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -30,8 +31,8 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 class TokenEncoder:
     """Gives the ids that the tokenizer gives, without special tokens added.
 
-    Byte-level BPE starts a new token at every space in front of a visible character, so texts are
-    cut there and the ids of the words are looked up. Other tokenizers get whole texts.
+    Byte-level BPE never lets a token span the edge of a word, so texts are cut there and the ids
+    of the parts are looked up. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -40,18 +41,14 @@ class TokenEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._starts_word = np.zeros(256, bool)
-        if _never_joins_words(self._tokenizer):
-            self._starts_word[ord(" ") + 1 :] = True
-            self._starts_word[list(_SPACE_LEADS)] = False
+        self._cuts = _safe_cuts(self._tokenizer).ravel()
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the ``len(texts) + 1`` offsets that bound them."""
         data, text_bounds = byte_buffer(texts)
         is_bound = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_bound[spaces] = self._starts_word[data[spaces + 1]]
+        is_bound[1 : len(data)] = self._cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_bound[text_bounds] = True
         bounds = np.flatnonzero(is_bound)
         words = pa.LargeStringArray.from_buffers(
@@ -78,12 +75,22 @@ class TokenEncoder:
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
 
 
-def _never_joins_words(tokenizer: Tokenizer) -> bool:
+def _safe_cuts(tokenizer: Tokenizer) -> np.ndarray:
+    """For each pair of bytes, whether cutting a text between them leaves its ids as they are."""
+    cuts = np.zeros((256, 256), bool)
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    return (
-        tokenizer.normalizer is None
-        and isinstance(splitter, pre_tokenizers.ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
-    )
+    if (
+        tokenizer.normalizer is not None
+        or not isinstance(splitter, pre_tokenizers.ByteLevel)
+        or not splitter.use_regex
+        or splitter.add_prefix_space
+        or any(token.lstrip or token.rstrip or token.single_word for token in added)
+    ):
+        return cuts
+    letters = list(string.ascii_letters.encode())
+    cuts[np.ix_(letters, np.setdiff1d(range(128), letters))] = True
+    cuts[np.ix_(np.setdiff1d(range(256), _SPACE_ENDS), list(b" \n"))] = True
+    for token in added:
+        content = list(token.content.encode())
+        cuts[content[:-1], content[1:]] = False
+    return cuts
