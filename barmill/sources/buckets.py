@@ -4,25 +4,31 @@ Objects are chosen by key prefix. A prefix is plain text: case matters, it need
 and one that matches nothing is not an error.
 """
 
-from collections.abc import Iterable, Iterator
+import hashlib
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from itertools import groupby
-from typing import Protocol
+from typing import BinaryIO, Protocol
 
-import pandas as pd
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmill.errors import SettingsError
-from barmill.functions.columns import any_of, source_path
+from barmill.errors import SettingsError, StorageError
+from barmill.functions.columns import any_of
 from barmill.functions.dates import leading_date, local_time
 from barmill.operators.joins import lookup_join
+from barmill.session import shuffle_partitions
 from barmill.sources.csv_batch import CsvDialect
-from barmill.storage import empty_frame, escape_glob, exists, glob_below, materialize, qualified
+from barmill.sources.file_access import Folder, lines_starting_in, pieces_in_turn
+from barmill.storage import exists, materialize, qualified
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+Batches = Iterator[pa.RecordBatch]
+
 
 class Bucket(Protocol):
     """Anything that can list delivered objects."""
@@ -33,6 +39,9 @@ class Bucket(Protocol):
     def csv_pieces(self, prefixes: Iterable[str], dialect: CsvDialect) -> DataFrame:
         """Those objects as ``object_key, body`` rows that fit one task, each with a header."""
 
+    def digests(self, prefixes: Iterable[str]) -> DataFrame:
+        """Those objects as ``object_key`` and the SHA-256 ``digest`` of their bytes."""
+
 
 @dataclass(frozen=True)
 class TableBucket:
@@ -50,6 +59,10 @@ class TableBucket:
         """The objects themselves, as a table's cell is bounded in size."""
         return self.objects(prefixes).select("object_key", "body")
 
+    def digests(self, prefixes: Iterable[str]) -> DataFrame:
+        """The SHA-256 of each object."""
+        return self.objects(prefixes).select("object_key", F.sha2("body", 256).alias("digest"))
+
     def as_of(self, moment: datetime) -> "TableBucket":
         """The bucket as it was at ``moment``, without the objects that landed later."""
         return TableBucket(self.table.where(F.col("modified_at") <= local_time(moment)))
@@ -57,82 +70,116 @@ class TableBucket:
 
 @dataclass(frozen=True)
 class FolderBucket:
-    """Objects kept as files below ``root``, on any file system that Spark can reach.
+    """Objects kept as files below ``root``: local, or on HDFS, S3, GCS or Azure.
 
-    Spark lists neither empty files nor names that start with ``_`` or ``.``.
+    Tasks list and read every file as it is, whatever its name, depth or size. They use Arrow's file
+    systems; ``store`` is one with endpoints or credentials of its own.
     """
 
     spark: SparkSession
     root: str
-    max_whole_bytes: int = 64 * 2**20
+    piece_bytes: int = 8 * 2**20
+    store: FileSystem | None = None
 
     def objects(self, prefixes: Iterable[str]) -> DataFrame:
-        """Each file whose key starts with one of ``prefixes``; no other folder is listed."""
-        if not exists(self.spark, self.root):
-            raise SettingsError(f"there is no bucket at {self.root}")
-        patterns = ",".join(f"{escape_glob(prefix)}*" for prefix in _outermost(prefixes))
-        matches = glob_below(self.spark, self.root, f"{{{patterns}}}") if patterns else []
-        if not matches:
-            return self._as_objects(empty_frame(self.spark, _FILE_SCHEMA))
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return self._as_objects(reader.load(self._paths(matches)))
+        """Each file whose key starts with one of ``prefixes``; no other folder is listed.
+
+        A file is opened only if ``body`` is used, and is then held whole.
+        """
+        return self._listing(prefixes).withColumn("body", self._of_file(lambda file: file.read()))
+
+    def digests(self, prefixes: Iterable[str]) -> DataFrame:
+        """The SHA-256 of each file, which is never held whole."""
+        digest = self._of_file(lambda file: hashlib.file_digest(file, "sha256").digest())
+        return self._listing(prefixes).select("object_key", F.lower(F.hex(digest)).alias("digest"))
 
     def csv_pieces(self, prefixes: Iterable[str], dialect: CsvDialect) -> DataFrame:
-        """Small files whole, and those over ``max_whole_bytes`` in pieces read by many tasks.
+        """Each file in pieces of about ``piece_bytes``, which many tasks read at once.
 
-        Files in an encoding with wide line ends, such as UTF-16, cannot be cut.
+        In UTF-16 or with line breaks in quotes, a record can only be found from the start of its
+        file. One task then reads all the pieces of a file in turn.
         """
-        objects = self.objects(prefixes)
-        can_be_cut = "\n\n".encode(dialect.encoding).endswith(b"\n\n")
-        is_large = F.lit(can_be_cut) & (F.col("size_bytes") > self.max_whole_bytes)
-        whole = objects.where(~is_large).select("object_key", "body")
-        large = [key for (key,) in objects.where(is_large).select("object_key").collect()]
-        return whole.unionByName(self._cut(large)) if large else whole
+        folder, size = self._folder(), self.piece_bytes
+        can_seek = dialect.has_plain_line_ends and not dialect.multiline
+
+        def pieces(batches: Batches) -> Iterator[tuple[str, bytes]]:
+            for key, start in (row.values() for batch in batches for row in batch.to_pylist()):
+                with folder.open(key) as file:
+                    if can_seek:
+                        yield key, lines_starting_in(file, start, start + size)
+                    else:
+                        yield from ((key, body) for body in pieces_in_turn(file, dialect, size))
+
+        last = F.greatest(F.col("size_bytes") - 1, F.lit(0)) if can_seek else F.lit(0)
+        return (
+            self._listing(prefixes)
+            .select("object_key", F.explode(F.sequence(F.lit(0), last, F.lit(size))).alias("start"))
+            .repartition(shuffle_partitions(self.spark), "object_key", "start")
+            .mapInArrow(lambda rows: _gather(pieces(rows), size), "object_key string, body binary")
+        )
 
     def stream(self) -> DataFrame:
-        """All files as a stream, each once and whole, as they land."""
+        """All files as a stream, each once and whole, as they land.
+
+        This is Spark's own file source. It skips empty files, and cannot see a name that starts
+        with ``_`` or ``.``; if a dated key has one, :class:`StorageError` is raised here.
+        """
+        is_hidden = F.col("object_key").rlike("/[_.]") & (F.col("size_bytes") > 0)
+        if hidden := dated_objects(self._listing([""])).where(is_hidden).first():
+            raise StorageError(f"a stream cannot read {hidden.object_key}; run the batch job")
         reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
         files = reader.option("recursiveFileLookup", True).load(self.root)
-        return self._as_objects(files)
-
-    def _cut(self, keys: list[str]) -> DataFrame:
-        text = self.spark.read.text(self._paths(keys), lineSep="\n")
-        lines = text.where(~F.col("value").isin("", "\r")).select(
-            self._key(source_path()),
-            F.col("value").cast("binary").alias("line"),
-            F.col("_metadata.file_block_start").alias("offset"),
-        )
-        headers = (
-            lines.where(F.col("offset") == 0)
-            .withColumn("order", F.monotonically_increasing_id())
-            .groupBy("object_key")
-            .agg(F.min_by("line", "order").alias("header"))
+        return files.select(
+            F.substr("path", F.lit(len(qualified(self.spark, self.root)) + 2)).alias("object_key"),
+            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+            F.col("length").alias("size_bytes"),
+            F.col("content").alias("body"),
         )
-        records = lookup_join(lines.drop("offset"), materialize(headers), ["object_key"]).where(
-            F.col("line") != F.col("header")
+
+    def _folder(self) -> Folder:
+        if not exists(self.spark, self.root):
+            raise SettingsError(f"there is no bucket at {self.root}")
+        return Folder.at(self.spark, self.root, self.store)
+
+    def _listing(self, prefixes: Iterable[str]) -> DataFrame:
+        """Only the entries that the prefixes name are listed here; tasks list what is below."""
+        folder, prefixes = self._folder(), tuple(_outermost(prefixes))
+        parents = sorted({prefix.rpartition("/")[0] for prefix in prefixes})
+        tops = [key for top in parents for key in folder.entries(top) if key.startswith(prefixes)]
+
+        def list_files(batches: Batches) -> Batches:
+            for top in (key for batch in batches for key in batch["top"].to_pylist()):
+                rows = [(key, info.mtime_ns // 1000, info.size) for key, info in folder.files(top)]
+                if rows:
+                    yield pa.record_batch(list(zip(*rows)), ["object_key", "micros", "size_bytes"])
+
+        modified = F.timestamp_micros("micros").cast("timestamp_ntz").alias("modified_at")
+        return (
+            self.spark.createDataFrame(pa.table({"top": pa.array(tops, pa.string())}))
+            .mapInArrow(list_files, "object_key string, micros bigint, size_bytes bigint")
+            .select("object_key", modified, "size_bytes")
         )
 
-        def rejoin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                for (key, header), piece in batch.groupby(["object_key", "header"])["line"]:
-                    body = b"\n".join([header, *piece])
-                    yield pd.DataFrame({"object_key": [key], "body": [body]})
+    def _of_file(self, read: Callable[[BinaryIO], bytes]) -> Column:
+        folder = self._folder()
 
-        return records.mapInPandas(rejoin, "object_key string, body binary")
+        def read_one(key: str) -> bytes:
+            with folder.open(key) as file:
+                return read(file)
 
-    def _paths(self, keys: list[str]) -> list[str]:
-        return [escape_glob(f"{self.root}/{key}") for key in keys]
+        @F.arrow_udf("binary")
+        def read_all(keys: pa.Array) -> pa.Array:
+            return pa.array(map(read_one, keys.to_pylist()), pa.binary())
 
-    def _key(self, path: Column) -> Column:
-        return F.substr(path, F.lit(len(qualified(self.spark, self.root)) + 2)).alias("object_key")
+        return read_all("object_key")
 
-    def _as_objects(self, files: DataFrame) -> DataFrame:
-        return files.select(
-            self._key(F.col("path")),
-            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-            F.col("length").alias("size_bytes"),
-            F.col("content").alias("body"),
-        )
+
+def distinct_pieces(bucket: Bucket, prefixes: list[str], dialect: CsvDialect) -> DataFrame:
+    """The bucket's CSV pieces, with byte-identical objects counted once, under their least key."""
+    digests = materialize(bucket.digests(prefixes))
+    originals = digests.groupBy("digest").agg(F.min("object_key").alias("object_key"))
+    repeats = materialize(digests.select("object_key").join(originals, "object_key", "left_anti"))
+    return lookup_join(bucket.csv_pieces(prefixes, dialect), repeats, ["object_key"], "left_anti")
 
 
 def day_prefixes(first: date, last: date) -> list[str]:
@@ -142,7 +189,9 @@ def day_prefixes(first: date, last: date) -> list[str]:
 
 def dated_objects(objects: DataFrame) -> DataFrame:
     """Keep the objects whose key starts with a valid date, and add that as ``source_date``."""
-    dated = objects.withColumn("source_date", leading_date("object_key"))
+    # Unlike the date, the range of keys that start with a digit reaches the scan.
+    numbered = objects.where(F.col("object_key").between("0", ":"))
+    dated = numbered.withColumn("source_date", leading_date("object_key"))
     return dated.where(F.col("source_date").isNotNull())
 
 
@@ -159,6 +208,19 @@ def manifest(bucket: Bucket, prefixes: Iterable[str]) -> DataFrame:
     )
 
 
+def _gather(pieces: Iterator[tuple[str, bytes]], size: int) -> Batches:
+    keys, bodies, total = [], [], 0
+    for key, body in pieces:
+        keys.append(key)
+        bodies.append(body)
+        total += len(body)
+        if total >= size:
+            yield pa.record_batch({"object_key": keys, "body": bodies})
+            keys, bodies, total = [], [], 0
+    if keys:
+        yield pa.record_batch({"object_key": keys, "body": bodies})
+
+
 def _by_length(prefixes: Iterable[str]) -> list[list[str]]:
     return [sorted(group) for _, group in groupby(sorted(set(prefixes), key=len), key=len)]
 

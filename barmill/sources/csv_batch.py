@@ -6,6 +6,7 @@ objects of a batch at once, several times faster than the same steps as SQL expr
 """
 
 import codecs
+import itertools
 import re
 from dataclasses import dataclass
 from decimal import Decimal
@@ -24,18 +25,22 @@ _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _QUOTED = r'^"(?P<inner>(?:[^"]|"")*)"?(?P<rest>.*)$'
 _ABSENT = np.iinfo(np.int32).max
+# What a line break inside quotes, and the NUL that marks it, are while lines are being split.
+_BREAK, _NUL = "\0\1", "\0\2"
 
 
 @dataclass(frozen=True)
 class CsvDialect:
-    """How CSV is written: one record per line, with quotes doubled inside quoted fields.
+    """How CSV is written, with quotes doubled inside quoted fields.
 
-    ``encoding`` is any Python codec; bytes that do not fit it are read as U+FFFD.
+    ``encoding`` is any Python codec; bytes that do not fit it are read as U+FFFD. A record is one
+    line, unless ``multiline`` lets a line break inside quotes belong to its field.
     """
 
     encoding: str = "utf-8"
     separator: str = ","
     missing_tokens: tuple[str, ...] = MISSING_TOKENS
+    multiline: bool = False
 
     def __post_init__(self) -> None:
         if len(self.separator) != 1 or self.separator in '"\r\n':
@@ -45,6 +50,11 @@ class CsvDialect:
         except LookupError as error:
             raise SettingsError(f"unknown encoding {self.encoding!r}") from error
 
+    @property
+    def has_plain_line_ends(self) -> bool:
+        """Whether a line end is one byte, as it is not in UTF-16."""
+        return "\n\n".encode(self.encoding).endswith(b"\n\n")
+
 
 class CsvBatch:
     """The records of several objects, without byte-order marks and blank lines.
@@ -58,6 +68,8 @@ class CsvBatch:
             body.decode(dialect.encoding, "replace").removeprefix("\N{BYTE ORDER MARK}")
             for body in bodies.to_pylist()
         ]
+        if dialect.multiline:
+            texts = [_hide_line_breaks(text, dialect.separator) for text in texts]
         by_object = pc.split_pattern(pa.array(texts, pa.large_string()), "\n")
         lines = pc.ascii_rtrim(by_object.flatten(), "\r")
         filled = pc.not_equal(lines, "")
@@ -69,20 +81,25 @@ class CsvBatch:
         self._lines = lines.filter(~is_header)
 
         fields = _split(lines.filter(is_header), dialect.separator)
-        names = pa.ListArray.from_arrays(fields.offsets, _unquote(fields.values))
+        names = pa.ListArray.from_arrays(fields.offsets, self._text(fields.values))
         found = dict(zip(owners[is_header].tolist(), names.to_pylist()))
         self.headers: list[list[str]] = [found.get(owner, []) for owner in range(len(bodies))]
 
+    @cached_property
+    def names(self) -> list[list[str]]:
+        """The headers, with ``.1``, ``.2`` and so on after a name that comes again."""
+        return [unique_names(header) for header in self.headers]
+
     def column(self, name: str) -> pa.Array:
-        """Each record's text under the header ``name``; null where that is absent or missing."""
-        positions = [header.index(name) if name in header else _ABSENT for header in self.headers]
+        """Each record's text under one of :attr:`names`; null where that is absent or missing."""
+        positions = [header.index(name) if name in header else _ABSENT for header in self.names]
         return self.field(np.array(positions, np.int64)[self.owners])
 
     def field(self, position: np.ndarray | int) -> pa.Array:
         """Each record's text at a position, counted from 0; null where absent or missing."""
         offsets = self._fields.offsets.to_numpy()
         wanted = offsets[:-1] + position
-        text = _unquote(self._fields.values.take(pa.array(wanted, mask=wanted >= offsets[1:])))
+        text = self._text(self._fields.values.take(pa.array(wanted, mask=wanted >= offsets[1:])))
         missing = pc.is_in(text, pa.array(self._dialect.missing_tokens, text.type))
         return pc.if_else(missing, None, text)
 
@@ -95,6 +112,32 @@ class CsvBatch:
     def _fields(self) -> pa.ListArray:
         return _split(self._lines, self._dialect.separator)
 
+    def _text(self, fields: pa.Array) -> pa.Array:
+        text = _unquote(fields)
+        if not self._dialect.multiline:
+            return text
+        return pc.replace_substring(pc.replace_substring(text, _BREAK, "\n"), _NUL, "\0")
+
+
+def unique_names(names: list[str]) -> list[str]:
+    """``names``, in which each repeat gets the least numbered suffix that is free."""
+    taken, unique = set(names), {}
+    if len(taken) == len(names):
+        return names
+    for name in names:
+        if name in unique:
+            name = next(new for n in itertools.count(1) if (new := f"{name}.{n}") not in taken)
+            taken.add(name)
+        unique[name] = None
+    return list(unique)
+
+
+def _hide_line_breaks(text: str, separator: str) -> str:
+    """Put each record on one line. A quote that is never closed hides nothing."""
+    quoted_field = f'"(?<![^{re.escape(separator)}\\n]")[^"]*+(?:""[^"]*+)*+"'
+    text = text.replace("\0", _NUL)
+    return re.sub(quoted_field, lambda field: field[0].replace("\n", _BREAK), text)
+
 
 def _split(lines: pa.Array, separator: str) -> pa.ListArray:
     """Split lines into fields, which keep their quotes.
@@ -137,6 +180,19 @@ def is_decimal(text: pa.Array) -> pa.Array:
     return pc.match_substring_regex(text, _DECIMAL)
 
 
+def overflows(text: pa.Array) -> pa.Array:
+    """True for an integer that does not fit 64 bits, and so would lose digits as any number."""
+    long = pc.greater(pc.binary_length(text), 18).fill_null(False)
+    suspects = text.filter(long)
+    verdicts = pc.and_(is_integer(suspects), _read_bigint(suspects).is_null())
+    return pc.replace_with_mask(long, long, verdicts)
+
+
+def unreadable_text(text: pa.Array) -> pa.Array:
+    """The fields that a column of numbers cannot hold; null for all others."""
+    return _read_string(pc.if_else(pc.and_not(is_decimal(text), overflows(text)), None, text))
+
+
 def _read_string(text: pa.Array) -> pa.Array:
     return text.cast(pa.string())
 
@@ -149,11 +205,13 @@ def _read_double(text: pa.Array) -> pa.Array:
 def _read_bigint(text: pa.Array) -> pa.Array:
     """Whole numbers, also if written like ``250.0``. A fraction makes the number unreadable."""
     numbers = _read_double(text).to_numpy(zero_copy_only=False)
-    whole = (np.floor(numbers) == numbers) & (np.abs(numbers) < 2.0**63)
-    values = np.where(whole, numbers, 0).astype(np.int64)
+    whole = (np.floor(numbers) == numbers) & (np.abs(numbers) <= 2.0**63)
+    values = np.where(whole & (np.abs(numbers) < 2.0**53), numbers, 0).astype(np.int64)
     for index in np.flatnonzero(whole & (np.abs(numbers) >= 2.0**53)):
         # Beyond 53 bits a double has lost digits.
-        values[index] = int(Decimal(text[index].as_py()))
+        exact = Decimal(text[index].as_py())
+        whole[index] = exact == int(exact) and -(2**63) <= exact < 2**63
+        values[index] = int(exact) if whole[index] else 0
     return pa.array(values, mask=~whole)
 
 

@@ -3,7 +3,8 @@
 Objects are parsed in the tasks that scan them, so none of these steps shuffles their bytes.
 """
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,16 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from barmill.errors import MissingColumnError, SettingsError
 from barmill.schema import BAR_COLUMNS
-from barmill.sources.csv_batch import READERS, CsvBatch, CsvDialect, is_decimal, is_integer
+from barmill.sources.csv_batch import (
+    READERS,
+    CsvBatch,
+    CsvDialect,
+    is_decimal,
+    is_integer,
+    overflows,
+    unique_names,
+    unreadable_text,
+)
 
 # The header names and types of the nine bar values in delivered files.
 CSV_BAR_COLUMNS = {
@@ -29,11 +39,17 @@ CSV_BAR_COLUMNS = {
 }
 
 _SPARK_TYPES = {"bigint": LongType(), "double": DoubleType(), "string": StringType()}
-_MAX_COLUMNS = 10_000
 
 Batches = Iterator[pa.RecordBatch]
 
 
+class _Field(NamedTuple):
+    name: str
+    type_name: str
+    header_name: str
+    read: Callable[[pa.Array], pa.Array]
+
+
 def parse_objects(
     objects: DataFrame,
     columns: Mapping[str, str],
@@ -49,15 +65,25 @@ def parse_objects(
     unknown = sorted(set(columns.values()) - set(READERS))
     if unknown:
         raise SettingsError(f"a CSV column is one of {sorted(READERS)}, not {unknown}")
-    readers = {name: READERS[type_name] for name, type_name in columns.items()}
-    parsed = [StructField(name, _SPARK_TYPES[type_name]) for name, type_name in columns.items()]
+    fields = [_Field(name, kind, name, READERS[kind]) for name, kind in columns.items()]
+    return _parse(objects, fields, dialect, keep, keep_empty)
+
+
+def _parse(
+    objects: DataFrame,
+    fields: Sequence[_Field],
+    dialect: CsvDialect,
+    keep: Sequence[str],
+    keep_empty: bool = False,
+) -> DataFrame:
+    parsed = [StructField(field.name, _SPARK_TYPES[field.type_name]) for field in fields]
     schema = StructType(parsed + [objects.schema[name] for name in keep])
     names = schema.names
 
     def parse(batches: Batches) -> Batches:
         for batch in batches:
             csv = CsvBatch(batch["body"], dialect)
-            values = [read(csv.column(name)) for name, read in readers.items()]
+            values = [field.read(csv.column(field.header_name)) for field in fields]
             yield pa.record_batch(values + [batch[name].take(csv.owners) for name in keep], names)
             if keep_empty:
                 empty = np.flatnonzero(csv.count() == 0)
@@ -118,58 +144,89 @@ def infer_column_types(objects: DataFrame, dialect: CsvDialect = CsvDialect()) -
     A column is ``bigint`` if all its fields are integers, ``double`` if those that are not missing
     are numbers, and otherwise, or without records, ``string``. Dates and times thus stay text.
     """
-
-    def count_fields(batches: Batches) -> Batches:
-        for batch in batches:
-            csv = CsvBatch(batch["body"], dialect)
-            for position in range(max(map(len, csv.headers), default=0)):
-                text = csv.field(position)
-                names = [row[position] if position < len(row) else None for row in csv.headers]
-                counts = {
-                    "object_key": batch["object_key"],
-                    "column_position": np.full(len(names), position + 1, np.int32),
-                    "column_name": pa.array(names, pa.string()),
-                    "records": csv.count(),
-                    "missing": csv.count(text.is_null()),
-                    "integers": csv.count(is_integer(text)),
-                    "numbers": csv.count(is_decimal(text)),
-                }
-                yield pa.record_batch(counts).filter(counts["column_name"].is_valid())
-
-    profile = objects.select("object_key", "body").mapInArrow(
-        count_fields,
-        "object_key string, column_position int, column_name string, records bigint, "
-        "missing bigint, integers bigint, numbers bigint",
-    )
     inferred = (
         F.when(F.col("records") == 0, "string")
         .when(F.col("integers") == F.col("records"), "bigint")
         .when(F.col("numbers") + F.col("missing") == F.col("records"), "double")
         .otherwise("string")
     )
-    return profile.withColumn("inferred_type", inferred).select(
+    typed = _count_fields(objects, dialect).withColumn("inferred_type", inferred)
+    return typed.select(
         "object_key", "column_position", "column_name", "inferred_type", "records", "missing"
     )
 
 
-def read_csv(objects: DataFrame, dialect: CsvDialect = CsvDialect()) -> DataFrame:
-    """Unite CSV objects of unknown layout by column name, with inferred types.
-
-    A column takes the widest type that any object with records gives it. This reads the objects
-    twice; use :func:`parse_objects` when the columns are known.
+def read_csv(
+    objects: DataFrame,
+    dialect: CsvDialect = CsvDialect(),
+    min_readable: float = 0.9,
+    max_columns: int | None = None,
+) -> DataFrame:
+    """Unite CSV objects of unknown layout by column name, with inferred types and no value lost.
+
+    A column holds numbers if at least the share ``min_readable`` of its filled fields are numbers:
+    ``bigint`` if all those are integers, else ``double``. Its other fields, and integers beyond 64
+    bits, are kept beside it in ``{name}_unreadable``. A name that one header repeats gets a suffix
+    such as ``.1``. ``max_columns`` guards against objects without a header, whose first records
+    would all become names. This reads the objects twice; use :func:`parse_objects` when the columns
+    are known.
     """
-    # By name, the three types sort from the narrowest to the widest.
-    widest = F.max(F.when(F.col("records") > 0, F.col("inferred_type")))
-    found = (
-        infer_column_types(objects, dialect)
-        .groupBy("column_name")
+    overflowing = F.col("overflowing")
+    columns = (
+        _count_fields(objects, dialect)
+        .groupBy("unique_name")
         .agg(
-            F.coalesce(widest, F.lit("string")).alias("type_name"),
+            F.sum(F.col("records") - F.col("missing")).alias("filled"),
+            F.sum(F.col("numbers") - overflowing).alias("numbers"),
+            F.sum(F.col("integers") - overflowing).alias("integers"),
             F.min(F.struct("object_key", "column_position")).alias("first_seen"),
         )
         .orderBy("first_seen")
-        .take(_MAX_COLUMNS + 1)
     )
-    if len(found) > _MAX_COLUMNS:
-        raise SettingsError(f"over {_MAX_COLUMNS} column names; do the objects have headers?")
-    return parse_objects(objects, {row.column_name: row.type_name for row in found}, dialect)
+    found = columns.collect() if max_columns is None else columns.take(max_columns + 1)
+    if max_columns is not None and len(found) > max_columns:
+        raise SettingsError(f"over {max_columns} column names; do the objects have headers?")
+
+    fields, leftovers = [], []
+    for name, filled, numbers, integers, _ in found:
+        kind = "bigint" if integers == numbers else "double"
+        if not numbers or numbers < min_readable * filled:
+            kind = "string"
+        elif numbers < filled:
+            leftovers.append(_Field(f"{name}_unreadable", "string", name, unreadable_text))
+        fields.append(_Field(name, kind, name, READERS[kind]))
+    fields += leftovers
+    key, *names = unique_names(["object_key", *(field.name for field in fields)])
+    return _parse(objects, [f._replace(name=name) for f, name in zip(fields, names)], dialect, [key])
+
+
+def _count_fields(objects: DataFrame, dialect: CsvDialect) -> DataFrame:
+    """For each object and header position, how many of its fields are of which kind."""
+
+    def names_at(headers: list[list[str]], position: int) -> pa.Array:
+        names = [row[position] if position < len(row) else None for row in headers]
+        return pa.array(names, pa.string())
+
+    def count(batches: Batches) -> Batches:
+        for batch in batches:
+            csv = CsvBatch(batch["body"], dialect)
+            for position in range(max(map(len, csv.headers), default=0)):
+                text = csv.field(position)
+                counts = {
+                    "object_key": batch["object_key"],
+                    "column_position": np.full(len(batch), position + 1, np.int32),
+                    "column_name": names_at(csv.headers, position),
+                    "unique_name": names_at(csv.names, position),
+                    "records": csv.count(),
+                    "missing": csv.count(text.is_null()),
+                    "integers": csv.count(is_integer(text)),
+                    "numbers": csv.count(is_decimal(text)),
+                    "overflowing": csv.count(overflows(text)),
+                }
+                yield pa.record_batch(counts).filter(counts["column_name"].is_valid())
+
+    return objects.select("object_key", "body").mapInArrow(
+        count,
+        "object_key string, column_position int, column_name string, unique_name string, "
+        "records bigint, missing bigint, integers bigint, numbers bigint, overflowing bigint",
+    )

@@ -1,12 +1,14 @@
 """Listing buckets and reading their objects. The damaged files are made up for the tests."""
 
+import csv
+import gzip
+import io
 from datetime import date
 
 import pytest
 
-from barmill.errors import SettingsError
+from barmill.errors import SettingsError, StorageError
 from barmill.schema import BAR_COLUMNS
-from barmill.session import session_settings
 from barmill.sources.buckets import FolderBucket, TableBucket, day_prefixes, manifest
 from barmill.sources.csv_batch import CsvDialect
 from barmill.sources.csv_objects import infer_column_types, parse_bars, parse_objects, read_csv
@@ -16,7 +18,7 @@ from barmill.sources.tables import read_bucket, read_parquet
 from tests import worked_example
 from tests.support import assert_rows, assert_same_table, frame, objects, physical_plan
 
-KEYS = ["a/1.csv", "a/deep/2.txt", "a_retry/3.csv", "A/4.csv", "b [x],{y} 5%+.csv"]
+KEYS = ["a/1.csv", "a/deep/2.txt", "a_retry/3.csv", "A/4.csv", "a/_x/.5", "b [x],{y} 5%+.csv"]
 
 
 @pytest.fixture(params=["folder", "table"])
@@ -51,7 +53,7 @@ def test_an_absent_bucket_is_an_error(spark, tmp_path):
 def test_only_the_wanted_days_are_read_from_a_folder(spark, tmp_path):
     bucket = FolderBucket(spark, worked_example.deliver(tmp_path))
     wanted = bucket.objects(day_prefixes(date(2021, 12, 16), date(2021, 12, 20)))
-    assert len(wanted.inputFiles()) == 8
+    assert wanted.count() == 8
     assert_rows(parse_bars(wanted, keep=()), worked_example.BARS[1:])
 
 
@@ -67,11 +69,54 @@ def test_large_files_are_read_in_pieces_by_their_own_headers(spark, tmp_path, en
         (tmp_path / name).write_bytes("\r\n".join(lines).encode(encoding))
     dialect = CsvDialect(encoding)
 
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        pieces = FolderBucket(spark, str(tmp_path), max_whole_bytes=100).csv_pieces([""], dialect)
+    pieces = FolderBucket(spark, str(tmp_path), piece_bytes=100).csv_pieces([""], dialect)
+    records = parse_objects(pieces, {"n": "bigint", "x": "string"}, dialect, keep=())
+    assert_rows(records, [(n, f"é,{n}") for n in (*numbers, *numbers, 0)])
+    assert pieces.count() > 50
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 7, 2**20])
+def test_a_folder_and_a_table_give_the_same_objects_and_records(spark, tmp_path, piece_bytes):
+    bodies = {
+        "d/empty.csv": b"",
+        "d/_hidden.csv": b"n,x\n1,a",
+        "d/_resent/.copy": b"\xef\xbb\xbf\r\n\nx,n\r\nb,2\r\n\r\n",
+        "d/header twice.csv": b"n,x\n3,c\nn,x\n4,d\n",
+        "d/plain.csv.gz": b"n,x\n5,e\n",
+        "d/packed.csv.gz": gzip.compress(b"n,x\n6,f\n" * 9, mtime=0),
+    }
+    for key, body in bodies.items():
+        (tmp_path / key).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / key).write_bytes(body)
+
+    def views(bucket):
+        records = parse_objects(bucket.csv_pieces(["d"], CsvDialect()), {"x": "string"})
+        return manifest(bucket, ["d"]).drop("modified_at"), bucket.digests(["d"]), records
+
+    in_folder = views(FolderBucket(spark, str(tmp_path), piece_bytes))
+    for found, expected in zip(in_folder, views(TableBucket(objects(spark, bodies)))):
+        assert_rows(found, expected.collect())
+    assert sorted(row.x for row in in_folder[-1].dropna().collect()) == list("abcdex")
+
+
+def test_a_stream_refuses_a_delivery_that_it_cannot_see(spark, tmp_path):
+    bucket = FolderBucket(spark, worked_example.deliver(tmp_path))
+    (tmp_path / "2021-12-17" / "_resent.csv").write_text("n\n1")
+    with pytest.raises(StorageError, match="_resent"):
+        bucket.stream()
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_line_breaks_in_quotes_survive_any_cut(spark, tmp_path, line_end):
+    remarks = ["a\nb", '"\n\n"', "\r\n", ',"",\n', "\0\1\n", " é\\", "x,n\n"] * 3
+    text = io.StringIO()
+    csv.writer(text, lineterminator=line_end).writerows([("x", "n"), *zip(remarks, range(21))])
+    (tmp_path / "a.csv").write_bytes(f'{text.getvalue()}5" disk,21\nend,22'.encode())
+    dialect = CsvDialect(multiline=True)
+    for piece_bytes in (5, 2**20):
+        pieces = FolderBucket(spark, str(tmp_path), piece_bytes).csv_pieces([""], dialect)
         records = parse_objects(pieces, {"n": "bigint", "x": "string"}, dialect, keep=())
-        assert_rows(records, [(n, f"é,{n}") for n in (*numbers, *numbers, 0)])
-        assert (pieces.count() > len(files)) == (encoding != "utf-16")
+        assert_rows(records, enumerate([*remarks, '5" disk', "end"]))
 
 
 def test_the_key_range_reaches_the_scan_of_a_table(spark, data_dir):
@@ -114,6 +159,18 @@ def test_unknown_layouts_are_united_by_name_with_the_widest_type(spark):
     assert_rows(united, [(1, 2.0, None, "1"), (None, 2.5, "x", "2")])
 
 
+def test_the_scan_without_a_schema_loses_no_value(spark):
+    lines = ["n,n,price", "9223372036854775807,1,#ERR", "99999999999999999999,2,", *["3,4,.5"] * 9]
+    delivered = objects(spark, {"k": "\n".join(lines)})
+    united = read_csv(delivered).drop("object_key")
+    assert united.columns == ["n", "n.1", "price", "n_unreadable", "price_unreadable"]
+    odd = [(2**63 - 1, 1, None, None, "#ERR"), (None, 2, None, "9" * 20, None)]
+    assert_rows(united, odd + [(3, 4, 0.5, None, None)] * 9)
+    assert dict(read_csv(delivered, min_readable=1).dtypes)["n"] == "string"
+    with pytest.raises(SettingsError):
+        read_csv(delivered, max_columns=2)
+
+
 def test_the_scan_without_a_schema_keeps_every_record(spark, duck, data_dir):
     names = ("isin", "trade_time", "description", "object_key")
     scanned = csv_union_scan(spark, data_dir).select("ISIN", "Time", "Description", "object_key")
