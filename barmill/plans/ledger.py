@@ -1,6 +1,5 @@
 """The ledger: an append-only CSV list of the dates that a job has processed."""
 
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -13,8 +12,9 @@ from pyspark.sql import functions as F
 from barmill.errors import LedgerError
 from barmill.functions.dates import leading_date, valid_stamp
 from barmill.sinks.files import file_writer
+from barmill.sources.csv_batch import CsvBatch, CsvDialect
 from barmill.sources.csv_objects import object_headers
-from barmill.storage import empty_frame, escape_glob, exists, is_file
+from barmill.storage import empty_frame, escape_glob, first_file_start, is_file
 
 # The ledger's column names and the format of its stamps.
 LEDGER_COLUMNS = ("source_date", "datetime_of_processing")
@@ -26,7 +26,7 @@ _ENTRIES_PER_FILE = 1_000_000
 
 @dataclass(frozen=True)
 class Ledger:
-    """A ledger stored at ``path`` as a folder of CSV files, each with a header.
+    """A ledger stored at ``path`` as a folder of CSV files, all with the same header.
 
     Recording adds files and never rewrites one. ``path`` may also be a single CSV file taken over
     from elsewhere; new entries then go to the folder ``{path}.d`` beside it. A ledger that several
@@ -43,11 +43,8 @@ class Ledger:
         Planning needs every column but the stamp. With ``to_append`` the ledger must also be fit
         for :meth:`append`, so that a job fails before it publishes. Raises :class:`LedgerError`.
         """
-        layouts = self._layouts()
-        for header in layouts:
-            self._check(header, to_append)
+        scans = [self._scan(path, header) for path, header in self._headers(to_append).items()]
         nothing = empty_frame(self.spark, ", ".join(f"{name} string" for name in self.columns))
-        scans = [self._scan(header, files) for header, files in layouts.items()]
         return reduce(DataFrame.unionByName, scans, nothing)
 
     def append(self, entries: DataFrame) -> None:
@@ -56,13 +53,11 @@ class Ledger:
         Raises :class:`LedgerError` unless the stored header is exactly the ledger's columns, in
         any order.
         """
-        layouts = self._layouts()
-        for header in layouts:
-            self._check(header, to_append=True)
+        header = [self.columns, *self._headers(to_append=True).values()][-1]
         if entries.isEmpty():
             return
         folder = f"{self.path}.d" if is_file(self.spark, self.path) else self.path
-        writer = file_writer(entries.select(*next(iter(layouts), self.columns)), "csv")
+        writer = file_writer(entries.select(*header), "csv")
         writer.option("maxRecordsPerFile", _ENTRIES_PER_FILE).mode("append").save(folder)
 
     def record(self, days: Sequence[date], processed_at: datetime) -> None:
@@ -70,36 +65,35 @@ class Ledger:
         table = pa.table({"source_date": pa.array(days, pa.date32())})
         self.append(stamp_entries(self.spark.createDataFrame(table), processed_at).coalesce(1))
 
-    def _layouts(self) -> dict[tuple[str, ...], list[str]]:
-        """The ledger's files, grouped by their header."""
-        paths = [path for path in (self.path, f"{self.path}.d") if exists(self.spark, path)]
-        if not paths:
-            return {}
-        files = self.spark.read.format("binaryFile").load([escape_glob(path) for path in paths])
-        objects = files.select(F.col("path").alias("object_key"), F.col("content").alias("body"))
-        layouts = defaultdict(list)
-        for file in object_headers(objects).collect():
-            layouts[tuple(file.header)].append(file.object_key)
-        if not layouts and is_file(self.spark, self.path):
-            raise LedgerError(f"the ledger {self.path} is an empty file")
-        return layouts
+    def _headers(self, to_append: bool) -> dict[str, tuple[str, ...]]:
+        """The checked header of each place that has entries, from the start of one file.
+
+        A scan compares the headers of a folder's other files with it, and fails if one differs.
+        """
+        headers = {}
+        for path in (self.path, f"{self.path}.d"):
+            if (start := first_file_start(self.spark, path)) is not None:
+                headers[path] = tuple(CsvBatch(pa.array([start]), CsvDialect()).headers[0])
+                self._check(headers[path], to_append)
+        return headers
 
     def _check(self, header: tuple[str, ...], to_append: bool) -> None:
         can_plan = set(self.columns) - {"datetime_of_processing"} <= set(header)
         if not can_plan or (to_append and sorted(header) != sorted(self.columns)):
             raise LedgerError(f"the ledger {self.path} has columns {header}, not {self.columns}")
 
-    def _scan(self, header: tuple[str, ...], files: list[str]) -> DataFrame:
+    def _scan(self, path: str, header: tuple[str, ...]) -> DataFrame:
         names = [
             name if name in self.columns and header.index(name) == position else f"_{position}"
             for position, name in enumerate(header)
         ]
         rows = self.spark.read.csv(
-            [escape_glob(file) for file in files],
+            escape_glob(path),
             schema=", ".join(f"{name} string" for name in names),
             header=True,
             escape='"',
             multiLine=True,
+            enforceSchema=is_file(self.spark, path) or names != list(header),
         )
         absent = {name: F.lit(None).cast("string") for name in self.columns if name not in names}
         return rows.withColumns(absent).select(*self.columns)

@@ -4,7 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +58,23 @@ def glob_below(spark: SparkSession, root: str, pattern: str) -> list[str]:
     return sorted(match.getPath().toString()[len(root) + 1 :] for match in matches)
 
 
+def first_file_start(spark: SparkSession, path: str, size: int = 2**16) -> bytes | None:
+    """The first bytes of the file ``path``, or of one data file in that folder; else None."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return None
+    if not file_system.isFile(location):
+        entries, location = file_system.listStatusIterator(location), None
+        while location is None and entries.hasNext():
+            entry = entries.next()
+            if not entry.getPath().getName().startswith(("_", ".")) and entry.getLen():
+                location = entry.getPath()
+    if location is None:
+        return None
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readNBytes(size))
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that is still free."""
     file_system, origin = _resolve(spark, source)
