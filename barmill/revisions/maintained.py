@@ -1,10 +1,14 @@
 """A stored daily report that takes in new and late bars without reading the earlier ones again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barmill.functions.columns import any_of
 from barmill.operators.bars import complete_bars
 from barmill.operators.candles import CANDLE_COLUMNS, CANDLE_SCHEMA, candles, merge_candles
+from barmill.operators.joins import lookup_join
+from barmill.operators.scope import Scope
+from barmill.operators.series import by_day
 from barmill.report.daily import report_measures, with_previous
 from barmill.schema import DAY_KEY, MEASURES, REPORT_COLUMNS, REPORT_SCHEMA
 from barmill.sinks.keyed import KeyedTable
@@ -14,13 +18,17 @@ from barmill.storage import cached
 class MaintainedReport:
     """The report with each row's unrounded candle beside it, upserted by instrument and day.
 
-    A batch writes the days that it touches and, where an opening moved, the instrument's next row.
-    Batches are numbered upwards by the caller; one that is already stored is not merged again.
+    An index holds one row per instrument with the dates that it has. Through it a batch reads only
+    the rows that it touches and their two neighbours, however far off. It writes the touched rows
+    and, where an opening moved, the next ones. Batches are numbered upwards by the caller; one that
+    is already stored is not merged again.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = f"{REPORT_SCHEMA}, {CANDLE_SCHEMA}, inserted_in bigint, updated_in bigint"
-        self._table = KeyedTable(spark, path, DAY_KEY, schema)
+        self._table = KeyedTable(spark, path, DAY_KEY, schema, by_day=True)
+        index = "isin string, dates array<string>"
+        self._index = KeyedTable(spark, f"{path}/index", ["isin"], index)
 
     def read(self) -> DataFrame:
         """The report, with the batches that inserted each row and last changed its measures."""
@@ -28,30 +36,61 @@ class MaintainedReport:
 
     def add_bars(self, bars: DataFrame, batch_id: int) -> None:
         """Merge bars that the report has not seen into their days."""
-        if self._table.has_batch(batch_id):
+        if self._index.has_batch(batch_id):
             return
-        with cached(candles(complete_bars(bars))) as days:
-            self._table.upsert(self._revised_rows(days, batch_id), batch_id)
-
-    def _revised_rows(self, days: DataFrame, batch_id: int) -> DataFrame:
-        before = F.struct(F.struct(*MEASURES).alias("measures"), "inserted_in", "updated_in")
-        history = (
-            self._table.read()
-            .join(days, "isin", "left_semi")
-            .select(*DAY_KEY, *CANDLE_COLUMNS, before.alias("before"))
-        )
-        merged = merge_candles(
-            history.unionByName(days, allowMissingColumns=True).repartition("isin"),
-            DAY_KEY,
-            F.any_value("before", True).alias("before"),
-            F.max(F.col("before").isNull()).alias("touched"),
-        )
-        batch = F.lit(batch_id).cast("bigint")
-        differs = ~F.struct(*MEASURES).eqNullSafe(F.col("before.measures"))
+        with (
+            cached(candles(complete_bars(bars))) as days,
+            cached(self._calendars(days)) as calendars,
+        ):
+            stored = self._table.read(Scope(calendars.select("isin", _near_touched())))
+            self._table.upsert(_revised_rows(stored, days, batch_id), batch_id)
+            grown = calendars.where("has_grown").withColumn("dates", F.col("entries.trade_date"))
+            self._index.upsert(grown, batch_id)
+
+    def _calendars(self, days: DataFrame) -> DataFrame:
+        """For each touched instrument, all its dates in order and whether each is touched."""
+        known = self._index.read()
+        if self._index.has_batch(0):
+            known = lookup_join(known, days.select("isin"), ["isin"], "left_semi")
+        stored = F.coalesce("dates", F.array())
+
+        def marked(dates: Column, touched: bool) -> Column:
+            flag = F.lit(touched).alias("touched")
+            return F.transform(dates, lambda day: F.struct(day.alias("trade_date"), flag))
+
+        fresh = F.col("fresh")
+        entries = F.concat(marked(fresh, True), marked(F.array_except(stored, fresh), False))
         return (
-            with_previous(merged)
-            .select("*", *report_measures())
-            .where(F.col("touched") | differs)
-            .withColumn("inserted_in", F.coalesce("before.inserted_in", batch))
-            .withColumn("updated_in", F.when(differs, batch).otherwise(F.col("before.updated_in")))
+            days.groupBy("isin")
+            .agg(F.collect_list("trade_date").alias("fresh"))
+            .join(known, "isin", "left")
+            .withColumn("entries", F.sort_array(entries))
+            .select("isin", "entries", (F.size("entries") > F.size(stored)).alias("has_grown"))
         )
+
+
+def _near_touched() -> Column:
+    def is_near(_: Column, at: Column) -> Column:
+        return any_of(F.get("entries", at + step)["touched"] for step in (-1, 0, 1))
+
+    return F.explode(F.filter("entries", is_near)["trade_date"]).alias("trade_date")
+
+
+def _revised_rows(stored: DataFrame, days: DataFrame, batch_id: int) -> DataFrame:
+    before = F.struct(F.struct(*MEASURES).alias("measures"), "inserted_in", "updated_in")
+    history = stored.select(*DAY_KEY, *CANDLE_COLUMNS, before.alias("before"))
+    merged = merge_candles(
+        history.unionByName(days, allowMissingColumns=True).repartition("isin"),
+        DAY_KEY,
+        F.any_value("before", True).alias("before"),
+        F.max(F.col("before").isNull()).alias("touched"),
+    )
+    batch = F.lit(batch_id).cast("bigint")
+    differs = ~F.struct(*MEASURES).eqNullSafe(F.col("before.measures"))
+    return (
+        with_previous(merged)
+        .select("*", *report_measures(), F.lag("touched").over(by_day()).alias("follows_touched"))
+        .where(F.col("touched") | (F.col("follows_touched") & differs))
+        .withColumn("inserted_in", F.coalesce("before.inserted_in", batch))
+        .withColumn("updated_in", F.when(differs, batch).otherwise(F.col("before.updated_in")))
+    )

@@ -2,15 +2,18 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barmill.errors import StorageError
+from barmill.functions.dates import valid_date
 from barmill.operators.history import latest_rows
 from barmill.operators.joins import lookup_join
+from barmill.operators.scope import Scope
+from barmill.sinks.partitioned import day_folder
 from barmill.storage import as_struct, empty_frame, escape_glob, glob_below
 
 
@@ -21,8 +24,11 @@ class KeyedTable:
     An upsert writes only its own rows, however large the table. It counts once its ``_SUCCESS``
     file exists, so a failed one is invisible, and a batch number that is already stored is
     skipped, so a retry is harmless. Every ``compact_every`` batches are folded into a new full
-    copy; folders older than the newest full copy are no longer read and may be expired. Keys must
-    not be null, and there is one writer at a time.
+    copy; the folders that it supersedes are no longer read and may be expired. Keys must not be
+    null, and there is one writer at a time.
+
+    With ``by_day``, ``trade_date`` is one of the keys and each day has a full copy of its own, so
+    that only the days that have changed are folded.
     """
 
     spark: SparkSession
@@ -30,6 +36,7 @@ class KeyedTable:
     keys: Sequence[str]
     schema: StructType | str
     compact_every: int = 20
+    by_day: bool = False
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether this batch, or a later one, is stored."""
@@ -43,7 +50,7 @@ class KeyedTable:
         """Start the table with ``rows`` as batch 0. Here a key may have several rows."""
         if self.has_batch(0):
             raise StorageError(f"{self.path} already holds a table")
-        self._write(rows.select(*self._columns), "full", 0)
+        self._write(rows.withColumn("deleted", F.lit(False)), "full", 0)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Replace all rows of each key in ``changes``, which has one row per key.
@@ -52,12 +59,16 @@ class KeyedTable:
         """
         if self.has_batch(batch_id):
             return
-        deleted = F.col("deleted") if "deleted" in changes.columns else F.lit(False)
-        number = F.lit(batch_id).cast("bigint")
-        stamped = changes.select(*self._columns, deleted.alias("deleted"), number.alias("batch_id"))
-        self._write(stamped, "changes", batch_id)
-        if len(self._live_folders()[1]) >= self.compact_every:
-            self._write(self.read(), "full", batch_id)
+        if "deleted" not in changes.columns:
+            changes = changes.withColumn("deleted", F.lit(False))
+        self._write(changes, "changes", batch_id)
+        copies, batches = self._live_folders()
+        if len(batches) >= self.compact_every:
+            changes = self._scan(batches)
+            days = Scope(changes.select("trade_date")).days if self.by_day else None
+            rows = self._scan(self._newest(copies, days))
+            # The deletions are written once more, so that a day without rows gets a folder too.
+            self._write(self._resolve(rows, changes), "full", batch_id)
 
     def publish(self, report: DataFrame, run_at: datetime) -> str | None:
         """Upsert a job's report, so that reporting a day again doubles nothing."""
@@ -66,44 +77,70 @@ class KeyedTable:
         self.upsert(report, self.next_batch_id())
         return self.path
 
-    def read(self) -> DataFrame:
-        """The table as it stands now; later upserts do not alter the returned frame."""
-        full, batches = self._live_folders()
-        schema = as_struct(self.schema)
-        rows = self._scan(full, schema)
-        if not batches:
-            return rows
-        with_marks = StructType(list(schema)).add("deleted", "boolean").add("batch_id", "long")
-        changes = self._scan(batches, with_marks)
-        if full:
-            rows = lookup_join(rows, changes.select(*self.keys), self.keys, "left_anti")
-        if len(batches) > 1:
-            changes = latest_rows(changes, self.keys, ["batch_id"])
-        return changes.where(~F.col("deleted")).select(*self._columns).unionByName(rows)
+    def read(self, scope: Scope | None = None) -> DataFrame:
+        """The table, or its rows in ``scope``, as of now; later upserts do not alter the frame."""
+        copies, batches = self._live_folders()
+        full = self._newest(copies, scope.days if scope and copies else None)
+        rows, changes = self._scan(full, scope), self._scan(batches, scope)
+        if full and batches:
+            rows = self._resolve(rows, changes)
+        elif batches:
+            rows = latest_rows(changes, self.keys, ["batch_id"]) if batches[1:] else changes
+        return rows.where(~F.col("deleted").eqNullSafe(True)).select(*self._columns)
 
     @property
     def _columns(self) -> list[str]:
         return as_struct(self.schema).names
 
+    def _resolve(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        untouched = lookup_join(rows, changes.select(*self.keys), self.keys, "left_anti")
+        untouched = untouched.where(~F.col("deleted").eqNullSafe(True))
+        return latest_rows(changes, self.keys, ["batch_id"]).unionByName(untouched)
+
     def _commits(self) -> list[tuple[str, int]]:
         markers = glob_below(self.spark, self.path, "{full,changes}/*/_SUCCESS")
         return [(kind, int(number)) for kind, number, _ in (path.split("/") for path in markers)]
 
     def _live_folders(self) -> tuple[list[str], list[str]]:
-        """The newest full copy, if there is one, and the batches of changes since."""
+        """The full copies from old to new, and the batches of changes since the last."""
         commits = self._commits()
-        base = max((number for kind, number in commits if kind == "full"), default=-1)
-        since = [self._folder(kind, number) for kind, number in commits if number > base]
-        return [self._folder("full", base)] if base >= 0 else [], since
-
-    def _folder(self, kind: str, number: int) -> str:
-        return f"{self.path}/{kind}/{number:010d}"
-
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        copies = [number for kind, number in commits if kind == "full"]
+        since = [_folder(*commit) for commit in commits if commit[1] > max(copies, default=-1)]
+        return [_folder("full", number) for number in copies], since
+
+    def _newest(self, copies: list[str], days: list[date | None] | None) -> list[str]:
+        """The folders that hold the newest full copy of ``days``, or of everything."""
+        if not self.by_day or not copies:
+            return copies[-1:]
+        wanted, committed = {day_folder("day", day) for day in days or ()}, set(copies)
+        newest = {}
+        for folder in glob_below(self.spark, self.path, "full/*/day=*"):
+            copy, _, day = folder.rpartition("/")
+            if copy in committed and (days is None or day in wanted):
+                newest[day] = folder
+        return list(newest.values())
+
+    def _scan(self, folders: list[str], scope: Scope | None = None) -> DataFrame:
+        schema = StructType(list(as_struct(self.schema)))
+        schema.add("deleted", "boolean").add("batch_id", "long")
         if not folders:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(escape_glob, folders))
+        paths = [escape_glob(f"{self.path}/{folder}") for folder in folders]
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        return scope.narrow(rows) if scope else rows
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
+        rows = rows.select(*self._columns, "deleted", F.lit(number).cast("long").alias("batch_id"))
+        folders = []
+        if self.by_day and kind == "full":
+            folders = ["day"]
+            rows = rows.withColumn("day", valid_date("trade_date")).hint("rebalance", "day")
+        if self.by_day:
+            rows = rows.sortWithinPartitions(*folders, "trade_date", *self.keys)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(self._folder(kind, number))
+        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*folders)
+        writer.mode("overwrite").parquet(f"{self.path}/{_folder(kind, number)}")
+
+
+def _folder(kind: str, number: int) -> str:
+    return f"{kind}/{number:010d}"

@@ -4,9 +4,10 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from barmill.errors import StorageError
 from barmill.functions.columns import named
 from barmill.sinks.files import file_reader, file_writer
 from barmill.storage import as_struct, empty_frame, escape_glob, exists, glob_below
@@ -14,6 +15,11 @@ from barmill.storage import as_struct, empty_frame, escape_glob, exists, glob_be
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def day_folder(column: str, day: date | None) -> str:
+    """The name that Spark gives the folder of one day."""
+    return f"{column}={day or _NULL_PARTITION}"
+
+
 @dataclass(frozen=True)
 class PartitionedStore:
     """Files below ``path`` in ``column=value`` folders. Repeating a write changes nothing."""
@@ -22,20 +28,18 @@ class PartitionedStore:
     path: str
     partition_by: tuple[str, ...] = ("trade_date",)
     file_format: str = "parquet"
+    sort_by: tuple[str, ...] = ()
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows`` and leave all other folders untouched.
+    def create(self, rows: DataFrame) -> None:
+        """Write a new store. Unlike replacing partitions, this commits no folder on its own."""
+        if exists(self.spark, self.path):
+            raise StorageError(f"{self.path} already exists")
+        self._writer(rows).option("partitionOverwriteMode", "static").save(self.path)
 
-        Rebalancing gives a small partition one file and splits a large one over many tasks.
-        """
-        balanced = rows.hint("rebalance", *map(named, self.partition_by))
-        (
-            file_writer(balanced, self.file_format)
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self.partition_by)
-            .save(self.path)
-        )
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that occur in ``rows`` and leave all other folders untouched."""
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").save(self.path)
 
     def publish(self, report: DataFrame, run_at: datetime) -> str | None:
         """Store a job's report by date; an empty one writes nothing."""
@@ -51,10 +55,17 @@ class PartitionedStore:
     def read_days(self, days: Iterable[date | None], schema: StructType | str) -> DataFrame:
         """Some days of a store whose outer partition is a date, without listing other files."""
         column = self.partition_by[0]
-        wanted = {f"{column}={day or _NULL_PARTITION}" for day in days}
+        wanted = {day_folder(column, day) for day in days}
         found = wanted.intersection(glob_below(self.spark, self.path, f"{column}=*"))
         return self._scan([f"{self.path}/{folder}" for folder in sorted(found)], schema)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Rebalancing gives a small partition one file and splits a large one over many tasks."""
+        balanced = rows.hint("rebalance", *map(named, self.partition_by))
+        if self.sort_by:
+            balanced = balanced.sortWithinPartitions(*map(named, self.partition_by + self.sort_by))
+        return file_writer(balanced, self.file_format).partitionBy(*self.partition_by)
+
     def _scan(self, paths: list[str], schema: StructType | str) -> DataFrame:
         schema = as_struct(schema)
         if not paths:

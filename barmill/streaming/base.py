@@ -1,18 +1,17 @@
 """What all streaming jobs share: a folder, a checkpoint and repeatable writes per batch."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barmill.functions.dates import valid_date
+from barmill.operators.scope import Scope
 from barmill.sinks.files import write_files
 from barmill.sinks.partitioned import PartitionedStore
-from barmill.storage import as_struct
+from barmill.storage import as_struct, exists
 
 
 class StreamJob(ABC):
@@ -23,6 +22,8 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # The ``maxBytesPerTrigger`` that suits the job's file sources; None for all that has landed.
+    max_batch_bytes: int | None = 16 * 2**30
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -57,8 +58,9 @@ class StreamJob(ABC):
 class BatchLog:
     """An append-only table with a folder per batch, which a repeated batch replaces.
 
-    With ``by_day``, the batch folders lie inside one folder per valid ``trade_date``, so that
-    :meth:`earlier` reads a few days and not the whole history. Invalid dates share one folder.
+    With ``by_day``, the batch folders lie inside one folder per valid ``trade_date`` and their
+    files are sorted by instrument and time, so that :meth:`earlier` reads a few pages of a few
+    days. Invalid dates share one folder.
     """
 
     spark: SparkSession
@@ -75,10 +77,12 @@ class BatchLog:
         else:
             write_files(rows, f"{self.path}/batch={batch_id}", "parquet")
 
-    def earlier(self, batch_id: int, days: Iterable[date | None]) -> DataFrame:
-        """The rows of ``days`` that the batches before ``batch_id`` stored."""
-        rows = self._store.read_days(days, f"{self.schema}, batch bigint")
-        return rows.where(F.col("batch") < batch_id).drop("batch")
+    def earlier(self, batch_id: int, scope: Scope) -> DataFrame:
+        """The rows in ``scope`` that the batches before ``batch_id`` stored."""
+        if not exists(self.spark, self.path):
+            return self.read()
+        rows = self._store.read_days(scope.days, f"{self.schema}, batch bigint")
+        return scope.narrow(rows.where(F.col("batch") < batch_id).drop("batch"))
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -86,13 +90,10 @@ class BatchLog:
 
     @property
     def _store(self) -> PartitionedStore:
-        partition_by = ("day", "batch") if self.by_day else ("batch",)
-        return PartitionedStore(self.spark, self.path, partition_by)
-
-
-def days_in(batch: DataFrame) -> list[date | None]:
-    """The day folders that a batch touches."""
-    return [day for (day,) in batch.select(valid_date("trade_date")).distinct().collect()]
+        if not self.by_day:
+            return PartitionedStore(self.spark, self.path, ("batch",))
+        order = ("isin", "trade_time")
+        return PartitionedStore(self.spark, self.path, ("day", "batch"), sort_by=order)
 
 
 def with_earlier(new: DataFrame, earlier: DataFrame, flag: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Learns each feed's normal deliveries as they stream in, and warns when one departs from them."""
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,7 +16,12 @@ from barmill.streaming.base import BatchLog, StreamJob, with_earlier
 _KEY = ["feed_id", "delivery_hour"]
 _KEY_SCHEMA = "feed_id bigint, delivery_hour timestamp_ntz"
 _COUNTS = ("bars", "faulty_bars", "stale_bars", "volume")
+# Set when an hour is judged: its hour of the day if it was due, and the feed's last day with bars.
+_MARKS = ("slot", "last_active_day")
+_OFF_HOURS = -1
 _STALE_AFTER = timedelta(hours=2)
+# After so many days without a bar, a feed's history stands still until it delivers again.
+_DAYS_TO_BE_DEAD = 5
 # The square root of a count of independent events has about this standard deviation.
 _MIN_SPREAD = 0.5
 # With this many bars expected, an hour is empty by chance about once in three thousand.
@@ -23,18 +29,22 @@ _BARS_TO_BE_MISSED = 8
 
 
 class FeedMonitor(StreamJob):
-    """Judges every hour in which a delivery is due against the feed's same hour on recent days.
+    """Judges each feed's hours against the same hour on its last ``history_days`` calendar days.
 
-    The bars of a trading hour are due during the hour after it. That hour is judged as soon as any
-    feed's arrivals have passed it, so a silent feed is noticed without sending anything. The state
-    is four counts per feed and hour of the last ``history_days`` calendar days. Bars should come in
-    order of arrival; one for an hour that has been judged only teaches later judgements.
+    The bars of a trading hour are due during the hour after it. An hour is judged once ``clock``,
+    which gives exchange time, has passed it, whether or not anything arrives; no row can move that
+    clock. A feed that has died keeps the history that it had, and is reported for as long as it is
+    silent. A bar for an hour that has been judged only teaches later judgements, so a batch must
+    hold all that has landed.
 
     An ``anomaly`` is ``silent``, ``few_bars``, ``many_bars``, ``faulty_bars`` (not sound),
-    ``stale_bars`` (over two hours old) or ``high_volume``. ``score`` is the departure in standard
-    deviations; except for silence, it must reach ``threshold``.
+    ``stale_bars`` (over two hours old), ``high_volume`` or ``off_hours`` (a flood when nothing is
+    due). ``score`` is the departure in standard deviations; except for silence, it must reach
+    ``threshold``.
     """
 
+    max_batch_bytes = None
+
     def __init__(
         self,
         spark: SparkSession,
@@ -43,9 +53,10 @@ class FeedMonitor(StreamJob):
         threshold: float = 4.0,
         history_days: int = 28,
         min_deliveries: int = 8,
+        clock: Callable[[], datetime] = datetime.now,
     ) -> None:
         super().__init__(spark, root)
-        counts = ", ".join(f"{name} bigint" for name in _COUNTS)
+        counts = ", ".join(f"{name} bigint" for name in (*_COUNTS, *_MARKS))
         findings = "anomaly string, observed bigint, expected double, score double"
         self.history = KeyedTable(spark, f"{root}/history", _KEY, f"{_KEY_SCHEMA}, {counts}")
         self.warnings = BatchLog(spark, f"{root}/warnings", f"{_KEY_SCHEMA}, {findings}")
@@ -53,12 +64,13 @@ class FeedMonitor(StreamJob):
         self.threshold = threshold
         self.history_days = history_days
         self.min_deliveries = min_deliveries
+        self.clock = clock
 
     def prepare(self, bars: DataFrame) -> DataFrame:
-        """Each bar's hour of arrival and what it adds to that hour's counts."""
+        """What each bar adds to its hour of arrival, and a pulse that makes a batch without any."""
         sound = F.coalesce(is_sound(), F.lit(False))
         stale = sound & (F.col("arrived_at") - bar_time() > F.lit(_STALE_AFTER))
-        return bars.select(
+        arrivals = bars.select(
             "feed_id",
             at_minute(as_date("arrived_at"), F.hour("arrived_at") * 60).alias("delivery_hour"),
             (~stale).cast("int").alias("bars"),
@@ -66,64 +78,78 @@ class FeedMonitor(StreamJob):
             stale.cast("int").alias("stale_bars"),
             F.when(sound & ~stale, F.col("traded_volume")).otherwise(0).alias("volume"),
         )
+        pulse = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        return arrivals.unionByName(pulse.select(), allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Judge the due hours that this batch completes, then move the history on."""
+        """Judge the hours that the clock has passed, then move the history on."""
         if self.history.has_batch(batch_id):
             return
-        hour, is_new = F.col("delivery_hour"), F.col("is_new")
+        now = local_time(self.clock().replace(minute=0, second=0, microsecond=0))
+        unmarked = batch.dropna(subset=_KEY).withColumns(dict.fromkeys(_MARKS, F.lit(None)))
         merged = (
-            with_earlier(batch, self.history.read(), "is_new")
+            with_earlier(unmarked, self.history.read(), "is_new")
             .groupBy(_KEY)
             .agg(
                 *[F.sum(name).alias(name) for name in _COUNTS],
-                F.max(is_new).alias("touched"),
-                F.min(is_new).alias("is_new"),
+                *[F.max(name).alias(name) for name in (*_MARKS, "is_new")],
             )
         )
-        with cached(merged) as hours:
-            judged_before, now = hours.agg(F.max(F.when(~is_new, hour)), F.max(hour)).first()
-            if now is None:
-                return
-            memory = timedelta(self.history_days)
-            due = self._due(hours, judged_before - memory if judged_before else datetime.min, now)
-            fresh = hour >= local_time(judged_before or datetime.min)
-            self.warnings.append(self._judge(due).where(fresh), batch_id)
-
-            aged = hours.withColumn("deleted", hour < local_time(now - memory))
-            self.history.upsert(aged.where(F.col("touched") | F.col("deleted")), batch_id)
+        hour = F.col("delivery_hour")
+        with cached(merged), cached(self._passed_hours(merged.where(hour < now), now)) as passed:
+            self.warnings.append(self._judge(passed), batch_id)
+
+            # A feed's newest hour always stays, so no feed is ever forgotten.
+            feed = Window.partitionBy("feed_id")
+            is_old = F.col("own_day") < F.max("own_day").over(feed) - self.history_days
+            is_spent = (is_old | ~F.col("teaches")) & (hour < F.max(hour).over(feed))
+            ahead = merged.where(hour >= now).withColumn("deleted", F.lit(False))
+            changes = passed.withColumn("deleted", is_spent).unionByName(ahead, True)
+            self.history.upsert(changes.where("is_new OR is_unjudged OR deleted"), batch_id)
 
     def result(self) -> DataFrame:
         """All warnings so far."""
         return self.warnings.read()
 
-    def _due(self, hours: DataFrame, since: datetime, before: datetime) -> DataFrame:
-        """The counts of each known feed in each due hour of a period, zero where nothing came."""
-        hour = F.explode(F.sequence(F.col("first_hour") + 1, F.col("last_hour") + 1)).alias("hour")
-        start = at_minute("calendar_date", F.col("hour") * 60)
+    def _passed_hours(self, hours: DataFrame, now: Column) -> DataFrame:
+        """``hours`` with the due hours in which nothing came, each on the feed's own calendar."""
+        hour, slot = F.col("delivery_hour"), F.col("slot")
+        judged_through = F.max(F.when(slot.isNotNull(), hour)) + F.lit(timedelta(hours=1))
+        feeds = hours.groupBy("feed_id").agg(F.coalesce(judged_through, F.min(hour)).alias("since"))
+        due_slots = F.explode(F.sequence(F.col("first_hour") + 1, F.col("last_hour") + 1))
+        start = at_minute("calendar_date", slot * 60)
         schedule = (
             trading_hours(self.calendar)
-            .select("calendar_date", hour)
-            .where((start >= local_time(since)) & (start < local_time(before)))
+            .select("calendar_date", due_slots.alias("slot"))
+            .where((start >= feeds.agg(F.min("since")).scalar()) & (start < now))
             .agg(F.collect_list(start))
         )
-        feeds = hours.select("feed_id").distinct().withColumn("schedule", schedule.scalar())
-        due = feeds.select("feed_id", F.explode("schedule").alias("delivery_hour"))
-        return due.join(hours, _KEY, "left").fillna(0, _COUNTS)
-
-    def _judge(self, due: DataFrame) -> DataFrame:
-        same_hour = Window.partitionBy("feed_id", F.hour("delivery_hour")).orderBy(
-            F.unix_date(as_date("delivery_hour"))
+        due = (
+            feeds.withColumn("schedule", schedule.scalar())
+            .withColumn("delivery_hour", F.explode("schedule"))
+            .where(hour >= F.col("since"))
+            .select(*_KEY, F.hour(hour).alias("due_slot"))
         )
-        recent = same_hour.rangeBetween(-self.history_days, -1)
-        # Empty hours count only from the first delivery on, so a new feed has no history of zeros.
-        first = F.min(F.when(F.col("bars") > 0, F.col("number"))).over(recent)
-        counted = due.withColumn("number", F.row_number().over(same_hour)).withColumn(
-            "deliveries", F.col("number") - first
+
+        day = F.unix_date(as_date(hour)).cast("bigint")
+        active_day = F.greatest("last_active_day", F.when(F.col("bars") > 0, day))
+        last_active_day = F.max(active_day).over(Window.partitionBy("feed_id").orderBy(hour))
+        dead_from = F.coalesce("last_active_day", day) + _DAYS_TO_BE_DEAD
+        return (
+            hours.join(due, _KEY, "full")
+            .fillna(0, _COUNTS)
+            .withColumns({"is_unjudged": slot.isNull(), "last_active_day": last_active_day})
+            .withColumn("slot", F.coalesce(slot, "due_slot", F.lit(_OFF_HOURS)))
+            .withColumns({"own_day": F.least(day, dead_from), "teaches": day < dead_from})
         )
 
+    def _judge(self, hours: DataFrame) -> DataFrame:
+        def recently(aggregate: Column, *group: str) -> Column:
+            window = Window.partitionBy("feed_id", *group).orderBy("own_day")
+            return aggregate.over(window.rangeBetween(-self.history_days, -1))
+
         def usual(value: Column) -> Column:
-            return F.sum(value).over(recent) / F.col("deliveries")
+            return F.zeroifnull(recently(F.avg(F.when(F.col("teaches"), value)), "slot"))
 
         def compare(name: str) -> Column:
             level = F.log1p(name) if name == "volume" else F.sqrt(name)
@@ -134,22 +160,30 @@ class FeedMonitor(StreamJob):
                 ((level - usual(level)) / F.sqrt(variance)).alias("score"),
             )
 
-        bars = F.col("bars")
+        def exceeds(name: str) -> Column:
+            return F.col(name)["score"] >= self.threshold
+
+        bars, is_due = F.col("bars"), F.col("slot") != _OFF_HOURS
         is_silent = (bars.observed == 0) & (bars.expected >= _BARS_TO_BE_MISSED)
+        is_flood = exceeds("arrivals") & (F.col("arrivals.observed") >= _BARS_TO_BE_MISSED)
         rules = (
-            ("silent", "bars", is_silent),
-            ("few_bars", "bars", (bars.observed > 0) & (bars.score <= -self.threshold)),
-            ("many_bars", "bars", bars.score >= self.threshold),
-            ("faulty_bars", "faulty_bars", F.col("faulty_bars.score") >= self.threshold),
-            ("stale_bars", "stale_bars", F.col("stale_bars.score") >= self.threshold),
-            ("high_volume", "volume", F.col("volume.score") >= self.threshold),
+            ("silent", "bars", is_due & is_silent),
+            ("few_bars", "bars", is_due & (bars.observed > 0) & (bars.score <= -self.threshold)),
+            ("many_bars", "bars", is_due & exceeds("bars")),
+            ("faulty_bars", "faulty_bars", is_due & exceeds("faulty_bars")),
+            ("stale_bars", "stale_bars", is_due & exceeds("stale_bars")),
+            ("high_volume", "volume", is_due & exceeds("volume")),
+            ("off_hours", "arrivals", ~is_due & is_flood),
         )
         findings = [
             F.when(applies, F.col(count).withField("anomaly", F.lit(anomaly)))
             for anomaly, count, applies in rules
         ]
+        days_known = F.col("own_day") - recently(F.min("own_day"))
+        experience = F.when(is_due, recently(F.count_if("teaches"), "slot")).otherwise(days_known)
         return (
-            counted.withColumns({name: compare(name) for name in _COUNTS})
-            .where(F.col("deliveries") >= self.min_deliveries)
+            hours.withColumns({"arrivals": bars + F.col("stale_bars"), "experience": experience})
+            .withColumns({name: compare(name) for name in (*_COUNTS, "arrivals")})
+            .where(F.col("is_unjudged") & (F.col("experience") >= self.min_deliveries))
             .select(*_KEY, F.inline(F.array_compact(F.array(*findings))))
         )

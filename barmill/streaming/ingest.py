@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.operators.bars import complete_bars, is_complete
-from barmill.schema import BAR_COLUMNS, BAR_SCHEMA
+from barmill.operators.scope import scope_of
+from barmill.schema import BAR_COLUMNS, BAR_KEY, BAR_SCHEMA
 from barmill.sources.buckets import dated_objects
 from barmill.sources.csv_objects import parse_bars
 from barmill.storage import cached
-from barmill.streaming.base import BatchLog, StreamJob, days_in, with_earlier
+from barmill.streaming.base import BatchLog, StreamJob, with_earlier
 
 
 class FileIngest(StreamJob):
@@ -58,7 +59,7 @@ class FileIngest(StreamJob):
 class BarDeduplication(StreamJob):
     """Appends each distinct complete bar once, however much later its repeats arrive.
 
-    The output table is its own memory: a repeat has the trading day of its original.
+    The output table is its own memory: a repeat has the bar key of its original.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -71,9 +72,10 @@ class BarDeduplication(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Append the batch's bars that no earlier batch had."""
-        seen = self.bars.earlier(batch_id, days_in(batch))
-        copies = with_earlier(batch, seen, "is_new").groupBy(batch.columns)
-        self.bars.append(copies.agg(F.min("is_new").alias("is_new")).where("is_new"), batch_id)
+        with cached(batch), scope_of(batch, BAR_KEY) as scope:
+            copies = with_earlier(batch, self.bars.earlier(batch_id, scope), "is_new")
+            distinct = copies.groupBy(batch.columns).agg(F.min("is_new").alias("is_new"))
+            self.bars.append(distinct.where("is_new"), batch_id)
 
     def result(self) -> DataFrame:
         """Every distinct bar."""

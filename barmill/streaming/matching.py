@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.operators.joins import lookup_join
+from barmill.operators.scope import scope_of
 from barmill.schema import BAR_KEY
 from barmill.storage import cached
-from barmill.streaming.base import BatchLog, StreamJob, days_in, with_earlier
+from barmill.streaming.base import BatchLog, StreamJob, with_earlier
 
 _SCHEMA = (
     "correction_id bigint, change_type string, feed_id bigint, isin string, trade_date string, "
@@ -42,8 +43,8 @@ class CorrectionMatcher(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Match what is new on either side with everything on the other, then log it."""
-        with cached(batch):
-            known = with_earlier(batch, self.arrivals.earlier(batch_id, days_in(batch)), "is_new")
+        with cached(batch), scope_of(batch, BAR_KEY) as scope:
+            known = with_earlier(batch, self.arrivals.earlier(batch_id, scope), "is_new")
             self._match(known, batch_id)
             self.arrivals.append(batch, batch_id)
 

@@ -1,34 +1,39 @@
 """Streaming jobs whose earlier output a late bar can overturn: bursts and price alerts."""
 
-from datetime import datetime, timedelta
+from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barmill.functions.dates import local_time, minute_of_day
+from barmill.functions.dates import minute_of_day
 from barmill.operators.bars import bar_time, sound_bars
 from barmill.operators.candles import tick
 from barmill.operators.joins import lookup_join
+from barmill.operators.scope import scope_of
 from barmill.schema import DAY_KEY
 from barmill.sinks.keyed import KeyedTable
 from barmill.storage import cached
-from barmill.streaming.base import BatchLog, StreamJob, days_in, with_earlier
+from barmill.streaming.base import BatchLog, StreamJob
 
 
 class TradingBursts(StreamJob):
     """Groups each instrument's sound bars into bursts, split by pauses of over ``pause_minutes``.
 
     Spark's session windows emit a session only once a watermark has closed it. Here a burst is
-    stored at once as an interval, and a late bar extends it or joins it to the next.
+    stored at once as an interval, and a late bar extends it or joins it to the next. Stored
+    bursts end at midnight, so a batch needs only its own instruments and days; the few that run
+    on are joined when the table is read.
     """
 
     def __init__(self, spark: SparkSession, root: str, pause_minutes: int = 30) -> None:
         super().__init__(spark, root)
         schema = (
-            "isin string, burst_start timestamp_ntz, burst_end timestamp_ntz, "
+            "isin string, trade_date string, burst_start timestamp_ntz, burst_end timestamp_ntz, "
             "bars bigint, volume bigint"
         )
-        self.bursts = KeyedTable(spark, f"{root}/bursts", ["isin", "burst_start"], schema)
+        keys = (*DAY_KEY, "burst_start")
+        self.bursts = KeyedTable(spark, f"{root}/bursts", keys, schema, by_day=True)
         self.pause_minutes = pause_minutes
 
     def prepare(self, bars: DataFrame) -> DataFrame:
@@ -46,43 +51,53 @@ class TradingBursts(StreamJob):
             F.count("*").alias("bars"),
             F.sum("traded_volume").alias("volume"),
         )
-        with cached(stretches.drop("trade_date", "stretch")) as intervals:
-            first, last = intervals.agg(F.min("burst_start"), F.max("burst_end")).first()
-            if first is not None:
-                self.bursts.upsert(self._changes(intervals, first, last), batch_id)
+        with cached(stretches.drop("stretch")) as intervals, scope_of(intervals, DAY_KEY) as scope:
+            self.bursts.upsert(self._changes(intervals, self.bursts.read(scope)), batch_id)
 
     def result(self) -> DataFrame:
         """All bursts, the still open ones included."""
-        return self.bursts.read()
+        pause = F.lit(timedelta(minutes=self.pause_minutes))
+        earliest, latest = F.col("burst_start") - pause, F.col("burst_end") + pause
+        near_midnight = earliest.cast("date") < latest.cast("date")
+        bursts = self.bursts.read().drop("trade_date")
+        joined = self._merge(bursts.where(near_midnight), ["isin"])
+        return bursts.where(~near_midnight).unionByName(joined)
+
+    def _changes(self, intervals: DataFrame, stored: DataFrame) -> DataFrame:
+        """The bursts that new intervals alter, and the stored ones that have merged into them."""
+        stored = stored.withColumn("stored_start", F.col("burst_start"))
+        merged = self._merge(
+            stored.unionByName(intervals, allowMissingColumns=True),
+            DAY_KEY,
+            F.collect_list("stored_start").alias("stored_starts"),
+            F.max(F.col("stored_start").isNull()).alias("touched"),
+        )
+        starts = F.array_union(F.array("merged_start"), "stored_starts")
+        return (
+            merged.where("touched")
+            .withColumnRenamed("burst_start", "merged_start")
+            .withColumn("burst_start", F.explode(starts))
+            .withColumn("deleted", F.col("burst_start") != F.col("merged_start"))
+        )
 
-    def _changes(self, intervals: DataFrame, first: datetime, last: datetime) -> DataFrame:
-        """Join new intervals and the stored bursts near them wherever no pause parts them."""
+    def _merge(self, intervals: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
+        """Join the intervals of each key wherever no pause parts them."""
         start, end = F.col("burst_start"), F.col("burst_end")
-        pause = timedelta(minutes=self.pause_minutes)
-        near = (end >= local_time(first - pause)) & (start <= local_time(last + pause))
-        stored = self.bursts.read().where(near).withColumn("stored_start", start)
-
-        in_order = Window.partitionBy("isin").orderBy(start, end, "stored_start")
+        pause = F.lit(timedelta(minutes=self.pause_minutes))
+        in_order = Window.partitionBy(*keys).orderBy(start, end)
         reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        merged = (
-            stored.unionByName(intervals, allowMissingColumns=True)
-            .withColumn("after_pause", start > reach + F.lit(pause))
+        return (
+            intervals.withColumn("after_pause", start > reach + pause)
             .withColumn("burst", F.count_if("after_pause").over(in_order))
-            .groupBy("isin", "burst")
+            .groupBy(*keys, "burst")
             .agg(
-                F.min(start).alias("merged_start"),
+                F.min(start).alias("burst_start"),
                 F.max(end).alias("burst_end"),
                 F.sum("bars").alias("bars"),
                 F.sum("volume").alias("volume"),
-                F.collect_list("stored_start").alias("stored_starts"),
-                F.max(F.col("stored_start").isNull()).alias("touched"),
+                *extra,
             )
-        )
-        starts = F.array_union(F.array("merged_start"), "stored_starts")
-        return (
-            merged.where("touched")
-            .withColumn("burst_start", F.explode(starts))
-            .withColumn("deleted", start != F.col("merged_start"))
+            .drop("burst")
         )
 
 
@@ -90,7 +105,7 @@ class PriceAlerts(StreamJob):
     """Alerts on each instrument's first bar of a day that leaves ``usual_ratios`` of the opening.
 
     A late bar can change the opening, after which any bar of the day may be the first to breach.
-    The ticks are therefore kept, and the days that a batch touches are judged again.
+    The ticks are therefore kept, but read again only for the days whose opening has changed.
     """
 
     def __init__(
@@ -98,12 +113,10 @@ class PriceAlerts(StreamJob):
     ) -> None:
         super().__init__(spark, root)
         ticks = "isin string, trade_date string, trade_time string, start_price double"
-        alerts = (
-            "isin string, trade_date string, opening_price double, alert_time string, "
-            "alert_price double, direction string"
-        )
+        a_tick = "struct<time: string, price: double>"
+        days = f"isin string, trade_date string, opening {a_tick}, breach {a_tick}"
         self.ticks = BatchLog(spark, f"{root}/ticks", ticks, by_day=True)
-        self.alerts = KeyedTable(spark, f"{root}/alerts", DAY_KEY, alerts)
+        self.days = KeyedTable(spark, f"{root}/days", DAY_KEY, days, by_day=True)
         self.usual_ratios = usual_ratios
 
     def prepare(self, bars: DataFrame) -> DataFrame:
@@ -112,32 +125,39 @@ class PriceAlerts(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Add, revise or withdraw the alerts of the instruments and days in the batch."""
-        with cached(batch):
-            ticks = with_earlier(batch, self.ticks.earlier(batch_id, days_in(batch)), "is_new")
-            days = ticks.groupBy(*DAY_KEY).agg(
-                F.min(tick())["price"].alias("opening_price"), F.max("is_new").alias("touched")
+        with cached(batch), scope_of(batch, DAY_KEY) as touched:
+            stored = self.days.read(touched).toDF(*DAY_KEY, "was", "stored_breach")
+            openings = (
+                batch.groupBy(*DAY_KEY)
+                .agg(F.min(tick()).alias("first"))
+                .join(stored, list(DAY_KEY), "left")
+                .withColumn("opening", F.least("first", "was"))
+                .withColumn("moved", F.col("opening.price") != F.col("was.price"))
             )
-            with cached(days.where("touched")) as openings:
-                self.alerts.upsert(self._judge(ticks, openings), batch_id)
+            with cached(openings), scope_of(openings.where("moved"), DAY_KEY) as moved:
+                ticks = batch.unionByName(self.ticks.earlier(batch_id, moved))
+                self.days.upsert(self._judge(ticks, openings), batch_id)
             self.ticks.append(batch, batch_id)
 
     def result(self) -> DataFrame:
         """The alerts that stand."""
-        return self.alerts.read()
+        rose = F.col("breach.price") > F.col("opening.price")
+        breached = self.days.read().where(F.col("breach").isNotNull())
+        return breached.select(
+            *DAY_KEY,
+            F.col("opening.price").alias("opening_price"),
+            F.col("breach.time").alias("alert_time"),
+            F.col("breach.price").alias("alert_price"),
+            F.when(rose, "up").otherwise("down").alias("direction"),
+        )
 
     def _judge(self, ticks: DataFrame, openings: DataFrame) -> DataFrame:
+        prices = openings.select(*DAY_KEY, F.col("opening.price").alias("opening_price"))
         breaches = (
-            lookup_join(ticks, openings, DAY_KEY)
+            lookup_join(ticks, prices, DAY_KEY)
             .where(~(F.col("start_price") / F.col("opening_price")).between(*self.usual_ratios))
             .groupBy(*DAY_KEY)
             .agg(F.min(tick()).alias("breach"))
         )
-        rose = F.col("breach.price") > F.col("opening_price")
-        return openings.join(breaches, list(DAY_KEY), "left").withColumns(
-            {
-                "alert_time": F.col("breach.time"),
-                "alert_price": F.col("breach.price"),
-                "direction": F.when(rose, "up").otherwise("down"),
-                "deleted": F.col("breach").isNull(),
-            }
-        )
+        first = F.least("breach", F.when(~F.col("moved"), F.col("stored_breach")))
+        return openings.join(breaches, list(DAY_KEY), "left").withColumn("breach", first)

@@ -4,11 +4,11 @@ The rows arrive in several deliveries, the job restarts from its checkpoint for
 table is returned.
 """
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barmill.defaults import FIRST_REPORT_DATE
+from barmill.defaults import FEEDS_RUN_AT, FIRST_REPORT_DATE
 from barmill.schema import BAR_COLUMNS
 from barmill.sources.tables import read_bars, read_table
 from barmill.storage import work_folder
@@ -16,7 +16,7 @@ from barmill.streaming.feed_monitor import FeedMonitor
 from barmill.streaming.ingest import BarDeduplication, FileIngest
 from barmill.streaming.matching import CorrectionMatcher
 from barmill.streaming.patterns import PriceAlerts, TradingBursts
-from barmill.streaming.replay import replay
+from barmill.streaming.replay import ReplayClock, replay
 from barmill.streaming.reports import LiveReport, QuoteBoard, SectorActivity
 
 
@@ -73,8 +73,10 @@ def stream_correction_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job, _bars(spark, data_dir), corrections)
 
 
-def stream_feed_anomalies(spark: SparkSession, data_dir: str, threshold: float = 4.0) -> DataFrame:
+def stream_feed_anomalies(
+    spark: SparkSession, data_dir: str, threshold: float = 4.0, now: datetime = FEEDS_RUN_AT
+) -> DataFrame:
     """Learn each feed's delivery rhythm online, and warn when it goes quiet or misbehaves."""
-    calendar = read_table(spark, data_dir, "trading_calendar")
-    job = FeedMonitor(spark, work_folder(spark, "feeds"), calendar, threshold)
-    return replay(job, _bars(spark, data_dir))
+    calendar, clock = read_table(spark, data_dir, "trading_calendar"), ReplayClock(now)
+    job = FeedMonitor(spark, work_folder(spark, "feeds"), calendar, threshold, clock=clock)
+    return replay(job, _bars(spark, data_dir), clock=clock)

@@ -1,10 +1,12 @@
 """Feeds stored tables to a streaming job in the order in which their rows arrived."""
 
 import math
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barmill.functions.dates import local_time
 from barmill.session import session_settings, shuffle_partitions
 from barmill.sinks.files import write_files
 from barmill.storage import exists, folder_bytes, move, work_folder
@@ -13,12 +15,27 @@ from barmill.streaming.base import StreamJob
 _FILE_BYTES_PER_TASK = 16 * 2**20
 
 
-def replay(job: StreamJob, *sources: tuple[DataFrame, str], deliveries: int = 3) -> DataFrame:
+class ReplayClock:
+    """The time as a replayed job sees it: the end of the latest delivery, but not past ``end``."""
+
+    def __init__(self, end: datetime) -> None:
+        self.end = self.delivered_until = end
+
+    def __call__(self) -> datetime:
+        return min(self.delivered_until, self.end)
+
+
+def replay(
+    job: StreamJob,
+    *sources: tuple[DataFrame, str],
+    deliveries: int = 3,
+    clock: ReplayClock | None = None,
+) -> DataFrame:
     """Run a new ``job`` over history and return its result.
 
     Each source is a table and its column of arrival times. History is cut into ``deliveries``
     periods with about equally many rows of the first source. Each period lands as files, and the
-    job is started from its checkpoint, catches up and stops.
+    job is started from its checkpoint, catches up in batches of bounded size and stops.
     """
     spark = job.spark
     cuts = _cuts(*sources[0], deliveries)
@@ -26,17 +43,21 @@ def replay(job: StreamJob, *sources: tuple[DataFrame, str], deliveries: int = 3)
     landings = [work_folder(spark, "landing") for _ in sources]
     streams = []
     for number, (rows, arrival) in enumerate(sources):
-        passed = [F.when(F.col(arrival) >= cut, 1).otherwise(0) for cut in cuts]
+        passed = [F.when(F.col(arrival) >= local_time(cut), 1).otherwise(0) for cut in cuts]
         staged = rows.withColumn("_period", sum(passed, F.lit(0)))
         write_files(staged, f"{staging}/{number}", "parquet", split_by="_period")
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+        if job.max_batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", job.max_batch_bytes)
         streams.append(reader.parquet(landings[number]))
 
     # Adaptive execution does not merge the partitions of a stream's state, so size them here.
     needed = math.ceil(folder_bytes(spark, staging) / deliveries / _FILE_BYTES_PER_TASK)
     tasks = min(shuffle_partitions(spark), max(needed, spark.sparkContext.defaultParallelism))
     with session_settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
-        for period in range(len(cuts) + 1):
+        for period, until in enumerate([*cuts, datetime.max]):
+            if clock:
+                clock.delivered_until = until
             for number, landing in enumerate(landings):
                 delivery = f"{staging}/{number}/_period={period}"
                 if exists(spark, delivery):
@@ -45,10 +66,10 @@ def replay(job: StreamJob, *sources: tuple[DataFrame, str], deliveries: int = 3)
     return job.result()
 
 
-def _cuts(rows: DataFrame, arrival: str, deliveries: int) -> list[Column]:
+def _cuts(rows: DataFrame, arrival: str, deliveries: int) -> list[datetime]:
     if deliveries < 2:
         return []
     fractions = [number / deliveries for number in range(1, deliveries)]
     quantiles = F.percentile_approx(arrival, fractions, 100).cast("array<string>")
     moments = rows.agg(quantiles).first()[0] or ()
-    return [F.lit(moment).cast(rows.schema[arrival].dataType) for moment in dict.fromkeys(moments)]
+    return [datetime.fromisoformat(moment) for moment in dict.fromkeys(moments)]

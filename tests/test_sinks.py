@@ -8,6 +8,7 @@ from datetime import date, datetime
 import pytest
 
 from barmill.errors import FileFormatError, StorageError
+from barmill.operators.scope import Scope
 from barmill.sinks.files import export, read_files, write_files
 from barmill.sinks.keyed import KeyedTable
 from barmill.sinks.partitioned import PartitionedStore
@@ -175,3 +176,25 @@ def test_a_keyed_table_skips_repeated_batches_and_redoes_broken_ones(spark, pair
 
     table.upsert(pairs(("c", 2)), table.next_batch_id())
     assert_rows(table.read(), [("a", 1), ("c", 2)])
+
+
+def test_a_table_kept_by_day_folds_and_reads_only_the_days_in_question(spark, tmp_path):
+    schema = "isin string, trade_date string, n int"
+    table = KeyedTable(spark, str(tmp_path), ["isin", "trade_date"], schema, 2, by_day=True)
+    first, second, third = (f"2022-02-0{number}" for number in (1, 2, 3))
+    batches = [
+        [("A", first, 1, False), ("A", second, 1, False), ("B", second, 1, False)],
+        [("A", third, 1, False), ("A", "junk", 1, False)],
+        [("A", second, 2, False), ("A", third, None, True)],
+        [("B", "junk", 2, False)],
+        [("B", second, 3, False)],
+    ]
+    for number, rows in enumerate(batches):
+        table.upsert(frame(spark, f"{schema}, deleted boolean", rows), number)
+
+    expected = [("A", first, 1), ("A", second, 2), ("B", second, 3), ("A", "junk", 1)]
+    assert_rows(table.read(), [*expected, ("B", "junk", 2)])
+    assert [len(list(tmp_path.glob(f"full/*/day={day}"))) for day in (first, second)] == [1, 2]
+    one_key = table.read(Scope(frame(spark, "isin string, trade_date string", [("A", second)])))
+    assert_rows(one_key, [("A", second, 2)])
+    assert all(f"3/day={second}" in path for path in one_key.inputFiles() if "/full/" in path)

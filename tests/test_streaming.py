@@ -1,20 +1,19 @@
 """Streaming jobs on late and repeated bars, with a crash between storing and committing a batch."""
 
-from datetime import date, datetime, time, timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from barmill.report.daily import build_report
 from barmill.sources.buckets import FolderBucket
-from barmill.streaming.feed_monitor import FeedMonitor
+from barmill.streaming.base import BatchLog
 from barmill.streaming.ingest import BarDeduplication, FileIngest
 from barmill.streaming.matching import CorrectionMatcher
 from barmill.streaming.patterns import PriceAlerts, TradingBursts
-from barmill.streaming.replay import replay
 from barmill.streaming.reports import LiveReport, QuoteBoard, SectorActivity
 from tests import worked_example
-from tests.support import CSV_HEADER, assert_rows, assert_same_table, bar, bars, frame
+from tests.support import CSV_HEADER, assert_rows, bar, bars, frame
 
 
 def at(clock: str) -> datetime:
@@ -165,42 +164,30 @@ def test_corrections_match_whichever_side_comes_first(spark, tmp_path):
     assert_rows(matches.select("isin", "old_volume"), [("A", 1), ("A", 1), ("B", 1), ("C", 1)])
 
 
-def test_the_feed_monitor_warns_of_planted_faults_only(spark, tmp_path):
-    days = [date(2022, 1, 1) + timedelta(number) for number in range(40)]
-    holiday, bad_day = days[30], days[37]
-    calendar = frame(
-        spark,
-        "calendar_date date, is_trading_day boolean, open_time string, close_time string",
-        [(day, day != holiday, "09:00", "10:00") for day in days],
-    )
-    faults = {
-        "silent": (0, {}),
-        "few_bars": (3, {}),
-        "many_bars": (90, {"traded_volume": 3}),
-        "faulty_bars": (30, {"start_price": -1.0}),
-        "high_volume": (30, {"traded_volume": 10**6}),
-    }
-    rows = []
-    for day in set(days) - {holiday}:
-        usual = bar(day=str(day), volume=10, arrived_at=datetime.combine(day, time(10, 2)))
-        for feed, fault in enumerate(faults.values()):
-            count, changes = fault if day == bad_day else (28 + day.day % 5, {})
-            rows += [usual | {"feed_id": feed} | changes] * count
-        if day >= days[20]:
-            rows += [usual | {"feed_id": 9}] * 30
-        if day == bad_day:
-            rows += [usual | {"feed_id": 9, "trade_date": str(days[0])}] * 30
-
-    at_once, in_steps = (
-        replay(
-            FeedMonitor(spark, f"{tmp_path}/{deliveries}", calendar, history_days=14),
-            (bars(spark, *rows), "arrived_at"),
-            deliveries=deliveries,
-        )
-        for deliveries in (1, 4)
-    )
-
-    due = datetime.combine(bad_day, time(10))
-    expected = [(feed, due, anomaly) for feed, anomaly in [*enumerate(faults), (9, "stale_bars")]]
-    assert_rows(in_steps.select("feed_id", "delivery_hour", "anomaly"), expected)
-    assert_same_table(in_steps.toArrow(), at_once.toArrow())
+def test_bursts_run_over_midnight_and_up_to_the_last_minute_there_is(spark, tmp_path):
+    job = TradingBursts(spark, str(tmp_path))
+    deliver(job, bars(spark, bar(time="23:20"), bar(day="2022-02-02", time="00:20")))
+    late = [bar(time="23:50"), bar(day="9999-12-31", time="23:59"), bar("B", "0001-01-01", "00:00")]
+    first, last = datetime.min, datetime(9999, 12, 31, 23, 59)
+    overnight = ("A", at("23:20"), datetime(2022, 2, 2, 0, 20), 3, 3)
+    bursts = deliver(job, bars(spark, *late)).toArrow().to_pylist()
+    expected = [overnight, ("A", last, last, 1, 1), ("B", first, first, 1, 1)]
+    assert sorted(tuple(burst.values()) for burst in bursts) == expected
+
+
+def test_a_late_bar_brings_back_only_the_logged_rows_that_it_needs(spark, tmp_path, monkeypatch):
+    fetched, earlier = [], BatchLog.earlier
+
+    def counted(log, batch_id, scope):
+        rows = earlier(log, batch_id, scope)
+        fetched.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(BatchLog, "earlier", counted)
+    market = [bar(isin, time=f"{hour}:00") for isin in "ABCD" for hour in range(10, 15)]
+    for number, job_type in enumerate((BarDeduplication, PriceAlerts)):
+        job = job_type(spark, f"{tmp_path}/{number}")
+        for rows in (market, [bar(time="12:00", price=11.0)], [bar(price=9.0)]):
+            deliver(job, bars(spark, *rows))
+    # A repeat needs its own minute. An alert needs its own day, and only if the opening moved.
+    assert fetched == [0, 1, 0, 0, 0, 6]
