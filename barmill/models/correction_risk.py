@@ -5,6 +5,7 @@ and a logistic regression weighs the steps. Spark counts the examples and correc
 combination of steps in one pass; those few hundred counts are all that the fit needs.
 """
 
+import logging
 from datetime import date
 
 import numpy as np
@@ -12,10 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.operators.bars import sound_bars
-from barmill.operators.joins import lookup_join
+from barmill.operators.joins import summary_join
 from barmill.schema import BAR_KEY, DAY_KEY
 from barmill.storage import materialize
 
+logger = logging.getLogger(__name__)
+
 # For each signal, the values at which it passes another step.
 _STEPS = {
     "price_gap": (0.01, 0.02, 0.03, 0.045, 0.07, 0.15, 0.5),
@@ -41,10 +44,11 @@ def bar_signals(bars: DataFrame) -> DataFrame:
         F.avg("price").alias("mean_price"),
         F.stddev_pop("price").alias("price_spread"),
         F.avg("volume").alias("mean_volume"),
+        F.count("*").alias("bars"),
     )
     gap = F.abs(F.col("price") - F.col("mean_price"))
     return (
-        lookup_join(logs, materialize(usual), DAY_KEY)
+        summary_join(logs, materialize(usual), DAY_KEY, "bars")
         .groupBy(*BAR_KEY)
         .agg(
             F.max(gap).alias("price_gap"),
@@ -91,5 +95,6 @@ def _logistic_weights(features: np.ndarray, hits: np.ndarray, total: np.ndarray)
         update = np.linalg.solve(curvature + _PENALTY * np.eye(len(weights)), slope)
         weights -= update / max(1.0, np.abs(update).max())
         if np.abs(update).max() < 1e-10:
-            break
+            return weights
+    logger.warning("the risk weights have not converged after %d updates", _MAX_UPDATES)
     return weights

@@ -1,61 +1,88 @@
 """The main common factor of all instruments' returns: their first singular vector.
 
-Instruments are many and days are few. Every task adds its instruments to a matrix of days by days,
-Spark sums those, and only that one matrix is decomposed.
+The matrix of days by days is never formed. Each pass multiplies a few trial vectors by it, with
+every task working on its own sparse series, and the best mixture of the trials so far is refined:
+a block power iteration with Rayleigh-Ritz steps.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmill.models.vectors import ReturnVectors
-from barmill.operators.series import aligned
+from barmill.errors import ModelError
+from barmill.operators.joins import lookup_join
 
+# More trial vectors need fewer passes. With very many days, fewer keep a pass within this size.
+_MAX_TRIALS, _VALUES_PER_PASS = 32, 2**21
+_TOLERANCE = 1e-11
 
-def main_factor(vectors: ReturnVectors) -> np.ndarray:
-    """The unit vector over days that explains most, signed so that loadings sum to 0 or more."""
-    axis = vectors.axis
+
+def main_factor(vectors: DataFrame, max_passes: int = 500) -> pa.Table:
+    """The ``day, weight`` of the unit vector that explains most, with loadings that sum to >= 0.
+
+    Raises :class:`ModelError` if ``max_passes`` do not settle it.
+    """
+    totals = _entries(vectors).groupBy("day").agg(F.sum("value")).toArrow().sort_by("day")
+    axis, sums = (column.to_numpy() for column in totals.columns)
     if not len(axis):
-        return np.zeros(0)
+        return pa.table({"day": axis, "weight": sums})
 
-    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Rows of the task's Gram matrix, followed by the plain sum of its vectors."""
-        sums = np.zeros((len(axis) + 1, len(axis)))
-        for batch in batches:
-            matrix = aligned(batch["days"], batch["returns"], axis)
-            sums[:-1] += matrix.T @ matrix
-            sums[-1] += matrix.sum(axis=0)
-        yield pd.DataFrame({"row": np.arange(len(sums)), "values": list(sums)})
-
-    rows = (
-        vectors.series.mapInPandas(partial_sums, "row int, values array<double>")
-        .groupBy("row")
-        .agg(Summarizer.sum(array_to_vector("values")))
-        .collect()
-    )
-    sums = np.array([values.toArray() for _, values in sorted(rows)])
-    factor = np.linalg.eigh(sums[:-1]).eigenvectors[:, -1]
-    return -factor if sums[-1] @ factor < 0 else factor
+    width = min(max(_VALUES_PER_PASS // len(axis), 2), _MAX_TRIALS)
+    basis = images = np.zeros((len(axis), 0))
+    trials = np.random.default_rng(0).standard_normal((len(axis), width))
+    for _ in range(max_passes):
+        trials = np.linalg.qr(np.hstack([basis, trials])).Q[:, basis.shape[1] :]
+        basis = np.hstack([basis, trials])
+        images = np.hstack([images, _multiply(vectors, axis, trials)])
+        values, mixtures = np.linalg.eigh(basis.T @ images)
+        kept = slice(-3 * width, None)
+        basis, images = basis @ mixtures[:, kept], images @ mixtures[:, kept]
+        trials = (images - basis * values[kept])[:, : -width - 1 : -1]
+        if np.linalg.norm(trials[:, 0]) <= _TOLERANCE * values[-1]:
+            factor = basis[:, -1]
+            return pa.table({"day": axis, "weight": -factor if sums @ factor < 0 else factor})
+    raise ModelError(f"the main factor has not settled after {max_passes} passes")
 
 
-def factor_loadings(vectors: ReturnVectors) -> DataFrame:
+def factor_loadings(vectors: DataFrame) -> DataFrame:
     """Each instrument's dot product with the main factor, and the share that this explains."""
-    axis, factor = vectors.axis, main_factor(vectors)
-
-    @F.pandas_udf("double")
-    def project(days: pd.Series, returns: pd.Series) -> pd.Series:
-        return pd.Series(aligned(days, returns, axis) @ factor)
-
-    loading = project("days", "returns")
-    squared_length = F.aggregate("returns", F.lit(0.0), lambda total, value: total + value * value)
-    return vectors.series.withColumn("loading", loading).select(
-        "isin",
-        F.size("returns").cast("bigint").alias("return_days"),
-        "loading",
-        (F.col("loading") ** 2 / squared_length).alias("explained_share"),
+    factor = vectors.sparkSession.createDataFrame(main_factor(vectors))
+    value = F.col("value")
+    loading = F.sum(value * F.col("weight"))
+    return (
+        lookup_join(_entries(vectors), factor, ["day"])
+        .groupBy("isin")
+        .agg(
+            F.count("*").alias("return_days"),
+            loading.alias("loading"),
+            (loading**2 / F.sum(value * value)).alias("explained_share"),
+        )
     )
+
+
+def _entries(vectors: DataFrame) -> DataFrame:
+    return vectors.select("isin", F.inline(F.arrays_zip("days", "returns")).alias("day", "value"))
+
+
+def _multiply(vectors: DataFrame, axis: np.ndarray, trials: np.ndarray) -> np.ndarray:
+    """The sum over all instruments of their returns times their dot products with ``trials``."""
+
+    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros(trials.shape)
+        for batch in batches:
+            days = np.searchsorted(axis, np.concatenate(list(batch["days"])))
+            values = np.concatenate(list(batch["returns"]))
+            owners = np.arange(len(batch)).repeat(batch["days"].map(len))
+            for trial, total in zip(trials.T, sums.T):
+                products = np.bincount(owners, values * trial[days])
+                total += np.bincount(days, values * products[owners], len(axis))
+        cells = np.flatnonzero(sums)
+        yield pd.DataFrame({"cell": cells, "value": sums.flat[cells]})
+
+    partials = vectors.drop("isin").mapInPandas(partial_sums, "cell bigint, value double")
+    cells, values = partials.groupBy("cell").sum("value").toArrow().columns
+    return np.bincount(cells.to_numpy(), values.to_numpy(), trials.size).reshape(trials.shape)

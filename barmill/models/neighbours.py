@@ -15,43 +15,44 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.errors import ModelError
-from barmill.models.vectors import ReturnVectors
 from barmill.operators.joins import lookup_join
-from barmill.operators.series import aligned
+from barmill.operators.series import aligned, day_axis
 from barmill.storage import empty_frame, materialize
 
 _PAIR_SCHEMA = "isin string, neighbour_isin string, similarity double"
+# The last of every so many tables deals at random, so that even opposites can meet.
 _FIRST_TABLES = 6
-_MAX_TABLES = 384
 _MAX_DIRECTIONS = 64
-_SAMPLE_SIZE = 256
 # Drops the last bits, which vary with the shape of a product, so that equal cosines tie.
 _COSINE_DIGITS = 13
 
 
 def nearest_neighbours(
-    vectors: ReturnVectors, neighbours: int = 5, tolerance: float = 0.05, shard_size: int = 1024
+    vectors: DataFrame,
+    neighbours: int = 5,
+    tolerance: float = 0.05,
+    shard_size: int = 1024,
+    sample_size: int = 256,
+    max_tables: int | None = None,
 ) -> DataFrame:
     """``isin, place, neighbour_isin, similarity`` with exact cosines, by falling similarity.
 
-    Every instrument gets ``neighbours`` others, or all if there are fewer. On the sample, their
-    similarities sum to within ``tolerance`` of the best possible; :class:`ModelError` is raised if
-    that cannot be reached.
+    Every instrument gets ``neighbours`` others, or all if there are fewer. The search ends when the
+    similarities of ``sample_size`` instruments sum to within ``tolerance`` of the best possible.
+    If ``max_tables`` is given and does not suffice, :class:`ModelError` is raised.
     """
-    count = vectors.series.count()
-    found = _best(empty_frame(vectors.series.sparkSession, _PAIR_SCHEMA), neighbours)
+    count = vectors.count()
+    found = _best(empty_frame(vectors.sparkSession, _PAIR_SCHEMA), neighbours)
     if count < 2:
         return found
-    sample = pd.DataFrame(
-        vectors.series.orderBy(F.xxhash64("isin"), "isin").take(_SAMPLE_SIZE),
-        columns=vectors.series.columns,
-    )
-    best_sum = _exact_similarity_sum(vectors, sample, neighbours)
+    drawn = vectors.orderBy(F.xxhash64("isin"), "isin").take(sample_size)
+    sample = pd.DataFrame(drawn, columns=vectors.columns)
+    best_sum = _exact_similarity_sum(vectors, sample, neighbours, shard_size)
     sampled = F.when(F.col("isin").isin(list(sample["isin"])), F.col("similarity"))
 
-    cells = math.ceil(2 * count / shard_size)
-    tables = range(_FIRST_TABLES if cells > 1 else 1)
-    while tables.stop <= _MAX_TABLES:
+    cells = 2 * math.ceil(count / shard_size)
+    tables = range(_FIRST_TABLES)
+    while max_tables is None or tables.stop <= max_tables:
         candidates = _search_tables(vectors, tables, cells, neighbours, shard_size)
         found = materialize(_best(found.drop("place").unionByName(candidates), neighbours))
         pairs, reached = found.agg(F.count("*"), F.sum(sampled)).first()
@@ -59,7 +60,7 @@ def nearest_neighbours(
         if all_served and reached >= best_sum - tolerance * abs(best_sum) - 1e-9:
             return found
         tables = range(tables.stop, 2 * tables.stop)
-    raise ModelError(f"{_MAX_TABLES} hash tables left the neighbours too far off; raise shard_size")
+    raise ModelError(f"{max_tables} hash tables left the neighbours too far off; raise shard_size")
 
 
 def _best(pairs: DataFrame, neighbours: int) -> DataFrame:
@@ -73,32 +74,37 @@ def _best(pairs: DataFrame, neighbours: int) -> DataFrame:
     )
 
 
-def _exact_similarity_sum(vectors: ReturnVectors, sample: pd.DataFrame, neighbours: int) -> float:
-    axis = vectors.axis
+def _slices(rows: pd.DataFrame, size: int) -> Iterator[pd.DataFrame]:
+    return (rows[first : first + size] for first in range(0, len(rows), size))
+
 
+def _exact_similarity_sum(
+    vectors: DataFrame, sample: pd.DataFrame, neighbours: int, shard_size: int
+) -> float:
     def rank_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (_closest(sample, batch, axis, neighbours) for batch in batches)
+        parts = (part for batch in batches for part in _slices(batch, shard_size))
+        return (_closest(sample, part, neighbours) for part in parts)
 
-    exact = _best(vectors.series.mapInPandas(rank_batches, _PAIR_SCHEMA), neighbours)
+    exact = _best(vectors.mapInPandas(rank_batches, _PAIR_SCHEMA), neighbours)
     return exact.agg(F.sum("similarity")).first()[0]
 
 
 def _search_tables(
-    vectors: ReturnVectors, tables: range, cells: int, neighbours: int, shard_size: int
+    vectors: DataFrame, tables: range, cells: int, neighbours: int, shard_size: int
 ) -> DataFrame:
-    axis = vectors.axis
-
     @F.pandas_udf("array<bigint>")
-    def cells_of(days: pd.Series, returns: pd.Series) -> pd.Series:
-        matrix = aligned(days, returns, axis)
-        return pd.Series(list(np.column_stack([_hash(matrix, table, cells) for table in tables])))
+    def cells_of(series: pd.DataFrame) -> pd.Series:
+        parts = [_hash(part, tables, cells) for part in _slices(series, shard_size)]
+        return pd.Series(list(np.vstack(parts)))
 
     def rank_shard(shard: pd.DataFrame) -> pd.DataFrame:
-        return _closest(shard, shard, axis, neighbours)
+        return _closest(shard, shard, neighbours)
 
-    placed = vectors.series.select(
-        "*", F.posexplode(cells_of("days", "returns")).alias("table", "cell")
-    )
+    hashed = F.posexplode(cells_of(F.struct("days", "returns"))).alias("table", "cell")
+    is_dealt = F.col("table") % _FIRST_TABLES == _FIRST_TABLES - 1
+    dealt = F.pmod(F.xxhash64(F.col("table") + tables.start, "isin"), cells)
+    placed = vectors.select("*", hashed)
+    placed = placed.withColumn("cell", F.when(is_dealt, dealt).otherwise(F.col("cell")))
     shards = placed.groupBy("table", "cell").agg(F.ceil(F.count("*") / shard_size).alias("shards"))
     return (
         lookup_join(placed, materialize(shards), ["table", "cell"])
@@ -108,23 +114,22 @@ def _search_tables(
     )
 
 
-def _hash(matrix: np.ndarray, table: int, cells: int) -> np.ndarray:
-    """Sort rows into about ``cells`` cells by their nearest direction in a few random sets."""
-    levels = max(1, math.ceil(math.log(cells, _MAX_DIRECTIONS)))
+def _hash(series: pd.DataFrame, tables: range, cells: int) -> np.ndarray:
+    """For each table, sort the series into about ``cells`` cells by their nearest directions."""
+    levels = math.ceil(math.log(cells, _MAX_DIRECTIONS))
     directions = math.ceil(cells ** (1 / levels))
-    random = np.random.default_rng(table)
-    cell = np.zeros(len(matrix), np.int64)
-    for _ in range(levels):
-        nearest = (matrix @ random.standard_normal((matrix.shape[1], directions))).argmax(axis=1)
-        cell = cell * directions + nearest
-    return cell
+    axis = day_axis(series["days"])
+    # Each day seeds its own part of all directions, so every task draws alike for the days it has.
+    shape = (len(tables), levels, directions)
+    drawn = [np.random.default_rng([tables.start, day % 2**32]) for day in axis.tolist()]
+    parts = np.stack([random.standard_normal(shape) for random in drawn])
+    nearest = np.tensordot(_unit_rows(series, axis), parts, 1).argmax(axis=3)
+    return nearest @ directions ** np.arange(levels)
 
 
-def _closest(
-    seekers: pd.DataFrame, others: pd.DataFrame, axis: np.ndarray, neighbours: int
-) -> pd.DataFrame:
+def _closest(seekers: pd.DataFrame, others: pd.DataFrame, neighbours: int) -> pd.DataFrame:
     """The best of ``others`` for each of ``seekers``, never itself; ties go to the lesser isin."""
-    others = others.sort_values("isin")
+    others, axis = others.sort_values("isin"), day_axis([*seekers["days"], *others["days"]])
     cosines = _unit_rows(seekers, axis) @ _unit_rows(others, axis).T
     own_column = pd.Index(others["isin"]).get_indexer(seekers["isin"])
     cosines[own_column >= 0, own_column[own_column >= 0]] = -np.inf

@@ -1,14 +1,19 @@
 """Calm and turbulent regimes: one two-state hidden Markov model shared by all instruments.
 
-A day is described by the size of its return, its high-low range and its volume, each as a standard
-score within the instrument's own history, so that one model fits thin and busy instruments alike.
-It is fitted by expectation maximisation: every pass runs the forward-backward algorithm on all
-series in their tasks, and Spark sums a few dozen statistics.
+A day is described by the size of its return, its high-low range and its volume, each as the log of
+its ratio to the instrument's median, so that one model fits thin and busy instruments alike. The
+market's mean on that day is added, as it shows a spell that one thin instrument's noise would hide.
+The model is fitted by expectation maximisation: every pass runs the forward-backward algorithm on
+all series in their tasks, and Spark sums a few dozen statistics.
+
+Any noise can be cut in two. So a turbulent regime must lie well above the calm one and must last,
+and it is kept only if it explains the days better than models in which no day depends on another.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -16,19 +21,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.functions.numbers import clip
+from barmill.operators.joins import lookup_join
 from barmill.operators.series import by_day, collect_series, padded
 from barmill.schema import DAY_KEY
 from barmill.storage import materialize
 
-FEATURES = ("move_score", "range_score", "volume_score")
+logger = logging.getLogger(__name__)
+
+OWN_FEATURES = ("move_score", "range_score", "volume_score")
+FEATURES = (*OWN_FEATURES, "market_score")
 
 # Added before a logarithm, so that a day without any move is small rather than infinitely so.
 _QUIET_MOVE = 0.002
 _SCORE_LIMIT = 3.0
 # Keeps a regime from collapsing onto one repeated value, such as a range of zero.
 _MIN_VARIANCE = 0.2
+# In turbulence, moves and ranges are at least half as large again, and nothing else is lower.
+_MIN_GAPS = np.log([1.5, 1.5, 1.0, 1.0])
+# On average calm lasts at least forty days, and turbulence five.
+_MAX_SWITCH_ODDS = (1 / 40, 1 / 5)
+# What regimes add to a model: four means, two transition odds and the start.
+_EXTRA_PARAMETERS = 7
+# The market's mean gives the usual level this weight, so that a few instruments are no market.
+_IMAGINED_WEIGHT = 10
 # Sums differ in their last bits with the order of the rows; the fitted values should not.
 _FITTED_DIGITS = 8
+_MOMENTS = ("weights", "sums", "squares")
 
 
 @dataclass(frozen=True)
@@ -40,13 +58,17 @@ class RegimeModel:
     means: np.ndarray
     variances: np.ndarray
 
-    def smooth(self, scores: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    def smooth(
+        self, scores: np.ndarray, real: np.ndarray, noise: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray, float]:
         """Each day's regime probabilities, the expected transition counts and the log likelihood.
 
-        ``scores`` is instruments by days by features, and ``real`` masks the padding.
+        ``scores`` is instruments by days by features, and ``real`` masks the padding. ``noise``
+        multiplies the variances by instrument and feature.
         """
-        distances = (scores[:, :, None, :] - self.means) ** 2 / self.variances
-        density = np.exp(-0.5 * (distances + np.log(2 * np.pi * self.variances)).sum(axis=3))
+        variances = self.variances * (1.0 if noise is None else noise[:, None, None, :])
+        distances = (scores[:, :, None, :] - self.means) ** 2 / variances
+        density = np.exp(-0.5 * (distances + np.log(2 * np.pi * variances)).sum(axis=3)) + 1e-300
         density[~real] = 1.0
 
         forward, scale = np.empty_like(density), np.empty(real.shape)
@@ -75,51 +97,90 @@ def regime_series(days: DataFrame) -> DataFrame:
 
     history = Window.partitionBy("isin")
     scores = {}
-    for name in FEATURES:
-        departure = F.col(name) - F.avg(name).over(history)
-        score = F.try_divide(departure, F.stddev_pop(name).over(history))
+    for name in OWN_FEATURES:
+        score = F.col(name) - F.median(name).over(history)
         scores[name] = F.coalesce(clip(score, -_SCORE_LIMIT, _SCORE_LIMIT), F.lit(0.0))
-    return materialize(collect_series(described.withColumns(scores), *FEATURES))
+    unrest = sum(F.col(name) for name in OWN_FEATURES) / len(OWN_FEATURES)
+    steadiness = F.count("*").over(history) / (1 + F.sum(unrest**2).over(history))
+    scored = materialize(described.withColumns(scores).withColumn("weight", steadiness))
+
+    mean = F.sum(unrest * F.col("weight")) / (F.sum("weight") + _IMAGINED_WEIGHT)
+    market = materialize(scored.groupBy("trade_date").agg(mean.alias("market_score")))
+    return materialize(collect_series(lookup_join(scored, market, ["trade_date"]), *FEATURES))
 
 
 def fit_regimes(series: DataFrame, max_passes: int = 30, min_gain: float = 1e-3) -> RegimeModel:
-    """Improve a fixed first guess until a pass gains under ``min_gain`` in log likelihood a day."""
+    """Improve a fixed first guess until a pass gains under ``min_gain`` in log likelihood a day.
+
+    A warning is logged if ``max_passes`` do not get there. If the data show no regimes, the
+    returned model never leaves the calm one.
+    """
     model = RegimeModel(
-        start=np.array([0.7, 0.3]),
-        transition=np.array([[0.9, 0.1], [0.2, 0.8]]),
-        means=np.outer([-0.3, 0.7], np.ones(len(FEATURES))),
+        start=np.array([0.9, 0.1]),
+        transition=np.array([[0.98, 0.02], [0.15, 0.85]]),
+        means=np.outer([0.0, 0.5], [1.0, 1.0, 1.0, 0.5]),
         variances=np.ones((2, len(FEATURES))),
     )
-    previous_fit = -np.inf
+    totals = _expected_totals(series, model)
+    if not totals:
+        return model
+    days = totals["days"].sum()
     for _ in range(max_passes):
+        model, previous_fit = _maximise(totals), totals["likelihood"].sum()
         totals = _expected_totals(series, model)
-        if not totals:
-            break
-        model = _maximise(totals)
-        fit = totals["likelihood"].sum() / totals["days"].sum()
-        if fit - previous_fit < min_gain:
+        if totals["likelihood"].sum() - previous_fit < min_gain * days:
             break
-        previous_fit = fit
-    return model
-
-
-def _scores(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    else:
+        logger.warning("the regimes have not converged after %d passes", max_passes)
+
+    gain = totals["likelihood"].sum() - _fit_without_regimes(series, model, totals)
+    if gain > _EXTRA_PARAMETERS / 2 * np.log(days):
+        return model
+    always_calm = np.array([1.0, 0.0])
+    return replace(model, start=always_calm, transition=np.tile(always_calm, (2, 1)))
+
+
+def _fit_without_regimes(
+    series: DataFrame, model: RegimeModel, totals: dict[str, np.ndarray]
+) -> float:
+    """The better log likelihood of one Gaussian, and of the two drawn anew for every day."""
+    days = totals["days"].sum()
+    weight, total, square = (totals[name].reshape(2, -1).sum(axis=0) for name in _MOMENTS)
+    variance = np.maximum((square - total**2 / weight) / days, _MIN_VARIANCE)
+    means, variances = (np.tile(row, (2, 1)) for row in (total / weight, variance))
+    single = replace(model, means=means, variances=variances)
+    shares = totals["days"] / days
+    forgetful = replace(model, start=shares, transition=np.tile(shares, (2, 1)))
+    return max(_expected_totals(series, rival)["likelihood"].sum() for rival in (single, forgetful))
+
+
+def _scores(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The scores, the mask of the real days, and each instrument's noise.
+
+    Noise is taken from the steps between days, to which a lasting spell adds little. It weakens a
+    thin instrument's evidence, but does not change how far off turbulence lies.
+    """
     matrices, masks = zip(*(padded(batch[name]) for name in FEATURES))
-    return np.stack(matrices, axis=2), masks[0]
+    scores, real = np.stack(matrices, axis=2), masks[0]
+    steps = np.diff(scores, axis=1) * real[:, 1:, None]
+    noise = (1 + (steps**2).sum(axis=1) / 2) / real.sum(axis=1, keepdims=True)
+    return scores, real, noise
 
 
 def _expected_totals(series: DataFrame, model: RegimeModel) -> dict[str, np.ndarray]:
     def partial_totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            scores, real = _scores(batch)
-            odds, moves, likelihood = model.smooth(scores, real)
+            scores, real, noise = _scores(batch)
+            odds, moves, likelihood = model.smooth(scores, real, noise)
+            weights = 1 / noise.repeat(real.sum(axis=1), axis=0)
             totals = {
                 "likelihood": likelihood,
                 "starts": odds[:, 0].sum(axis=0),
                 "moves": moves,
                 "days": odds[real].sum(axis=0),
-                "sums": odds[real].T @ scores[real],
-                "squares": odds[real].T @ scores[real] ** 2,
+                "weights": odds[real].T @ weights,
+                "sums": odds[real].T @ (weights * scores[real]),
+                "squares": odds[real].T @ (weights * scores[real] ** 2),
             }
             yield pd.DataFrame(
                 [(name, *cell) for name, total in totals.items() for cell in enumerate(total.flat)],
@@ -137,18 +198,15 @@ def _expected_totals(series: DataFrame, model: RegimeModel) -> dict[str, np.ndar
 
 def _maximise(totals: dict[str, np.ndarray]) -> RegimeModel:
     """The most likely model. One imagined observation per count keeps every outcome possible."""
-    days = totals["days"][:, None] + 1
-    means = totals["sums"].reshape(2, -1) / days
-    variances = np.maximum(totals["squares"].reshape(2, -1) / days - means**2, _MIN_VARIANCE)
+    weights, sums, squares = (totals[name].reshape(2, -1) for name in _MOMENTS)
+    means = sums / (weights + 1)
+    means[1] = np.maximum(means[1], means[0] + _MIN_GAPS)
+    scatter = (squares - 2 * means * sums + weights * means**2).sum(axis=0)
+    variances = np.maximum(scatter / totals["days"].sum(), _MIN_VARIANCE)
     starts, moves = totals["starts"] + 1, totals["moves"].reshape(2, 2) + 1
-    order = means.sum(axis=1).argsort()
-    moves = moves[np.ix_(order, order)]
-    parts = (
-        starts[order] / starts.sum(),
-        moves / moves.sum(axis=1, keepdims=True),
-        means[order],
-        variances[order],
-    )
+    onset, end = np.minimum(1 - moves.diagonal() / moves.sum(axis=1), _MAX_SWITCH_ODDS)
+    transition = np.array([[1 - onset, onset], [end, 1 - end]])
+    parts = (starts / starts.sum(), transition, means, np.tile(variances, (2, 1)))
     return RegimeModel(*(part.round(_FITTED_DIGITS) for part in parts))
 
 
@@ -160,8 +218,8 @@ def label_regimes(series: DataFrame, model: RegimeModel) -> DataFrame:
 
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            scores, real = _scores(batch)
-            turbulent = model.smooth(scores, real)[0][real, 1].round(_FITTED_DIGITS)
+            scores, real, noise = _scores(batch)
+            turbulent = model.smooth(scores, real, noise)[0][real, 1].round(_FITTED_DIGITS)
             yield pd.DataFrame(
                 {
                     "isin": batch["isin"].to_numpy().repeat(real.sum(axis=1)),

@@ -1,5 +1,6 @@
 """Segments of instruments that trade at similar times of day."""
 
+import logging
 import math
 
 import numpy as np
@@ -12,6 +13,8 @@ from barmill.functions.dates import hour_of_day
 from barmill.operators.bars import sound_bars
 from barmill.storage import cached, materialize
 
+logger = logging.getLogger(__name__)
+
 _HOURS = 24
 _PROFILES_PER_TASK = 200_000
 _MIN_TASKS = 4
@@ -41,10 +44,13 @@ def hourly_profiles(bars: DataFrame, min_bars: int = 50) -> DataFrame:
     )
 
 
-def segment_profiles(profiles: DataFrame, segments: int = 4, seed: int = 1) -> DataFrame:
+def segment_profiles(
+    profiles: DataFrame, segments: int = 4, seed: int = 1, max_passes: int = 100
+) -> DataFrame:
     """Cluster profiles with k-means into ``segments``, or as many as there are distinct profiles.
 
-    Segment 0 trades earliest in the day, and the last one latest.
+    Segment 0 trades earliest in the day, and the last one latest. A warning is logged if the
+    centres still move after ``max_passes``.
     """
     profiles = materialize(profiles).withColumn("features", array_to_vector("profile"))
     kept = ("isin", "bars", "peak_hour")
@@ -55,9 +61,11 @@ def segment_profiles(profiles: DataFrame, segments: int = 4, seed: int = 1) -> D
 
     # The seeding draws per partition, so the layout must follow from the data and not the cluster.
     tasks = max(_MIN_TASKS, math.ceil(count / _PROFILES_PER_TASK))
-    k_means = KMeans(k=segments, seed=seed, initSteps=segments, maxIter=100, tol=1e-9)
+    k_means = KMeans(k=segments, seed=seed, initSteps=segments, maxIter=max_passes, tol=1e-9)
     with cached(profiles.repartition(tasks, "isin").sortWithinPartitions("isin")) as laid_out:
         model = k_means.fit(laid_out)
+    if model.summary.numIter >= max_passes:
+        logger.warning("the segments have not converged after %d passes", max_passes)
 
     mean_hours = np.array(model.clusterCenters()) @ np.arange(_HOURS)
     numbering = F.lit(mean_hours.argsort().argsort().tolist())

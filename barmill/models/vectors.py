@@ -1,31 +1,14 @@
-"""Instruments as vectors of daily returns over one shared axis of days."""
+"""Instruments as sparse vectors of daily returns."""
 
-from dataclasses import dataclass
-
-import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from barmill.errors import ModelError
 from barmill.operators.series import return_series
 from barmill.storage import materialize
 
-# Twenty years of trading days; a matrix of days by days then takes 200 MB.
-MAX_DAYS = 5_000
-
-
-@dataclass(frozen=True)
-class ReturnVectors:
-    """Stored ``isin, days, returns`` rows, and the sorted ``axis`` of all days among them."""
-
-    series: DataFrame
-    axis: np.ndarray
 
+def return_vectors(returns: DataFrame, min_days: int = 20) -> DataFrame:
+    """Stored ``isin, days, returns`` of the instruments with ``min_days`` returns, not all zero.
 
-def return_vectors(returns: DataFrame, min_days: int = 20) -> ReturnVectors:
-    """The instruments with at least ``min_days`` returns, not all zero. A day without one is 0."""
-    series = materialize(return_series(returns, min_days))
-    days = series.select(F.explode("days")).distinct().take(MAX_DAYS + 1)
-    if len(days) > MAX_DAYS:
-        raise ModelError(f"the returns span over {MAX_DAYS} days; choose a shorter period")
-    return ReturnVectors(series, np.sort([day for (day,) in days]))
+    A day without a return counts as 0 and takes no room, so the number of days is not limited.
+    """
+    return materialize(return_series(returns, min_days))

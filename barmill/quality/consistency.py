@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barmill.functions.columns import all_of
 from barmill.operators.bars import complete_bars, sound_bars
 from barmill.operators.candles import candles
 from barmill.operators.history import with_valid_to
@@ -63,23 +64,44 @@ def check_splits(days: DataFrame, actions: DataFrame, factor: float = 1.2) -> Da
     """The days after an announced split, and those on which the price level jumps without one.
 
     A day jumps if, with splits allowed for, all its prices lie over ``factor`` above or below all
-    those of the instrument's preceding day, which one wrong bar among others cannot cause.
-    ``status`` is ``confirmed`` for a split without a jump, ``contradicted`` for a split with one
-    and ``unannounced`` for a jump alone.
+    those of the instrument's preceding day, which one wrong bar among others cannot cause. The jump
+    is a new level if it also holds against the day before that, and still does on the next day.
+
+    ``status`` is ``confirmed`` for a split after which the price moved nearer to its ratio than to
+    1 and does not jump, ``contradicted`` for a split with a new level, and ``unannounced`` for a
+    new level alone. Any other split is ``inconclusive``, as is a jump for which too few days are
+    known. A dip that returns is not listed.
     """
     split = F.col("split_factor")
     low, high = F.try_divide("low", split), F.try_divide("high", split)
 
-    def before(value: Column) -> Column:
-        return F.lag(value).over(by_day())
+    def on(offset: int, value: Column) -> Column:
+        return F.lead(value, offset).over(by_day())
+
+    def jump(earlier: int, later: int) -> Column:
+        """The gap between two days' prices: 1 if it is within ``factor``, null without the day."""
+        rise = F.try_divide(on(later, low), on(earlier, high))
+        fall = F.try_divide(on(later, high), on(earlier, low))
+        return F.when(rise > factor, rise).when(fall * factor < 1, fall).when(rise > 0, 1.0)
 
-    rise, fall = F.try_divide(low, before(high)), F.try_divide(high, before(low))
+    level = (F.log("open") + F.log("close")) / 2
     compared = with_split_factor(days, actions).select(
         *DAY_KEY,
-        before(F.col("trade_date")).alias("previous_date"),
-        F.try_divide(before(split), split).alias("announced_ratio"),
-        F.when(rise > factor, rise).when(fall * factor < 1, fall).alias("jump_ratio"),
+        on(-1, F.col("trade_date")).alias("previous_date"),
+        F.try_divide(on(-1, split), split).alias("announced_ratio"),
+        F.nullif(jump(-1, 0), F.lit(1.0)).alias("jump_ratio"),
+        jump(-2, 0).alias("from_earlier"),
+        jump(-1, 1).alias("to_later"),
+        (on(-1, level) - level).alias("drop"),
+    )
+    announced, side = F.col("announced_ratio") != 1, F.signum(F.col("jump_ratio") - 1)
+    lasts = all_of(F.signum(F.col(name) - 1) == side for name in ("from_earlier", "to_later"))
+    fits = F.abs(F.col("drop") - F.log("announced_ratio")) < F.abs("drop")
+    stays = F.coalesce(F.col("to_later") == 1, F.lit(True))
+    status = (
+        F.when(lasts, F.when(announced, "contradicted").otherwise("unannounced"))
+        .when(announced & side.isNull() & fits & stays, "confirmed")
+        .when(announced | (side.isNotNull() & lasts.isNull()), "inconclusive")
     )
-    announced, jumps = F.col("announced_ratio") != 1, F.col("jump_ratio").isNotNull()
-    status = F.when(~jumps, "confirmed").when(announced, "contradicted").otherwise("unannounced")
-    return compared.where(announced | jumps).withColumn("status", status)
+    judged = compared.withColumn("status", status).where(F.col("status").isNotNull())
+    return judged.drop("from_earlier", "to_later", "drop")

@@ -14,8 +14,7 @@ from barmill.plans.sql import LEDGER_PROCESSED_DATES_SQL
 from barmill.report.sql import SPLIT_ADJUSTED_REPORT_SQL
 from barmill.sources.sql import DELIVERED_BARS, IS_DATED
 
-BAR_VALIDATION_QUARANTINE_SQL = f"""
-SELECT {BAR_KEY}, arrived_at,
+REJECTION_REASON = f"""
        CASE WHEN NOT {IS_COMPLETE} THEN 'incomplete'
             WHEN NOT {valid_date("trade_date")} THEN 'bad_date'
             WHEN NOT {valid_time("trade_time")} THEN 'bad_time'
@@ -25,7 +24,10 @@ SELECT {BAR_KEY}, arrived_at,
               OR end_price NOT BETWEEN min_price AND max_price THEN 'bad_range'
             WHEN is_trading_day IS NOT TRUE THEN 'closed_day'
             WHEN trade_time < open_time OR trade_time >= close_time THEN 'off_session'
-       END AS reason
+       END"""
+
+BAR_VALIDATION_QUARANTINE_SQL = f"""
+SELECT {BAR_KEY}, arrived_at, {REJECTION_REASON} AS reason
 FROM minute_bars LEFT JOIN trading_calendar ON trade_date = calendar_date::VARCHAR
 WHERE reason IS NOT NULL"""
 
@@ -126,15 +128,31 @@ SELECT object_key, original_key, modified_at, count(*) AS doubled_bars,
 FROM {DELIVERED_BARS} JOIN originals USING (object_key)
 WHERE object_key <> original_key AND {IS_COMPLETE} GROUP BY ALL"""
 
+
+def _jump(earlier: str, later: str) -> str:
+    rise, fall = f"{later}.low / {earlier}.high", f"{later}.high / {earlier}.low"
+    return f"""CASE WHEN {rise} > 1.2 THEN {rise} WHEN {fall} * 1.2 < 1 THEN {fall}
+                    WHEN {rise} > 0 THEN 1 END"""
+
+
 SPLIT_PRICE_CHECK_SQL = f"""
-WITH days AS (
-    SELECT isin, trade_date, split_factor, low / split_factor AS low, high / split_factor AS high
-    FROM {TRADING_DAYS} JOIN ({SPLIT_ADJUSTED_REPORT_SQL}) USING (isin, trade_date))
-SELECT now.isin, now.trade_date, was.trade_date AS previous_date,
-       was.split_factor / now.split_factor AS announced_ratio,
-       CASE WHEN now.low / was.high > 1.2 THEN now.low / was.high
-            WHEN now.high / was.low * 1.2 < 1 THEN now.high / was.low END AS jump_ratio,
-       CASE WHEN jump_ratio IS NULL THEN 'confirmed' WHEN announced_ratio = 1 THEN 'unannounced'
-            ELSE 'contradicted' END AS status
-FROM days now ASOF JOIN days was ON now.isin = was.isin AND now.trade_date > was.trade_date
-WHERE jump_ratio IS NOT NULL OR announced_ratio <> 1"""
+WITH days AS MATERIALIZED (
+    SELECT isin, trade_date, split_factor, low / split_factor AS low, high / split_factor AS high,
+           (ln(opening) + ln(closing)) / 2 AS level,
+           row_number() OVER (PARTITION BY isin ORDER BY trade_date) AS n
+    FROM {TRADING_DAYS} JOIN ({SPLIT_ADJUSTED_REPORT_SQL}) USING (isin, trade_date)),
+compared AS (
+    SELECT now.isin, now.trade_date, was.trade_date AS previous_date,
+           was.split_factor / now.split_factor AS announced_ratio,
+           nullif({_jump("was", "now")}, 1) AS jump_ratio, {_jump("was", "later")} AS to_later,
+           sign(jump_ratio - 1) = sign(to_later - 1)
+               AND sign(jump_ratio - 1) = sign({_jump("earlier", "now")} - 1) AS lasts,
+           abs(was.level - now.level - ln(announced_ratio)) < abs(was.level - now.level) AS fits
+    FROM days now JOIN days was ON was.isin = now.isin AND was.n = now.n - 1
+    LEFT JOIN days earlier ON earlier.isin = now.isin AND earlier.n = now.n - 2
+    LEFT JOIN days later ON later.isin = now.isin AND later.n = now.n + 1)
+SELECT isin, trade_date, previous_date, announced_ratio, jump_ratio,
+       CASE WHEN lasts THEN if(announced_ratio = 1, 'unannounced', 'contradicted')
+            WHEN jump_ratio IS NULL AND fits AND coalesce(to_later, 1) = 1 THEN 'confirmed'
+            ELSE 'inconclusive' END AS status
+FROM compared WHERE announced_ratio <> 1 OR jump_ratio IS NOT NULL AND lasts IS NOT FALSE"""

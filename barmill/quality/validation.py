@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barmill.functions.dates import is_valid_time, valid_date
 from barmill.operators.bars import has_usable_prices, is_complete, sound_bars
-from barmill.operators.joins import lookup_join
+from barmill.operators.joins import lookup_join, summary_join
 from barmill.operators.quantiles import values_at_ranks
 from barmill.schema import BAR_KEY, DAY_KEY
 from barmill.sinks.files import read_files, write_files
@@ -70,11 +70,11 @@ def price_spikes(
         ranks={"lower": lambda n: F.floor((n + 1) / 2), "upper": lambda n: F.floor(n / 2) + 1},
     )
     medians = middle.where(F.col("group_size") >= min_bars).select(
-        *DAY_KEY, ((F.col("lower") + F.col("upper")) / 2).alias("day_median")
+        *DAY_KEY, "group_size", ((F.col("lower") + F.col("upper")) / 2).alias("day_median")
     )
     ratio = F.try_divide("start_price", "day_median")
     return (
-        lookup_join(prices, materialize(medians), DAY_KEY)
+        summary_join(prices, materialize(medians), DAY_KEY, "group_size")
         .where(~ratio.between(*usual_ratios))
         .select(*prices.columns, "day_median", ratio.alias("price_ratio"))
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from barmill.defaults import TRAIN_THROUGH
 from barmill.models import queries
 from barmill.models.correction_risk import score_correction_risk
+from barmill.models.factor import factor_loadings
 from barmill.models.forecasts import fit_least_squares, forecast_volumes
 from barmill.models.neighbours import nearest_neighbours
 from barmill.models.regimes import RegimeModel, fit_regimes, label_regimes, regime_series
@@ -165,6 +166,26 @@ def test_neighbours_across_many_shards_and_one_crowded_cell(spark):
     check_neighbours(nearest_neighbours(vectors, shard_size=64), table)
 
 
+def test_both_vector_models_take_thousands_of_dates(spark):
+    random = np.random.default_rng(6)
+    matrix = np.outer(random.normal(size=40), random.normal(size=6000))
+    matrix += random.normal(size=matrix.shape)
+    matrix[random.random(matrix.shape) < 0.85] = np.nan
+    table = pd.DataFrame(matrix / 100, [f"i{number:02}" for number in range(40)], dates(6000))
+    vectors = return_vectors(as_returns(spark, table).where("NOT isnan(daily_return)").dropna())
+    check_neighbours(nearest_neighbours(vectors), table)
+
+    dense = table.fillna(0).to_numpy()
+    loadings = dense @ np.linalg.svd(dense, full_matrices=False).Vh[0]
+    found = factor_loadings(vectors).toPandas().sort_values("isin")
+    np.testing.assert_allclose(found["loading"], loadings * np.sign(loadings.sum()), atol=1e-9)
+
+
+def test_opposites_are_each_others_only_neighbours(spark):
+    table = pd.DataFrame(np.outer([1, -1], np.arange(1, 21)) / 1000, list("ab"), dates(20))
+    check_neighbours(nearest_neighbours(return_vectors(as_returns(spark, table))), table)
+
+
 def test_a_small_market_has_fewer_neighbours(spark):
     table = pd.DataFrame(np.random.default_rng(4).normal(size=(3, 20)), list("abc"), dates(20))
     check_neighbours(nearest_neighbours(return_vectors(as_returns(spark, table))), table)
@@ -212,24 +233,34 @@ def test_regime_probabilities_match_a_sum_over_all_paths():
     assert (moves.sum(), likelihood) == pytest.approx((2, math.log(weights.sum())))
 
 
-def test_planted_turbulence_is_found(spark):
+@pytest.mark.parametrize(("with_spells", "factor"), [(100, 4), (15, 2.5), (0, 1)])
+def test_planted_turbulence_is_found_and_noise_is_not(spark, with_spells, factor):
     random = np.random.default_rng(5)
-    rows, truth = [("one day", "2022-01-01", 1.0, 1.0, 1.0, 0)], {}
-    for number in range(20):
+    rows, planted = [("one day", "2022-01-01", 1.0, 1.0, 1.0, 0)], set()
+    for number in range(100):
         close, size, start = 50.0, 10 ** random.uniform(2, 6), random.integers(5, 40)
+        noise = random.uniform(0.2, 0.6)
         for index, day in enumerate(dates(60)):
-            scale = 4 if start <= index < start + 15 else 1
+            scale = factor if number < with_spells and start <= index < start + 15 else 1
             close *= math.exp(random.normal(0, 0.005 * scale))
-            spread, volume = scale * random.lognormal(0, 0.4, 2) * (0.01, size)
+            spread, volume = scale * random.lognormal(0, noise, 2) * (0.01, size)
             rows.append((str(number), day, close, close, close * (1 + spread), int(volume)))
-            truth[str(number), day] = "turbulent" if scale > 1 else "calm"
+            planted.update([(str(number), day)] * (scale > 1))
     schema = "isin string, trade_date string, close double, low double, high double, volume bigint"
 
     series = regime_series(frame(spark, schema, rows))
-    found = label_regimes(series, fit_regimes(series)).collect()
+    labelled = label_regimes(series, fit_regimes(series)).collect()
+
+    found = {(row.isin, row.trade_date) for row in labelled if row.regime == "turbulent"}
+    assert len(labelled) == len(rows) and len(found ^ planted) < 0.03 * len(rows)
+    assert len(found & planted) >= 0.85 * len(planted) and len(found - planted) < 0.01 * len(rows)
+
 
-    assert len(found) == len(rows)
-    assert np.mean([row.regime == truth.get((row.isin, row.trade_date)) for row in found]) > 0.97
+def test_a_fit_that_runs_out_of_passes_says_so(spark, data_dir, caplog):
+    trades = read_bars(spark, data_dir)
+    fit_regimes(regime_series(trading_days(trades)), max_passes=1, min_gain=0)
+    segment_profiles(hourly_profiles(trades), max_passes=1)
+    assert caplog.text.count("not converged") == 2
 
 
 def test_every_traded_day_gets_a_regime(spark, duck, data_dir):

@@ -80,17 +80,27 @@ def test_a_returning_ticker_starts_a_new_range(spark):
     )
 
 
-def test_a_jump_is_explained_only_by_a_matching_split(spark):
-    next_day = {"split": [5.0], "unannounced": [5.0], "called off": [10.0], "typo": [1.0, 10.0]}
-    rows = [bar(isin, price=10.0) for isin in next_day]
-    rows += [bar(isin, "2022-02-02", price=p) for isin, prices in next_day.items() for p in prices]
-    splits = [(1, isin, "split", date(2022, 2, 2), 2.0) for isin in ("split", "called off")]
+def test_a_split_needs_a_matching_move_and_a_jump_must_last(spark):
+    # The prices of four days, the split announced for the third, and the verdict.
+    cases = {
+        "split": ([10, 10, 5, 5], 2.0, "confirmed"),
+        "small split": ([11, 11, 10, 10], 1.1, "confirmed"),
+        "unmoved": ([10, 10, 10, 10], 1.1, "inconclusive"),
+        "dip on the day": ([10, 10, 5, 10], 2.0, "inconclusive"),
+        "called off": ([10, 10, 10, 10], 2.0, "contradicted"),
+        "unannounced": ([10, 10, 5, 5], None, "unannounced"),
+        "too recent": ([10, 10, 5], None, "inconclusive"),
+        "dip": ([10, 10, 1, 10, 10], None, None),
+        "typo": ([10, 10, 10, 10], None, None),
+    }
+    rows = [bar("typo", f"2022-02-0{day}", price=1.0) for day in (3, 4)]
+    for isin, (prices, _, _) in cases.items():
+        rows += [bar(isin, f"2022-02-0{day}", price=price) for day, price in enumerate(prices, 1)]
+    splits = [(1, isin, "split", date(2022, 2, 3), ratio) for isin, (_, ratio, _) in cases.items()]
     checked = check_splits(trading_days(bars(spark, *rows)), frame(spark, ACTION_SCHEMA, splits))
-    assert_rows(
-        checked.select("isin", "announced_ratio", "jump_ratio", "status"),
-        [
-            ("split", 2.0, None, "confirmed"),
-            ("unannounced", 1.0, 0.5, "unannounced"),
-            ("called off", 2.0, 2.0, "contradicted"),
-        ],
-    )
+    expected = [(isin, "2022-02-03", status) for isin, (_, _, status) in cases.items() if status]
+    # Coming back from the announced level is a jump of its own, on the last day that is known.
+    expected.append(("dip on the day", "2022-02-04", "inconclusive"))
+    assert_rows(checked.select("isin", "trade_date", "status"), expected)
+    jumps = checked.dropna(subset="jump_ratio").select("announced_ratio", "jump_ratio")
+    assert_rows(jumps, [(2.0, 2.0), (1.0, 0.5), (1.0, 0.5), (1.0, 2.0)])
