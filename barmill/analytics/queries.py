@@ -101,6 +101,21 @@ def portfolio_valuation(
     return valuation.value_portfolios(holdings, _days(spark, data_dir), calendar, first, last)
 
 
+def portfolio_value_at_risk(
+    spark: SparkSession, data_dir: str, after: date = FEEDS_FROM, as_of: date = FEEDS_THROUGH
+) -> DataFrame:
+    """Replay past price moves on each portfolio for its one-day 95% value at risk."""
+    calendar = read_table(spark, data_dir, "trading_calendar")
+    day = calendar["calendar_date"]
+    return valuation.value_at_risk(
+        read_table(spark, data_dir, "holdings"),
+        _days(spark, data_dir),
+        read_table(spark, data_dir, "corporate_actions"),
+        calendar.where(calendar["is_trading_day"] & (day > after) & (day <= as_of)),
+        as_of,
+    )
+
+
 def industry_correlations(
     spark: SparkSession, data_dir: str, at_least: float | None = None
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """The analytics that have an exact result, restated in DuckDB SQL."""
 
 from barmill.operators.sql import DAILY_RETURNS, MINUTE, SOUND_BARS, TRADING_DAYS, valid_date
-from barmill.report.sql import DAILY_REPORT_SQL
+from barmill.report.sql import DAILY_REPORT_SQL, SPLIT_ADJUSTED_REPORT_SQL
 from barmill.revisions.sql import WAREHOUSE_DEDUP_SQL
 
 _BY_DAY = "WINDOW w AS (PARTITION BY isin ORDER BY trade_date)"
@@ -187,3 +187,30 @@ clusters AS (
     SELECT isin, min(reached) AS cluster_isin, count(*) AS cluster_size FROM reach GROUP BY isin)
 SELECT * FROM clusters JOIN (SELECT isin, count(*) AS links FROM edges GROUP BY isin) USING (isin)
 """
+
+PORTFOLIO_VALUE_AT_RISK_SQL = f"""
+WITH prices AS (
+    SELECT isin, arg_max(closing, trade_date) AS price FROM {TRADING_DAYS}
+    WHERE trade_date <= '2022-03-31' GROUP BY isin),
+lots AS MATERIALIZED (
+    SELECT portfolio_id, isin, units * price AS worth FROM holdings LEFT JOIN prices USING (isin)
+    WHERE isin IS NOT NULL AND units IS NOT NULL AND valid_from <= '2022-03-31'
+      AND coalesce(valid_to > '2022-03-31', true)),
+scenarios AS (
+    SELECT calendar_date::VARCHAR AS trade_date FROM trading_calendar
+    WHERE is_trading_day AND calendar_date BETWEEN '2022-01-04' AND '2022-03-31'),
+moves AS (
+    SELECT isin, trade_date, adjusted_close / lag(adjusted_close) OVER w - 1 AS move
+    FROM ({SPLIT_ADJUSTED_REPORT_SQL}) {_BY_DAY}),
+worst AS (
+    SELECT portfolio_id, -sum(worth * coalesce(move, 0)) AS loss
+    FROM lots JOIN scenarios ON true LEFT JOIN moves USING (isin, trade_date)
+    GROUP BY portfolio_id, trade_date
+    QUALIFY row_number() OVER (PARTITION BY portfolio_id ORDER BY loss DESC)
+            <= ceil(count(*) OVER (PARTITION BY portfolio_id) / 20))
+SELECT * FROM (
+    SELECT portfolio_id, sum(worth) AS market_value, count(*) - count(worth) AS unpriced_lots
+    FROM lots GROUP BY portfolio_id HAVING count(worth) > 0)
+LEFT JOIN (
+    SELECT portfolio_id, min(loss) AS value_at_risk, avg(loss) AS expected_shortfall
+    FROM worst GROUP BY portfolio_id) USING (portfolio_id)"""

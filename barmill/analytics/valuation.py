@@ -1,5 +1,6 @@
 """Closes carried over the days without trades, and portfolios valued at them."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from barmill.functions.dates import as_date
 from barmill.operators.history import carry_forward, date_span
 from barmill.operators.joins import lookup_join
+from barmill.operators.series import by_day
+from barmill.report.corporate import with_split_factor
 from barmill.storage import materialize
 
 
@@ -67,3 +70,72 @@ def value_portfolios(
             F.sum(F.col("units") * price).alias("market_value"),
         )
     )
+
+
+def value_at_risk(
+    holdings: DataFrame,
+    days: DataFrame,
+    actions: DataFrame,
+    scenarios: DataFrame,
+    as_of: date,
+    tail_percent: int = 5,
+) -> DataFrame:
+    """Replay the moves of each ``calendar_date`` in ``scenarios`` on the lots held on ``as_of``.
+
+    A move is the split-adjusted close over the preceding one; without a trade there is none. Of the
+    worst ``tail_percent`` percent of a portfolio's losses, ``value_at_risk`` is the least and
+    ``expected_shortfall`` the mean. Only portfolios with a priced lot are returned.
+
+    Each task sums its own positions by scenario, so a portfolio's list is bounded by the calendar.
+    """
+    count = scenarios.count()
+    tail = math.ceil(count * tail_percent / 100)
+    adjusted = F.try_divide("close", "split_factor")
+    moves = with_split_factor(days, actions).select(
+        "isin",
+        as_date("trade_date").alias("calendar_date"),
+        "close",
+        (F.try_divide(adjusted, F.lag(adjusted).over(by_day())) - 1).alias("move"),
+    )
+    replayed = scenarios.select("calendar_date", F.lit(True).alias("is_replayed"))
+    day = F.col("calendar_date")
+    instruments = (
+        lookup_join(moves, replayed, ["calendar_date"], "left")
+        .groupBy("isin")
+        .agg(
+            F.max_by("close", F.when(day <= as_of, day)).alias("price"),
+            F.collect_list(F.when(F.col("is_replayed"), F.struct(day, "move"))).alias("moves"),
+        )
+    )
+    is_held = (F.col("valid_from") <= as_of) & F.coalesce(F.col("valid_to") > as_of, F.lit(True))
+    positions = (
+        holdings.dropna(subset=["isin", "units"])
+        .where(is_held)
+        .groupBy("portfolio_id", "isin")
+        .agg(F.sum(F.col("units").cast("double")).alias("units"), F.count("*").alias("lots"))
+        .transform(lookup_join, materialize(instruments), ["isin"], "left")
+        .withColumn("value", F.col("units") * F.col("price"))
+    )
+
+    value = F.col("value")
+    totals = positions.groupBy("portfolio_id").agg(
+        F.sum(value).alias("market_value"),
+        F.sum(F.when(value.isNull(), F.col("lots")).otherwise(0)).alias("unpriced_lots"),
+    )
+    losses = (
+        positions.select("portfolio_id", value, F.inline("moves"))
+        .groupBy("portfolio_id", day)
+        .agg((0.0 - F.sum(value * F.col("move"))).alias("loss"))
+        .groupBy("portfolio_id")
+        .agg(F.collect_list("loss").alias("losses"))
+    )
+    known = F.coalesce("losses", F.array())
+    padded = F.concat(known, F.array_repeat(F.lit(0.0), count - F.size(known)))
+    worst = F.slice(F.sort_array(padded, asc=False), 1, tail)
+    mean = F.try_divide(F.aggregate(worst, F.lit(0.0), lambda a, b: a + b), F.lit(tail))
+    return (
+        totals.where(F.col("market_value").isNotNull())
+        .join(losses, "portfolio_id", "left")
+        .withColumns({"value_at_risk": F.array_min(worst), "expected_shortfall": mean})
+        .drop("losses")
+    )

@@ -4,7 +4,7 @@ Bars are reduced once per feed, whatever the number of jobs that share it, and t
 to the daily candles. No step loops over jobs.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -20,6 +20,7 @@ from barmill.plans.ledger import Ledger, stamp_entries
 from barmill.report.daily import report_measures, with_previous
 from barmill.schema import DAY_KEY, REPORT_SCHEMA, VOLUME
 from barmill.sinks.files import FILE_FORMATS
+from barmill.sinks.named import write_named
 from barmill.sinks.partitioned import PartitionedStore
 from barmill.storage import cached, materialize
 
@@ -55,31 +56,75 @@ def run_all_jobs(
     Jobs without a feed or a valid first date are skipped. Only the dates that some job still needs
     are read.
     """
-    today = now.date()
-    progress = job_progress(jobs, ledger.entries(to_append=True), today)
-    due = materialize(progress.select("job_name", "feed_id", "report_from").dropna())
-    ranges = due.select(
-        "job_name",
-        "feed_id",
-        F.date_sub("report_from", lookback_days).cast("string").alias("read_from"),
-        F.col("report_from").cast("string"),
+    due = _due(jobs, ledger, now.date())
+    with cached(_due_reports(due, bars, now.date(), lookback_days)) as reports:
+        target.publish(reports, now)
+    ledger.append(stamp_entries(planned_days(due, now.date(), lookback_days=0), now))
+
+
+def publish_named_reports(
+    jobs: DataFrame,
+    bars: DataFrame,
+    ledger: Ledger,
+    root: str,
+    now: datetime,
+    stamp_format: str = "%Y%m%d_%H%M%S",
+    lookback_days: int = 1,
+) -> DataFrame:
+    """Run each job as :func:`run_all_jobs` does, into ``{root}/{dest_key}{stamp}.{dest_format}``.
+
+    ``status`` is the first that applies: ``skipped`` (nothing is due), ``empty``, ``wrong_format``,
+    ``bad_key`` (the name has an empty, ``.`` or ``..`` part, or another job has it too) and
+    ``written``. Days are recorded for written and empty reports, once all outputs are in place.
+    ``rows_written``, ``total_volume`` and ``days_recorded`` are read back from storage.
+    """
+    due = _due(jobs, ledger, now.date())
+    reports = materialize(_due_reports(due, bars, now.date(), lookback_days))
+    name = F.concat("dest_key", F.lit(f"{now.strftime(stamp_format)}."), "dest_format")
+    named = jobs.select("job_name", "dest_format", name.alias("name"))
+    claims = named.groupBy("name").count().where(F.col("count") > 1)
+    has_odd_part = F.arrays_overlap(F.split("name", "/"), F.lit(["", ".", ".."]))
+    status = (
+        F.when(F.col("report_from").isNull(), "skipped")
+        .when(F.col("has_rows").isNull(), "empty")
+        .when(~F.col("dest_format").isin(*FILE_FORMATS).eqNullSafe(True), "wrong_format")
+        .when(has_odd_part | F.col("count").isNotNull(), "bad_key")
+        .otherwise("written")
     )
-    earliest = ranges.agg(F.min("read_from")).first()[0]
-    if earliest is None:
-        return
-    needed = bars.where(
-        F.col("trade_date").between(earliest, str(today)) & valid_date("trade_date").isNotNull()
+    filled = reports.select("job_name", F.lit(True).alias("has_rows")).distinct()
+    outcomes = materialize(
+        lookup_join(named, claims, ["name"], "left")
+        .join(due, "job_name", "left")
+        .join(filled, "job_name", "left")
+        .withColumns({"status": status, "output_key": F.when(status == "written", F.col("name"))})
+    )
+
+    accepted = outcomes.select("job_name", "dest_format", "output_key").dropna()
+    rows = lookup_join(reports, accepted, ["job_name"])
+    parts = [(rows.where(F.col("dest_format") == kind), kind) for kind in FILE_FORMATS]
+    written = [
+        write_named(part.drop("job_name", "dest_format"), root, kind, VOLUME) for part, kind in parts
+    ]
+
+    entries_before = ledger.entries()
+    finished = outcomes.where(F.col("status").isin("written", "empty"))
+    ledger.append(stamp_entries(planned_days(finished, now.date(), lookback_days=0), now))
+    recorded = ledger.entries().exceptAll(entries_before).groupBy("job_name").count()
+    return (
+        outcomes.select("job_name", "status", "output_key")
+        .transform(lookup_join, reduce(DataFrame.union, written), ["output_key"], "left")
+        .join(recorded, "job_name", "left")
+        .select("job_name", "status", "output_key", "rows", "total", "count")
+        .toDF("job_name", "status", "output_key", "rows_written", "total_volume", "days_recorded")
+        .fillna(0)
     )
-    with cached(job_reports(needed, ranges)) as reports:
-        target.publish(reports, now)
-    ledger.append(stamp_entries(planned_days(due, today, lookback_days=0), now))
 
 
 def export_job_reports(jobs: DataFrame, bars: DataFrame, root: str) -> DataFrame:
     """Export each job's whole report to ``{root}/{format}/job_name={job}``, and say how it went.
 
-    ``status`` is ``empty``, ``wrong_format`` or ``written``, and only the last creates a folder.
-    ``rows_written`` and ``total_volume`` are taken from the written files.
+    Each run needs a new ``root``. ``status`` is ``empty``, ``wrong_format`` or ``written``, and
+    only the last creates a folder. ``rows_written`` and ``total_volume`` are read from the files.
     """
     usable = jobs.where(valid_date("first_extract_date").isNotNull()).select(
         "job_name",
@@ -103,11 +148,31 @@ def export_job_reports(jobs: DataFrame, bars: DataFrame, root: str) -> DataFrame
     )
 
 
+def _due(jobs: DataFrame, ledger: Ledger, today: date) -> DataFrame:
+    """The jobs that have a feed and an outstanding day."""
+    progress = job_progress(jobs, ledger.entries(to_append=True), today)
+    return materialize(progress.select("job_name", "feed_id", "report_from").dropna())
+
+
+def _due_reports(due: DataFrame, bars: DataFrame, today: date, lookback_days: int) -> DataFrame:
+    ranges = due.select(
+        "job_name",
+        "feed_id",
+        F.date_sub("report_from", lookback_days).cast("string").alias("read_from"),
+        F.col("report_from").cast("string"),
+    )
+    earliest = ranges.agg(F.min("read_from")).first()[0]
+    needed = bars.where(
+        F.col("trade_date").between(earliest, str(today)) & valid_date("trade_date").isNotNull()
+    )
+    return job_reports(needed, ranges)
+
+
 def _export(reports: DataFrame, root: str, file_format: str) -> DataFrame:
     """Write the reports that ask for one format, and read that format's folder back."""
     path = f"{root}/{file_format}"
     store = PartitionedStore(reports.sparkSession, path, ("job_name",), file_format)
-    store.replace_partitions(reports.where(F.col("dest_format") == file_format).drop("dest_format"))
+    store.create(reports.where(F.col("dest_format") == file_format).drop("dest_format"))
     # A folder name cannot tell an empty job name from a null one.
     written = store.read(JOB_REPORT_SCHEMA).fillna({"job_name": ""})
     return written.withColumn("dest_format", F.lit(file_format))

@@ -7,14 +7,18 @@ from datetime import date, datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barmill.errors import SettingsError
 from barmill.functions.dates import local_time
+from barmill.jobs.candle_store import merge_with_stored
+from barmill.operators.candles import candles
 from barmill.plans.extraction import RunPlan, plan_run, still_current
 from barmill.plans.ledger import Ledger
-from barmill.report.daily import build_report
+from barmill.report.daily import bind_roles, build_report, report_of_days
 from barmill.report.settings import BarRoles, ChangeRule, ReportNames
-from barmill.sources.buckets import Bucket, day_prefixes
+from barmill.schema import DAY_KEY
+from barmill.sources.buckets import Bucket, day_prefixes, distinct_pieces
 from barmill.sources.csv_batch import CsvDialect
 from barmill.sources.csv_objects import CSV_BAR_COLUMNS, parse_objects, require_in_some_header
 from barmill.storage import cached
@@ -55,10 +59,15 @@ class ReportJob:
     """The settings of one report job.
 
     ``columns`` gives the header names and types to read. A record that lacks one of them is
-    dropped, and a name that no object has is an error. ``stamp_column`` adds the run's time to
-    every published row. With ``record_dates`` off, the ledger is only read, and every run reports
-    the same days again. With ``redo_late_days``, a recorded day is outstanding again once another
-    of its objects has landed.
+    dropped, and with ``require_columns`` a name that no object has is an error. With
+    ``distinct_objects``, byte-identical objects of one run count once. ``stamp_column`` adds the
+    run's time to every published row. With ``record_dates`` off, the ledger is only read, and every
+    run reports the same days again.
+
+    ``candle_store`` is a folder in which the job keeps the unrounded daily figures of all that it
+    has read. A run then publishes every day that its objects have bars of, with the changes of one
+    run over all objects, however short the look-back. With ``redo_late_days``, which needs that
+    folder, a recorded day is outstanding again once another of its objects has landed.
 
     The ledger is written last, so a run that stops early is simply repeated. A
     :class:`~barmill.sinks.partitioned.PartitionedStore` then holds each row exactly once;
@@ -77,11 +86,16 @@ class ReportJob:
     lookback_days: int = 1
     stamp_column: str | None = None
     record_dates: bool = True
+    require_columns: bool = True
+    distinct_objects: bool = False
+    candle_store: str | None = None
     redo_late_days: bool = False
 
     def __post_init__(self) -> None:
         if self.lookback_days < 0:
             raise SettingsError("lookback_days must not be negative")
+        if self.redo_late_days and not self.candle_store:
+            raise SettingsError("redo_late_days needs a candle_store, or it would erase changes")
 
     def run(self, now: datetime | None = None) -> RunOutcome:
         """Publish the outstanding days through the day of ``now``, then record them.
@@ -111,7 +125,8 @@ class ReportJob:
             logger.info("published to %s", published_to)
         else:
             # A misspelt or renamed column empties the report; those days must not be recorded.
-            require_in_some_header(self._objects(plan), self.columns, self.dialect)
+            if self.require_columns:
+                require_in_some_header(self._objects(plan), self.columns, self.dialect)
             logger.info("the report is empty, so nothing was published")
         return RunOutcome(now, plan, published_to)
 
@@ -130,7 +145,17 @@ class ReportJob:
     def report(self, plan: RunPlan) -> DataFrame:
         """The report of the planned days."""
         roles = replace(self.roles, required=(*self.roles.required, *self.columns))
-        return build_report(self.extract(plan), plan.report_from, roles, self.names, self.change)
+        if not self.candle_store:
+            bars = self.extract(plan)
+            return build_report(bars, plan.report_from, roles, self.names, self.change)
+        records = parse_objects(self._objects(plan), self.columns, self.dialect)
+        bars = bind_roles(records, roles, F.substring("object_key", 1, 10).alias("source_date"))
+        fresh = candles(bars, ["source_date", *DAY_KEY], close_price="close_price")
+        days, revised_from = merge_with_stored(fresh, self.candle_store, self.first_date)
+        return report_of_days(days, revised_from, self.names, self.change)
 
     def _objects(self, plan: RunPlan) -> DataFrame:
-        return self.source.csv_pieces(day_prefixes(plan.read_from, plan.today), self.dialect)
+        prefixes = day_prefixes(plan.read_from, plan.today)
+        if self.distinct_objects:
+            return distinct_pieces(self.source, prefixes, self.dialect)
+        return self.source.csv_pieces(prefixes, self.dialect)

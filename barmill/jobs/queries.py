@@ -8,12 +8,19 @@ from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import dataclass, replace
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.defaults import BUCKET_JOB, BUCKET_RUN_AT, FEEDS_RUN_AT, FIRST_REPORT_DATE
-from barmill.jobs.fleet import JOB_REPORT_SCHEMA, export_job_reports, run_all_jobs
+from barmill.jobs.end_of_day import close_books
+from barmill.jobs.fleet import (
+    JOB_REPORT_SCHEMA,
+    export_job_reports,
+    publish_named_reports,
+    run_all_jobs,
+)
 from barmill.jobs.incremental import ReportJob, Target
 from barmill.plans.ledger import SHARED_LEDGER_COLUMNS, Ledger
 from barmill.schema import CHANGE, DAY_KEY, REPORT_COLUMNS, REPORT_SCHEMA, VOLUME
@@ -32,6 +39,9 @@ SCHEDULE = (
     BUCKET_RUN_AT,
 )
 
+# Here a column that no object has is a gap in the deliveries, which gives an empty report.
+_job = partial(ReportJob, require_columns=False)
+
 
 class _Stopped(Exception):
     """Ends a run on purpose."""
@@ -54,6 +64,12 @@ def _copy_of_job_ledger(spark: SparkSession, data_dir: str, folder: str) -> Ledg
     return ledger
 
 
+def _copy_of_shared_ledger(spark: SparkSession, data_dir: str, folder: str) -> Ledger:
+    ledger = Ledger(spark, f"{folder}/ledger", SHARED_LEDGER_COLUMNS)
+    ledger.append(read_table(spark, data_dir, "run_ledger"))
+    return ledger
+
+
 def report_job_warehouse_append(
     spark: SparkSession,
     data_dir: str,
@@ -65,7 +81,7 @@ def report_job_warehouse_append(
     ledger = _copy_of_job_ledger(spark, data_dir, folder)
     archive = read_table(spark, data_dir, "report_archive")
     with working_copy(archive, f"{folder}/warehouse") as warehouse:
-        job = ReportJob(
+        job = _job(
             read_bucket(spark, data_dir),
             ledger,
             warehouse,
@@ -90,7 +106,7 @@ def report_job_snapshot(
     folder = work_folder(spark, "job")
     ledger = _copy_of_job_ledger(spark, data_dir, folder)
     snapshots = SnapshotFolder(spark, f"{folder}/output", key_prefix, stamp_format, file_format)
-    ReportJob(read_bucket(spark, data_dir), ledger, snapshots, first_date).run(now)
+    _job(read_bucket(spark, data_dir), ledger, snapshots, first_date).run(now)
     return snapshots.read(REPORT_SCHEMA)
 
 
@@ -103,7 +119,7 @@ def report_job_first_run(
     """Load all history without a ledger, create one, and show what each recorded day produced."""
     folder = work_folder(spark, "job")
     ledger, store = Ledger(spark, f"{folder}/ledger"), PartitionedStore(spark, f"{folder}/report")
-    ReportJob(read_bucket(spark, data_dir), ledger, store, first_date).run(now)
+    _job(read_bucket(spark, data_dir), ledger, store, first_date).run(now)
 
     produced = (
         store.read(REPORT_SCHEMA)
@@ -130,7 +146,7 @@ def report_job_restart(
     entries_before = ledger.entries()
 
     # A job holds settings only, so every attempt starts from what is in storage.
-    job = ReportJob(read_bucket(spark, data_dir), ledger, store, first_date)
+    job = _job(read_bucket(spark, data_dir), ledger, store, first_date)
     with suppress(_Stopped):
         replace(job, target=_StopAfterPublishing(store)).run(now)
     job.run(now)
@@ -163,7 +179,7 @@ def report_job_scheduled_runs(
     schema = f"run_at timestamp_ntz, {REPORT_SCHEMA}"
     with working_copy(empty_frame(spark, schema), f"{folder}/report") as table:
         for now in schedule:
-            ReportJob(bucket.as_of(now), ledger, table, first_date, stamp_column="run_at").run(now)
+            _job(bucket.as_of(now), ledger, table, first_date, stamp_column="run_at").run(now)
     return read_files(spark, table.location, "parquet", schema)
 
 
@@ -177,7 +193,7 @@ def report_job_backfill(
     """Reprocess from the ledger's oldest gap, replacing just those dates in a store kept by day."""
     folder = work_folder(spark, "job")
     bucket, store = read_bucket(spark, data_dir), PartitionedStore(spark, f"{folder}/report")
-    first_load = ReportJob(
+    first_load = _job(
         bucket.as_of(filled_at),
         Ledger(spark, f"{folder}/ledger"),
         store,
@@ -201,26 +217,66 @@ def report_job_late_files(
     """Run the job twice, the second time from the earliest day whose files landed too late."""
     folder = work_folder(spark, "job")
     bucket, store = read_bucket(spark, data_dir), PartitionedStore(spark, f"{folder}/report")
-    ledger = Ledger(spark, f"{folder}/ledger")
-    job = ReportJob(bucket, ledger, store, first_date, stamp_column="run_at", redo_late_days=True)
+    job = _job(
+        bucket,
+        Ledger(spark, f"{folder}/ledger"),
+        store,
+        first_date,
+        stamp_column="run_at",
+        candle_store=f"{folder}/candles",
+        redo_late_days=True,
+    )
     for run_at in (filled_at, now):
         replace(job, source=bucket.as_of(run_at)).run(run_at)
     return store.read(f"{REPORT_SCHEMA}, run_at timestamp_ntz")
 
 
+def report_job_distinct_objects(
+    spark: SparkSession,
+    data_dir: str,
+    first_date: date = FIRST_REPORT_DATE,
+    now: datetime = BUCKET_RUN_AT,
+) -> DataFrame:
+    """Run the job so that an object that was delivered twice no longer inflates the volume."""
+    folder = work_folder(spark, "job")
+    ledger = _copy_of_job_ledger(spark, data_dir, folder)
+    bucket, snapshots = read_bucket(spark, data_dir), SnapshotFolder(spark, f"{folder}/output")
+    _job(bucket, ledger, snapshots, first_date, distinct_objects=True).run(now)
+    return snapshots.read(REPORT_SCHEMA).select(*REPORT_COLUMNS)
+
+
 def report_job_all_configs(
     spark: SparkSession, data_dir: str, now: datetime = FEEDS_RUN_AT
 ) -> DataFrame:
     """Run every configured report at once, each on its own feed and from its own position."""
     folder = work_folder(spark, "jobs")
-    ledger = Ledger(spark, f"{folder}/ledger", SHARED_LEDGER_COLUMNS)
-    ledger.append(read_table(spark, data_dir, "run_ledger"))
+    ledger = _copy_of_shared_ledger(spark, data_dir, folder)
     table = KeyedTable(spark, f"{folder}/reports", ("job_name", *DAY_KEY), JOB_REPORT_SCHEMA)
     jobs = read_table(spark, data_dir, "report_jobs")
     run_all_jobs(jobs, read_bars(spark, data_dir), ledger, table, now)
     return table.read()
 
 
+def report_job_named_outputs(
+    spark: SparkSession, data_dir: str, now: datetime = FEEDS_RUN_AT, output: str = ""
+) -> DataFrame:
+    """Publish each configured job's report under its own key prefix, run time and format."""
+    folder = work_folder(spark, "jobs")
+    ledger = _copy_of_shared_ledger(spark, data_dir, folder)
+    jobs, bars = read_table(spark, data_dir, "report_jobs"), read_bars(spark, data_dir)
+    return publish_named_reports(jobs, bars, ledger, output or f"{folder}/output", now)
+
+
+def report_job_end_of_day(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+    """Close the books: drop superseded bars, apply corrections, quarantine bad bars and report."""
+    return close_books(
+        read_bars(spark, data_dir),
+        read_table(spark, data_dir, "bar_corrections"),
+        read_table(spark, data_dir, "trading_calendar"),
+        output or work_folder(spark, "books"),
+    )
+
+
 def guarded_report_export(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Export each job's report in its own format, skipping empty ones and refusing bad formats."""
     jobs, bars = read_table(spark, data_dir, "report_jobs"), read_bars(spark, data_dir)

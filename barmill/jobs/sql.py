@@ -1,8 +1,10 @@
 """What the job's runs leave in storage, restated in DuckDB SQL."""
 
-from barmill.operators.sql import report_of, valid_date
+from barmill.operators.sql import IS_COMPLETE, report_of, valid_date
 from barmill.plans.sql import RESUME_POINTS
-from barmill.sources.sql import DELIVERED_BARS
+from barmill.quality.sql import REJECTION_REASON
+from barmill.revisions.sql import BARS_DEDUP_LATEST_SQL, corrected
+from barmill.sources.sql import DELIVERED_BARS, IS_DATED
 
 _FIRST_DATE = "DATE '2022-01-31'"
 _RUN_AT = "2022-02-26 06:00:00"
@@ -54,24 +56,37 @@ REPORT_JOB_SCHEDULED_RUNS_SQL = f"WITH {_DELIVERED} " + " UNION ALL ".join(
     )
 )
 
+_FILLED_AT = "2022-02-10 12:30:00"
 
-def _refilled(filled_at: str, redone_from: str) -> str:
-    return f"""
-    WITH {_DELIVERED}, redone AS {_run(redone_from, landed_only=True)}
-    SELECT *, TIMESTAMP '{_RUN_AT}' AS run_at FROM redone
-    UNION ALL
-    SELECT *, TIMESTAMP '{filled_at}' FROM {_run(_FIRST_DATE, filled_at, landed_only=True)}
-    WHERE trade_date NOT IN (SELECT trade_date FROM redone)"""
-
+REPORT_JOB_BACKFILL_SQL = f"""
+WITH {_DELIVERED}, redone AS {_run(_OLDEST_GAP, landed_only=True)}
+SELECT *, TIMESTAMP '{_RUN_AT}' AS run_at FROM redone
+UNION ALL
+SELECT *, TIMESTAMP '{_FILLED_AT}' FROM {_run(_FIRST_DATE, _FILLED_AT, landed_only=True)}
+WHERE trade_date NOT IN (SELECT trade_date FROM redone)"""
 
 _OLDEST_LATE_DAY = f"""(
     SELECT coalesce(min(TRY_CAST(object_key[1:10] AS DATE)), DATE '2022-02-17') FROM source_files
     WHERE object_key[1:10] BETWEEN '2022-01-31' AND '2022-02-16'
       AND modified_at > '2022-02-16 22:00:00' AND modified_at <= '{_RUN_AT}')"""
 
-REPORT_JOB_BACKFILL_SQL = _refilled("2022-02-10 12:30:00", _OLDEST_GAP)
-
-REPORT_JOB_LATE_FILES_SQL = _refilled("2022-02-16 22:00:00", _OLDEST_LATE_DAY)
+# One run over all that the two runs read; the second stamps the days that its objects reach.
+REPORT_JOB_LATE_FILES_SQL = f"""
+WITH {_DELIVERED},
+seen AS (
+    SELECT *, object_key[1:10] >= ({_OLDEST_LATE_DAY} - 1)::VARCHAR AS again FROM delivered
+    WHERE object_key[1:10] BETWEEN '2022-01-30' AND '2022-02-26' AND modified_at <= '{_RUN_AT}'),
+read AS (SELECT * FROM seen WHERE again OR modified_at <= '2022-02-16 22:00:00')
+SELECT *, if(trade_date >= (SELECT min(trade_date) FROM read WHERE again AND {IS_COMPLETE}),
+             TIMESTAMP '{_RUN_AT}', TIMESTAMP '2022-02-16 22:00:00') AS run_at
+FROM {report_of("read")} WHERE trade_date >= '2022-01-31'"""
+
+REPORT_JOB_DISTINCT_OBJECTS_SQL = f"""
+WITH delivered AS MATERIALIZED (
+    SELECT * FROM {DELIVERED_BARS} WHERE object_key IN (
+        SELECT min(object_key) FROM source_files
+        WHERE {IS_DATED} AND object_key[1:10] >= ({_OLDEST_GAP} - 1)::VARCHAR GROUP BY body))
+SELECT * FROM {_run(_OLDEST_GAP)}"""
 
 REPORT_JOB_ALL_CONFIGS_SQL = f"""
 WITH due AS (SELECT * FROM report_jobs JOIN {RESUME_POINTS} USING (job_name)),
@@ -82,6 +97,39 @@ inputs AS (
 SELECT report.* FROM {report_of("inputs", "job_name, isin")} report JOIN due USING (job_name)
 WHERE trade_date >= resume_at::VARCHAR"""
 
+REPORT_JOB_NAMED_OUTPUTS_SQL = f"""
+WITH sizes AS (
+    SELECT job_name, count(*) AS report_rows, sum(daily_traded_volume)::BIGINT AS volume
+    FROM ({REPORT_JOB_ALL_CONFIGS_SQL}) GROUP BY job_name),
+named AS (SELECT *, dest_key || '20220331_233000.' || dest_format AS name FROM report_jobs),
+judged AS (
+    SELECT *,
+           CASE WHEN feed_id IS NULL OR resume_at IS NULL THEN 'skipped'
+                WHEN report_rows IS NULL THEN 'empty'
+                WHEN dest_format IN ('csv', 'parquet') IS NOT TRUE THEN 'wrong_format'
+                WHEN list_has_any(string_split(name, '/'), ['', '.', '..'])
+                  OR count(*) OVER (PARTITION BY name) > 1 THEN 'bad_key'
+                ELSE 'written' END AS status
+    FROM named LEFT JOIN {RESUME_POINTS} USING (job_name) LEFT JOIN sizes USING (job_name))
+SELECT job_name, status, if(status = 'written', name, NULL) AS output_key,
+       if(status = 'written', report_rows, 0) AS rows_written,
+       if(status = 'written', volume, 0) AS total_volume,
+       if(status IN ('written', 'empty'), DATE '2022-03-31' - resume_at + 1, 0) AS days_recorded
+FROM judged"""
+
+REPORT_JOB_END_OF_DAY_SQL = f"""
+WITH latest AS ({BARS_DEDUP_LATEST_SQL}),
+judged AS MATERIALIZED (
+    SELECT *, {REJECTION_REASON} AS reason
+    FROM ({corrected("latest")}) LEFT JOIN trading_calendar ON trade_date = calendar_date::VARCHAR),
+counts AS (
+    SELECT isin, trade_date, count(*) - count(reason) AS accepted_bars,
+           count(correction_id) FILTER (reason IS NULL) AS amended_bars,
+           count(reason) AS rejected_bars
+    FROM judged GROUP BY ALL)
+SELECT * FROM {report_of("(FROM judged WHERE reason IS NULL)")}
+JOIN counts USING (isin, trade_date)"""
+
 GUARDED_REPORT_EXPORT_SQL = f"""
 WITH sizes AS (
     SELECT job_name, count(*) AS report_rows, sum(daily_traded_volume)::BIGINT AS volume

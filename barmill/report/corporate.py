@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.functions.dates import as_date
@@ -71,6 +71,44 @@ def yields_on_prior_close(days: DataFrame, actions: DataFrame) -> DataFrame:
     return priced.select("isin", "ex_date", "cash_amount", "price_date", "prior_close", percent)
 
 
+def total_returns(days: DataFrame, actions: DataFrame) -> DataFrame:
+    """Restate closes for a holder who keeps all split units and reinvests every dividend.
+
+    ``units_held`` starts at 1. Each day takes the actions since the instrument's preceding day, in
+    order and splits first, and their cash buys units at its close. ``adjusted_close`` is the
+    holding's value, scaled so that the last close is unchanged.
+    """
+    splits = final_terms(actions, "split", "split_ratio").withColumn("cash_amount", F.lit(0.0))
+    paid = final_terms(actions, "dividend", "cash_amount").withColumn("split_ratio", F.lit(1.0))
+    in_order = F.sort_array(F.collect_list(F.struct("ex_date", "cash_amount", "split_ratio")))
+    events = splits.unionByName(paid).groupBy("isin").agg(in_order.alias("events"))
+
+    def holding(units: Column, cash: Column) -> Column:
+        return F.struct(units.alias("units"), cash.alias("cash"))
+
+    def after(own: Column, action: Column) -> Column:
+        return holding(own.units * action.split_ratio, own.cash + own.units * action.cash_amount)
+
+    day, close = as_date("trade_date"), F.col("close")
+    growth = F.aggregate(
+        F.filter("events", lambda due: (due.ex_date > F.col("day_before")) & (due.ex_date <= day)),
+        holding(F.lit(1.0), F.lit(0.0)),
+        after,
+        lambda own: own.units + own.cash / close,
+    )
+    whole = by_day().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    adjusted = F.try_divide(close * F.col("units_held"), F.last("units_held").over(whole))
+    ratio = F.try_divide("adjusted_close", F.lag("adjusted_close").over(by_day()))
+    return (
+        days.withColumn("day_before", F.lag(day).over(by_day()))
+        .join(events, "isin", "left")
+        .withColumn("units_held", F.product(F.coalesce(growth, F.lit(1.0))).over(by_day()))
+        .withColumn("adjusted_close", adjusted)
+        .select(*DAY_KEY, close.alias("closing_price"), "units_held", "adjusted_close")
+        .withColumn("return_ratio", ratio)
+    )
+
+
 def resolve_identifiers(actions: DataFrame) -> DataFrame:
     """Follow each former identifier's newest change to the current one, however long the chain.
 

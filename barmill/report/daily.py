@@ -33,13 +33,20 @@ def build_report(
     summaries instead of bars.
     """
     days = candles(bind_roles(bars, roles), close_price="close_price")
+    return report_of_days(days, first_date, names, change)
+
+
+def report_of_days(
+    days: DataFrame, first_date: date | str | None, names: ReportNames, change: ChangeRule
+) -> DataFrame:
+    """The report of one candle per instrument and day."""
     report = with_previous(days, basis=change.basis).select(*DAY_KEY, *report_measures(change))
     if dict(report.dtypes)[VOLUME] == "double":
         report = report.withColumn(VOLUME, round_cents(VOLUME))
     return from_date(report, first_date).toDF(*astuple(names))
 
 
-def bind_roles(bars: DataFrame, roles: BarRoles) -> DataFrame:
+def bind_roles(bars: DataFrame, roles: BarRoles, *extra: Column) -> DataFrame:
     """Drop incomplete bars and give the role columns the names that the operators work with."""
     prices = {
         "start_price": roles.price,
@@ -57,6 +64,7 @@ def bind_roles(bars: DataFrame, roles: BarRoles) -> DataFrame:
     return complete_bars(bars, checked).select(
         *[named(source).alias(name) for name, source in others.items()],
         *[named(source).cast("double").alias(name) for name, source in prices.items()],
+        *extra,
     )
 
 
@@ -88,6 +96,6 @@ def report_measures(change: ChangeRule = ChangeRule()) -> list[Column]:
     ]
 
 
-def from_date(report: DataFrame, first_date: date | None) -> DataFrame:
+def from_date(report: DataFrame, first_date: date | str | None) -> DataFrame:
     """Cut off the look-back rows. Apply this only after the change has been taken."""
     return report if first_date is None else report.where(F.col("trade_date") >= str(first_date))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barmill.functions.dates import minute_of_day
 from barmill.operators.bars import sound_bars
 from barmill.operators.candles import tick
-from barmill.operators.joins import lookup_join
+from barmill.operators.joins import summary_join
 from barmill.schema import CLOSING, DAY_KEY, OPENING
 from barmill.storage import materialize
 
@@ -18,9 +18,12 @@ def with_open_close(bars: DataFrame) -> DataFrame:
     prices are aggregated and joined back.
     """
     prices = bars.groupBy(*DAY_KEY).agg(
-        F.min(tick())["price"].alias(OPENING), F.max(tick())["price"].alias(CLOSING)
+        F.min(tick())["price"].alias(OPENING),
+        F.max(tick())["price"].alias(CLOSING),
+        F.count("*").alias("_bars"),
     )
-    return lookup_join(bars, materialize(prices), DAY_KEY).select(*bars.columns, OPENING, CLOSING)
+    joined = summary_join(bars, materialize(prices), DAY_KEY, "_bars")
+    return joined.select(*bars.columns, OPENING, CLOSING)
 
 
 def running_report(bars: DataFrame, recent_minutes: int = 30) -> DataFrame:

@@ -99,6 +99,12 @@ def dividend_yields(spark: SparkSession, data_dir: str) -> DataFrame:
     return corporate.yields_on_prior_close(days, read_table(spark, data_dir, "corporate_actions"))
 
 
+def total_return_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restate closes for splits and reinvested dividends, to show what a holder really earned."""
+    days = trading_days(read_bars(spark, data_dir))
+    return corporate.total_returns(days, read_table(spark, data_dir, "corporate_actions"))
+
+
 def isin_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow chains of identifier changes to each former identifier's current one."""
     return corporate.resolve_identifiers(read_table(spark, data_dir, "corporate_actions"))

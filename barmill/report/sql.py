@@ -116,6 +116,32 @@ SELECT paid.isin, ex_date, cash_amount, trade_day AS price_date, closing AS prio
 FROM {_final_terms("dividend", "cash_amount")} paid
 ASOF LEFT JOIN {TRADING_DAYS} d ON d.isin = paid.isin AND ex_date > trade_day"""
 
+TOTAL_RETURN_REPORT_SQL = f"""
+WITH splits AS {_final_terms("split", "split_ratio")},
+days AS (SELECT *, lag(trade_day) OVER (PARTITION BY isin ORDER BY trade_day) AS since
+         FROM {TRADING_DAYS}),
+payments AS (
+    SELECT d.isin, trade_date, cash_amount * coalesce(product(split_ratio), 1) AS cash
+    FROM days d JOIN {_final_terms("dividend", "cash_amount")} paid
+      ON paid.isin = d.isin AND paid.ex_date > since AND paid.ex_date <= trade_day
+    LEFT JOIN splits s ON s.isin = d.isin AND s.ex_date > since AND s.ex_date <= paid.ex_date
+    GROUP BY d.isin, trade_date, paid.ex_date, cash_amount),
+steps AS (
+    SELECT *, coalesce((SELECT product(split_ratio) FROM splits s
+                        WHERE s.isin = d.isin AND ex_date > since AND ex_date <= trade_day), 1)
+              + coalesce((SELECT sum(cash) FROM payments p
+                          WHERE p.isin = d.isin AND p.trade_date = d.trade_date), 0) / closing
+              AS growth
+    FROM days d),
+held AS (
+    SELECT isin, trade_date, closing AS closing_price,
+           product(growth) OVER (PARTITION BY isin ORDER BY trade_date) AS units_held,
+           closing * units_held / product(growth) OVER (PARTITION BY isin) AS adjusted_close
+    FROM steps)
+SELECT *, adjusted_close / lag(adjusted_close) OVER (PARTITION BY isin ORDER BY trade_date)
+          AS return_ratio
+FROM held"""
+
 ISIN_LINEAGE_SQL = """
 WITH RECURSIVE successors AS (
     SELECT isin, last(new_isin ORDER BY ex_date, action_id) AS successor FROM corporate_actions

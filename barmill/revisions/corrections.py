@@ -19,6 +19,9 @@ from barmill.schema import (
     VOLUME,
 )
 from barmill.sinks.keyed import KeyedTable
+from barmill.storage import materialize
+
+_STORED = ("feed_id", *BAR_COLUMNS, "correction_id")
 
 
 def latest_versions(bars: DataFrame) -> DataFrame:
@@ -32,7 +35,7 @@ def latest_versions(bars: DataFrame) -> DataFrame:
 
 
 def effective_corrections(corrections: DataFrame) -> DataFrame:
-    """The last usable correction of each bar key, with ``deleted`` true for a cancellation.
+    """The last usable correction of each bar key, with ``cancelled`` true for a cancellation.
 
     A cancellation needs a whole key, and an amendment a complete bar.
     """
@@ -40,31 +43,51 @@ def effective_corrections(corrections: DataFrame) -> DataFrame:
     is_amend = (F.col("change_type") == "amend") & is_complete(corrections)
     usable = corrections.where(is_complete(corrections, BAR_KEY) & (is_cancel | is_amend))
     last = latest_rows(usable, BAR_KEY, ("issued_at", "correction_id"))
-    return last.select("feed_id", *BAR_COLUMNS, "correction_id", is_cancel.alias("deleted"))
+    return last.select(*_STORED, "issued_at", is_cancel.alias("cancelled"))
+
+
+def corrected(bars: DataFrame, corrections: DataFrame) -> DataFrame:
+    """``bars`` without those of any corrected key, plus the bar of each amendment."""
+    effective = materialize(effective_corrections(corrections))
+    untouched = lookup_join(bars, effective.select(*BAR_KEY), BAR_KEY, "left_anti")
+    amended = effective.where(~F.col("cancelled")).select(*_STORED)
+    return amended.unionByName(untouched.select("feed_id", *BAR_COLUMNS), allowMissingColumns=True)
 
 
 class BarStore:
     """Stored bars into which corrections are merged without rewriting the untouched ones."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = f"feed_id bigint, {BAR_SCHEMA}, correction_id bigint"
-        self._table = KeyedTable(spark, path, BAR_KEY, schema)
+        origin = "correction_id bigint, issued_at timestamp_ntz, cancelled boolean"
+        self._table = KeyedTable(spark, path, BAR_KEY, f"feed_id bigint, {BAR_SCHEMA}, {origin}")
 
     def create(self, bars: DataFrame) -> None:
         """Start the store with the complete bars, repeats included."""
-        uncorrected = F.lit(None).cast("bigint")
-        self._table.create(complete_bars(bars).withColumn("correction_id", uncorrected))
+        uncorrected = {
+            "correction_id": F.lit(None).cast("bigint"),
+            "issued_at": F.lit(None).cast("timestamp_ntz"),
+            "cancelled": F.lit(False),
+        }
+        self._table.create(complete_bars(bars).withColumns(uncorrected))
 
     def correct(self, corrections: DataFrame) -> None:
         """Remove all bars of each corrected key; an amendment then adds its own bar.
 
-        Applying the same corrections again changes nothing. Between calls, the later call wins.
+        The correction that was issued last counts, in whichever call it comes. A cancellation is
+        therefore remembered, and applying the same corrections again changes nothing.
         """
-        self._table.upsert(effective_corrections(corrections), self._table.next_batch_id())
+        order = F.struct("issued_at", "correction_id")
+        applied = self._table.read().where(F.col("correction_id").isNotNull())
+        newer = (
+            effective_corrections(corrections)
+            .join(applied.select(*BAR_KEY, order.alias("applied")), list(BAR_KEY), "left")
+            .where(F.col("applied").isNull() | (order > F.col("applied")))
+        )
+        self._table.upsert(newer, self._table.next_batch_id())
 
     def read(self) -> DataFrame:
         """All bars. ``correction_id`` names the amendment that made a bar, if one did."""
-        return self._table.read()
+        return self._table.read().where(~F.col("cancelled")).select(*_STORED)
 
 
 def restatement(bars: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -73,9 +96,9 @@ def restatement(bars: DataFrame, corrections: DataFrame) -> DataFrame:
     One scan serves both editions of the report: bars are reduced separately by whether they belong
     to the old edition, the new one or both.
     """
-    effective = effective_corrections(corrections)
+    effective = materialize(effective_corrections(corrections))
     superseded = effective.select(*BAR_KEY, F.lit("old").alias("only_in"))
-    amended = effective.where(~F.col("deleted")).select(*BAR_COLUMNS, F.lit("new").alias("only_in"))
+    amended = effective.where("NOT cancelled").select(*BAR_COLUMNS, F.lit("new").alias("only_in"))
     stored = complete_bars(bars).select("feed_id", *BAR_COLUMNS)
     marked = lookup_join(stored, superseded, BAR_KEY, "left").drop("feed_id").unionByName(amended)
 

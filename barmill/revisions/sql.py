@@ -18,7 +18,10 @@ QUALIFY versions = row_number() OVER (
     PARTITION BY {BAR_KEY}
     ORDER BY arrived_at, traded_volume, start_price, end_price, min_price, max_price, mnemonic)"""
 
-APPLY_BAR_CORRECTIONS_SQL = f"""
+
+def corrected(bars: str) -> str:
+    """The complete rows of the relation ``bars`` with all corrections applied."""
+    return f"""
 WITH effective AS (
     SELECT * FROM bar_corrections
     WHERE isin IS NOT NULL AND trade_date IS NOT NULL AND trade_time IS NOT NULL
@@ -28,7 +31,10 @@ WITH effective AS (
 SELECT feed_id, {BAR_COLUMNS}, correction_id FROM effective WHERE change_type = 'amend'
 UNION ALL
 SELECT feed_id, {BAR_COLUMNS}, NULL
-FROM minute_bars ANTI JOIN effective USING ({BAR_KEY}) WHERE {IS_COMPLETE}"""
+FROM {bars} ANTI JOIN effective USING ({BAR_KEY}) WHERE {IS_COMPLETE}"""
+
+
+APPLY_BAR_CORRECTIONS_SQL = corrected("minute_bars")
 
 _AS_TEXT = f"row({MEASURES})::VARCHAR AS figures"
 

@@ -10,17 +10,23 @@ import pytest
 
 from barmill.cli import main
 from barmill.errors import FileFormatError, LedgerError, MissingColumnError, SettingsError
-from barmill.jobs.fleet import JOB_REPORT_SCHEMA, export_job_reports, run_all_jobs
+from barmill.jobs.fleet import (
+    JOB_REPORT_SCHEMA,
+    export_job_reports,
+    publish_named_reports,
+    run_all_jobs,
+)
+from barmill.jobs.folder import report_folder
 from barmill.jobs.incremental import ReportJob
 from barmill.jobs.settings import job_from_settings, load_settings
 from barmill.plans.ledger import SHARED_LEDGER_COLUMNS, Ledger
-from barmill.schema import CHANGE, DAY_KEY, REPORT_SCHEMA
+from barmill.schema import CHANGE, DAY_KEY, REPORT_COLUMNS, REPORT_SCHEMA, VOLUME
 from barmill.sinks.keyed import KeyedTable
 from barmill.sinks.partitioned import PartitionedStore
 from barmill.sinks.snapshots import SnapshotFolder
-from barmill.sources.buckets import FolderBucket
+from barmill.sources.buckets import FolderBucket, TableBucket
 from tests import worked_example
-from tests.support import assert_rows, bar, bars, frame
+from tests.support import CSV_HEADER, OBJECT_SCHEMA, assert_rows, bar, bars, frame
 
 NOW = datetime(2021, 12, 20, 6)
 JOBS = "job_name string, feed_id bigint, first_extract_date string, dest_format string"
@@ -74,7 +80,45 @@ def test_a_late_file_reopens_its_day_only_on_request(job, tmp_path):
         os.utime(file, (landed.timestamp(),) * 2)
     job.run(NOW)
     assert job.plan(NOW.date()) is None
-    assert replace(job, redo_late_days=True).plan(NOW.date()).report_from == date(2021, 12, 18)
+    watchful = replace(job, redo_late_days=True, candle_store=f"{tmp_path}/candles")
+    assert watchful.plan(NOW.date()).report_from == date(2021, 12, 18)
+
+
+def test_redoing_a_monday_gives_what_one_run_over_all_files_gives(spark, job, tmp_path):
+    def delivery(key: str, landed_on: int, *trades: tuple) -> tuple:
+        lines = [f"{isin},M,2022-02-{day:02},{at},{p},{p},{p},{p},1" for isin, day, at, p in trades]
+        return key, datetime(2022, 2, landed_on), "\n".join([CSV_HEADER, *lines]).encode()
+
+    files = [
+        delivery("2022-02-04", 4, ("paused", 4, "09:00", 1.004)),
+        delivery("2022-02-11", 11, ("A", 11, "09:00", 2.004), ("B", 11, "09:00", 7)),
+        delivery("2022-02-14", 14, ("A", 14, "09:00", 3), ("paused", 14, "09:00", 2)),
+        delivery("2022-02-14/late", 16, ("A", 14, "08:00", 4), ("B", 11, "08:00", 5)),
+        delivery("2022-02-16", 16, ("A", 16, "09:00", 5), ("B", 16, "09:00", 6)),
+    ]
+    bucket = TableBucket(frame(spark, OBJECT_SCHEMA, files))
+    whole = replace(job, source=bucket, first_date=date(2022, 2, 1))
+    expected = whole.report(whole.plan(date(2022, 2, 16))).collect()
+
+    stepwise = replace(whole, redo_late_days=True, candle_store=f"{tmp_path}/candles")
+    for now in (datetime(2022, 2, 15, 22), datetime(2022, 2, 16, 22)):
+        outcome = replace(stepwise, source=bucket.as_of(now)).run(now)
+    assert outcome.plan.report_from == date(2022, 2, 14)
+    assert_rows(job.target.read(REPORT_SCHEMA), expected)
+
+
+def test_a_folder_run_accounts_for_hidden_and_empty_files(spark, tmp_path):
+    source = worked_example.deliver(tmp_path / "bucket")
+    hidden = f"{CSV_HEADER}\n{CSV_HEADER}\nB,M,2021-12-17,09:00,1,1,1,1,5\n"
+    (tmp_path / "bucket" / "2021-12-17" / "_b.csv").write_text(hidden)
+    (tmp_path / "bucket" / "2021-12-17" / ".empty").touch()
+    accounts = report_folder(spark, source, f"{tmp_path}/out", date(2021, 12, 17), NOW)
+    assert_rows(
+        accounts.where("file_path RLIKE '/[_.]'"),
+        [("2021-12-17/_b.csv", len(hidden), 2, 1, 5), ("2021-12-17/.empty", 0, 0, 0, 0)],
+    )
+    published = spark.read.parquet(f"{tmp_path}/out/report").groupBy().sum(VOLUME).collect()
+    assert_rows(accounts.groupBy().sum("reported_volume"), published)
 
 
 def test_days_without_data_are_recorded_but_publish_nothing(job, tmp_path):
@@ -139,6 +183,39 @@ def test_only_accepted_exports_get_a_folder(spark, tmp_path):
     assert folders == {"csv/job_name=001", "parquet/job_name=p"}
 
 
+def test_each_job_publishes_under_its_own_name_or_records_nothing(spark, tmp_path):
+    wishes = {
+        "c": (1, "csv", "_a b/c%_"),
+        "p": (1, "parquet", "p_"),
+        "idle": (2, "json", "i_"),
+        "no feed": (None, "csv", "twin_"),
+        "twin": (1, "csv", "twin_"),
+        "up": (1, "csv", "../u_"),
+        "json": (1, None, "j_"),
+    }
+    settings = [(name, feed, "2022-02-01", kind, key) for name, (feed, kind, key) in wishes.items()]
+    jobs = frame(spark, f"{JOBS}, dest_key string", settings)
+    trades = bars(spark, bar("A\nB", volume=7))
+    ledger, out = Ledger(spark, f"{tmp_path}/ledger", SHARED_LEDGER_COLUMNS), tmp_path / "out"
+    (out / "p_earlier").mkdir(parents=True)
+    names = ["_a b/c%_20220202_060000.csv", "p_20220202_060000.parquet"]
+    assert_rows(
+        publish_named_reports(jobs, trades, ledger, str(out), datetime(2022, 2, 2, 6)),
+        [
+            ("c", "written", names[0], 1, 7, 2),
+            ("p", "written", names[1], 1, 7, 2),
+            ("idle", "empty", None, 0, 0, 2),
+            ("no feed", "skipped", None, 0, 0, 0),
+            ("twin", "bad_key", None, 0, 0, 0),
+            ("up", "bad_key", None, 0, 0, 0),
+            ("json", "wrong_format", None, 0, 0, 0),
+        ],
+    )
+    assert sorted(str(file.parent.relative_to(out)) for file in out.rglob("part-*")) == names
+    assert tuple(spark.read.parquet(str(out / names[1])).columns) == REPORT_COLUMNS
+    assert (out / "p_earlier").exists()
+
+
 def test_the_example_settings_show_the_defaults(spark):
     settings = load_settings(str(EXAMPLE))
     del settings["logging"]

@@ -1,12 +1,14 @@
 """Corrections, late bars and the warehouse archive on small inputs."""
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
+from barmill.jobs.end_of_day import close_books
 from barmill.report.daily import build_report
 from barmill.revisions.archive import continue_report
 from barmill.revisions.corrections import BarStore, restatement
 from barmill.revisions.maintained import MaintainedReport
 from barmill.schema import CHANGE, OPENING, REPORT_COLUMNS
+from barmill.sinks.keyed import KeyedTable
 from tests.support import FEED_BAR_SCHEMA, assert_rows, bar, bars, frame
 
 
@@ -41,6 +43,63 @@ def test_the_last_usable_correction_counts_and_may_be_applied_twice(spark, tmp_p
         )
 
 
+def test_an_older_correction_in_a_later_call_changes_nothing(spark, tmp_path):
+    store = BarStore(spark, str(tmp_path))
+    store.create(bars(spark, bar("A"), bar("B")))
+    older = [("cancel", bar("A")), ("amend", bar("B")), ("amend", bar("C"))]
+    messages = corrections(spark, *older, ("amend", bar("A", volume=5)), ("cancel", bar("B")))
+    store.correct(messages.where("correction_id >= 3"))
+    store.correct(messages.where("correction_id < 3"))
+    assert_rows(store.read().select("isin", "traded_volume"), [("A", 5), ("C", 1)])
+
+
+def test_closing_the_books_brings_no_superseded_bar_back(spark, tmp_path):
+    resent = bar(time="09:01", price=-1.0, arrived_at=datetime(2022, 2, 2))
+    times = ("09:00", "09:00", "09:01", "09:02", "09:03", "09:04", "17:00")
+    raw = bars(spark, *[bar(time=time) for time in times], resent, bar(volume=None))
+    messages = corrections(
+        spark,
+        ("amend", bar(time="09:02", volume=5)),
+        ("amend", bar(time="09:03", volume=-5)),
+        ("cancel", bar(time="09:04")),
+    )
+    calendar = frame(
+        spark,
+        "calendar_date date, is_trading_day boolean, open_time string, close_time string",
+        [(date(2022, 2, 1), True, "09:00", "17:00")],
+    )
+    for _ in range(2):
+        report = close_books(raw, messages, calendar, str(tmp_path))
+        assert_rows(report, [("A", "2022-02-01", 10.0, 10.0, 10.0, 10.0, 6, None, 2, 1, 3)])
+    reasons = spark.read.parquet(f"{tmp_path}/bars/verdict=rejected").select("reason")
+    assert_rows(reasons, [("bad_price",), ("bad_volume",), ("off_session",), ("incomplete",)])
+
+
+def test_a_late_bar_reads_as_little_after_many_batches_as_after_few(spark, tmp_path, monkeypatch):
+    fetched, read = [], KeyedTable.read
+
+    def counted(table, scope=None):
+        rows = read(table, scope)
+        if scope:
+            fetched.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "read", counted)
+    days = [str(date(2022, 1, 1) + timedelta(2 * number)) for number in range(31)]
+    batches = [[bar(isin, day, price=1.0 + n) for isin in "ABC"] for n, day in enumerate(days)]
+    for number in (4, 18, 25):
+        batches[number] = [bar("A", days[1], f"08:{59 - number}", float(number))]
+    batches[30] = [bar("B", "2022-01-04")]
+    report = MaintainedReport(spark, str(tmp_path))
+    for number, batch in enumerate(batches):
+        report.add_bars(bars(spark, *batch), number)
+
+    assert [fetched[number] for number in (4, 18, 25, 30)] == [3, 3, 3, 2] and max(fetched) == 3
+    assert any(tmp_path.glob("full/*/day=*"))
+    expected = build_report(bars(spark, *[row for batch in batches for row in batch])).collect()
+    assert_rows(report.read().select(*REPORT_COLUMNS), expected)
+
+
 def test_a_restatement_includes_the_knock_on_change(spark):
     days = [bar(day=f"2022-02-0{number}", price=2.0**number) for number in range(1, 5)]
     messages = corrections(spark, ("cancel", days[1]), ("amend", days[3]), ("amend", bar("new")))
