@@ -101,10 +101,10 @@ def publish_named_reports(
 
     accepted = outcomes.select("job_name", "dest_format", "output_key").dropna()
     rows = lookup_join(reports, accepted, ["job_name"])
-    parts = [(rows.where(F.col("dest_format") == kind), kind) for kind in FILE_FORMATS]
-    written = [
-        write_named(part.drop("job_name", "dest_format"), root, kind, VOLUME) for part, kind in parts
-    ]
+    written = []
+    for file_format in FILE_FORMATS:
+        own = rows.where(F.col("dest_format") == file_format).drop("job_name", "dest_format")
+        written.append(write_named(own, root, file_format, VOLUME))
 
     entries_before = ledger.entries()
     finished = outcomes.where(F.col("status").isin("written", "empty"))

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -47,7 +47,18 @@ def summary_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], size:
 
 def choose_join(lookup: DataFrame) -> Join:
     """Measure ``lookup`` once and return the join to use with it, or with tables of its size."""
-    return _broadcast_join if _fits_broadcast(lookup) else salted_join
+    return join_for_size(lookup.sparkSession, lookup.agg(size_in_memory(lookup)).first()[0])
+
+
+def size_in_memory(rows: DataFrame) -> Column:
+    """An aggregate that measures ``rows``, for a caller that aggregates them anyway."""
+    row_bytes = sum(_bytes(named(field.name), field.dataType) for field in rows.schema)
+    return F.zeroifnull(F.sum(row_bytes))
+
+
+def join_for_size(spark: SparkSession, size: float) -> Join:
+    """The join to use with a lookup of this :func:`size_in_memory`."""
+    return _broadcast_join if size <= broadcast_limit(spark) else salted_join
 
 
 def stream_lookup_join(
@@ -69,8 +80,7 @@ def _broadcast_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
-    row_bytes = sum(_bytes(named(field.name), field.dataType) for field in rows.schema)
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit(rows.sparkSession)
+    return choose_join(rows) is _broadcast_join
 
 
 def _bytes(value: Column, kind: DataType) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barmill.functions.columns import all_of
 from barmill.functions.dates import valid_date
-from barmill.operators.joins import Join, choose_join
+from barmill.operators.joins import join_for_size, size_in_memory
 from barmill.storage import cached
 
 
@@ -34,17 +34,14 @@ class Scope:
         """
         names = self.keys.columns
         in_range = all_of(F.col(name).between(*self._summary[name]) for name in names)
-        return self._join(stored.where(in_range), self.keys, names, "left_semi")
+        join = join_for_size(stored.sparkSession, self._summary.size)
+        return join(stored.where(in_range), self.keys, names, "left_semi")
 
     @cached_property
     def _summary(self) -> Row:
         days = F.collect_set(F.struct(valid_date("trade_date").alias("day"))).alias("days")
         ranges = [F.array(F.min(name), F.max(name)).alias(name) for name in self.keys.columns]
-        return self.keys.agg(days, *ranges).first()
-
-    @cached_property
-    def _join(self) -> Join:
-        return choose_join(self.keys)
+        return self.keys.agg(days, size_in_memory(self.keys).alias("size"), *ranges).first()
 
 
 @contextmanager

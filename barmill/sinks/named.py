@@ -48,7 +48,7 @@ def write_named(rows: DataFrame, root: str, file_format: str, summed: str) -> Da
         .withColumn("number", F.row_number().over(Window.partitionBy("output").orderBy("staged")))
     )
     placed = materialize(files.mapInArrow(place, "output_key string, rows bigint, total bigint"))
-    return placed.groupBy("output_key").agg(*[F.sum(name).alias(name) for name in ("rows", "total")])
+    return placed.groupBy("output_key").sum("rows", "total").toDF(*placed.columns)
 
 
 def _read_column(folder: Folder, key: str, file_format: str, name: str) -> pa.ChunkedArray:

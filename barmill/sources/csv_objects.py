@@ -197,7 +197,8 @@ def read_csv(
         fields.append(_Field(name, kind, name, READERS[kind]))
     fields += leftovers
     key, *names = unique_names(["object_key", *(field.name for field in fields)])
-    return _parse(objects, [f._replace(name=name) for f, name in zip(fields, names)], dialect, [key])
+    renamed = [field._replace(name=name) for field, name in zip(fields, names)]
+    return _parse(objects, renamed, dialect, [key])
 
 
 def _count_fields(objects: DataFrame, dialect: CsvDialect) -> DataFrame:
