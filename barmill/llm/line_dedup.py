@@ -112,7 +112,9 @@ def _hash_lines(min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             owners, places = expand(np.array([len(lines) for lines in texts]))
             ids = batch["doc_id"][part].take(owners)
             columns = [hashes[::2], hashes[1::2], ids, places.astype(np.int32)]
-            counted = [len(key) >= 4 * min_chars or len(key.decode()) >= min_chars for key in keys]
+            # A code point takes four bytes at most.
+            starts = (key[: 4 * min_chars].decode(errors="replace") for key in keys)
+            counted = [len(start) >= min_chars for start in starts]
             yield pa.record_batch(columns, names=_ORDER).filter(counted)
 
 
