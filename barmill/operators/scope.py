@@ -17,13 +17,13 @@ from barmill.storage import cached
 
 @dataclass(frozen=True)
 class Scope:
-    """Distinct ``keys``, among them ``trade_date``. They are looked at only when first needed."""
+    """The values that a batch has in some key columns, looked at only when first needed."""
 
     keys: DataFrame
 
     @property
     def days(self) -> list[date | None]:
-        """The day folders to read; ``None`` is that of the invalid dates."""
+        """The folders of the keys' ``trade_date``; ``None`` is that of the invalid dates."""
         return [entry.day for entry in self._summary.days]
 
     def narrow(self, stored: DataFrame) -> DataFrame:
@@ -39,7 +39,8 @@ class Scope:
 
     @cached_property
     def _summary(self) -> Row:
-        days = F.collect_set(F.struct(valid_date("trade_date").alias("day"))).alias("days")
+        day = valid_date("trade_date") if "trade_date" in self.keys.columns else F.lit(None)
+        days = F.collect_set(F.struct(day.cast("date").alias("day"))).alias("days")
         ranges = [F.array(F.min(name), F.max(name)).alias(name) for name in self.keys.columns]
         return self.keys.agg(days, size_in_memory(self.keys).alias("size"), *ranges).first()
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from barmill.functions.columns import any_of
 from barmill.operators.bars import complete_bars
 from barmill.operators.candles import CANDLE_COLUMNS, CANDLE_SCHEMA, candles, merge_candles
-from barmill.operators.joins import lookup_join
 from barmill.operators.scope import Scope
 from barmill.operators.series import by_day
 from barmill.report.daily import report_measures, with_previous
@@ -49,9 +48,7 @@ class MaintainedReport:
 
     def _calendars(self, days: DataFrame) -> DataFrame:
         """For each touched instrument, all its dates in order and whether each is touched."""
-        known = self._index.read()
-        if self._index.has_batch(0):
-            known = lookup_join(known, days.select("isin"), ["isin"], "left_semi")
+        known = self._index.read(Scope(days.select("isin")))
         stored = F.coalesce("dates", F.array())
 
         def marked(dates: Column, touched: bool) -> Column:

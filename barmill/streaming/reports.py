@@ -9,6 +9,7 @@ from barmill.analytics.market import UNKNOWN
 from barmill.operators.bars import bar_time, sound_bars, turnover
 from barmill.operators.history import latest_rows
 from barmill.operators.joins import stream_lookup_join
+from barmill.operators.scope import Scope
 from barmill.report.daily import from_date
 from barmill.revisions.maintained import MaintainedReport
 from barmill.schema import BAR_COLUMNS, DAY_KEY, REPORT_COLUMNS
@@ -65,7 +66,7 @@ class QuoteBoard(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Merge the batch with its instruments' stored quotes and keep each one's latest day."""
         with cached(_daily_quotes(batch)) as fresh:
-            stored = self.board.read().join(fresh, "isin", "left_semi")
+            stored = self.board.read(Scope(fresh.select("isin")))
             days = _daily_quotes(stored.unionByName(fresh).repartition("isin"))
             latest = latest_rows(days, ["isin"], ["trade_date"], F.sum("bars_seen").alias("total"))
             self.board.upsert(latest.withColumn("bars_seen", F.col("total")), batch_id)
