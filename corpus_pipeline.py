@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences, in five stages.
+"""From raw documents to the layout of packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all of ``docs``. All but the last return the
 columns of the documents table, so other columns, whatever their names, are dropped. An empty table
