@@ -67,7 +67,10 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch between texts into slices of about ``max_bytes``, plus one text at most."""
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
     firsts = np.flatnonzero(np.diff(starts // max_bytes, prepend=-1))
-    return (slice(*bounds) for bounds in pairwise([*firsts.tolist(), len(texts)]))
+    for bounds in pairwise([*firsts.tolist(), len(texts)]):
+        yield slice(*bounds)
+        # Arrow keeps what it has freed, even while the worker is idle in later stages.
+        pa.default_memory_pool().release_unused()
 
 
 def of_text(kernel: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
