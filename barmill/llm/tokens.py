@@ -7,15 +7,15 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from barmill.errors import SettingsError
-from barmill.llm.kernels import byte_buffer
+from barmill.llm.kernels import byte_buffer, offsets_of
 
 _IDS = pa.large_list(pa.uint32())
 # The words that a task remembers are forgotten when they outgrow this.
 _MEMORY_BYTES = 64 * 2**20
-_WORDS_AT_ONCE = 8192
+_WORDS_AT_ONCE, _WORDS_PER_RUN = 8192, 128
 # The last bytes, in UTF-8, of all white space characters.
 _SPACE_ENDS = sorted({chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()})
 
@@ -42,18 +42,17 @@ class TokenEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._cuts = _safe_cuts(self._tokenizer).ravel()
+        self._widths = _byte_widths(self._tokenizer)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the ``len(texts) + 1`` offsets that bound them."""
         data, text_bounds = byte_buffer(texts)
         is_bound = np.zeros(len(data) + 1, bool)
-        is_bound[1 : len(data)] = self._cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        is_bound[1 : len(data)] = self._can_cut(data[:-1], data[1:])
         is_bound[text_bounds] = True
         bounds = np.flatnonzero(is_bound)
-        words = pa.LargeStringArray.from_buffers(
-            len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data)
-        ).dictionary_encode()
+        words = _strings(data, bounds).dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[bounds.searchsorted(text_bounds)]
 
@@ -65,16 +64,44 @@ class TokenEncoder:
         places[is_new] = len(self._words) + np.arange(is_new.sum())
         new, ids = words.filter(is_new), [self._ids]
         for first in range(0, len(new), _WORDS_AT_ONCE):
-            batch = new[first : first + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
-            encoded = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            ids.append(pa.array([word.ids for word in encoded], _IDS))
+            ids.append(self._encode_new(new[first : first + _WORDS_AT_ONCE]))
         self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays(ids)
         return self._ids.take(places)
 
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        """Words that could be cut apart are encoded as one run, which saves a call for each."""
+        data, bounds = byte_buffer(words)
+        apart = ~self._can_cut(data[bounds[1:-1] - 1], data[bounds[1:-1]])
+        apart[_WORDS_PER_RUN::_WORDS_PER_RUN] = True
+        runs = _strings(data, bounds[np.concatenate([[True], apart, [True]])]).to_pylist()
+        encoded = self._tokenizer.encode_batch_fast(runs, add_special_tokens=False)
+        ids = pa.array([run.ids for run in encoded], _IDS)
+        if apart.all():
+            return ids
+        token_bounds = offsets_of(self._widths[ids.values.to_numpy()])
+        return pa.LargeListArray.from_arrays(token_bounds.searchsorted(bounds), ids.values)
+
+    def _can_cut(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        return self._cuts[before.astype(np.uint16) << 8 | after]
+
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
 
 
+def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, *map(pa.py_buffer, (bounds, data)))
+
+
+def _byte_widths(tokenizer: Tokenizer) -> np.ndarray:
+    """The bytes of text that each id of a byte-level tokenizer stands for."""
+    vocabulary = tokenizer.get_vocab()
+    widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    widths[list(vocabulary.values())] = list(map(len, vocabulary))
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        widths[number] = len(token.content.encode())
+    return widths
+
+
 def _safe_cuts(tokenizer: Tokenizer) -> np.ndarray:
     """For each pair of bytes, whether cutting a text between them leaves its ids as they are."""
     cuts = np.zeros((256, 256), bool)
@@ -84,6 +111,10 @@ def _safe_cuts(tokenizer: Tokenizer) -> np.ndarray:
         or not isinstance(splitter, pre_tokenizers.ByteLevel)
         or not splitter.use_regex
         or splitter.add_prefix_space
+        or not isinstance(tokenizer.model, models.BPE)
+        or tokenizer.model.continuing_subword_prefix
+        or tokenizer.model.end_of_word_suffix
+        or None in map(tokenizer.token_to_id, splitter.alphabet())
         or any(token.lstrip or token.rstrip or token.single_word for token in added)
     ):
         return cuts

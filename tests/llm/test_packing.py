@@ -18,7 +18,7 @@ from barmill.llm.tokens import TokenEncoder, read_tokenizer
 from tests.llm.support import documents, prose
 from tests.support import assert_rows, frame
 
-PARTS = [*" \n\t\x1c\x85\xa0\u2003\u3000'sé€😀1.", "  ", " the", "<|endoftext|>"]
+PARTS = [*" \n\t\x1c\x85\xa0\u2003\u3000'sré€😀1.,|", "  ", " the", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS)).map("".join), min_size=1, max_size=5)
 HISTOGRAMS = st.lists(st.sampled_from([0, 0, 1, 2, 7, 500, 10**12]), min_size=1, max_size=40)
 
