@@ -76,12 +76,12 @@ def test_closing_the_books_brings_no_superseded_bar_back(spark, tmp_path):
 
 
 def test_a_late_bar_reads_as_little_after_many_batches_as_after_few(spark, tmp_path, monkeypatch):
-    fetched, read = [], KeyedTable.read
+    fetched, from_index, read = [], [], KeyedTable.read
 
     def counted(table, scope=None):
         rows = read(table, scope)
         if scope:
-            fetched.append(rows.count())
+            (fetched if table.by_day else from_index).append(rows.count())
         return rows
 
     monkeypatch.setattr(KeyedTable, "read", counted)
@@ -95,6 +95,7 @@ def test_a_late_bar_reads_as_little_after_many_batches_as_after_few(spark, tmp_p
         report.add_bars(bars(spark, *batch), number)
 
     assert [fetched[number] for number in (4, 18, 25, 30)] == [3, 3, 3, 2] and max(fetched) == 3
+    assert [from_index[number] for number in (4, 18, 25, 30)] == [1] * 4
     assert any(tmp_path.glob("full/*/day=*"))
     expected = build_report(bars(spark, *[row for batch in batches for row in batch])).collect()
     assert_rows(report.read().select(*REPORT_COLUMNS), expected)
