@@ -91,7 +91,8 @@ class FolderBucket:
     def digests(self, prefixes: Iterable[str]) -> DataFrame:
         """The SHA-256 of each file, which is never held whole."""
         digest = self._of_file(lambda file: hashlib.file_digest(file, "sha256").digest())
-        return self._listing(prefixes).select("object_key", F.lower(F.hex(digest)).alias("digest"))
+        files = self._listing(prefixes).repartition(shuffle_partitions(self.spark), "object_key")
+        return files.select("object_key", F.lower(F.hex(digest)).alias("digest"))
 
     def csv_pieces(self, prefixes: Iterable[str], dialect: CsvDialect) -> DataFrame:
         """Each file in pieces of about ``piece_bytes``, which many tasks read at once.
@@ -163,15 +164,13 @@ class FolderBucket:
     def _of_file(self, read: Callable[[BinaryIO], bytes]) -> Column:
         folder = self._folder()
 
-        def read_one(key: str) -> bytes:
-            with folder.open(key) as file:
-                return read(file)
-
         @F.arrow_udf("binary")
-        def read_all(keys: pa.Array) -> pa.Array:
-            return pa.array(map(read_one, keys.to_pylist()), pa.binary())
+        def read_each(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for key in (key for keys in batches for key in keys.to_pylist()):
+                with folder.open(key) as file:
+                    yield pa.array([read(file)], pa.binary())
 
-        return read_all("object_key")
+        return read_each("object_key")
 
 
 def distinct_pieces(bucket: Bucket, prefixes: list[str], dialect: CsvDialect) -> DataFrame:

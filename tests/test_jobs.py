@@ -2,11 +2,13 @@
 
 import json
 import os
+import shutil
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 
 from barmill.cli import main
 from barmill.errors import FileFormatError, LedgerError, MissingColumnError, SettingsError
@@ -121,6 +123,21 @@ def test_a_folder_run_accounts_for_hidden_and_empty_files(spark, tmp_path):
     assert_rows(accounts.groupBy().sum("reported_volume"), published)
 
 
+@pytest.mark.skipif(not os.path.exists("/proc/self/mem"), reason="needs an unreadable file")
+def test_a_file_that_cannot_be_read_fails_the_run_before_any_day_is_recorded(job, tmp_path):
+    # Like a file, this is listed and opened, but reading its start is an error.
+    (tmp_path / "bucket" / "2021-12-18" / "broken.csv").symlink_to("/proc/self/mem")
+    with pytest.raises(PythonException, match="OSError"):
+        job.run(NOW)
+    assert not (tmp_path / "ledger").exists()
+
+
+def test_identical_files_in_a_folder_can_count_once(job, tmp_path):
+    shutil.copytree(tmp_path / "bucket" / "2021-12-18", tmp_path / "bucket" / "2021-12-19_retry")
+    replace(job, distinct_objects=True).run(NOW)
+    assert_rows(job.target.read(REPORT_SCHEMA), worked_example.REPORT)
+
+
 def test_days_without_data_are_recorded_but_publish_nothing(job, tmp_path):
     assert replace(job, first_date=NOW.date()).run(NOW).published_to is None
     assert not (tmp_path / "report").exists()
