@@ -9,7 +9,7 @@ BROADCAST_LIMIT = "spark.barmill.maxBroadcastBytes"
 
 # Recording the Python call site of every column expression slows the building of plans.
 _AT_START = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
-# Parsing a batch of CSV objects takes several times its size, outside the heap.
+# Parsing a batch of CSV objects or texts takes several times its size, outside the heap.
 _UNLESS_SET = {"spark.sql.execution.arrow.maxBytesPerBatch": "8MB"}
 
 
@@ -17,12 +17,16 @@ def get_spark(app_name: str = "barmill", settings: Mapping[str, str] | None = No
     """Return a session. Master, memory and credentials come from ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name).config(map=_AT_START | dict(settings or {}))
     spark = builder.getOrCreate()
-    for key, value in _UNLESS_SET.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    for key, value in missing_defaults(spark).items():
+        spark.conf.set(key, value)
     return spark
 
 
+def missing_defaults(spark: SparkSession) -> dict[str, str]:
+    """The library's defaults for the settings that the session leaves open."""
+    return {key: value for key, value in _UNLESS_SET.items() if spark.conf.get(key, None) is None}
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

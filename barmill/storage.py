@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barmill.errors import SettingsError, StorageError
-from barmill.session import session_settings
+from barmill.session import missing_defaults, session_settings
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -114,7 +114,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = work_folder(spark, "table")
-    with session_settings(spark, {_FREE_SHUFFLE_FILES: "true"}):
+    with session_settings(spark, missing_defaults(spark) | {_FREE_SHUFFLE_FILES: "true"}):
         rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
