@@ -1,13 +1,12 @@
 """CSV exports whose files, taken in name order, hold the rows in one overall order."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barmill.operators.totals import with_running_total
 from barmill.sinks.files import read_files, write_files
 
 
@@ -25,20 +24,13 @@ def write_sorted(
 def read_with_positions(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read an export back with ``row_position``, each row's place in the files, counted from 1.
 
-    Rows are numbered within their file and shifted by the sizes of the files before it. Only one
-    count per file is collected.
+    Rows are numbered within their file and shifted by the sizes of the files before it.
     """
-    rows = read_files(spark, path, "csv", schema)
-    located = rows.select("*", F.col("_metadata.file_name").alias("_file"))
-    sizes = dict(sorted(located.groupBy("_file").count().collect()))
-    before = list(accumulate(sizes.values(), initial=0))[:-1]
-    offsets = pa.table(
-        {"_file": pa.array(sizes.keys(), pa.string()), "_before": pa.array(before, pa.int64())}
-    )
-    in_file = F.row_number().over(Window.partitionBy("_file").orderBy("_read_order"))
-    return (
-        located.withColumn("_read_order", F.monotonically_increasing_id())
-        .withColumn("_in_file", in_file)
-        .join(spark.createDataFrame(offsets), "_file")
-        .select(*rows.columns, (F.col("_before") + F.col("_in_file")).alias("row_position"))
+    rows = read_files(spark, path, "csv", schema).select(
+        F.struct("*").alias("row"),
+        F.col("_metadata.file_name").alias("file"),
+        # A file is read whole by one task, so these numbers rise with its lines.
+        F.monotonically_increasing_id().alias("line"),
     )
+    numbered = with_running_total(rows, [], F.col("file"), [F.col("line")], F.lit(1))
+    return numbered.select("row.*", (F.col("before") + 1).alias("row_position"))
