@@ -14,14 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.errors import SettingsError
-from barmill.llm.corpus import (
-    WORD,
-    one_row_per_id,
-    text_or_empty,
-    with_running_total,
-    with_shuffled_total,
-)
+from barmill.llm.corpus import WORD, one_row_per_id, text_or_empty, with_shuffled_total
 from barmill.operators.joins import lookup_join
+from barmill.operators.totals import with_running_total
 from barmill.storage import materialize
 
 # Takes a row per ``source`` and adds ``share``, the column of a :class:`Share`.
