@@ -1,6 +1,9 @@
 """Arrow and NumPy helpers for the code that runs inside tasks."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -69,8 +72,20 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     firsts = np.flatnonzero(np.diff(starts // max_bytes, prepend=-1))
     for bounds in pairwise([*firsts.tolist(), len(texts)]):
         yield slice(*bounds)
-        # Arrow keeps what it has freed, even while the worker is idle in later stages.
-        pa.default_memory_pool().release_unused()
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand back what Arrow and the C library have freed, which even an idle worker would keep."""
+    pa.default_memory_pool().release_unused()
+    if trim := _malloc_trim():
+        trim(0)
+
+
+@cache
+def _malloc_trim() -> Callable[[int], int] | None:
+    """Only the GNU C library has this function."""
+    return getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
 
 
 def of_text(kernel: Callable[[pa.Array], pa.Array], result_type: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barmill.errors import SettingsError
 from barmill.llm.corpus import text_or_empty, with_shuffled_total
-from barmill.llm.kernels import expand, offsets_of, slices
+from barmill.llm.kernels import expand, offsets_of, release_memory, slices
 from barmill.llm.packing_plan import Pattern, plan_sequences
 from barmill.llm.tokens import TokenEncoder
 from barmill.storage import materialize
@@ -19,8 +19,6 @@ ID_TYPE = np.dtype("<u4")
 
 _PIECE = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 _SLOT = ("cells", "first_rank", "end_rank", "first_sequence", "per_sequence")
-# The more text the encoder gets at once, the fewer words it looks up twice.
-_SLICE_BYTES = 6 * 2**20
 
 
 def token_pieces(
@@ -39,10 +37,12 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TokenEncoder(tokenizer)
         for batch in batches:
-            for part in slices(batch["text"], _SLICE_BYTES):
+            for part in slices(batch["text"]):
                 ids, bounds = encoder.encode(batch["text"][part])
                 ids = np.insert(ids, bounds[1:], end_id).astype(ID_TYPE, copy=False)
                 yield _pieces(batch["doc_id"][part], ids, np.diff(bounds) + 1, window)
+        del encoder
+        release_memory()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     return texts.mapInArrow(cut, _PIECE)

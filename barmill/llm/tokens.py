@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from barmill.errors import SettingsError
-from barmill.llm.kernels import byte_buffer, offsets_of
+from barmill.llm.kernels import byte_buffer, offsets_of, release_memory
 
 _IDS = pa.large_list(pa.uint32())
 # The words that a task remembers are forgotten when they outgrow this.
@@ -44,6 +44,7 @@ class TokenEncoder:
         self._cuts = _safe_cuts(self._tokenizer).ravel()
         self._widths = _byte_widths(self._tokenizer)
         self._forget()
+        release_memory()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the ``len(texts) + 1`` offsets that bound them."""
@@ -59,7 +60,9 @@ class TokenEncoder:
     def _look_up(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > _MEMORY_BYTES:
             self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # The hash table is built of the words at hand, which are fewer than those remembered.
+        matches, places = pc.index_in(self._words, words), np.full(len(words), -1)
+        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid())
         is_new = places < 0
         places[is_new] = len(self._words) + np.arange(is_new.sum())
         new, ids = words.filter(is_new), [self._ids]
