@@ -10,7 +10,7 @@ BROADCAST_LIMIT = "spark.barmill.maxBroadcastBytes"
 # Recording the Python call site of every column expression slows the building of plans.
 _AT_START = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
 # Parsing a batch of CSV objects or texts takes several times its size, outside the heap.
-_UNLESS_SET = {"spark.sql.execution.arrow.maxBytesPerBatch": "8MB"}
+_UNLESS_SET = {"spark.sql.execution.arrow.maxBytesPerBatch": "2MB"}
 
 
 def get_spark(app_name: str = "barmill", settings: Mapping[str, str] | None = None) -> SparkSession:
