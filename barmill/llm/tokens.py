@@ -2,6 +2,7 @@
 
 import os
 import string
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -36,13 +37,7 @@ class TokenEncoder:
     """
 
     def __init__(self, definition: str) -> None:
-        # A task has one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
-        self._cuts = _safe_cuts(self._tokenizer).ravel()
-        self._widths = _byte_widths(self._tokenizer)
+        self._tokenizer, self._cuts, self._widths = _load(definition)
         self._forget()
         release_memory()
 
@@ -91,6 +86,17 @@ class TokenEncoder:
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
 
 
+@lru_cache(maxsize=1)
+def _load(definition: str) -> tuple[Tokenizer, np.ndarray, np.ndarray]:
+    """Load once per worker: a discarded tokenizer leaves megabytes behind, task after task."""
+    # A task has one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_padding()
+    tokenizer.no_truncation()
+    return tokenizer, _safe_cuts(tokenizer).ravel(), _byte_widths(tokenizer)
+
+
 def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(bounds) - 1, *map(pa.py_buffer, (bounds, data)))
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,15 @@ def test_looking_words_up_gives_the_tokenizers_own_ids(encoders, texts):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_the_tasks_of_one_worker_share_a_tokenizer():
+    texts = pa.array(["kalo mi nuta"])
+    first, _ = TokenEncoder(read_tokenizer(TOKENIZER)).encode(texts)
+    with patch("barmill.llm.tokens.Tokenizer", wraps=Tokenizer) as loader:
+        second, _ = TokenEncoder(read_tokenizer(TOKENIZER)).encode(texts)
+    assert not loader.from_str.called
+    assert second.tolist() == first.tolist()
+
+
 @settings(deadline=None)
 @given(HISTOGRAMS)
 def test_the_solution_meets_the_conditions_of_an_optimum(counts):
