@@ -1,8 +1,8 @@
 """Formats conversations as training text with a loss mask, proven to parse back to its turns."""
 
 import hashlib
-from collections.abc import Iterable, Iterator
-from itertools import groupby
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -13,14 +13,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from barmill.errors import SettingsError
 from barmill.llm.chat_grammar import Template, Turn, unescape
 from barmill.llm.corpus import text_or_empty
-from barmill.storage import as_struct
+from barmill.operators.joins import lookup_join
+from barmill.storage import as_struct, materialize
 
-_FORMATTED = (
+_PART = (
     "conv_id bigint, section bigint, part bigint, text string, "
-    "loss_spans array<struct<start: bigint, end: bigint>>, n_escaped bigint"
+    "loss_spans array<struct<start: bigint, end: bigint>>"
 )
-_AUDIT = (
-    "conv_id bigint, n_turns bigint, turns_sha256 string, "
+_FORMATTED = f"{_PART}, n_escaped bigint, whole boolean"
+_SUMS = (
+    "n_turns bigint, turns_sha256 string, "
     "loss_chars bigint, loss_sha256 string, formatted_chars bigint"
 )
 _LAST_SECTION = 2**63 - 1
@@ -37,33 +39,36 @@ def format_conversations(
     """Render rows of ``conv_id, turn, role, text`` as text that has been parsed back and compared.
 
     Returns ``conv_id``, ``section``, ``part``, ``text``, ``loss_spans`` (code point ranges of
-    ``text``, end excluded) and ``n_escaped``. An ordinary conversation is one row. A very long one
-    is spread over tasks in sections of ``section_turns`` turn numbers, which are cut between turns
-    into parts of about ``part_chars``; its text is that of its rows by section and part.
+    ``text``, end excluded), ``n_escaped`` and ``whole``, which says that the conversation has no
+    other row. A very long one is spread over tasks in sections of ``section_turns`` turn numbers,
+    which are cut between turns into parts of about ``part_chars``; its text is that of its rows by
+    section and part.
 
     A null text or role is empty. Rows without ``turn`` come last, ties are ordered by role and
     text, and a repeated row is a turn each time. Rows without ``conv_id`` are ignored, and other
     columns are not read.
     """
-    schema = to_arrow_schema(as_struct(_FORMATTED))
 
-    def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            (*section, number, *template.render(part))
-            for section, members in groupby(_rows(batches), itemgetter(0, 1))
-            for number, part in enumerate(_chunks((Turn(*row[2:]) for row in members), part_chars))
-        )
-        return _batches(rows, schema)
+    def render(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (conv_id, section, divided), members in groupby(rows, itemgetter(0, 1, 2)):
+            parts = _chunks((Turn(*row[3:]) for row in members), part_chars)
+            for number, (part, following) in enumerate(pairwise(chain(parts, [None]))):
+                whole = not (divided or number or following)
+                yield conv_id, section, number, *template.render(part), whole
 
     section = F.coalesce(F.floor(F.col("turn") / section_turns), F.lit(_LAST_SECTION))
-    return (
+    turns = (
         turns.where(F.col("conv_id").isNotNull())
         .select("conv_id", section, "turn", F.coalesce("role", F.lit("")), text_or_empty())
         .toDF("conv_id", "section", "turn", "role", "text")
+    )
+    spread = turns.groupBy("conv_id").agg((F.min("section") < F.max("section")).alias("divided"))
+    return (
+        lookup_join(turns, materialize(spread.where("divided")), ["conv_id"], "left")
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", "turn", "role", "text")
-        .drop("turn")
-        .mapInArrow(render, _FORMATTED)
+        .select("conv_id", "section", "divided", "role", "text")
+        .transform(_map_rows, render, _FORMATTED)
     )
 
 
@@ -72,20 +77,30 @@ def audit_conversations(formatted: DataFrame, template: Template = Template()) -
 
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (of role, newline, text, newline per turn),
     ``loss_chars`` and ``loss_sha256`` (of the unescaped text under the mask) and
-    ``formatted_chars``. A digest is sequential, so a conversation's parts stream through one task,
-    which holds only a batch of them at a time.
+    ``formatted_chars``. A whole conversation is read where it lies. A digest is sequential, so the
+    parts of any other stream through one task, which holds only a batch of them at a time.
     """
-    schema = to_arrow_schema(as_struct(_AUDIT))
+    sums = as_struct(_SUMS).names
 
-    def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conversations = groupby(_rows(batches), itemgetter(0))
-        return _batches(((key, *_audit(parts, template)) for key, parts in conversations), schema)
+    def audit_whole(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for conv_id, *place, text, spans, whole in rows:
+            if whole:
+                yield conv_id, *place, None, None, *_audit([(conv_id, text, spans)], template)
+            else:
+                yield conv_id, *place, text, spans, *[None] * len(sums)
 
+    def audit_parts(rows: Iterator[tuple]) -> Iterator[tuple]:
+        return ((key, *_audit(parts, template)) for key, parts in groupby(rows, itemgetter(0)))
+
+    parts = formatted.select(*as_struct(_PART).names, "whole")
+    read = materialize(_map_rows(parts, audit_whole, f"{_PART}, {_SUMS}"))
     return (
-        formatted.repartition("conv_id")
+        read.where(F.col("n_turns").isNull())
+        .repartition("conv_id")
         .sortWithinPartitions("conv_id", "section", "part")
         .select("conv_id", "text", "loss_spans")
-        .mapInArrow(audit, _AUDIT)
+        .transform(_map_rows, audit_parts, f"conv_id bigint, {_SUMS}")
+        .union(read.where(F.col("n_turns").isNotNull()).select("conv_id", *sums))
     )
 
 
@@ -104,9 +119,18 @@ def _audit(parts: Iterable[tuple], template: Template) -> tuple[int, str, int, s
     return n_turns, all_turns.hexdigest(), loss_chars, all_loss.hexdigest(), formatted_chars
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
+def _map_rows(
+    table: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str
+) -> DataFrame:
+    """Stream each partition through ``function`` as tuples, in Arrow batches of bounded size."""
+    arrow_schema = to_arrow_schema(as_struct(schema))
+
+    def by_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+        for chunk in _chunks(function(rows), _BATCH_CHARS):
+            yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
+
+    return table.mapInArrow(by_batches, schema)
 
 
 def _chunks(rows: Iterable[tuple], max_chars: int) -> Iterator[list[tuple]]:
@@ -120,8 +144,3 @@ def _chunks(rows: Iterable[tuple], max_chars: int) -> Iterator[list[tuple]]:
             chunk, chars = [], 0
     if chunk:
         yield chunk
-
-
-def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for chunk in _chunks(rows, _BATCH_CHARS):
-        yield pa.record_batch([list(column) for column in zip(*chunk)], schema=schema)

@@ -70,5 +70,21 @@ def test_a_long_conversation_is_cut_into_parts_that_read_back_as_one(spark):
     assert by_id(audit_conversations(parts), *columns) == {5: (3000, len(loss), *digests)}
 
 
+def test_only_a_conversation_of_one_row_is_whole_and_any_cuts_read_back_alike(spark):
+    rows = [(1, turn, "assistant", "a") for turn in (0, 1)]
+    rows += [(2, turn, "assistant", "b") for turn in (0, 300)]
+    rows += [(3, turn, "assistant", "c" * 50) for turn in (0, 1)]
+    rows += [(4, turn, "assistant", "d") for turn in (0, None)]
+    rows += [(5, 700, "assistant", "e" * 50)]
+    turns = frame(spark, SCHEMA, rows)
+    parts = format_conversations(turns, part_chars=40)
+    expected = [(1, True), *[(2, False), (3, False), (4, False)] * 2, (5, True)]
+    assert_rows(parts.select("conv_id", "whole"), expected)
+    barely_cut = audit_conversations(format_conversations(turns, section_turns=1000))
+    assert sorted(audit_conversations(parts.repartition(5)).collect()) == sorted(
+        barely_cut.collect()
+    )
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert_rows(audit_conversations(format_conversations(frame(spark, SCHEMA, []))), [])
