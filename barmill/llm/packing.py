@@ -5,13 +5,13 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.errors import SettingsError
-from barmill.llm.corpus import text_or_empty, with_shuffled_total
+from barmill.llm.corpus import text_or_empty, uniform, with_shuffled_total
 from barmill.llm.kernels import expand, offsets_of, release_memory, slices
-from barmill.llm.packing_plan import Pattern, plan_sequences
+from barmill.llm.packing_plan import Cuts, Pattern, plan_cuts, plan_sequences
 from barmill.llm.tokens import TokenEncoder
 from barmill.storage import materialize
 
@@ -21,6 +21,38 @@ _PIECE = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids bin
 _SLOT = ("cells", "first_rank", "end_rank", "first_sequence", "per_sequence")
 
 
+def pack_documents(
+    docs: DataFrame,
+    tokenizer: str,
+    *,
+    window: int = 1024,
+    cell: int = 4,
+    end_id: int = 0,
+    max_padding: float = 0.02,
+    content: Column | str = "ids",
+) -> DataFrame:
+    """Make the :func:`token_pieces` of ``docs`` and place them as :func:`pack_pieces` does.
+
+    Some lengths cannot fill a window together, such as those a little over half of it. If more
+    than ``max_padding`` of the sequences could be saved, the texts are tokenized once more, the
+    pieces of the emptiest sequences are cut to the gaps of the others, and all are planned anew.
+
+    ``content`` is what a piece keeps of its ``ids``; a checksum gives the layout alone, and no
+    token is then stored or shuffled. Odd rows fare as in :func:`token_pieces`.
+    """
+
+    def planned(pieces: DataFrame) -> tuple[DataFrame, np.ndarray, list[Pattern]]:
+        stored = materialize(pieces.select("doc_id", "start", "length", content, "doc_tokens"))
+        histogram = _histogram(stored, window, cell)
+        return stored, histogram, plan_sequences(histogram)
+
+    pieces = token_pieces(docs, tokenizer, window=window, end_id=end_id)
+    stored, histogram, patterns = planned(pieces)
+    if cuts := plan_cuts(histogram, patterns, max_padding):
+        stored, _, patterns = planned(_cut_to_gaps(pieces, cuts, cell))
+    return _place(stored, patterns, cell)
+
+
 def token_pieces(
     docs: DataFrame, tokenizer: str, *, window: int = 1024, end_id: int = 0
 ) -> DataFrame:
@@ -57,30 +89,8 @@ def pack_pieces(pieces: DataFrame, *, window: int = 1024, cell: int = 4) -> Data
     one length fill that length's places in a repeatable random order, and equal rows each get
     their own. Sequences are numbered from 0 by their pattern, not in the order of the input.
     """
-    if window % cell:
-        raise SettingsError(f"a window of {window} tokens is no whole number of cells of {cell}")
     pieces = materialize(pieces.drop("sequence_id", "offset"))
-    length = F.col("piece.length")
-    sized = pieces.select(F.struct("*").alias("piece")).withColumn(
-        "cells", F.when(length.between(1, window), F.ceil(length / cell)).otherwise(0)
-    )
-    histogram = np.zeros(window // cell + 1, np.int64)
-    for cells, count in sized.groupBy("cells").count().collect():
-        histogram[cells] = count
-    if histogram[0]:
-        raise SettingsError(f"{histogram[0]} pieces have no length from 1 to {window}")
-
-    slots = pieces.sparkSession.createDataFrame(_slots(plan_sequences(histogram)))
-    place = F.col("before") - F.col("first_rank")
-    sequence = F.col("first_sequence") + F.floor(place / F.col("per_sequence"))
-    so_far = Window.partitionBy("sequence_id").orderBy(F.desc("cells"), "before")
-    return (
-        with_shuffled_total(sized, "cells", "piece", F.lit(1))
-        .join(F.broadcast(slots), "cells")
-        .where((place >= 0) & (F.col("before") < F.col("end_rank")))
-        .withColumn("sequence_id", sequence)
-        .select("piece.*", "sequence_id", (F.sum(length).over(so_far) - length).alias("offset"))
-    )
+    return _place(pieces, plan_sequences(_histogram(pieces, window, cell)), cell)
 
 
 def padded_sequences(packed: DataFrame, *, window: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -117,6 +127,53 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, window: int)
     )
 
 
+def _cut_to_gaps(pieces: DataFrame, cuts: Cuts, cell: int) -> DataFrame:
+    """The first cut of a piece falls anywhere, so that its ends fill a gap with those of others."""
+    chosen, size, phase = (uniform("doc_id", "start", "ids", seed=seed) for seed in (1, 2, 3))
+    length, mark, step = F.col("length"), F.col("mark"), F.col("step")
+    is_cut = chosen < F.lit(cuts.shares)[F.ceil(length / cell)]
+    gap = F.lit(cuts.gaps)[F.floor(size * len(cuts.gaps))]
+    lead = F.when(is_cut, F.floor(phase * gap) * cell).otherwise(0)
+    first = F.greatest(mark, F.lit(0))
+    taken = F.least(mark + step, length) - first
+    ids = F.substring("ids", first * ID_TYPE.itemsize + 1, taken * ID_TYPE.itemsize)
+    return (
+        pieces.withColumn("step", F.when(is_cut, gap * cell).otherwise(length))
+        .withColumn("mark", F.explode(F.sequence(-lead, length - 1, step)))
+        .withColumns({"start": F.col("start") + first, "length": taken, "ids": ids})
+    )
+
+
+def _histogram(pieces: DataFrame, window: int, cell: int) -> np.ndarray:
+    """The number of pieces of each length in cells."""
+    if window % cell:
+        raise SettingsError(f"a window of {window} tokens is no whole number of cells of {cell}")
+    length = F.col("length")
+    size = F.when(length.between(1, window), F.ceil(length / cell)).otherwise(0)
+    histogram = np.zeros(window // cell + 1, np.int64)
+    for cells, count in pieces.groupBy(size).count().collect():
+        histogram[cells] = count
+    if histogram[0]:
+        raise SettingsError(f"{histogram[0]} pieces have no length from 1 to {window}")
+    return histogram
+
+
+def _place(pieces: DataFrame, patterns: Sequence[Pattern], cell: int) -> DataFrame:
+    length = F.col("piece.length")
+    sized = pieces.select(F.struct("*").alias("piece")).withColumn("cells", F.ceil(length / cell))
+    slots = pieces.sparkSession.createDataFrame(_slots(patterns))
+    place = F.col("before") - F.col("first_rank")
+    sequence = F.col("first_sequence") + F.floor(place / F.col("per_sequence"))
+    so_far = Window.partitionBy("sequence_id").orderBy(F.desc("cells"), "before")
+    return (
+        with_shuffled_total(sized, "cells", "piece", F.lit(1))
+        .join(F.broadcast(slots), "cells")
+        .where((place >= 0) & (F.col("before") < F.col("end_rank")))
+        .withColumn("sequence_id", sequence)
+        .select("piece.*", "sequence_id", (F.sum(length).over(so_far) - length).alias("offset"))
+    )
+
+
 def _slots(patterns: Sequence[Pattern]) -> pa.Table:
     """For each length in each pattern, the ranks of the pieces that go there."""
     rows, ranks, first_sequence = [], Counter(), 0

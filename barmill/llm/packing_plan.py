@@ -10,6 +10,7 @@ from typing import NamedTuple
 import numpy as np
 
 _TOLERANCE = 1e-10
+_GAP_QUANTILES = 256
 
 
 class Pattern(NamedTuple):
@@ -19,6 +20,13 @@ class Pattern(NamedTuple):
     repeats: int
 
 
+class Cuts(NamedTuple):
+    """A share ``shares[length]`` of the pieces is cut to fit a gap, drawn evenly from ``gaps``."""
+
+    shares: list[float]
+    gaps: list[int]
+
+
 def plan_sequences(histogram: np.ndarray) -> list[Pattern]:
     """Patterns that use up exactly the ``histogram[length]`` pieces of each length from 1 on.
 
@@ -44,6 +52,28 @@ def plan_sequences(histogram: np.ndarray) -> list[Pattern]:
     return patterns
 
 
+def plan_cuts(histogram: np.ndarray, patterns: list[Pattern], max_padding: float) -> Cuts | None:
+    """How to cut up the emptiest sequences so that they fill the gaps of the others.
+
+    None if the gaps are no more than ``max_padding`` of the plan, or if no sequence would be saved.
+    """
+    window = len(histogram) - 1
+    patterns = sorted(patterns, key=lambda pattern: sum(pattern.contents.elements()))
+    gaps = np.array([window - sum(pattern.contents.elements()) for pattern in patterns], np.int64)
+    repeats = np.array([pattern.repeats for pattern in patterns], np.int64)
+    saved = gaps @ repeats // window
+    if saved <= max_padding * repeats.sum():
+        return None
+
+    dissolved = np.clip(saved - (np.cumsum(repeats) - repeats), 0, repeats)
+    freed = np.zeros(len(histogram))
+    for (contents, _), count in zip(patterns, dissolved):
+        freed[list(contents)] += count * np.array(list(contents.values()))
+    room = np.cumsum(gaps * (repeats - dissolved))
+    quantiles = room.searchsorted((np.arange(_GAP_QUANTILES) + 0.5) / _GAP_QUANTILES * room[-1])
+    return Cuts((freed / np.maximum(histogram, 1)).tolist(), gaps[quantiles].tolist())
+
+
 def filling_combinations(window: int) -> np.ndarray:
     """Every way to fill ``window`` exactly with up to three lengths; 0 stands for none."""
     return np.array(

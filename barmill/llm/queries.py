@@ -9,7 +9,7 @@ from barmill.llm.jaccard import jaccard_groups
 from barmill.llm.language import fit_language_model, identify_language
 from barmill.llm.line_dedup import dedup_lines
 from barmill.llm.mixing import Share, mix_sources, shares_in_turn
-from barmill.llm.packing import pack_pieces, token_pieces
+from barmill.llm.packing import pack_documents
 from barmill.llm.quality_classifier import fit_quality_model, score_quality
 from barmill.llm.quality_rules import apply_quality_rules
 from barmill.llm.tokens import read_tokenizer
@@ -88,9 +88,8 @@ def packed_pieces(
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The packed pieces of ``docs``, each with a checksum in place of its ids."""
-    pieces = token_pieces(docs, read_tokenizer(TOKENIZER, tokenizer_dir))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return pack_documents(docs, read_tokenizer(TOKENIZER, tokenizer_dir), content=checksum)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

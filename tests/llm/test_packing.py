@@ -12,8 +12,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from barmill.errors import SettingsError
-from barmill.llm.packing import ID_TYPE, pack_pieces, padded_sequences, token_pieces
-from barmill.llm.packing_plan import filling_combinations, plan_sequences, solve_repeats
+from barmill.llm.packing import ID_TYPE, pack_documents, pack_pieces, padded_sequences, token_pieces
+from barmill.llm.packing_plan import filling_combinations, plan_cuts, plan_sequences, solve_repeats
 from barmill.llm.queries import TOKENIZER
 from barmill.llm.tokens import TokenEncoder, read_tokenizer
 from tests.llm.support import documents, prose
@@ -73,12 +73,8 @@ def test_the_solver_finds_a_perfect_packing_that_longest_first_misses():
     assert sum(pattern.repeats for pattern in plan_sequences(histogram)) == 900
 
 
-def test_documents_come_back_whole_from_the_sequences(spark):
-    chance, definition, window = random.Random(22), read_tokenizer(TOKENIZER), 64
-    rows = [(number, prose(chance, chance.randint(1, 40))) for number in range(600)]
-    rows += [(-1, None), (-2, ""), (-3, prose(chance, 20_000)), (None, "kalo"), rows[0]]
-    docs = frame(spark, "doc_id bigint, text string, length string, offset int", rows)
-    packed = pack_pieces(token_pieces(docs, definition, window=window), window=window, cell=1)
+def _fill_after_round_trip(packed, rows, definition, window) -> float:
+    """Check that the sequences hold every id of ``rows`` once, and return how full they are."""
     sequences = {row.sequence_id: row for row in padded_sequences(packed, window=window).collect()}
 
     found = Counter()
@@ -93,7 +89,38 @@ def test_documents_come_back_whole_from_the_sequences(spark):
     assert found == expected
     assert sum(row.n_tokens for row in sequences.values()) == expected.total()
     assert sorted(sequences) == list(range(len(sequences)))
-    assert expected.total() / (window * len(sequences)) > 0.99
+    return expected.total() / (window * len(sequences))
+
+
+def test_documents_come_back_whole_from_the_sequences(spark):
+    chance, definition, window = random.Random(22), read_tokenizer(TOKENIZER), 64
+    rows = [(number, prose(chance, chance.randint(1, 40))) for number in range(600)]
+    rows += [(-1, None), (-2, ""), (-3, prose(chance, 20_000)), (None, "kalo"), rows[0]]
+    docs = frame(spark, "doc_id bigint, text string, length string, offset int", rows)
+    packed = pack_pieces(token_pieces(docs, definition, window=window), window=window, cell=1)
+    assert _fill_after_round_trip(packed, rows, definition, window) > 0.99
+
+
+@pytest.mark.parametrize("lengths", [[130], [156], [90], [135, 170, 230, 256 + 140]])
+def test_lengths_that_cannot_share_a_window_are_cut_to_fit(spark, lengths):
+    definition, window = read_tokenizer(TOKENIZER), 256
+    rows = [(n, f" {n % 10} the" * (lengths[n % len(lengths)] // 2)) for n in range(800)]
+    rows += [(-1, None), (None, rows[0][1]), rows[1]]
+    docs = frame(spark, "doc_id bigint, text string, step string, mark int", rows)
+    packed = pack_documents(docs, definition, window=window, cell=2)
+    assert _fill_after_round_trip(packed, rows, definition, window) > 0.96
+
+
+@settings(deadline=None)
+@given(HISTOGRAMS)
+def test_cuts_are_planned_only_where_they_save_enough_sequences(counts):
+    histogram = np.array([0, *counts])
+    patterns = plan_sequences(histogram)
+    sequences = sum(pattern.repeats for pattern in patterns)
+    fewest = -(-histogram @ np.arange(len(histogram)) // len(counts))
+    cuts = plan_cuts(histogram, patterns, 0.02)
+    assert (cuts is None) == (sequences - fewest <= 0.02 * sequences)
+    assert cuts is None or (0 < max(cuts.shares) <= 1 and min(cuts.gaps) > 0)
 
 
 def test_only_a_power_of_two_goes_without_padding(spark):
@@ -106,5 +133,6 @@ def test_only_a_power_of_two_goes_without_padding(spark):
 
 def test_an_empty_table_gives_no_rows_and_an_overlong_piece_fails(spark):
     assert_rows(pack_pieces(token_pieces(documents(spark, []), read_tokenizer(TOKENIZER))), [])
+    assert_rows(pack_documents(documents(spark, []), read_tokenizer(TOKENIZER)), [])
     with pytest.raises(SettingsError):
         pack_pieces(frame(spark, "length bigint", [(1025,)]))
