@@ -1,11 +1,16 @@
 """Groups embeddings that point almost the same way, by comparing them in the leaves of a forest."""
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barmill.llm.corpus import one_row_per_id
+from barmill.llm.corpus import let, one_row_per_id
+from barmill.llm.kernels import offsets_of
 from barmill.llm.projection_forest import Forest, forest_leaves, unit_vectors
 from barmill.llm.tiles import TILE, into_tiles
 from barmill.operators.graph import connected_components
@@ -13,6 +18,10 @@ from barmill.operators.joins import lookup_join
 from barmill.storage import materialize
 
 _FOUND = "point_id bigint, links bigint, root bigint"
+_NEAR = "kind bigint, point_id bigint, root bigint"
+_SKETCH_MAX = 127
+# Radians that cover the rounding of double precision, even next to a cosine of 1.
+_ANGLE_MARGIN = 1e-6
 
 
 def dedup_embeddings(
@@ -28,8 +37,10 @@ def dedup_embeddings(
     that links lead to) and ``kept`` (it is that vector). Every link is verified in double
     precision; a pair is missed only if every tree parts it.
 
-    Equal vectors are searched as one point. A leaf that cannot be split is compared in tiles of
-    ``piece_rows`` by ``piece_rows``, which return counts and spanning links, never all pairs.
+    Equal vectors are searched as one point. Leaves are first compared on sketches of a byte per
+    component, with an allowance for the rounding that loses no pair, and only the points that may
+    have a partner travel whole. A leaf that cannot be split is compared in tiles of ``piece_rows``
+    by ``piece_rows``, which return counts and spanning links, never all pairs.
 
     A vector links with nothing if its label is null, or if it is null, empty or zero or has a null
     or non-finite component. Vectors of different lengths never link. Rows without ``vec_id`` are
@@ -46,6 +57,7 @@ def dedup_embeddings(
     )
 
     leaves = forest_leaves(points, forest, (2 - 2 * min_cosine) ** 0.5)
+    leaves = materialize(_screen_leaves(points, leaves, min_cosine, forest.leaf_size, piece_rows))
     found = materialize(_compare_in_leaves(points, leaves, min_cosine, piece_rows))
     links = found.groupBy("point_id").agg(F.sum("links").alias("links"))
     components = connected_components(found.select("point_id", "root").toDF("left", "right"))
@@ -66,16 +78,82 @@ def dedup_embeddings(
     )
 
 
+def sketch() -> Column:
+    """The ``embedding`` in whole numbers, scaled so that its largest component fills a byte."""
+
+    def scaled(peak: Column) -> Column:
+        return F.transform("embedding", lambda value: F.rint(value / peak * _SKETCH_MAX))
+
+    peak = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
+    return let(peak, scaled).cast("array<tinyint>")
+
+
+def may_link(sketches: pa.Array, min_cosine: float) -> np.ndarray:
+    """For each two sketches, whether any vectors that round to them can reach ``min_cosine``."""
+    rows = sketches.flatten().to_numpy().astype(np.float64).reshape(len(sketches), -1)
+    norms = np.linalg.norm(rows, axis=1, keepdims=True)
+    # Rounding moves each component by a half at most, which bounds the turn of a whole vector.
+    turn = np.arcsin(min(np.sqrt(rows.shape[1]) / 2 / norms.min(), 1))
+    widest = np.arccos(min_cosine) + 2 * turn + _ANGLE_MARGIN
+    rows /= norms
+    return rows @ rows.T >= (np.cos(widest) if widest < np.pi else -np.inf)
+
+
+def _oversized(leaves: DataFrame, piece_rows: int) -> DataFrame:
+    sizes = leaves.groupBy("leaf").agg(F.ceil(F.count("*") / piece_rows).alias("pieces"))
+    return materialize(sizes.where(F.col("pieces") > 1))
+
+
+def _screen_leaves(
+    points: DataFrame, leaves: DataFrame, min_cosine: float, leaf_size: int, piece_rows: int
+) -> DataFrame:
+    """Fewer places in leaves, in which every two linked points that shared a leaf still share one.
+
+    The points that may link are regrouped by the least of them, so that neighbours whom all trees
+    have found meet only once. Oversized leaves stay as they are.
+    """
+    leaves = lookup_join(leaves, _oversized(leaves, piece_rows), ["leaf"], "left")
+    fits = F.col("pieces").isNull()
+    kind = F.xxhash64("label", F.size("embedding")).alias("kind")
+    near = materialize(
+        points.select("point_id", kind, sketch().alias("sketch"))
+        .join(leaves.where(fits), "point_id")
+        .groupBy("kind", "leaf")
+        .agg(F.collect_list(F.struct("point_id", "sketch")).alias("members"))
+        .mapInArrow(partial(_near_points, min_cosine), _NEAR)
+        .distinct()
+    )
+    leaf = F.xxhash64("kind", F.pmod(F.xxhash64("root"), near.count() // leaf_size + 1))
+    regrouped = near.select("point_id", leaf.alias("leaf")).distinct()
+    return regrouped.union(leaves.where(~fits).select("point_id", "leaf"))
+
+
+def _near_points(min_cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each leaf, the points that may link there and the least point that this leads to."""
+    for batch in batches:
+        members = batch["members"]
+        ids, sketches = members.flatten().flatten()
+        ids = ids.to_numpy()
+        is_near, roots = np.zeros(len(ids), bool), ids.copy()
+        for start, end in pairwise(offsets_of(members.value_lengths().to_numpy())):
+            close = may_link(sketches[start:end], min_cosine)
+            involved = np.flatnonzero(close.sum(axis=1) > 1)
+            involved = involved[ids[start + involved].argsort()]
+            places = start + involved
+            is_near[places] = True
+            roots[places] = ids[places][_roots(close[np.ix_(involved, involved)])]
+        kinds = batch["kind"].take(members.value_parent_indices())
+        yield pa.record_batch({"kind": kinds, "point_id": ids, "root": roots}).filter(is_near)
+
+
 def _compare_in_leaves(
     points: DataFrame, leaves: DataFrame, min_cosine: float, piece_rows: int
 ) -> DataFrame:
-    sizes = leaves.groupBy("leaf").agg(F.ceil(F.count("*") / piece_rows).alias("pieces"))
-    oversized = materialize(sizes.where(F.col("pieces") > 1))
     homes = leaves.groupBy("point_id").agg(F.collect_list("leaf").alias("leaves"))
     members = points.join(homes, "point_id").withColumn("leaf", F.explode("leaves"))
     pieces = F.coalesce("pieces", F.lit(1))
     return (
-        lookup_join(members, oversized, ["leaf"], "left")
+        lookup_join(members, _oversized(leaves, piece_rows), ["leaf"], "left")
         .transform(into_tiles, F.pmod(F.xxhash64("point_id"), pieces), pieces)
         .groupBy("label", "leaf", *TILE)
         .applyInArrow(lambda tile: _link_tile(tile, min_cosine), _FOUND)

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from barmill.llm.embedding_dedup import dedup_embeddings
+from barmill.llm.embedding_dedup import dedup_embeddings, may_link, sketch
 from barmill.llm.projection_forest import Forest, forest_leaves
 from tests.llm.support import by_id, least_reachable
 from tests.support import assert_rows, frame
@@ -62,6 +62,18 @@ def test_trees_split_into_small_leaves_that_overlap(spark):
     assert 2000 < len(leaves) < 3000 and leaves.leaf.value_counts().max() <= 50
 
 
+@pytest.mark.parametrize("length", [2, 24, 768])
+def test_sketches_pass_every_pair_on_the_threshold_and_stop_distant_ones(spark, length):
+    # Heavy tails give vectors with one large component, whose sketches are the coarsest.
+    planes, _ = np.linalg.qr(np.random.default_rng(3).standard_cauchy((100, length, 2)))
+    angles = np.arccos([1, 0.98, 0.85])
+    vectors = (planes @ [np.cos(angles), np.sin(angles)]).transpose(0, 2, 1).reshape(-1, length)
+    rows = frame(spark, SCHEMA, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())])
+    sketches = rows.orderBy("vec_id").select(sketch()).toArrow()[0].combine_chunks()
+    for first in range(0, len(vectors), 3):
+        assert may_link(sketches[first : first + 3], 0.98)[0].tolist() == [True, True, False]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [1.0, inf]]
