@@ -21,6 +21,7 @@ from barmill.sources.csv_batch import (
     is_decimal,
     is_integer,
     overflows,
+    spans,
     unique_names,
     unreadable_text,
 )
@@ -81,18 +82,28 @@ def _parse(
     names = schema.names
 
     def parse(batches: Batches) -> Batches:
-        for batch in batches:
-            csv = CsvBatch(batch["body"], dialect)
-            values = [field.read(csv.column(field.header_name)) for field in fields]
-            yield pa.record_batch(values + [batch[name].take(csv.owners) for name in keep], names)
+        for batch, csv in _in_portions(batches, dialect):
+            for part in csv.parts():
+                values = [field.read(part.column(field.header_name)) for field in fields]
+                kept = [batch[name].take(part.owners) for name in keep]
+                yield pa.record_batch(values + kept, names)
             if keep_empty:
                 empty = np.flatnonzero(csv.count() == 0)
-                nulls = [pa.nulls(len(empty), value.type) for value in values]
+                nulls = [field.read(pa.nulls(len(empty), pa.large_string())) for field in fields]
                 yield pa.record_batch(nulls + [batch[name].take(empty) for name in keep], names)
 
     return objects.select("body", *keep).mapInArrow(parse, schema)
 
 
+def _in_portions(
+    batches: Batches, dialect: CsvDialect
+) -> Iterator[tuple[pa.RecordBatch, CsvBatch]]:
+    """A few objects at a time with their records, however many the session hands to a task."""
+    for batch in batches:
+        for span in spans(batch["body"]):
+            yield batch[span], CsvBatch(batch["body"][span], dialect)
+
+
 def parse_bars(
     objects: DataFrame,
     dialect: CsvDialect = CsvDialect(),
@@ -115,8 +126,7 @@ def object_headers(objects: DataFrame, dialect: CsvDialect = CsvDialect()) -> Da
     """One row per object: ``object_key``, its ``header`` names and its number of ``records``."""
 
     def describe(batches: Batches) -> Batches:
-        for batch in batches:
-            csv = CsvBatch(batch["body"], dialect)
+        for batch, csv in _in_portions(batches, dialect):
             yield pa.record_batch(
                 [batch["object_key"], pa.array(csv.headers, pa.list_(pa.string())), csv.count()],
                 ["object_key", "header", "records"],
