@@ -4,6 +4,7 @@ Objects are parsed in the tasks that scan them, so none of these steps shuffles
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -214,27 +215,26 @@ def read_csv(
 def _count_fields(objects: DataFrame, dialect: CsvDialect) -> DataFrame:
     """For each object and header position, how many of its fields are of which kind."""
 
-    def names_at(headers: list[list[str]], position: int) -> pa.Array:
-        names = [row[position] if position < len(row) else None for row in headers]
-        return pa.array(names, pa.string())
-
     def count(batches: Batches) -> Batches:
-        for batch in batches:
-            csv = CsvBatch(batch["body"], dialect)
-            for position in range(max(map(len, csv.headers), default=0)):
-                text = csv.field(position)
-                counts = {
-                    "object_key": batch["object_key"],
-                    "column_position": np.full(len(batch), position + 1, np.int32),
-                    "column_name": names_at(csv.headers, position),
-                    "unique_name": names_at(csv.names, position),
-                    "records": csv.count(),
-                    "missing": csv.count(text.is_null()),
-                    "integers": csv.count(is_integer(text)),
-                    "numbers": csv.count(is_decimal(text)),
-                    "overflowing": csv.count(overflows(text)),
-                }
-                yield pa.record_batch(counts).filter(counts["column_name"].is_valid())
+        for batch, csv in _in_portions(batches, dialect):
+            widths = np.array([len(header) for header in csv.headers])
+            owners, starts = np.arange(len(batch)).repeat(widths), widths.cumsum() - widths
+            totals = np.zeros((4, len(owners)), np.int64)
+            for part in csv.parts():
+                for position in range(widths.max()):
+                    text, present = part.field(position), widths > position
+                    kinds = text.is_null(), is_integer(text), is_decimal(text), overflows(text)
+                    for total, flags in zip(totals, kinds):
+                        total[starts[present] + position] += part.count(flags)[present]
+            counts = {
+                "object_key": batch["object_key"].take(owners),
+                "column_position": (np.arange(len(owners)) - starts[owners] + 1).astype(np.int32),
+                "column_name": pa.array(chain.from_iterable(csv.headers), pa.string()),
+                "unique_name": pa.array(chain.from_iterable(csv.names), pa.string()),
+                "records": csv.count()[owners],
+                **dict(zip(("missing", "integers", "numbers", "overflowing"), totals)),
+            }
+            yield pa.record_batch(counts)
 
     return objects.select("object_key", "body").mapInArrow(
         count,
