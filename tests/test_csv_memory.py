@@ -41,6 +41,7 @@ def tables(spark, tmp_path_factory):
         ("report_job_distinct_objects", VOLUME),
         ("csv_union_scan", "TradedVolume"),
         ("source_reconciliation", "file_volume"),
+        ("report_job_late_files", VOLUME),
     ],
 )
 def test_many_objects_are_parsed_a_few_at_a_time(spark, tables, name, volume):
