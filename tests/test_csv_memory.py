@@ -42,6 +42,7 @@ def tables(spark, tmp_path_factory):
         ("csv_union_scan", "TradedVolume"),
         ("source_reconciliation", "file_volume"),
         ("report_job_late_files", VOLUME),
+        ("report_job_scheduled_runs", VOLUME),
     ],
 )
 def test_many_objects_are_parsed_a_few_at_a_time(spark, tables, name, volume):
