@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barmill.catalog import all_queries
 from barmill.schema import REPORT_SCHEMA, VOLUME
-from barmill.sources.csv_objects import object_headers, parse_objects
+from barmill.sources.csv_objects import infer_column_types, object_headers, parse_objects
 from tests.memory import MIB, arrow_peak
 from tests.support import CSV_HEADER, assert_rows, bar, bars, frame, objects
 
@@ -66,3 +66,20 @@ def test_a_large_object_is_split_a_few_records_at_a_time(spark):
         others = [(None, "empty"), (None, "header"), (-1, "small")]
         assert_rows(parsed, others + [(n, "large") for n in range(RECORDS)])
     assert 0 < peak.value < len(large) + 8 * MIB
+
+
+def test_types_are_inferred_a_few_objects_at_a_time(spark, tables):
+    with arrow_peak(spark) as peak:
+        volumes = QUERIES["csv_type_inference"](spark, tables).where("column_position = 9")
+        assert_rows(volumes, [(key, 9, "TradedVolume", "bigint", 100, 0) for key in DELIVERIES])
+    assert 0 < peak.value < 8 * MIB
+
+
+def test_a_large_object_is_judged_by_all_its_records(spark):
+    large = "a,b,c,x\nNA,1,1\n" + f"1,1,1,{PADDING}\n" * RECORDS + "1,1,text\n"
+    judged = [("a", "double", 1), ("b", "bigint", 0), ("c", "string", 0), ("x", "string", 2)]
+    with arrow_peak(spark) as peak:
+        types = infer_column_types(objects(spark, {"empty": "", "large": large}).coalesce(1))
+        found = types.select("column_name", "inferred_type", "missing", "records")
+        assert_rows(found, [(*column, RECORDS + 2) for column in judged])
+    assert 0 < peak.value < len(large) + 8 * MIB
