@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barmill.catalog import all_queries
 from barmill.schema import REPORT_SCHEMA, VOLUME
+from barmill.sources.csv_batch import CsvDialect
 from barmill.sources.csv_objects import infer_column_types, object_headers, parse_objects
 from tests.memory import MIB, arrow_peak
 from tests.support import CSV_HEADER, assert_rows, bar, bars, frame, objects
@@ -86,3 +87,13 @@ def test_a_large_object_is_judged_by_all_its_records(spark):
         found = types.select("column_name", "inferred_type", "missing", "records")
         assert_rows(found, [(*column, RECORDS + 2) for column in judged])
     assert 0 < peak.value < len(large) + 8 * MIB
+
+
+def test_records_of_several_lines_are_split_a_few_at_a_time(spark):
+    body = "x,n\r\n" + "".join(f'"{PADDING}\r\n\n""{n}""",{n}\r\n' for n in range(1500))
+    delivered = objects(spark, dict.fromkeys("abcdefgh", body)).coalesce(1)
+    columns, dialect = {"n": "bigint", "x": "string"}, CsvDialect(multiline=True)
+    with arrow_peak(spark) as peak:
+        parsed = parse_objects(delivered, columns, dialect, keep=())
+        assert_rows(parsed, [(n, f'{PADDING}\r\n\n"{n}"') for n in range(1500)] * 8)
+    assert 0 < peak.value < 8 * MIB
