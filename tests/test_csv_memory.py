@@ -1,10 +1,14 @@
 """Parsing takes little memory, however much a task is handed. The deliveries are made up."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from barmill.catalog import all_queries
+from barmill.jobs.folder import report_folder
 from barmill.schema import REPORT_SCHEMA, VOLUME
+from barmill.session import session_settings
 from barmill.sources.csv_batch import CsvDialect
 from barmill.sources.csv_objects import infer_column_types, object_headers, parse_objects
 from tests.memory import MIB, arrow_peak
@@ -97,3 +101,14 @@ def test_records_of_several_lines_are_split_a_few_at_a_time(spark):
         parsed = parse_objects(delivered, columns, dialect, keep=())
         assert_rows(parsed, [(n, f'{PADDING}\r\n\n"{n}"') for n in range(1500)] * 8)
     assert 0 < peak.value < 8 * MIB
+
+
+def test_many_files_are_parsed_a_few_at_a_time(spark, tmp_path):
+    (tmp_path / "in" / "2022-02-01").mkdir(parents=True)
+    for key, body in DELIVERIES.items():
+        (tmp_path / "in" / key).write_text(body)
+    now = datetime(2022, 2, 1, 22)
+    with arrow_peak(spark) as peak, session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        files = report_folder(spark, f"{tmp_path}/in", f"{tmp_path}/out", now.date(), now)
+        assert_rows(files.drop("size_bytes"), [(key, 100, 100, 100) for key in DELIVERIES])
+    assert 0 < peak.value < 16 * MIB
