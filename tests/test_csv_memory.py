@@ -51,6 +51,7 @@ def tables(spark, tmp_path_factory):
         ("report_job_snapshot", VOLUME),
         ("bars_parquet_compaction", "total_volume"),
         ("report_job_backfill", VOLUME),
+        ("extract_dates", "traded_volume"),
     ],
 )
 def test_many_objects_are_parsed_a_few_at_a_time(spark, tables, name, volume):
