@@ -52,6 +52,7 @@ def tables(spark, tmp_path_factory):
         ("bars_parquet_compaction", "total_volume"),
         ("report_job_backfill", VOLUME),
         ("extract_dates", "traded_volume"),
+        ("report_job_warehouse_append", VOLUME),
     ],
 )
 def test_many_objects_are_parsed_a_few_at_a_time(spark, tables, name, volume):
