@@ -24,6 +24,8 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A CSV file with line breaks inside fields cannot be split, so one task has to read all of it.
+_CSV_ROWS_PER_FILE = 250_000
 
 
 def check_format(file_format: str | None) -> None:
@@ -32,14 +34,21 @@ def check_format(file_format: str | None) -> None:
         raise FileFormatError(f"the file format is one of {FILE_FORMATS}, not {file_format!r}")
 
 
-def file_writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
-    """A writer for ``rows``. In CSV, null, NaN and empty text all become an empty field."""
+def file_writer(rows: DataFrame, file_format: str, roll_over: bool = True) -> DataFrameWriter:
+    """A writer for ``rows``. In CSV, null, NaN and empty text all become an empty field.
+
+    With ``roll_over``, a task goes on in a new CSV file after 250,000 rows, unless the session sets
+    ``spark.sql.files.maxRecordsPerFile``.
+    """
     check_format(file_format)
     if file_format == "parquet":
         return rows.write.format("parquet")
     floats = [name for name, kind in rows.dtypes if kind in ("float", "double")]
     plain = rows.withColumns({name: nan_to_null(named(name)) for name in floats})
-    return plain.write.format("csv").options(**_CSV_OPTIONS, emptyValue="")
+    writer = plain.write.format("csv").options(**_CSV_OPTIONS, emptyValue="")
+    if roll_over and rows.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile", None) is None:
+        writer = writer.option("maxRecordsPerFile", _CSV_ROWS_PER_FILE)
+    return writer
 
 
 def file_reader(spark: SparkSession, file_format: str, schema: StructType | str) -> DataFrameReader:
@@ -51,12 +60,18 @@ def file_reader(spark: SparkSession, file_format: str, schema: StructType | str)
     return reader
 
 
-def write_files(rows: DataFrame, path: str, file_format: str, split_by: str | None = None) -> None:
+def write_files(
+    rows: DataFrame,
+    path: str,
+    file_format: str,
+    split_by: str | None = None,
+    roll_over: bool = True,
+) -> None:
     """Write ``rows`` as the folder ``path``, in place of an earlier export.
 
     ``split_by`` names a column with a handful of values, each of which gets the subfolder
     ``column=value`` without a shuffle or sort. If ``path`` holds anything but such an export,
-    :class:`StorageError` is raised instead.
+    :class:`StorageError` is raised instead. ``roll_over`` is as in :func:`file_writer`.
     """
     spark = rows.sparkSession
     exported = _EXPORTED_NAMES + (f"|{re.escape(split_by)}=.*" if split_by else "")
@@ -64,8 +79,8 @@ def write_files(rows: DataFrame, path: str, file_format: str, split_by: str | No
     if is_file(spark, path) or not all(re.fullmatch(exported, name) for name in names):
         raise StorageError(f"{path} is not an earlier export and will not be replaced")
     with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "16"}):
-        writer = file_writer(rows, file_format).option("partitionOverwriteMode", "static")
-        writer.save(path, mode="overwrite", partitionBy=split_by)
+        writer = file_writer(rows, file_format, roll_over)
+        writer.save(path, mode="overwrite", partitionBy=split_by, partitionOverwriteMode="static")
 
 
 def read_files(

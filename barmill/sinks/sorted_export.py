@@ -18,7 +18,7 @@ def write_sorted(
     Spark sizes the ranges by itself unless a number of ``files`` is given.
     """
     ranges = rows.repartitionByRange(files, *order) if files else rows.repartitionByRange(*order)
-    write_files(ranges.sortWithinPartitions(*order), path, "csv")
+    write_files(ranges.sortWithinPartitions(*order), path, "csv", roll_over=not files)
 
 
 def read_with_positions(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -6,16 +6,18 @@ import uuid
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from barmill.errors import FileFormatError, StorageError
 from barmill.operators.scope import Scope
+from barmill.session import session_settings
 from barmill.sinks.files import export, read_files, write_files
 from barmill.sinks.keyed import KeyedTable
 from barmill.sinks.partitioned import PartitionedStore
 from barmill.sinks.snapshots import SnapshotFolder
 from barmill.sinks.sorted_export import read_with_positions, write_sorted
 from barmill.sinks.warehouse import Connector, WarehouseTable, working_copy
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, assert_same_table, frame
 
 PAIRS = "name string, amount bigint"
 NOON = datetime(2022, 2, 1, 12)
@@ -50,6 +52,25 @@ def test_a_wrong_format_matters_only_if_there_are_rows(pairs, tmp_path, file_for
     assert not list(tmp_path.iterdir())
 
 
+def test_a_long_csv_export_is_read_back_by_many_tasks(spark, tmp_path):
+    rows = spark.range(0, 600_000, 1, 1).selectExpr("id", "'two\\nlines' AS remark")
+    write_files(rows, str(tmp_path), "csv")
+    back = read_files(spark, str(tmp_path), "csv", rows.schema)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        tasks = back.groupBy(F.spark_partition_id()).count().collect()
+    assert sorted(task["count"] for task in tasks) == [100_000, 250_000, 250_000]
+    assert_same_table(back.toArrow(), rows.toArrow())
+
+
+@pytest.mark.parametrize(("files", "written"), [(None, 2), (1, 1)])
+def test_a_long_sorted_export_keeps_its_order_and_given_files(spark, tmp_path, files, written):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        write_sorted(spark.range(260_000, 0, -1), str(tmp_path), ["id"], files)
+    parts = [path.read_text().split()[1:] for path in sorted(tmp_path.glob("part-*"))]
+    assert len(parts) == written
+    assert [int(line) for part in parts for line in part] == list(range(1, 260_001))
+
+
 def test_awkward_values_survive_csv(spark, tmp_path):
     texts = ["a\r\nb", "\r", "\n\n", " a ", '"', '""', '",', "\\", '\\"', "#x", "NA", "\0", "日本"]
     numbers = [0.1 + 0.2, 1e-320, 1.7e308, math.inf, -math.inf]
