@@ -18,6 +18,7 @@ from barmill.plans.ledger import Ledger
 from barmill.report.daily import bind_roles, build_report, report_of_days
 from barmill.report.settings import BarRoles, ChangeRule, ReportNames
 from barmill.schema import DAY_KEY
+from barmill.session import library_defaults
 from barmill.sources.buckets import Bucket, day_prefixes, distinct_pieces
 from barmill.sources.csv_batch import CsvDialect
 from barmill.sources.csv_objects import CSV_BAR_COLUMNS, parse_objects, require_in_some_header
@@ -116,6 +117,10 @@ class ReportJob:
             logger.info("every day through %s is recorded", now.date())
             return RunOutcome(now)
         logger.info("reporting %s through %s", plan.report_from, plan.today)
+        with library_defaults(self.ledger.spark):
+            return self._publish(plan, now)
+
+    def _publish(self, plan: RunPlan, now: datetime) -> RunOutcome:
         report = self.report(plan)
         if self.stamp_column:
             report = report.withColumn(self.stamp_column, local_time(now))

@@ -1,7 +1,7 @@
 """Spark session defaults, and the session settings that operators size themselves by."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +27,11 @@ def missing_defaults(spark: SparkSession) -> dict[str, str]:
     return {key: value for key, value in _UNLESS_SET.items() if spark.conf.get(key, None) is None}
 
 
+def library_defaults(spark: SparkSession) -> AbstractContextManager[None]:
+    """Apply the :func:`missing_defaults` to the actions of a block, whoever made the session."""
+    return session_settings(spark, missing_defaults(spark))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

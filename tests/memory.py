@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from barmill.session import session_settings
 
 MIB = 2**20
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @contextmanager
@@ -39,3 +40,24 @@ def arrow_peak(spark: SparkSession) -> Iterator[Accumulator]:
     large_batches = {"spark.sql.execution.arrow.maxBytesPerBatch": "64MB"}
     with patch.object(table_type, "mapInArrow", watched), session_settings(spark, large_batches):
         yield peak
+
+
+@contextmanager
+def large_batches(spark: SparkSession) -> Iterator[Accumulator]:
+    """How many batches of over 3 MiB the block's steps take or give, with no batch size set."""
+    found = spark.sparkContext.accumulator(0)
+    table_type, limit = type(spark.range(0)), 3 * MIB
+    map_in_arrow = table_type.mapInArrow
+
+    def counted(batches):
+        for batch in batches:
+            found.add(int(batch.nbytes > limit))
+            yield batch
+
+    def watched(table, step, schema):
+        return map_in_arrow(table, lambda batches: counted(step(counted(batches))), schema)
+
+    with session_settings(spark, {BATCH_BYTES: "64MB"}):
+        spark.conf.unset(BATCH_BYTES)
+        with patch.object(table_type, "mapInArrow", watched):
+            yield found

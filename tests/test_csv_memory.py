@@ -11,7 +11,7 @@ from barmill.schema import REPORT_SCHEMA, VOLUME
 from barmill.session import session_settings
 from barmill.sources.csv_batch import CsvDialect
 from barmill.sources.csv_objects import infer_column_types, object_headers, parse_objects
-from tests.memory import MIB, arrow_peak
+from tests.memory import BATCH_BYTES, MIB, arrow_peak, large_batches
 from tests.support import CSV_HEADER, assert_rows, bar, bars, frame, objects
 
 QUERIES = all_queries()
@@ -61,6 +61,19 @@ def test_many_objects_are_parsed_a_few_at_a_time(spark, tables, name, volume):
     assert 0 < peak.value < 8 * MIB
 
 
+@pytest.mark.parametrize(
+    ("name", "volume"),
+    [
+        ("report_job_distinct_objects", VOLUME),
+    ],
+)
+def test_stored_steps_take_small_batches_in_any_session(spark, tables, name, volume):
+    with large_batches(spark) as found:
+        assert_rows(QUERIES[name](spark, tables).agg(F.sum(volume)), [(RECORDS,)])
+        assert spark.conf.get(BATCH_BYTES, None) is None
+    assert found.value == 0
+
+
 def test_headers_are_found_a_few_objects_at_a_time(spark):
     with arrow_peak(spark) as peak:
         described = object_headers(objects(spark, DELIVERIES).coalesce(1))
