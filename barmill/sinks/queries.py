@@ -13,6 +13,7 @@ from barmill.operators.bars import is_complete
 from barmill.operators.history import latest_rows
 from barmill.report.daily import build_report
 from barmill.schema import BAR_COLUMNS, DAY_KEY, REPORT_SCHEMA
+from barmill.session import library_defaults
 from barmill.sinks.files import read_files, write_files
 from barmill.sinks.partitioned import PartitionedStore
 from barmill.sinks.snapshots import SnapshotFolder
@@ -28,7 +29,8 @@ def bars_parquet_compaction(spark: SparkSession, data_dir: str, output: str = ""
     objects = dated_objects(read_table(spark, data_dir, "source_files"))
     bars = parse_bars(objects).withColumn("source_day", F.substring("object_key", 1, 10))
     store = PartitionedStore(spark, output or work_folder(spark, "bars"), ("source_day",))
-    store.replace_partitions(bars)
+    with library_defaults(spark):
+        store.replace_partitions(bars)
 
     stored = store.read(bars.schema)
     return stored.groupBy("source_day").agg(
