@@ -19,6 +19,7 @@ from barmill.sources.csv_batch import (
     READERS,
     CsvBatch,
     CsvDialect,
+    in_pieces,
     is_decimal,
     is_integer,
     overflows,
@@ -83,13 +84,15 @@ def _parse(
     names = schema.names
 
     def parse(batches: Batches) -> Batches:
-        for batch, csv in _in_portions(batches, dialect):
-            for part in csv.parts():
+        for batch, pieces in _in_portions(batches, dialect):
+            records = np.zeros(len(batch), np.int64)
+            for part in _parts(pieces):
                 values = [field.read(part.column(field.header_name)) for field in fields]
                 kept = [batch[name].take(part.owners) for name in keep]
+                records += part.count()
                 yield pa.record_batch(values + kept, names)
             if keep_empty:
-                empty = np.flatnonzero(csv.count() == 0)
+                empty = np.flatnonzero(records == 0)
                 nulls = [field.read(pa.nulls(len(empty), pa.large_string())) for field in fields]
                 yield pa.record_batch(nulls + [batch[name].take(empty) for name in keep], names)
 
@@ -98,11 +101,15 @@ def _parse(
 
 def _in_portions(
     batches: Batches, dialect: CsvDialect
-) -> Iterator[tuple[pa.RecordBatch, CsvBatch]]:
+) -> Iterator[tuple[pa.RecordBatch, Iterator[CsvBatch]]]:
     """A few objects at a time with their records, however many the session hands to a task."""
     for batch in batches:
         for span in spans(batch["body"]):
-            yield batch[span], CsvBatch(batch["body"][span], dialect)
+            yield batch[span], in_pieces(batch["body"][span], dialect)
+
+
+def _parts(pieces: Iterable[CsvBatch]) -> Iterator[CsvBatch]:
+    return (part for piece in pieces for part in piece.parts())
 
 
 def parse_bars(
@@ -127,9 +134,11 @@ def object_headers(objects: DataFrame, dialect: CsvDialect = CsvDialect()) -> Da
     """One row per object: ``object_key``, its ``header`` names and its number of ``records``."""
 
     def describe(batches: Batches) -> Batches:
-        for batch, csv in _in_portions(batches, dialect):
+        for batch, pieces in _in_portions(batches, dialect):
+            csv = next(pieces)
+            records = sum((piece.count() for piece in pieces), csv.count())
             yield pa.record_batch(
-                [batch["object_key"], pa.array(csv.headers, pa.list_(pa.string())), csv.count()],
+                [batch["object_key"], pa.array(csv.headers, pa.list_(pa.string())), records],
                 ["object_key", "header", "records"],
             )
 
@@ -216,11 +225,13 @@ def _count_fields(objects: DataFrame, dialect: CsvDialect) -> DataFrame:
     """For each object and header position, how many of its fields are of which kind."""
 
     def count(batches: Batches) -> Batches:
-        for batch, csv in _in_portions(batches, dialect):
+        for batch, pieces in _in_portions(batches, dialect):
+            csv = next(pieces)
             widths = np.array([len(header) for header in csv.headers])
             owners, starts = np.arange(len(batch)).repeat(widths), widths.cumsum() - widths
-            totals = np.zeros((4, len(owners)), np.int64)
-            for part in csv.parts():
+            records, totals = np.zeros(len(batch), np.int64), np.zeros((4, len(owners)), np.int64)
+            for part in _parts(chain([csv], pieces)):
+                records += part.count()
                 for position in range(widths.max()):
                     text, present = part.field(position), widths > position
                     kinds = text.is_null(), is_integer(text), is_decimal(text), overflows(text)
@@ -231,7 +242,7 @@ def _count_fields(objects: DataFrame, dialect: CsvDialect) -> DataFrame:
                 "column_position": (np.arange(len(owners)) - starts[owners] + 1).astype(np.int32),
                 "column_name": pa.array(chain.from_iterable(csv.headers), pa.string()),
                 "unique_name": pa.array(chain.from_iterable(csv.names), pa.string()),
-                "records": csv.count()[owners],
+                "records": records[owners],
                 **dict(zip(("missing", "integers", "numbers", "overflowing"), totals)),
             }
             yield pa.record_batch(counts)

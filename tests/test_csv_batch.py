@@ -2,6 +2,7 @@
 
 import csv
 import io
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from barmill.errors import SettingsError
-from barmill.sources.csv_batch import MISSING_TOKENS, READERS, CsvBatch, CsvDialect
+from barmill.sources.csv_batch import MISSING_TOKENS, READERS, CsvBatch, CsvDialect, in_pieces
 
 FIELDS = st.text(alphabet='a,;|\t" \\é📈', max_size=6) | st.sampled_from(MISSING_TOKENS)
 RECORDS = st.lists(st.fixed_dictionaries(dict.fromkeys("xyz", FIELDS)), max_size=4)
@@ -54,6 +55,28 @@ def test_badly_quoted_lines_read_as_in_pythons_reader(lines):
         assert batch.field(position).to_pylist() == expected
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(
+    st.text(alphabet='a,"\r\n\0📈\N{BYTE ORDER MARK}', min_size=8, max_size=40),
+    st.sampled_from([("utf-8", "utf-8"), ("utf-16", "utf-16"), ("utf-16-le", "utf-16")]),
+    st.sampled_from([b"", b"\xf0"]),
+    st.booleans(),
+    st.integers(1, 7),
+)
+def test_an_object_reads_the_same_wherever_it_is_cut(text, encodings, tail, multiline, size):
+    written_as, read_as = encodings
+    bodies = pa.array([text.encode(written_as) + tail])
+    dialect = CsvDialect(read_as, missing_tokens=(), multiline=multiline)
+    whole = CsvBatch(bodies, dialect)
+    with patch("barmill.sources.csv_batch._SPAN_BYTES", size):
+        pieces = list(in_pieces(bodies, dialect))
+
+    assert pieces and all(piece.headers == whole.headers for piece in pieces)
+    for position in range(4):
+        found = [field for piece in pieces for field in piece.field(position).to_pylist()]
+        assert found == whole.field(position).to_pylist()
+
+
 def test_marks_blank_lines_and_cut_records():
     batch = batch_of(b"\xef\xbb\xbf\r\na,b\r\n\r\n1,2,3\r\n4", b"", b"b\n", b'b,a\n"open,5\n6,7')
     assert batch.headers == [["a", "b"], [], ["b"], ["b", "a"]]

@@ -123,6 +123,19 @@ def test_records_of_several_lines_are_split_a_few_at_a_time(spark):
     assert 0 < peak.value < 8 * MIB
 
 
+@pytest.mark.parametrize("line_break", ["", "\r\n\n"])
+def test_the_text_of_a_large_object_is_not_held_whole(spark, line_break):
+    body = "x,n\r\n" + "".join(f'"{PADDING}{line_break}""é""",{n}\r\n' for n in range(RECORDS))
+    columns, dialect = {"n": "bigint", "x": "string"}, CsvDialect(multiline=bool(line_break))
+    delivered = objects(spark, {"large": body})
+    with arrow_peak(spark) as peak:
+        parsed = parse_objects(delivered, columns, dialect, keep=(), keep_empty=True)
+        assert_rows(parsed, [(n, f'{PADDING}{line_break}"é"') for n in range(RECORDS)])
+        described = object_headers(delivered, dialect).collect()
+        assert described == [("large", ["x", "n"], RECORDS)]
+    assert 0 < peak.value < 8 * MIB
+
+
 def test_many_files_are_parsed_a_few_at_a_time(spark, tmp_path):
     (tmp_path / "in" / "2022-02-01").mkdir(parents=True)
     for key, body in DELIVERIES.items():
