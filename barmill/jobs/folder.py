@@ -11,6 +11,7 @@ from barmill.plans.ledger import Ledger
 from barmill.sinks.partitioned import PartitionedStore
 from barmill.sources.buckets import FolderBucket, day_prefixes
 from barmill.sources.csv_objects import parse_bars
+from barmill.storage import materialize
 
 
 def report_folder(
@@ -37,5 +38,5 @@ def report_folder(
         F.sum(F.when(reported, F.col("traded_volume"))).alias("reported_volume"),
     )
     files = bucket.objects(prefixes).select("object_key", "size_bytes")
-    accounts = files.join(counts, "object_key", "left").fillna(0)
+    accounts = files.join(materialize(counts), "object_key", "left").fillna(0)
     return accounts.withColumnRenamed("object_key", "file_path")

@@ -26,6 +26,8 @@ from barmill.sources.file_access import Folder, lines_starting_in, pieces_in_tur
 from barmill.storage import exists, materialize, qualified
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Small files are handed on together. Building such a batch takes several times its size.
+_GATHER_BYTES = 2**20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -116,7 +118,7 @@ class FolderBucket:
             self._listing(prefixes)
             .select("object_key", F.explode(F.sequence(F.lit(0), last, F.lit(size))).alias("start"))
             .repartition(shuffle_partitions(self.spark), "object_key", "start")
-            .mapInArrow(lambda rows: _gather(pieces(rows), size), "object_key string, body binary")
+            .mapInArrow(lambda rows: _gather(pieces(rows)), "object_key string, body binary")
         )
 
     def stream(self) -> DataFrame:
@@ -207,13 +209,13 @@ def manifest(bucket: Bucket, prefixes: Iterable[str]) -> DataFrame:
     )
 
 
-def _gather(pieces: Iterator[tuple[str, bytes]], size: int) -> Batches:
+def _gather(pieces: Iterator[tuple[str, bytes]]) -> Batches:
     keys, bodies, total = [], [], 0
     for key, body in pieces:
         keys.append(key)
         bodies.append(body)
         total += len(body)
-        if total >= size:
+        if total >= _GATHER_BYTES:
             yield pa.record_batch({"object_key": keys, "body": bodies})
             keys, bodies, total = [], [], 0
     if keys:
