@@ -94,18 +94,23 @@ def _bytes(value: Column, kind: DataType) -> Column:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    unique: bool = False,
 ) -> DataFrame:
     """A shuffle join that spreads each hot key over as many tasks as it needs.
 
     A sample shows which keys are hot; it decides only where rows are joined, never whether. The
     rows of a hot key are salted, and only their partners on the other side are copied. An inner
-    join does this for the hot keys of both sides, the others for those of ``rows``.
+    join does this for the hot keys of both sides, the others for those of ``rows``. With
+    ``unique``, the caller knows that no key repeats in ``rows``, which saves reading it twice.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"a salted join is one of {_JOIN_TYPES}, not {how!r}")
     key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in keys])
-    hot_in_rows = hot_keys(rows, key)
+    hot_in_rows = None if unique else hot_keys(rows, key)
     hot_in_lookup = hot_keys(lookup, key) if how == "inner" else None
     salts = []
     if hot_in_rows:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barmill.functions.columns import all_of
 from barmill.functions.dates import valid_date
-from barmill.operators.joins import join_for_size, size_in_memory
+from barmill.operators.joins import Join, join_for_size, salted_join, size_in_memory
 from barmill.storage import cached
 
 
@@ -35,7 +35,10 @@ class Scope:
         names = self.keys.columns
         in_range = all_of(F.col(name).between(*self._summary[name]) for name in names)
         join = join_for_size(stored.sparkSession, self._summary.size)
-        return join(stored.where(in_range), self.keys, names, "left_semi")
+        return self._matching(stored.where(in_range), join)
+
+    def _matching(self, stored: DataFrame, join: Join) -> DataFrame:
+        return join(stored, self.keys, self.keys.columns, "left_semi")
 
     @cached_property
     def _summary(self) -> Row:
@@ -45,8 +48,35 @@ class Scope:
         return self.keys.agg(days, size_in_memory(self.keys).alias("size"), *ranges).first()
 
 
+@dataclass(frozen=True)
+class _CopyScope(Scope):
+    """A scope that need only find the stored copies of ``wanted``. Its keys may repeat."""
+
+    wanted: DataFrame
+
+    def _matching(self, stored: DataFrame, join: Join) -> DataFrame:
+        if join is not salted_join:
+            return join(stored, self.keys.distinct(), self.keys.columns, "left_semi")
+        # Equal values of different types hash differently.
+        values = [F.col(field.name).cast(field.dataType) for field in stored.schema]
+        row_hash = F.xxhash64(*values).alias("_hash")
+        hashed, hashes = stored.select("*", row_hash), self.wanted.select(row_hash).distinct()
+        return salted_join(hashed, hashes, ["_hash"], "left_semi", unique=True).drop("_hash")
+
+
 @contextmanager
-def scope_of(rows: DataFrame, keys: Sequence[str]) -> Iterator[Scope]:
-    """The scope of the values that ``rows`` has in ``keys``, for the length of a block."""
-    with cached(rows.select(*keys).distinct()) as distinct:
-        yield Scope(distinct)
+def scope_of(
+    rows: DataFrame, keys: Sequence[str], copies_of: DataFrame | None = None
+) -> Iterator[Scope]:
+    """The scope of the values that ``rows`` has in ``keys``, for the length of a block.
+
+    A caller that searches a table of distinct rows for exact copies of some of ``rows`` passes
+    those as ``copies_of``. If the keys are too many to broadcast, a hash of the whole row then
+    takes their place: none is hot, so the table is not sampled. What is found includes all the
+    copies but possibly other rows too, so the caller still compares the values.
+    """
+    if copies_of is None:
+        with cached(rows.select(*keys).distinct()) as distinct:
+            yield Scope(distinct)
+    else:
+        yield _CopyScope(rows.select(*keys), copies_of)

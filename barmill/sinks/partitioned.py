@@ -52,6 +52,12 @@ class PartitionedStore:
         """The whole store with the columns and types of ``schema``; empty if nothing is stored."""
         return self._scan([self.path] if exists(self.spark, self.path) else [], schema)
 
+    def days(self) -> list[date | None]:
+        """The days of a store whose outer partition is a date; ``None`` is the folder of nulls."""
+        folders = glob_below(self.spark, self.path, f"{self.partition_by[0]}=*")
+        values = [folder.partition("=")[2] for folder in folders]
+        return [None if value == _NULL_PARTITION else date.fromisoformat(value) for value in values]
+
     def read_days(self, days: Iterable[date | None], schema: StructType | str) -> DataFrame:
         """Some days of a store whose outer partition is a date, without listing other files."""
         column = self.partition_by[0]

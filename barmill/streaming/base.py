@@ -77,6 +77,14 @@ class BatchLog:
         else:
             write_files(rows, f"{self.path}/batch={batch_id}", "parquet")
 
+    def on_logged_days(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` whose day has a folder; no other can share a key with a stored row."""
+        days = self._store.days()
+        is_logged = F.col("trade_date").isin([day.isoformat() for day in days if day])
+        if None in days:
+            is_logged |= valid_date("trade_date").isNull()
+        return rows.where(is_logged)
+
     def earlier(self, batch_id: int, scope: Scope) -> DataFrame:
         """The rows in ``scope`` that the batches before ``batch_id`` stored."""
         if not exists(self.spark, self.path):

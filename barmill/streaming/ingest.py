@@ -72,7 +72,8 @@ class BarDeduplication(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Append the batch's bars that no earlier batch had."""
-        with cached(batch), scope_of(batch, BAR_KEY) as scope:
+        may_repeat = self.bars.on_logged_days(batch)
+        with cached(batch), scope_of(batch, BAR_KEY, copies_of=may_repeat) as scope:
             copies = with_earlier(batch, self.bars.earlier(batch_id, scope), "is_new")
             distinct = copies.groupBy(batch.columns).agg(F.min("is_new").alias("is_new"))
             self.bars.append(distinct.where("is_new"), batch_id)

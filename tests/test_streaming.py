@@ -5,7 +5,11 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from barmill.operators.scope import scope_of
 from barmill.report.daily import build_report
+from barmill.schema import BAR_KEY
+from barmill.session import BROADCAST_LIMIT, session_settings
+from barmill.sinks.partitioned import PartitionedStore
 from barmill.sources.buckets import FolderBucket
 from barmill.streaming.base import BatchLog
 from barmill.streaming.ingest import BarDeduplication, FileIngest
@@ -191,3 +195,53 @@ def test_a_late_bar_brings_back_only_the_logged_rows_that_it_needs(spark, tmp_pa
             deliver(job, bars(spark, *rows))
     # A repeat needs its own minute. An alert needs its own day, and only if the opening moved.
     assert fetched == [0, 1, 0, 0, 0, 6]
+
+
+def test_a_batch_too_large_to_broadcast_reads_the_logged_bars_once(spark, tmp_path, monkeypatch):
+    reads, read_days = spark.sparkContext.accumulator(0), PartitionedStore.read_days
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    def counted(store, days, schema):
+        return read_days(store, days, schema).mapInArrow(count, schema)
+
+    job = BarDeduplication(spark, str(tmp_path))
+    one_minute = [bar(volume=volume) for volume in range(20)]
+    deliver(job, bars(spark, *one_minute))
+    monkeypatch.setattr(PartitionedStore, "read_days", counted)
+    with session_settings(spark, {BROADCAST_LIMIT: "0"}):
+        assert deliver(job, bars(spark, bar(volume=19), bar(volume=20))).count() == 21
+    assert reads.value == len(one_minute)
+
+
+def test_copies_are_found_by_value_and_only_looked_for_on_logged_days(spark, tmp_path):
+    job = BarDeduplication(spark, str(tmp_path))
+    job.bars.append(bars(spark, bar(price=0.0), bar(volume=2)), 0)
+    batch = job.prepare(bars(spark, bar(price=-0.0), bar(day="2022-02-02"), bar(day="junk")))
+    batch = batch.withColumn("traded_volume", batch.traded_volume.cast("int"))
+    may_repeat = job.bars.on_logged_days(batch)
+    assert_rows(may_repeat.select("trade_date"), [("2022-02-01",)])
+    with session_settings(spark, {BROADCAST_LIMIT: "0"}):
+        with scope_of(batch, BAR_KEY, copies_of=may_repeat) as scope:
+            assert_rows(job.bars.earlier(1, scope).select("traded_volume"), [(1,)])
+
+
+@pytest.mark.parametrize("settings", [{}, {BROADCAST_LIMIT: "0"}], ids=["broadcast", "salted"])
+def test_repeats_are_found_on_odd_days_and_after_empty_batches(spark, tmp_path, settings):
+    # The damaged dates are made up for the test.
+    days = ["2022-02-01", "0001-01-01", "9999-12-31", "2022-02-30", "2022-2-1", " 2022-02-01", ""]
+    odd = [bar(day=day) for day in days]
+    incomplete = [bar(day=None), bar(time=None), bar(price=float("nan"))]
+    without_feed = [bar(feed_id=None), bar(feed_id=None)]
+    job = BarDeduplication(spark, str(tmp_path))
+    with session_settings(spark, settings):
+        for rows in (incomplete, odd[:1], odd + without_feed, []):
+            deliver(job, bars(spark, *rows))
+        result = deliver(job, bars(spark, *odd, *incomplete, bar(day="2022-02-02")), crash=True)
+    assert_rows(
+        result.select("feed_id", "trade_date"),
+        [(None, "2022-02-01"), (1, "2022-02-02"), *((1, day) for day in days)],
+    )
