Stop rereading logged bars in stream_correction_match

Symptom: A large batch scanned the log three times, to sample it, to find corrections and to find bars, and it shuffled the logged bars.
Evidence: On 5 million bars the query read 20,847,447 rows in 51 stages, shuffled 206 MB and took 955 CPU seconds a GB, with 101 MB in the largest task. Each batch searched the log with about 1.6 million bar keys.
Fix: Search the log by feed, instrument and logged day, and leave the minute to the join that follows. Corrections lie together in each file, so the scan for them skips the pages of bars. Existing logs stay valid.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1686 -> 1030 s, shuffle 2.69 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 7.44 -> 6.11 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 10028 -> 4934 s, shuffle 49.76 -> 16.60 GB, spill 3.38 -> 0.83 GB, read 66.94 -> 51.31 GB, longest task 32 -> 21 s, peak JVM execution memory of a task 940 -> 671 MB; with hot keys, at 1 GB of input CPU 1416 -> 901 s, shuffle 2.70 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 7.79 -> 6.43 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -59,14 +59,15 @@ class BatchLog:
     """An append-only table with a folder per batch, which a repeated batch replaces.
 
     With ``by_day``, the batch folders lie inside one folder per valid ``trade_date`` and their
-    files are sorted by instrument and time, so that :meth:`earlier` reads a few pages of a few
-    days. Invalid dates share one folder.
+    files are sorted by ``sort_by``, so that :meth:`earlier` reads a few pages of a few days.
+    Invalid dates share one folder.
     """
 
     spark: SparkSession
     path: str
     schema: str
     by_day: bool = False
+    sort_by: tuple[str, ...] = ("isin", "trade_time")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch."""
@@ -100,8 +101,7 @@ class BatchLog:
     def _store(self) -> PartitionedStore:
         if not self.by_day:
             return PartitionedStore(self.spark, self.path, ("batch",))
-        order = ("isin", "trade_time")
-        return PartitionedStore(self.spark, self.path, ("day", "batch"), sort_by=order)
+        return PartitionedStore(self.spark, self.path, ("day", "batch"), sort_by=self.sort_by)
 
 
 def with_earlier(new: DataFrame, earlier: DataFrame, flag: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barmill.operators.joins import lookup_join
 from barmill.operators.scope import scope_of
-from barmill.schema import BAR_KEY
+from barmill.schema import BAR_KEY, DAY_KEY
 from barmill.storage import cached
 from barmill.streaming.base import BatchLog, StreamJob, with_earlier
 
@@ -17,6 +17,8 @@ _SCHEMA = (
 )
 _BAR_COLUMNS = (*BAR_KEY, "arrived_at", "old_volume")
 _CORRECTION_COLUMNS = ("correction_id", "change_type", *BAR_KEY, "issued_at")
+# Keeps the corrections of a file together, so that a scan for them skips the pages of bars.
+_LOG_ORDER = ("correction_id", "isin", "trade_time")
 
 
 class CorrectionMatcher(StreamJob):
@@ -25,13 +27,18 @@ class CorrectionMatcher(StreamJob):
     Spark's stream-stream join must either drop rows behind a watermark or hold every bar in its
     state. Here both sides are logged by trading day, which is part of the key, and each pair is
     emitted by the batch that brings the later of the two.
+
+    The log is searched by feed, instrument and day, which are far fewer than the batch's bars. The
+    join compares the minutes, and drops the pairs in which neither side is new.
     """
 
     def __init__(
         self, spark: SparkSession, root: str, within: timedelta = timedelta(hours=72)
     ) -> None:
         super().__init__(spark, root)
-        self.arrivals = BatchLog(spark, f"{root}/arrivals", _SCHEMA, by_day=True)
+        self.arrivals = BatchLog(
+            spark, f"{root}/arrivals", _SCHEMA, by_day=True, sort_by=_LOG_ORDER
+        )
         self.matches = BatchLog(spark, f"{root}/matches", _SCHEMA)
         self.within = within
 
@@ -43,7 +50,8 @@ class CorrectionMatcher(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Match what is new on either side with everything on the other, then log it."""
-        with cached(batch), scope_of(batch, BAR_KEY) as scope:
+        overlap = self.arrivals.on_logged_days(batch)
+        with cached(batch), scope_of(overlap, ("feed_id", *DAY_KEY)) as scope:
             known = with_earlier(batch, self.arrivals.earlier(batch_id, scope), "is_new")
             self._match(known, batch_id)
             self.arrivals.append(batch, batch_id)

@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -17,7 +18,7 @@ from barmill.streaming.matching import CorrectionMatcher
 from barmill.streaming.patterns import PriceAlerts, TradingBursts
 from barmill.streaming.reports import LiveReport, QuoteBoard, SectorActivity
 from tests import worked_example
-from tests.support import CSV_HEADER, assert_rows, bar, bars, frame
+from tests.support import CSV_HEADER, assert_rows, bar, bars, frame, physical_plan
 
 
 def at(clock: str) -> datetime:
@@ -245,3 +246,55 @@ def test_repeats_are_found_on_odd_days_and_after_empty_batches(spark, tmp_path,
         result.select("feed_id", "trade_date"),
         [(None, "2022-02-01"), (1, "2022-02-02"), *((1, day) for day in days)],
     )
+
+
+def amendments(spark, *rows: dict):
+    """A correction for each bar, which names its ``correction_id``, issued as the bar arrives."""
+    schema = (
+        "correction_id bigint, change_type string, feed_id bigint, isin string, "
+        "trade_date string, trade_time string, issued_at timestamp_ntz"
+    )
+    issued = [row | {"change_type": "amend", "issued_at": row["arrived_at"]} for row in rows]
+    return frame(spark, schema, issued)
+
+
+def test_more_bars_do_not_make_matching_shuffle_its_log(spark, tmp_path, monkeypatch):
+    lookups, earlier = [], BatchLog.earlier
+
+    def watched(log, batch_id, scope):
+        rows = earlier(log, batch_id, scope)
+        lookups.append((scope.keys.count(), physical_plan(rows)))
+        return rows
+
+    job = CorrectionMatcher(spark, str(tmp_path))
+    deliver(job, bars(spark, *map(bar, "ABC")), amendments(spark, bar("B", correction_id=1)))
+    [logged] = (tmp_path / "arrivals").rglob("*.parquet")
+    in_file = pq.ParquetFile(logged).read()["correction_id"].to_pylist()
+    monkeypatch.setattr(BatchLog, "earlier", watched)
+    busy = [bar("B", time=f"09:{minute:02d}") for minute in range(60)]
+    next_day = [bar(f"I{number}", "2022-02-02") for number in range(60)]
+    with session_settings(spark, {BROADCAST_LIMIT: "1000"}):
+        assert deliver(job, bars(spark, *busy, *next_day), amendments(spark)).count() == 2
+    [(keys, plan)] = lookups
+    assert keys == 1 and "BroadcastHashJoin" in plan
+    assert in_file == [None, None, None, 1]
+
+
+@pytest.mark.parametrize("settings", [{}, {BROADCAST_LIMIT: "0"}], ids=["broadcast", "salted"])
+def test_odd_keys_and_repeated_corrections_match_once(spark, tmp_path, settings):
+    # The damaged dates are made up for the test.
+    keys = [{}, {"day": "2022-02-30"}, {"day": ""}, {"time": "09:01"}, {"time": "09:02"}]
+    keys += [{"day": None}, {"time": None}, {"isin": None}, {"feed_id": None}]
+    rows = [bar(volume=number, correction_id=number, **key) for number, key in enumerate(keys)]
+    settled, bar_first, correction_first, next_minute, unmatched, *with_nulls = rows
+    deliveries = [
+        ([settled, bar_first, *with_nulls], [settled, correction_first, unmatched]),
+        ([], []),
+        ([correction_first, next_minute, next_minute], [bar_first, next_minute, *with_nulls]),
+        (with_nulls, rows + rows),
+    ]
+    job = CorrectionMatcher(spark, str(tmp_path))
+    with session_settings(spark, settings):
+        for arrived, issued in deliveries:
+            matches = deliver(job, bars(spark, *arrived), amendments(spark, *issued))
+    assert_rows(matches.select("correction_id", "old_volume"), [(n, n) for n in (0, 1, 2, 3, 3)])
